@@ -1,8 +1,9 @@
-"""Money stays decimal from source to report, so that totals do not depend on the order of rows."""
+"""Money is never held as floating point, so totals are exact and do not depend on the order of rows."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +23,15 @@ def as_total(value: ColumnOrName) -> Column:
     return column(value).cast(TOTAL)
 
 
+def to_cents(amount: ColumnOrName) -> Column:
+    """Whole cents, which pass through sorts and windows several times faster than wide decimals do."""
+    return (column(amount) * 100).cast("bigint")
+
+
+def from_cents(cents: ColumnOrName) -> Column:
+    return as_total(column(cents) * Decimal("0.01"))
+
+
 def or_zero(value: ColumnOrName) -> Column:
     return F.coalesce(value, F.lit(0))
 
@@ -43,10 +53,10 @@ def add_known(left: Column, right: Column) -> Column:
 def share(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """``part / whole`` as a double: null if either is null, otherwise 0 if ``whole`` is 0.
 
-    Both are first turned into whole millionths, which doubles hold exactly. A share of precisely
-    0.85 therefore compares equal to a threshold of 0.85.
+    Both may have up to four decimals. They are first scaled to whole numbers, which doubles hold
+    exactly, so that a share of precisely 0.85 compares equal to a threshold of 0.85.
     """
-    numerator, denominator = (F.rint(column(value).cast("double") * 1e6) for value in (part, whole))
+    numerator, denominator = (F.rint(column(value).cast("double") * 1e4) for value in (part, whole))
     return F.when(denominator != 0, numerator / denominator).when(numerator.isNotNull() & (denominator == 0), 0.0)
 
 

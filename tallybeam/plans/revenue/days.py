@@ -3,7 +3,7 @@
 Everything that revenue looks up by date (the contract in force, cost and billing so far, the latest
 hand-entered percentage) changes only from day to day. It is worked out here on one row per job and
 day, so the windows over a job are bounded by the calendar, not by its postings. The events then only
-need the row of their own day.
+need the row of their own day. Amounts are whole cents throughout.
 """
 
 from __future__ import annotations
@@ -12,112 +12,87 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybeam.functions.dates import SECONDS_PER_DAY
-from tallybeam.functions.money import as_total, or_zero, total
+from tallybeam.functions.money import or_zero
 from tallybeam.operators.intervals import is_covered, value_in_force
-from tallybeam.operators.windows import Series, before, so_far, sort_key, whole
-from tallybeam.plans.job_cost.postings import BILLING_TYPE, PROGRESS_TYPE, is_type
+from tallybeam.operators.windows import Series, so_far, whole
 from tallybeam.plans.revenue.events import (
     EVENT_TYPES,
+    PERCENT_COMPLETE,
     POSTED_SOURCE,
     SIZE,
     UNPOSTED_SOURCE,
-    RevenueInputs,
-    contract_event_rows,
-    cost_event_rows,
-    effective_date,
+    cost_source,
 )
 from tallybeam.plans.revenue.recognition import completion_signals, earns_revenue
 from tallybeam.settings import RevenueRules
 
 JOB_DAYS = Series(["job"], "accounting_date", ["place_in_day"])
 
-_COST_SOURCES = (POSTED_SOURCE, UNPOSTED_SOURCE)
+COST_SOURCES = (POSTED_SOURCE, UNPOSTED_SOURCE)
 
 
-def _place_in_day() -> Column:
-    """One number that orders a day's events by time, unknown times last, and then by type name."""
+def _placed_in_day(events: DataFrame) -> DataFrame:
+    """Add one number that orders a day's events by time, unknown times last, and then by type name."""
     type_rank = F.array_position(F.lit(sorted(EVENT_TYPES)), F.col("event_type"))
-    return F.coalesce("seconds", F.lit(SECONDS_PER_DAY)) * len(EVENT_TYPES) + type_rank
-
-
-def all_events(inputs: RevenueInputs, rules: RevenueRules) -> DataFrame:
-    """Cost events, which have a ``cost_source``, and contract events, which have a ``contract_change``."""
-    costs = cost_event_rows(inputs.postings, inputs.unposted).withColumnRenamed("amount", "cost_amount")
-    contract = contract_event_rows(inputs.postings, inputs.terms, rules).select(
-        "job", "event_date", "seconds", "event_type",
-        as_total(F.lit(0)).alias("cost_amount"),
-        F.col("amount").alias("contract_change"),
-    )
-    return (
-        costs.unionByName(contract, allowMissingColumns=True)
-        .withColumnRenamed("event_date", "accounting_date")
-        .withColumn("place_in_day", _place_in_day())
-    )
-
-
-def _progress_by_day(postings: DataFrame) -> DataFrame:
-    """Each day's billing, null if there was none, and its last hand-entered percentage."""
-    is_override = is_type(PROGRESS_TYPE)
-    return (
-        postings.where(is_type(BILLING_TYPE, PROGRESS_TYPE))
-        .groupBy("job", effective_date().alias("accounting_date"))
-        .agg(
-            total(F.when(~is_override, or_zero("amount"))).alias("billed"),
-            F.bool_or(is_override).alias("has_override"),
-            F.max_by("amount", F.when(is_override, sort_key("date_stamp", "time_stamp", "row_id"))).alias("override"),
-        )
+    place = F.coalesce("seconds", F.lit(SECONDS_PER_DAY)) * len(EVENT_TYPES) + type_rank
+    return events.withColumnRenamed("event_date", "accounting_date").withColumn("place_in_day", place)
+
+
+def combine_events(costs: DataFrame, contract_events: DataFrame) -> DataFrame:
+    """Costs, which have a ``cost_source``, and contract events, which have a ``contract_change``."""
+    event = (*JOB_DAYS.block_keys, "seconds", "event_type", "place_in_day")
+    contract = _placed_in_day(contract_events).select(
+        *event,
+        F.lit(0).alias("cost_amount"),
+        F.col("cents").alias("contract_change"),
+        F.sum("cents").over(so_far(JOB_DAYS.inside_block)).alias("change_in_day"),
+        "billed",
+        F.max("override").over(whole(JOB_DAYS.inside_block))["share"].alias("override"),
     )
-
-
-def _day_totals(events: DataFrame, postings: DataFrame) -> DataFrame:
-    return (
-        events.unionByName(_progress_by_day(postings), allowMissingColumns=True)
-        .groupBy(*JOB_DAYS.block_keys)
-        .agg(
-            total("cost_amount").alias("cost"),
-            total("contract_change").alias("contract_change"),
-            F.count("cost_source").alias("cost_events"),
-            F.count("contract_change").alias("contract_events"),
-            F.max_by(F.isnotnull("contract_change"), "place_in_day").alias("ends_with_contract_event"),
-            F.bool_or(F.col("event_type") == SIZE).alias("has_size"),
-            *(F.bool_or(F.col("cost_source") == source).alias(f"has_{source}") for source in _COST_SOURCES),
-            *(F.max(name).alias(name) for name in ("billed", "has_override", "override")),
-        )
+    costs = _placed_in_day(costs).select(*event, cost_source().alias("cost_source"), F.col("cents").alias("cost_amount"))
+    return costs.unionByName(contract, allowMissingColumns=True)
+
+
+def _day_totals(events: DataFrame) -> DataFrame:
+    return events.groupBy(*JOB_DAYS.block_keys).agg(
+        *(F.sum(name).alias(name) for name in ("cost_amount", "contract_change", "billed")),
+        F.count("cost_source").alias("cost_events"),
+        F.count("contract_change").alias("contract_events"),
+        F.max_by(F.isnotnull("contract_change"), "place_in_day").alias("ends_with_contract_event"),
+        F.bool_or(F.col("event_type") == SIZE).alias("has_size"),
+        F.bool_or(F.col("event_type") == PERCENT_COMPLETE).alias("has_override"),
+        *(F.bool_or(F.col("cost_source") == source).alias(f"has_{source}") for source in COST_SOURCES),
+        F.max("override").alias("override"),
     )
 
 
-def job_days(events: DataFrame, inputs: RevenueInputs, rules: RevenueRules) -> DataFrame:
-    """One row per job and day of ``all_events``. Undated events form a last day of their own.
+def job_days(events: DataFrame, terms: DataFrame, rules: RevenueRules) -> DataFrame:
+    """One row per job and day of ``combine_events``. Undated events form a last day of their own.
 
     ``opening_contract``   the contract before the day's first event
     ``contract_in_force``  what the day's costs are measured against; null if no interval covers the day
     ``closing_contract``   the contract as the day's last event sees it
     ``final_contract``     the contract as the job's last event sees it
-    ``cost_sources``       the sources whose cost intervals cover the day
+    ``<source>_runs``      whether an interval of that cost source covers the day
     """
     days = JOB_DAYS.across_blocks
-
-    def to_date(name: str) -> Column:
-        return as_total(F.sum(name).over(so_far(days)))
-
-    contract = to_date("contract_change")
-    in_force = F.when(is_covered(F.col("contract_events") > 0, JOB_DAYS), contract)
-    sources = F.array(*(F.when(is_covered(F.col(f"has_{source}"), JOB_DAYS), source) for source in _COST_SOURCES))
-    running = _day_totals(events, inputs.postings).select(
-        *JOB_DAYS.block_keys, "cost_events", "contract_events", "has_size",
-        as_total(or_zero(F.sum("contract_change").over(before(days)))).alias("opening_contract"),
-        in_force.alias("contract_in_force"),
-        F.when(F.col("ends_with_contract_event"), contract).otherwise(in_force).alias("closing_contract"),
-        F.array_compact(sources).alias("cost_sources"),
-        to_date("cost").alias("jtd_cost"),
-        or_zero(F.when(is_covered(F.isnotnull("billed"), JOB_DAYS), to_date("billed"))).alias("jtd_billed"),
+    cost, contract, billed = (F.sum(name).over(so_far(days)) for name in ("cost_amount", "contract_change", "billed"))
+    running = _day_totals(events).select(
+        *JOB_DAYS.block_keys, "cost_events", "contract_events", "has_size", "ends_with_contract_event",
+        contract.alias("contract"),
+        (contract - or_zero("contract_change")).alias("opening_contract"),
+        F.when(is_covered(F.col("contract_events") > 0, JOB_DAYS), contract).alias("contract_in_force"),
+        *(is_covered(F.col(f"has_{source}"), JOB_DAYS).alias(f"{source}_runs") for source in COST_SOURCES),
+        cost.alias("jtd_cost"),
+        or_zero(F.when(is_covered(F.isnotnull("billed"), JOB_DAYS), billed)).alias("jtd_billed"),
         value_in_force(F.col("override"), F.col("has_override"), JOB_DAYS).alias("percent_override"),
     )
+    closing = F.when(F.col("ends_with_contract_event"), F.col("contract")).otherwise(F.col("contract_in_force"))
     return (
-        running.withColumn("final_contract", F.last("closing_contract").over(whole(days)))
-        .join(inputs.terms, "job", "left")
+        running.withColumns({"closing_contract": closing, "final_contract": F.last(closing).over(whole(days))})
+        .join(terms, "job", "left")
         .select(
-            *running.columns, "final_contract", "cost_rate",
+            *running.columns, "closing_contract", "final_contract", "cost_rate",
             earns_revenue().alias("earns_revenue"),
             *(signal.alias(name) for name, signal in completion_signals(rules).items()),
         )

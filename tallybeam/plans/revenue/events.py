@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybeam.functions.dates import parse_seconds, seconds_of_day
-from tallybeam.functions.money import as_total, total
+from tallybeam.functions.money import from_cents, or_zero, to_cents
 from tallybeam.operators.joins import attach
 from tallybeam.operators.versions import latest_versions
+from tallybeam.operators.windows import sort_key
 from tallybeam.plans.job_cost.postings import (
     BILLING_TYPE,
     CONTRACT_TYPES,
@@ -28,6 +29,7 @@ from tallybeam.plans.jobs.cost_rates import with_cost_rates
 from tallybeam.plans.jobs.master import active_jobs
 from tallybeam.settings import DEFAULTS, CostRateRules, RevenueRules, Settings
 from tallybeam.sources.tables import read_source, read_sources
+from tallybeam.storage.scratch import materialize
 
 # Event types, besides the transaction types of posted costs.
 CONTRACT_VALUE = "Contract Value"
@@ -74,46 +76,48 @@ def job_terms(job_master: DataFrame, cost_rate_bands: DataFrame, rules: CostRate
 
 
 def read_job_terms(spark: SparkSession, source_dir: str, settings: Settings) -> DataFrame:
-    return job_terms(*read_sources(spark, source_dir, "job_master", "cost_rate_bands"), settings.cost_rates)
+    """The terms are written out, since every revenue product reads them several times."""
+    return materialize(job_terms(*read_sources(spark, source_dir, "job_master", "cost_rate_bands"), settings.cost_rates))
 
 
-def cost_event_rows(postings: DataFrame, unposted: DataFrame) -> DataFrame:
-    """Posted costs by the second in which they were entered, and unposted vendor cost by day."""
+def cost_lines(postings: DataFrame, unposted: DataFrame) -> DataFrame:
+    """Posted costs at the second in which they were entered, and unposted vendor cost at the start of its day."""
     posted = postings.where(is_type(*COST_TYPES)).select(
         "job",
         F.col("accounting_date").alias("event_date"),
         parse_seconds("time_stamp").alias("seconds"),
         F.col("transaction_type").alias("event_type"),
-        "amount",
-    )
-    awaited = unposted.select("job", "accounting_date", F.lit(0), F.lit(UNPOSTED), "amount")
-    source = F.when(F.col("event_type") == UNPOSTED, UNPOSTED_SOURCE).otherwise(POSTED_SOURCE)
-    return (
-        posted.union(awaited)
-        .groupBy("job", "event_date", "seconds", "event_type")
-        .agg(total("amount").alias("amount"))
-        .withColumn("cost_source", source)
+        to_cents("amount").alias("cents"),
     )
+    return posted.union(unposted.select("job", "accounting_date", F.lit(0), F.lit(UNPOSTED), to_cents("amount")))
+
+
+def cost_events(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("job", "event_date", "seconds", "event_type").agg(F.sum("cents").alias("cents"))
 
 
-def effective_date() -> Column:
-    """The day on which a posting other than a cost takes effect."""
-    return F.when(is_type(BILLING_TYPE), F.col("accounting_date")).otherwise(F.col("transaction_date"))
+def cost_source() -> Column:
+    return F.when(F.col("event_type") == UNPOSTED, UNPOSTED_SOURCE).otherwise(POSTED_SOURCE)
 
 
 def _events_from_postings(postings: DataFrame, terms: DataFrame) -> DataFrame:
     changes_contract = is_type(*CONTRACT_TYPES) & (F.col("amount") != 0)
-    is_billing = is_type(BILLING_TYPE)
+    is_billing, is_override = is_type(BILLING_TYPE), is_type(PROGRESS_TYPE)
     event_type = F.when(changes_contract, CONTRACT_VALUE).when(is_billing, WORK_BILLED).otherwise(PERCENT_COMPLETE)
+    override = F.struct(sort_key("date_stamp", "time_stamp", "row_id").alias("entered"), F.col("amount").alias("share"))
     events = (
-        postings.where(changes_contract | is_type(BILLING_TYPE, PROGRESS_TYPE))
+        postings.where(changes_contract | is_billing | is_override)
         .groupBy(
             "job",
             event_type.alias("event_type"),
-            effective_date().alias("event_date"),
+            F.when(is_billing, F.col("accounting_date")).otherwise(F.col("transaction_date")).alias("event_date"),
             F.when(~is_billing, parse_seconds("time_stamp")).alias("seconds"),
         )
-        .agg(total(F.when(changes_contract, F.col("amount")).otherwise(0)).alias("amount"))
+        .agg(
+            F.sum(F.when(changes_contract, to_cents("amount")).otherwise(0)).alias("cents"),
+            F.sum(F.when(is_billing, or_zero(to_cents("amount")))).alias("billed"),
+            F.max(F.when(is_override, override)).alias("override"),
+        )
     )
     seconds = F.when(F.col("event_type") == WORK_BILLED, F.col("created_seconds")).otherwise(F.col("seconds"))
     return attach(events, terms, "job", "inner").withColumn("seconds", seconds).select(*events.columns, "cost_rate")
@@ -121,7 +125,7 @@ def _events_from_postings(postings: DataFrame, terms: DataFrame) -> DataFrame:
 
 def _events_from_master(terms: DataFrame, rules: RevenueRules) -> DataFrame:
     def event(event_type: str, day: Column, amount: Column) -> Column:
-        return F.struct(F.lit(event_type).alias("event_type"), day.alias("event_date"), as_total(amount).alias("amount"))
+        return F.struct(F.lit(event_type).alias("event_type"), day.alias("event_date"), to_cents(amount).alias("cents"))
 
     def grace_ends(days: int, *job_types: str) -> Column:
         return F.when(F.col("job_type_number").isin(*job_types), F.date_add("revised_comp_date", days))
@@ -133,20 +137,28 @@ def _events_from_master(terms: DataFrame, rules: RevenueRules) -> DataFrame:
         event(REBUILD_GRACE_ENDS, grace_ends(rules.rebuild_grace_days, rules.rebuild_job_type), nothing),
         event(SHORT_JOB_GRACE_ENDS, grace_ends(rules.short_job_grace_days, *rules.short_job_types), nothing),
     )
-    happens = F.when(F.col("event_type") == SIZE, F.col("amount") != 0).otherwise(F.isnotnull("event_date"))
+    happens = F.when(F.col("event_type") == SIZE, F.col("cents") != 0).otherwise(F.isnotnull("event_date"))
     return terms.select("job", F.inline(candidates), F.col("created_seconds").alias("seconds"), "cost_rate").where(happens)
 
 
 def contract_event_rows(postings: DataFrame, terms: DataFrame, rules: RevenueRules) -> DataFrame:
     """The contract events of the jobs that have a master.
 
-    Only the rough size and changes to the scheduled value carry an amount. The other events mark days
-    on which revenue or billing moves without any cost being posted.
+    Only the rough size and changes to the scheduled value move the contract, by ``cents``. The other
+    events mark days on which revenue or billing moves without any cost being posted. Billing events
+    carry the cents ``billed``, and percent-complete events the ``override`` that was entered last.
     """
-    return _events_from_postings(postings, terms).unionByName(_events_from_master(terms, rules))
+    from_master = _events_from_master(terms, rules)
+    return _events_from_postings(postings, terms).unionByName(from_master, allowMissingColumns=True)
+
+
+def read_contract_events(spark: SparkSession, source_dir: str, settings: Settings) -> DataFrame:
+    terms = read_job_terms(spark, source_dir, settings)
+    return contract_event_rows(read_postings(spark, source_dir), terms, settings.revenue).drop("billed", "override")
 
 
 def contract_events(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One feed of all events that change a job's contract or call for recalculating its revenue."""
-    terms = read_job_terms(spark, source_dir, settings)
-    return contract_event_rows(read_postings(spark, source_dir), terms, settings.revenue)
+    return read_contract_events(spark, source_dir, settings).select(
+        "job", "event_type", "event_date", "seconds", from_cents("cents").alias("amount"), "cost_rate"
+    )

@@ -2,55 +2,95 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybeam.functions import indicator
 from tallybeam.functions.dates import month_start
-from tallybeam.functions.money import as_total, or_zero
-from tallybeam.operators.versions import latest_versions
-from tallybeam.operators.windows import before, so_far, spread, whole
-from tallybeam.plans.revenue.days import JOB_DAYS, all_events, job_days, or_final_contract
-from tallybeam.plans.revenue.events import RevenueInputs
+from tallybeam.functions.money import from_cents, or_zero
+from tallybeam.operators.windows import before, spread, whole
+from tallybeam.plans.job_cost.postings import BILLING_TYPE, is_type
+from tallybeam.plans.revenue.days import JOB_DAYS, combine_events, job_days, or_final_contract
+from tallybeam.plans.revenue.events import (
+    POSTED_SOURCE,
+    UNPOSTED_SOURCE,
+    RevenueInputs,
+    contract_event_rows,
+    cost_events,
+    cost_lines,
+)
 from tallybeam.plans.revenue.recognition import expected_cost, with_revenue
 from tallybeam.settings import DEFAULTS, RevenueRules, Settings
+from tallybeam.storage.scratch import materialize
 from tallybeam.storage.warehouse import publish
 
-_EVENT = ("job", "accounting_date", "seconds", "event_type", "cost_source")
+_ENTRIES = replace(JOB_DAYS, within=["place_in_day", "cost_source"])
+
+_ENTRY = ("job", "accounting_date", "seconds", "event_type", "cost_source")
 _FIGURES = ("cost_amount", "contract_value", "estimated_cost")
 _INCREMENTS = {"incremental_revenue": "jtd_revenue", "incremental_cost": "jtd_cost", "incremental_billed": "jtd_billed"}
+_IN_CENTS = {
+    "cost_amount", "contract_value", *_INCREMENTS, *_INCREMENTS.values(), "month_revenue", "overbilled", "underbilled",
+}
+
+
+def _report(rows: DataFrame, *names: str) -> DataFrame:
+    """Select the output columns, turning cents back into money."""
+    derived = {name: from_cents(name) for name in _IN_CENTS.intersection(names)}
+    derived["estimated_cost"] = expected_cost("contract_value")
+    derived["cost_rate"] = F.when(F.isnotnull("contract_value"), F.col("cost_rate"))
+    return rows.select(*(derived[name].alias(name) if name in derived else name for name in names))
+
+
+def _events_and_days(inputs: RevenueInputs, rules: RevenueRules) -> tuple[DataFrame, DataFrame]:
+    """The events are written out, since both the day totals and the entries read them."""
+    costs = cost_events(cost_lines(inputs.postings, inputs.unposted))
+    events = materialize(combine_events(costs, contract_event_rows(inputs.postings, inputs.terms, rules)))
+    return events, job_days(events, inputs.terms, rules)
 
 
 def _entries(events: DataFrame, days: DataFrame) -> DataFrame:
     """The events of the given days, each with its day's figures and its own ``contract_value``.
 
     A cost is measured against the contract in force on its day. A contract event shows the contract
-    right after it, and appears once for each cost source that is running at the time.
+    right after it. It appears once for each cost source that is running, or once without a source.
     """
-    is_cost = F.isnotnull("cost_source")
-    after_event = F.col("opening_contract") + F.sum("contract_change").over(so_far(JOB_DAYS.inside_block))
+    is_cost = F.isnull("contract_change")
+    candidates = F.when(is_cost, F.array("cost_source")).otherwise(F.lit([POSTED_SOURCE, UNPOSTED_SOURCE]))
+    is_posted = F.col("cost_source") == POSTED_SOURCE
+    posted_runs, unposted_runs = F.col(f"{POSTED_SOURCE}_runs"), F.col(f"{UNPOSTED_SOURCE}_runs")
+    has_source = is_cost | F.when(is_posted, posted_runs).otherwise(unposted_runs)
+    after_event = F.col("opening_contract") + F.col("change_in_day")
     return (
-        spread(events, days, JOB_DAYS)
-        .withColumn("contract_value", F.when(is_cost, F.col("contract_in_force")).otherwise(as_total(after_event)))
-        .withColumn("cost_source", F.explode_outer(F.when(is_cost, F.array("cost_source")).otherwise(F.col("cost_sources"))))
+        spread(events.withColumn("cost_source", F.explode(candidates)), days, _ENTRIES)
+        .where(has_source | (is_posted & ~unposted_runs))
+        .withColumns(
+            {
+                "cost_source": F.when(has_source, F.col("cost_source")),
+                "contract_value": F.when(is_cost, F.col("contract_in_force")).otherwise(after_event),
+            }
+        )
     )
 
 
-def _with_estimate(entries: DataFrame) -> DataFrame:
-    rate = F.when(F.isnotnull("contract_value"), F.col("cost_rate"))
-    return entries.withColumns({"estimated_cost": expected_cost("contract_value"), "cost_rate": rate})
-
-
 def _with_earnings(rows: DataFrame, contract_value: str, rules: RevenueRules) -> DataFrame:
     return with_revenue(rows.withColumn("contract_value", or_final_contract(contract_value)), rules)
 
 
-def day_closings(days: DataFrame, as_of: date, rules: RevenueRules) -> DataFrame:
-    """The ``job_days`` that the ledger reports, each with the revenue as of its last entry."""
-    is_reported = F.col("earns_revenue") & (F.col("accounting_date") <= as_of) & ~F.col("job").isin(list(rules.excluded_jobs))
-    return _with_earnings(days.where(is_reported), "closing_contract", rules)
+def _closings(days: DataFrame, as_of: date, rules: RevenueRules) -> DataFrame:
+    """The days that the ledger reports, each with the revenue as of its last entry."""
+    is_included = F.col("earns_revenue") & ~F.col("job").isin(list(rules.excluded_jobs))
+    return _with_earnings(days.where(is_included & (F.col("accounting_date") <= as_of)), "closing_contract", rules)
+
+
+def day_closings(inputs: RevenueInputs, as_of: date, rules: RevenueRules) -> DataFrame:
+    """The ledger's last entry of each day, for reports that need no others. Costs are summed straight to days."""
+    contract_events = contract_event_rows(inputs.postings, inputs.terms, rules)
+    events = combine_events(cost_lines(inputs.postings, inputs.unposted), contract_events)
+    return _closings(job_days(events, inputs.terms, rules), as_of, rules)
 
 
 def _with_job_context(closings: DataFrame, as_of: date, rules: RevenueRules) -> DataFrame:
@@ -60,8 +100,9 @@ def _with_job_context(closings: DataFrame, as_of: date, rules: RevenueRules) ->
     def latest(value: Column) -> Column:
         return F.last(value).over(whole(days))
 
-    entries = F.col("cost_events") + F.col("contract_events") * F.greatest(F.size("cost_sources"), F.lit(1))
-    is_overrun = F.col("jtd_cost") > F.col("estimated_cost").cast("decimal(30,6)") * rules.overrun_factor
+    both_sources_run = F.col(f"{POSTED_SOURCE}_runs") & F.col(f"{UNPOSTED_SOURCE}_runs")
+    entries = F.col("cost_events") + F.col("contract_events") * F.when(both_sources_run, 2).otherwise(1)
+    is_overrun = F.col("jtd_cost") > F.col("contract_value") * F.col("cost_rate") * rules.overrun_factor
     is_idle = F.col("accounting_date") < as_of - timedelta(days=rules.stalled_after_days)
     is_stalled = is_idle & F.col("percent_complete").between(*rules.stalled_share_range)
     return closings.withColumns(
@@ -80,38 +121,47 @@ def _with_job_context(closings: DataFrame, as_of: date, rules: RevenueRules) ->
 
 def revenue_ledger(inputs: RevenueInputs, as_of: date, rules: RevenueRules) -> DataFrame:
     """Every sold job's numbered entries up to ``as_of``, with what each added to revenue, cost and billing."""
-    events = all_events(inputs, rules)
-    days = _with_job_context(day_closings(job_days(events, inputs, rules), as_of, rules), as_of, rules)
-    in_day = Window.partitionBy(*JOB_DAYS.block_keys).orderBy("place_in_day", "cost_source")
-    place = F.row_number().over(in_day)
+    events, days = _events_and_days(inputs, rules)
+    days = _with_job_context(_closings(days, as_of, rules), as_of, rules)
+    place = F.row_number().over(_ENTRIES.inside_block)
     action_number = F.col("entries_before") + place
 
-    def increment(name: str) -> Column:
-        previous = F.when(place == 1, F.col(f"opening_{name}")).otherwise(F.lag(name).over(in_day))
-        return as_total(F.col(name) - previous)
-
-    return _with_earnings(_entries(events, days), "contract_value", rules).select(
-        *_EVENT,
-        action_number.alias("action_number"),
-        *_FIGURES, "jtd_cost", "percent_complete", "jtd_revenue", "jtd_billed",
-        *(increment(figure).alias(name) for name, figure in _INCREMENTS.items()),
-        "latest_date", "latest_percent", "cost_overrun", "to_complete", "has_size",
-        indicator(action_number == F.col("entries_in_all")).alias("is_latest"),
+    def previous(figure: str) -> Column:
+        return F.when(place == 1, F.col(f"opening_{figure}")).otherwise(F.lag(figure).over(_ENTRIES.inside_block))
+
+    ledger = _with_earnings(_entries(events, days), "contract_value", rules).withColumns(
+        {
+            "action_number": action_number,
+            "is_latest": indicator(action_number == F.col("entries_in_all")),
+            **{name: F.col(figure) - previous(figure) for name, figure in _INCREMENTS.items()},
+        }
+    )
+    return _report(
+        ledger,
+        *_ENTRY, "action_number", *_FIGURES, "jtd_cost", "percent_complete", "jtd_revenue", "jtd_billed", *_INCREMENTS,
+        "latest_date", "latest_percent", "cost_overrun", "to_complete", "has_size", "is_latest",
     )
 
 
 def billing_position(closings: DataFrame) -> DataFrame:
     """Each job at the end of each month with entries: revenue earned, and billing ahead of or behind it."""
-    months = latest_versions(
-        closings.withColumn("month_start", month_start("accounting_date")), ["job", "month_start"], "accounting_date"
-    )
-    earned_before = F.lag("jtd_revenue", 1, 0).over(Window.partitionBy("job").orderBy("month_start"))
+    days, month = JOB_DAYS.across_blocks, month_start("accounting_date")
     ahead = F.col("jtd_billed") - F.col("jtd_revenue")
-    return months.select(
+    months = (
+        closings.withColumns({"month_start": month, "ends_month": ~month.eqNullSafe(F.lead(month).over(days))})
+        .where("ends_month")
+        .withColumns(
+            {
+                "month_revenue": F.col("jtd_revenue") - F.lag("jtd_revenue", 1, 0).over(days),
+                "overbilled": F.when(ahead < 0, 0).otherwise(ahead),
+                "underbilled": F.when(ahead > 0, 0).otherwise(-ahead),
+            }
+        )
+    )
+    return _report(
+        months,
         "job", "month_start", "contract_value", "jtd_cost", "jtd_revenue", "jtd_billed",
-        as_total(F.col("jtd_revenue") - earned_before).alias("month_revenue"),
-        as_total(F.when(ahead < 0, 0).otherwise(ahead)).alias("overbilled"),
-        as_total(F.when(ahead > 0, 0).otherwise(-ahead)).alias("underbilled"),
+        "month_revenue", "overbilled", "underbilled",
     )
 
 
@@ -125,35 +175,25 @@ def unbilled_with_size(closings: DataFrame) -> DataFrame:
     )
 
 
-def _read_events_and_days(spark: SparkSession, source_dir: str, settings: Settings) -> tuple[DataFrame, DataFrame]:
-    inputs = RevenueInputs.read(spark, source_dir, settings)
-    events = all_events(inputs, settings.revenue)
-    return events, job_days(events, inputs, settings.revenue)
-
-
-def read_day_closings(spark: SparkSession, source_dir: str, settings: Settings) -> DataFrame:
-    _, days = _read_events_and_days(spark, source_dir, settings)
-    return day_closings(days, settings.as_of, settings.revenue)
-
-
 def cost_contract_asof(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Cost and contract events in one table, each with the contract that applied to it."""
-    entries = _entries(*_read_events_and_days(spark, source_dir, settings))
-    return _with_estimate(entries).select(*_EVENT, *_FIGURES, "cost_rate")
+    events, days = _events_and_days(RevenueInputs.read(spark, source_dir, settings), settings.revenue)
+    return _report(_entries(events, days), *_ENTRY, *_FIGURES, "cost_rate")
 
 
 def job_to_date_cost(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The running cost at every event, with gaps in the contract filled from the job's last event."""
-    entries = _entries(*_read_events_and_days(spark, source_dir, settings))
-    filled = entries.withColumn("contract_value", or_final_contract("contract_value"))
-    return _with_estimate(filled).select(*_EVENT, *_FIGURES, "cost_rate", "jtd_cost")
+    events, days = _events_and_days(RevenueInputs.read(spark, source_dir, settings), settings.revenue)
+    filled = _entries(events, days).withColumn("contract_value", or_final_contract("contract_value"))
+    return _report(filled, *_ENTRY, *_FIGURES, "cost_rate", "jtd_cost")
 
 
 def earned_revenue(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Revenue earned and amount billed to date at every event of a sold job, future and undated ones too."""
-    events, days = _read_events_and_days(spark, source_dir, settings)
-    return _with_earnings(_entries(events, days.where("earns_revenue")), "contract_value", settings.revenue).select(
-        *_EVENT, *_FIGURES, "jtd_cost", "percent_override", "percent_actual", "percent_complete",
+    events, days = _events_and_days(RevenueInputs.read(spark, source_dir, settings), settings.revenue)
+    return _report(
+        _with_earnings(_entries(events, days.where("earns_revenue")), "contract_value", settings.revenue),
+        *_ENTRY, *_FIGURES, "jtd_cost", "percent_override", "percent_actual", "percent_complete",
         "jtd_revenue", "jtd_billed",
     )
 
@@ -166,9 +206,13 @@ def revenue_model(spark: SparkSession, source_dir: str, settings: Settings = DEF
 
 def over_under_billing(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The monthly work-in-progress schedule: how far each job's billing runs ahead of its revenue or behind."""
-    return billing_position(read_day_closings(spark, source_dir, settings))
+    inputs = RevenueInputs.read(spark, source_dir, settings)
+    return billing_position(day_closings(inputs, settings.as_of, settings.revenue))
 
 
 def sized_unbilled_jobs(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Jobs that carry a rough size but no net billing, which revenue reports leave out."""
-    return unbilled_with_size(read_day_closings(spark, source_dir, settings))
+    inputs = RevenueInputs.read(spark, source_dir, settings)
+    # Neither the size nor the amount billed depends on any other kind of posting.
+    billing_only = RevenueInputs(inputs.postings.where(is_type(BILLING_TYPE)), inputs.unposted.where(F.lit(False)), inputs.terms)
+    return unbilled_with_size(day_closings(billing_only, settings.as_of, settings.revenue))

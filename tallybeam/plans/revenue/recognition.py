@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybeam.functions import ColumnOrName
-from tallybeam.functions.money import as_total, share
+from tallybeam.functions.money import from_cents, share
 from tallybeam.settings import RevenueRules
 
 # Descriptions end like this on jobs that were voided or not sold.
@@ -15,12 +18,12 @@ UNSOLD_ENDINGS = ("VOID", "JNS")
 
 def earns_revenue() -> Column:
     """Whether the job was sold, going by its description. Null if it has none."""
-    return ~F.exists(F.lit(list(UNSOLD_ENDINGS)), lambda ending: F.col("description").endswith(ending))
+    return ~reduce(or_, (F.col("description").endswith(ending) for ending in UNSOLD_ENDINGS))
 
 
-def expected_cost(contract_value: ColumnOrName) -> Column:
-    """The contract value times the job's ``cost_rate``, not rounded."""
-    return (as_total(contract_value) * F.col("cost_rate")).cast("decimal(38,6)")
+def expected_cost(contract_cents: ColumnOrName) -> Column:
+    """The contract value times the job's ``cost_rate``, as money but not rounded."""
+    return (from_cents(contract_cents) * F.col("cost_rate")).cast("decimal(38,6)")
 
 
 def completion_signals(rules: RevenueRules) -> dict[str, Column]:
@@ -36,15 +39,15 @@ def completion_signals(rules: RevenueRules) -> dict[str, Column]:
 
 
 def with_revenue(rows: DataFrame, rules: RevenueRules) -> DataFrame:
-    """Add ``estimated_cost``, ``percent_actual``, ``percent_complete`` and ``jtd_revenue``.
+    """Add ``percent_actual``, ``percent_complete`` and ``jtd_revenue``, in cents.
 
-    ``rows`` need ``contract_value``, ``cost_rate``, ``jtd_cost``, ``percent_override`` and the
-    ``completion_signals``. A closed-out job is complete. Otherwise a hand-entered percentage decides.
-    Without one, the job is complete if it is overdue or has used up its estimate, and else it is as
-    complete as the share of the estimate that it has spent.
+    ``rows`` need ``contract_value`` and ``jtd_cost`` in cents, ``cost_rate``, ``percent_override`` and
+    the ``completion_signals``. A closed-out job is complete. Otherwise a hand-entered percentage
+    decides. Without one, the job is complete if it is overdue or has used up its estimate, and else it
+    is as complete as the share of the estimate that it has spent.
     """
-    contract, cost, estimate = F.col("contract_value"), F.col("jtd_cost"), F.col("estimated_cost")
-    spent, decided = F.col("_spent"), F.col("_decided")
+    contract, cost, rate = F.col("contract_value"), F.col("jtd_cost"), F.col("cost_rate")
+    estimate, spent, decided = F.col("_estimate"), F.col("_spent"), F.col("_decided")
     is_used_up = cost >= estimate
     is_overdue = F.col("is_lapsed_short_job") | (F.col("is_long_overdue") & (spent >= rules.nearly_done_share))
     decided_share = (
@@ -52,21 +55,19 @@ def with_revenue(rows: DataFrame, rules: RevenueRules) -> DataFrame:
         .when(F.col("percent_override") > 0, F.least("percent_override", F.lit(1)))
         .when(is_overdue | is_used_up, 1)
     )
-    # The estimate is the contract times the rate, so cost / estimate * contract is cost / rate. With
-    # these types Spark keeps twelve decimals in the quotient, enough for the cents to be exact.
-    earned_by_cost = (
-        F.when(estimate != 0, as_total(cost.cast("decimal(24,2)") / F.col("cost_rate"))).when(spent == 0, 0)
-    )
+    # The estimate is the contract times the rate, so cost / estimate * contract is just cost / rate.
+    # That quotient has ten decimals, which is enough to round it to the cent exactly.
+    earned_by_cost = F.when(estimate != 0, F.round(cost / rate)).when(spent == 0, 0)
     return (
-        rows.withColumn("estimated_cost", expected_cost(contract))
+        rows.withColumn("_estimate", contract * rate)
         .withColumn("_spent", share(cost, estimate))
         .withColumn("_decided", decided_share.cast("decimal(3,2)"))
         .withColumns(
             {
                 "percent_actual": F.when(F.col("is_closed_out") | is_used_up, 1.0).otherwise(spent),
                 "percent_complete": F.coalesce(decided.cast("double"), spent),
-                "jtd_revenue": F.when(decided.isNotNull(), as_total(decided * contract)).otherwise(earned_by_cost),
+                "jtd_revenue": F.coalesce(F.round(decided * contract), earned_by_cost).cast("bigint"),
             }
         )
-        .drop("_spent", "_decided")
+        .drop("_estimate", "_spent", "_decided")
     )

@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 RECOMMENDED_CONFIG = {
     # Split a hot join key even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A refresh or a stream generates far more than the default 100 classes, and reuses them batch after batch.
+    "spark.sql.codegen.cache.maxEntries": "5000",
     # Recording the Python call site of every column expression slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
