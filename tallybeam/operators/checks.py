@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybeam.functions.money import add_known, as_total, total
+from tallybeam.functions.money import add_known, from_cents, to_cents
 
 
 def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -42,11 +43,22 @@ def reconcile(ledgers: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFram
 
     Each side keeps its own columns, ``<key>_<name>`` and ``<name>_amount``, which are null where only
     the other side has a total. A null key never matches. ``variance`` is the first less the second.
+    The ledgers are stacked and summed together, which gives their full outer join in a single shuffle.
     """
     first, second = ledgers
-    left, right = (
-        rows.groupBy(*(F.col(key).alias(f"{key}_{name}") for key in keys)).agg(total("amount").alias(f"{name}_amount"))
-        for name, rows in ledgers.items()
+    stacked = ledgers[first].select(*keys, "amount", F.lit(True).alias("_is_first")).union(
+        ledgers[second].select(*keys, "amount", F.lit(False))
     )
-    paired = left.join(right, [F.col(f"{key}_{first}") == F.col(f"{key}_{second}") for key in keys], "full")
-    return paired.withColumn("variance", as_total(add_known(F.col(f"{first}_amount"), -F.col(f"{second}_amount"))))
+    sides = {first: F.col("_is_first"), second: ~F.col("_is_first")}
+    kept_apart = F.when(reduce(or_, map(F.isnull, keys)), F.col("_is_first"))
+    totals = stacked.groupBy(*keys, kept_apart).agg(
+        *(F.bool_or(is_side).alias(f"_has_{name}") for name, is_side in sides.items()),
+        *(F.sum(F.when(is_side, to_cents("amount"))).alias(f"_{name}") for name, is_side in sides.items()),
+    )
+
+    def columns_of(name: str) -> list[Column]:
+        own_keys = (F.when(F.col(f"_has_{name}"), F.col(key)).alias(f"{key}_{name}") for key in keys)
+        return [*own_keys, from_cents(f"_{name}").alias(f"{name}_amount")]
+
+    variance = from_cents(add_known(F.col(f"_{first}"), -F.col(f"_{second}")))
+    return totals.select(*columns_of(first), *columns_of(second), variance.alias("variance"))

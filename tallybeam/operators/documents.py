@@ -87,7 +87,9 @@ def extract(rows: DataFrame, document: str, fields: Fields) -> DataFrame:
     fast, careful = F.col("_fast"), F.try_variant_get(F.try_parse_json(sealed), "$", f"struct<{schema}>")
     body = F.when(fast["flaw"].isNull() & fast["whole"], fast["body"]).when(careful["whole"], careful["body"])
     others = [name for name in rows.columns if name != document]
-    return parsed.select(*others, body.alias("_body")).select(*others, *_columns("_body", fields))
+    # A filter cannot move below a generator. Without one, a filter on any field would parse the text again.
+    once = parsed.select(*others, F.explode(F.array(body)).alias("_body"))
+    return once.select(*others, *_columns("_body", fields))
 
 
 def flatten(rows: DataFrame, elements: str, fields: Fields, position: str | None = None) -> DataFrame:
@@ -103,7 +105,7 @@ def one_or_many(document: ColumnOrName, fields: Fields) -> Column:
     element = _raw_type(fields)
     parsed = F.try_parse_json(_sealed(document))
     many, one = (F.try_variant_get(parsed, "$.body", shape) for shape in (f"array<{element}>", element))
-    return F.coalesce(many, F.array_compact(F.array(one)))
+    return F.when(F.try_variant_get(parsed, "$.whole", "boolean"), F.coalesce(many, F.array_compact(F.array(one))))
 
 
 def is_object(document: ColumnOrName) -> Column:

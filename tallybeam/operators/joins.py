@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# ``attach_many`` splits a key so that no piece of it yields much more than this many rows.
+_ROWS_PER_PIECE = 1_000_000
+
 
 def attach(
     rows: DataFrame, details: DataFrame, on: str | Sequence[str], how: str = "left", nulls_match: bool = False
@@ -29,6 +32,22 @@ def attach(
     return rows.join(details.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def attach_many(rows: DataFrame, details: DataFrame, keys: Sequence[str], rows_per_piece: int = _ROWS_PER_PIECE) -> DataFrame:
+    """Like a left ``attach``, for keys that may have many rows on both sides.
+
+    Such a key is small going into the join and large coming out, so adaptive execution, which goes by
+    input size, leaves it whole. Its rows are salted here according to the size of their result. Both
+    sides are read twice and should be stored.
+    """
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).join(details.groupBy(*keys).count(), list(keys))
+    pieces = F.least(F.ceil(F.col("_rows") / rows_per_piece * F.col("count")), "_rows")
+    large = sizes.select(*keys, pieces.alias("_pieces")).where(F.col("_pieces") > 1)
+    piece_count = F.coalesce("_pieces", F.lit(1))
+    salted = attach(rows, large, keys).withColumn("_piece", F.pmod(F.xxhash64(*rows.columns), piece_count))
+    repeated = attach(details, large, keys).withColumn("_piece", F.explode(F.sequence(F.lit(0), piece_count - 1)))
+    return attach(salted.drop("_pieces"), repeated.drop("_pieces"), [*keys, "_piece"]).drop("_piece")
+
+
 def having_match(rows: DataFrame, others: DataFrame, on: str | Sequence[str], nulls_match: bool = False) -> DataFrame:
     """The rows whose key occurs in ``others``, each as often as before."""
     keys = [on] if isinstance(on, str) else list(on)

@@ -11,7 +11,6 @@ from tallybeam.functions.dates import month_start
 from tallybeam.functions.money import as_total, size_group, total
 from tallybeam.functions.text import translate_values
 from tallybeam.operators.joins import attach
-from tallybeam.plans.field_ops.milestones import latest_milestones
 from tallybeam.plans.field_ops.views import FieldOps
 from tallybeam.settings import DEFAULTS, Settings
 from tallybeam.sources.tables import read_source, records_of
@@ -38,7 +37,7 @@ def _field_figures(ops: FieldOps) -> DataFrame:
     """What field operations adds by job number. Payment is recorded on the job that the work was done for."""
     records = ops.records.select("job_id", "job_number", "associated_job_id", F.col("status").alias("ops_status"))
     costs = ops.summaries.select("job_id", F.col("total_job_cost").alias("jtd_cost"), "estimated_gp_share")
-    paid = latest_milestones(ops.dates).select(F.col("job_id").alias("associated_job_id"), "date_paid")
+    paid = ops.latest_dates.select(F.col("job_id").alias("associated_job_id"), "date_paid")
     by_id = (
         records.distinct()
         .join(costs.distinct(), "job_id", "left")

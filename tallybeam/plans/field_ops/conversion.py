@@ -9,7 +9,7 @@ from tallybeam.functions import holds, indicator
 from tallybeam.functions.text import is_number
 from tallybeam.operators.graphs import connected_components
 from tallybeam.operators.joins import attach
-from tallybeam.plans.field_ops.milestones import EMERGENCY_WORK, first_milestones
+from tallybeam.plans.field_ops.milestones import EMERGENCY_WORK
 from tallybeam.plans.field_ops.views import FieldOps
 from tallybeam.settings import DEFAULTS, Settings
 from tallybeam.storage.scratch import materialize
@@ -34,7 +34,7 @@ _PASSED_MARK = "-PAS"
 _PAIR_COLUMNS = ("job_id", "job_number", "job_name", "job_type", "status", "close_reason", "associated_job_id")
 
 
-def pair_won_jobs(records: DataFrame, dates: DataFrame) -> DataFrame:
+def pair_won_jobs(records: DataFrame, first_dates: DataFrame) -> DataFrame:
     """Each won job beside the won job that it points at. A job is won once it is sold or paid in full."""
     was_paid = (
         (F.col("status") == "Closed")
@@ -42,7 +42,7 @@ def pair_won_jobs(records: DataFrame, dates: DataFrame) -> DataFrame:
         & F.col("close_reason").isin(*PAID_IN_FULL)
     )
     won = materialize(
-        records.join(first_milestones(dates), "job_id")
+        records.join(first_dates, "job_id")
         .where(F.col("status").isin(*OPEN_STATUSES) | was_paid)
         .select(*_PAIR_COLUMNS)
         .distinct()
@@ -53,8 +53,7 @@ def pair_won_jobs(records: DataFrame, dates: DataFrame) -> DataFrame:
     pointers = won.select("job_id", "job_number", "job_type", "status", "associated_job_id")
     convertible = (EMERGENCY_WORK, REBUILD_WORK)
     return (
-        pointers.join(partners, "associated_job_id")
-        .select(*pointers.columns, *partners.columns[1:])
+        attach(pointers, partners, "associated_job_id", "inner")
         .distinct()
         .withColumns(
             {
@@ -84,13 +83,13 @@ def _accounting_status() -> Column:
     )
 
 
-def sales_view(records: DataFrame, dates: DataFrame, summaries: DataFrame) -> DataFrame:
+def sales_view(records: DataFrame, first_dates: DataFrame, summaries: DataFrame) -> DataFrame:
     """Every job with its conversion and a status in accounting's terms.
 
     Despite its name, ``temp_job_flag`` is true for regular, all-digit job numbers; reports filter on it.
     """
     partner = ("associated_job_number", "associated_job_type", "associated_job_name", "rebuild_conversion")
-    conversions = pair_won_jobs(records, dates).where(F.col("rebuild_conversion") == 1).select("job_id", *partner)
+    conversions = pair_won_jobs(records, first_dates).where(F.col("rebuild_conversion") == 1).select("job_id", *partner)
     costs = summaries.select("job_id", (F.col("total_job_cost") == 0).alias("is_costless")).distinct()
     return (
         records.join(conversions, "job_id", "left")
@@ -124,14 +123,14 @@ def loss_families(records: DataFrame) -> DataFrame:
 def job_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
     """Won jobs paired with their associated jobs, flagging emergency work that led to a rebuild."""
     ops = FieldOps.read(spark, source_dir)
-    return pair_won_jobs(ops.records, ops.dates)
+    return pair_won_jobs(ops.records, ops.first_dates)
 
 
 def job_detail_prepared(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the sales view of each field-operations job."""
     ops = FieldOps.read(spark, source_dir)
     records = materialize(ops.records.select(*_PAIR_COLUMNS, "date_added", "division", "referral_category"))
-    return publish("prepared/job_detail_prepared", sales_view(records, ops.dates, ops.summaries), settings)
+    return publish("prepared/job_detail_prepared", sales_view(records, ops.first_dates, ops.summaries), settings)
 
 
 def associated_job_families(spark: SparkSession, source_dir: str) -> DataFrame:

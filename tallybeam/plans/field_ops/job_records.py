@@ -9,17 +9,17 @@ from tallybeam.functions.codes import job_division, job_type_number
 from tallybeam.functions.text import title_case
 from tallybeam.operators.documents import day, extract, identifier, joined, person, text
 from tallybeam.operators.joins import attach
+from tallybeam.operators.versions import latest_versions
 from tallybeam.settings import DEFAULTS, Settings
-from tallybeam.sources.feeds import current_documents, current_items, deliveries
+from tallybeam.sources.feeds import current_items, deliveries
 from tallybeam.sources.tables import read_source
 from tallybeam.storage.warehouse import Warehouse
 
 _FEED = "job_detail"
-_JOB_NUMBER = {"job_number": text("job_info.JobNumber")}
 _JOB_DATES = {"date_added": day("job_info.DateAdded"), "last_update": day("job_info.DateLastUpdate")}
 
 JOB_FIELDS = {
-    **_JOB_NUMBER,
+    "job_number": text("job_info.JobNumber"),
     "job_name": text("job_info.JobName"),
     "associated_job_id": identifier("job_info.AssociatedJobID"),
     "job_type": text("job_info.Division"),
@@ -55,10 +55,11 @@ def current_records(ops_feed: DataFrame) -> DataFrame:
     A number is sometimes entered again under a new id. It then belongs to the greatest id that has
     ever carried it, in any version.
     """
-    numbers = extract(deliveries(ops_feed, _FEED, "job_id"), "payload", _JOB_NUMBER)
-    holders = numbers.groupBy("job_number").agg(F.max("job_id").alias("job_id"))
-    current = current_documents(ops_feed, _FEED, "job_id", JOB_FIELDS)
-    return attach(current, holders, ["job_id", "job_number"], "left_semi", nulls_match=True).withColumns(
+    versions = deliveries(ops_feed, _FEED, "job_id")
+    newest = versions.groupBy("job_id").agg(F.max("modified").alias("modified"))
+    holders = latest_versions(extract(versions, "payload", JOB_FIELDS), ["job_number"], "job_id", "modified")
+    current = attach(holders, newest, ["job_id", "modified"], "left_semi").drop("modified")
+    return current.withColumns(
         {
             "last_update": F.coalesce("last_update", "date_added"),
             "division": job_division("job_number"),

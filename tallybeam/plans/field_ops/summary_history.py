@@ -18,20 +18,20 @@ from tallybeam.operators.intervals import validity_periods
 from tallybeam.operators.joins import having_match
 from tallybeam.plans.field_ops.accounting import SUMMARY_FEED, SUMMARY_FIELDS
 from tallybeam.settings import DEFAULTS, Settings
+from tallybeam.sources.feeds import deliveries
 from tallybeam.sources.tables import read_source
 from tallybeam.storage.warehouse import Warehouse
 
 TRACKED_FIELDS = {name: SUMMARY_FIELDS[name] for name in ("total_estimates", "total_job_cost")}
 
 
-def _one_per_instant(versions: DataFrame) -> DataFrame:
-    """Of versions with the same time, the greatest payload counts, so the order of arrival does not."""
-    return versions.groupBy("job_id", "modified").agg(F.max("payload").alias("payload"))
-
-
 def history_of(versions: DataFrame) -> DataFrame:
-    """One row for each period in which a job's tracked totals stayed the same."""
-    values = extract(_one_per_instant(versions), "payload", TRACKED_FIELDS)
+    """One row for each period in which a job's tracked totals stayed the same.
+
+    Of versions with the same time, the greatest payload counts, so that the order of arrival does not.
+    """
+    one_per_time = versions.groupBy("job_id", "modified").agg(F.max("payload").alias("payload"))
+    values = extract(one_per_time, "payload", TRACKED_FIELDS)
     return validity_periods(values, ["job_id"], "modified", list(TRACKED_FIELDS))
 
 
@@ -48,11 +48,10 @@ class SummaryHistory:
 
     def merge(self, summaries: DataFrame, synced_through: datetime) -> None:
         """Splice a batch of ``ops_feed`` rows into the history. Merging them again changes nothing."""
-        position = synced_through.isoformat()
-        arrived = summaries.where(F.isnotnull("modified")).withColumnRenamed("entity_id", "job_id")
-        self.versions.append(_one_per_instant(arrived))
+        arrived = deliveries(summaries, SUMMARY_FEED, "job_id").where(F.isnotnull("modified"))
+        self.versions.append(arrived)
         touched = having_match(self.versions.read(), arrived, "job_id")
-        self.history.merge(history_of(touched), ["job_id"], position)
+        self.history.merge(history_of(touched), ["job_id"], synced_through.isoformat())
 
 
 def summary_history_merge(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

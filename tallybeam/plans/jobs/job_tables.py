@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tallybeam.functions import holds
 from tallybeam.operators.joins import attach
 from tallybeam.operators.reshape import union_feeds
+from tallybeam.operators.versions import latest_versions
 from tallybeam.plans.books.jobs import books_jobs
-from tallybeam.plans.field_ops.milestones import latest_milestones
 from tallybeam.plans.field_ops.views import FieldOps
 from tallybeam.plans.jobs.cost_rates import with_cost_rates
 from tallybeam.plans.jobs.history import jobs_last_sunday
@@ -56,42 +56,47 @@ def _insurers(outside_parties: DataFrame) -> DataFrame:
     )
 
 
-def enrich_jobs(job_master: DataFrame, ops: FieldOps) -> DataFrame:
-    """Current jobs with the field-operations record of their number that was updated last."""
+def _field_status(ops: FieldOps) -> DataFrame:
+    """The field-operations records of each job number that were updated last."""
     records = ops.records.select(
         F.col("job_number").alias("job"),
-        "job_id",
-        "date_added",
+        "job_id", "last_update", "date_added",
         F.col("status").alias("ops_status"),
-        "provider_loss_category",
-        "referral_category",
-        # A number belongs to one id, so this needs no shuffle beyond the one by id.
-        (F.col("last_update") == F.max("last_update").over(Window.partitionBy("job_id", "job_number"))).alias("is_last"),
+        "provider_loss_category", "referral_category",
     )
+    return latest_versions(records, ["job"], "last_update").drop("last_update")
+
+
+def enrich_jobs(job_master: DataFrame, ops: FieldOps) -> DataFrame:
+    """Current jobs with their status, insurers, estimates and milestones in field operations."""
     in_the_field = (
-        records.where("is_last")
-        .drop("is_last")
+        _field_status(ops)
         .distinct()
         .join(_insurers(ops.outside_parties), "job_id", "left")
         .join(ops.summaries.select("job_id", "total_estimates").distinct(), "job_id", "left")
-        .join(latest_milestones(ops.dates), "job_id", "left")
+        .join(ops.latest_dates, "job_id", "left")
     )
     jobs = with_rebuild_matching(active_jobs(job_master)).select(*_JOB_FIGURES, "new_date")
     return attach(jobs, in_the_field, "job")
 
 
 def compare_with_last_week(
-    jobs: DataFrame, job_master: DataFrame, ar_customer: DataFrame, cost_rate_bands: DataFrame, settings: Settings
+    job_master: DataFrame, ar_customer: DataFrame, cost_rate_bands: DataFrame, ops: FieldOps, settings: Settings
 ) -> DataFrame:
-    """Add customer name, cost share and last Sunday's figures to ``enrich_jobs`` rows."""
-    rates = with_cost_rates(active_jobs(job_master), cost_rate_bands, settings.cost_rates)
-    names = ar_customer.select(F.col("customer").alias("ar_customer"), F.col("name").alias("customer_name")).distinct()
-    terms = attach(rates, names, "ar_customer").select("version_id", "customer_name", "cost_rate")
+    """Current jobs with field status, customer name and cost share, beside last Sunday's figures.
+
+    The customer is looked up by code alone, so a code that two companies use gives both names.
+    """
+    in_the_field = _field_status(ops).select("job", "job_id", "ops_status").distinct().join(ops.latest_dates, "job_id", "left")
+    names = ar_customer.select(F.col("customer").alias("ar_customer"), F.col("name").alias("customer_name"))
     last_week = jobs_last_sunday(job_master, settings.as_of).select(
         "dbid", "job", *(F.col(name).alias(f"prev_{name}") for name in _LAST_WEEK_FIGURES)
     )
-    this_week = jobs.select(*_JOB_FIGURES, "ops_status", "date_paid").distinct()
-    return attach(this_week.join(terms, "version_id"), last_week.distinct(), ["job", "dbid"])
+    jobs = with_cost_rates(with_rebuild_matching(active_jobs(job_master)), cost_rate_bands, settings.cost_rates)
+    jobs = attach(jobs, in_the_field.select("job", "ops_status", "date_paid"), "job")
+    jobs = attach(jobs, names.distinct(), "ar_customer")
+    this_week = jobs.select(*_JOB_FIGURES, "ops_status", "date_paid", "customer_name", "cost_rate")
+    return attach(this_week, last_week.distinct(), ["job", "dbid"])
 
 
 def combine_companies(main_jobs: DataFrame, small_company_jobs: DataFrame, settings: Settings) -> DataFrame:
@@ -100,9 +105,14 @@ def combine_companies(main_jobs: DataFrame, small_company_jobs: DataFrame, setti
     return union_feeds(ALL_COMPANIES_SCHEMA, main_jobs, with_division)
 
 
-def _read_week_over_week(spark: SparkSession, source_dir: str, ops: FieldOps, settings: Settings) -> DataFrame:
-    job_master, customers, bands = read_sources(spark, source_dir, "job_master", "ar_customer", "cost_rate_bands")
-    return compare_with_last_week(enrich_jobs(job_master, ops), job_master, customers, bands, settings)
+def read_week_over_week(spark: SparkSession, source_dir: str, ops: FieldOps, settings: Settings) -> DataFrame:
+    tables = read_sources(spark, source_dir, "job_master", "ar_customer", "cost_rate_bands")
+    return compare_with_last_week(*tables, ops, settings)
+
+
+def read_all_jobs(spark: SparkSession, source_dir: str, ops: FieldOps, settings: Settings) -> DataFrame:
+    small_company_jobs = books_jobs(read_source(spark, source_dir, "app_records"), ops, settings.as_of)
+    return combine_companies(read_week_over_week(spark, source_dir, ops, settings), small_company_jobs, settings)
 
 
 def job_data(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -113,13 +123,12 @@ def job_data(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
 
 def job_week_over_week(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the prepared job table, which shows today's figures beside last Sunday's."""
-    jobs = _read_week_over_week(spark, source_dir, FieldOps.read(spark, source_dir), settings)
+    jobs = read_week_over_week(spark, source_dir, FieldOps.read(spark, source_dir), settings)
     return publish("prepared/job_week_over_week", jobs, settings)
 
 
 def job_data_all_companies(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish one job table over all companies, whichever system keeps their books."""
     ops = FieldOps.read(spark, source_dir)
-    main_jobs = _read_week_over_week(spark, source_dir, ops, settings)
-    small_company_jobs = books_jobs(read_source(spark, source_dir, "app_records"), ops, settings.as_of)
-    return publish("prepared/job_data_all_companies", combine_companies(main_jobs, small_company_jobs, settings), settings)
+    ops.store("records", "latest_dates")
+    return publish("prepared/job_data_all_companies", read_all_jobs(spark, source_dir, ops, settings), settings)

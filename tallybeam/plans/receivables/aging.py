@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybeam.functions.money import as_total, total
-from tallybeam.operators.joins import attach
+from tallybeam.operators.joins import attach, attach_many
 from tallybeam.operators.versions import active_rows, live_rows
 from tallybeam.settings import DEFAULTS, Settings
 from tallybeam.sources.tables import read_sources
@@ -73,7 +73,7 @@ def age_receivables(ar_txn: DataFrame, ar_activity: DataFrame, ar_customer: Data
         *(as_total(F.col(f"{prefix}_amount") * weight).alias(f"{prefix}_amount") for prefix in REPORTED_TYPES),
     )
     dates = groups.select("customer", "invoice", *(f"{prefix}_date" for prefix in REPORTED_TYPES))
-    return attach(amounts, dates, ["customer", "invoice"])
+    return attach_many(amounts, dates, ["customer", "invoice"])
 
 
 def receivable_aging(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -9,7 +9,6 @@ from hashlib import sha256
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybeam.plans.books.jobs import books_jobs
 from tallybeam.plans.field_ops.accounting import summaries_with_tax
 from tallybeam.plans.field_ops.conversion import sales_view
 from tallybeam.plans.field_ops.job_records import job_details
@@ -17,14 +16,14 @@ from tallybeam.plans.field_ops.participants import first_outside_parties
 from tallybeam.plans.field_ops.views import FieldOps
 from tallybeam.plans.job_cost.postings import clean_postings
 from tallybeam.plans.job_cost.vendor_invoices import current_cost, open_cost_last_sunday
-from tallybeam.plans.jobs.job_tables import combine_companies, compare_with_last_week, enrich_jobs
+from tallybeam.plans.jobs.job_tables import enrich_jobs, read_all_jobs
 from tallybeam.plans.ledger.balances import monthly_balances
 from tallybeam.plans.ledger.reconciliation import job_account_activity, reconcile_job_cost
 from tallybeam.plans.people.expenses import allocate_expenses
 from tallybeam.plans.people.headcount import roster
 from tallybeam.plans.receivables.headers import all_headers, main_headers
 from tallybeam.plans.receivables.invoices import invoiced_amounts, payments
-from tallybeam.plans.revenue.events import RevenueInputs, job_terms
+from tallybeam.plans.revenue.events import RevenueInputs, read_job_terms
 from tallybeam.plans.revenue.ledger import revenue_ledger
 from tallybeam.settings import DEFAULTS, Settings
 from tallybeam.sources.tables import SCHEMAS, check_sources, read_source, source_fingerprint
@@ -104,20 +103,15 @@ def warehouse_refresh(spark: SparkSession, source_dir: str, settings: Settings =
     refresh.build(RAW, job_data=lambda: enrich_jobs(job_master, ops))
 
     def revenue() -> DataFrame:
-        terms = job_terms(job_master, source("cost_rate_bands"), settings.cost_rates)
+        terms = read_job_terms(spark, source_dir, settings)
         inputs = RevenueInputs(built["job_cost_lines"], built["vendor_invoice_cost"].where("is_open"), terms)
         return revenue_ledger(inputs, settings.as_of, settings.revenue)
 
-    def all_jobs() -> DataFrame:
-        lookups = (job_master, source("ar_customer"), source("cost_rate_bands"))
-        main_jobs = compare_with_last_week(built["job_data"], *lookups, settings)
-        return combine_companies(main_jobs, books_jobs(app_records, ops, settings.as_of), settings)
-
     refresh.build(
         PREPARED,
         revenue_model=revenue,
-        job_data_all_companies=all_jobs,
-        job_detail_prepared=lambda: sales_view(ops.records, ops.dates, ops.summaries),
+        job_data_all_companies=lambda: read_all_jobs(spark, source_dir, ops, settings),
+        job_detail_prepared=lambda: sales_view(ops.records, ops.first_dates, ops.summaries),
         gl_job_cost_reconciliation=lambda: reconcile_job_cost(built["job_cost_lines"], built["job_gl_metrics"]),
         invoice_headers_all_companies=lambda: all_headers(built["invoice_headers"], app_records, ops.staff, settings),
         invoice_amounts_all_companies=lambda: invoiced_amounts(ar_txn, app_records, settings.books_company),

@@ -39,8 +39,5 @@ def current_items(
     the one before it. ``header`` fields come from the enclosing document and repeat on each row.
     """
     parsed = extract(deliveries(ops_feed, feed, entity), "payload", {**(header or {}), "_items": items(path, fields)})
-    # Empty lists are ranked last rather than filtered out: Spark would push such a filter below the
-    # parser, and so parse every document twice.
-    dated = parsed.where(F.isnotnull("modified")).withColumn("_filled", F.coalesce(F.array_size("_items") > 0, F.lit(False)))
-    current = latest_versions(dated, [entity], "_filled", "modified")
-    return flatten(current.drop("_filled", "modified"), "_items", fields, position)
+    current = latest_versions(parsed.where(F.array_size("_items") > 0), [entity], "modified")
+    return flatten(current.drop("modified"), "_items", fields, position)

@@ -27,7 +27,13 @@ Position = int | str
 # Merges are stored as layers over the last full copy. Beyond this many, they are folded into it.
 MAX_LAYERS = 16
 
-_CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_CSV = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
 _WRITE_OPTIONS = {"parquet": {}, "csv": _CSV}
 # A null marker that never occurs keeps Spark from reading quoted empty text as null.
 _READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "multiLine": True, "nullValue": "\0"}}
