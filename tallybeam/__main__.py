@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 from tallybeam.catalog import products
 from tallybeam.session import build_session
 from tallybeam.settings import DEFAULTS, TARGETS, RevenueRules, Settings
+from tallybeam.storage.warehouse import publish
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -23,6 +24,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("product", choices=products(), metavar="product")
     run.add_argument("--source", required=True, help="folder that holds the source tables")
     run.add_argument("--output", help="folder for published tables (default: a new one under spark.checkpoint.dir)")
+    run.add_argument("--save", action="store_true", help="also publish the returned rows as reports/<product>")
     run.add_argument("--target", choices=TARGETS, default=DEFAULTS.target)
     run.add_argument("--as-of", type=date.fromisoformat, default=DEFAULTS.as_of, help="the day to report on")
     run.add_argument("--company", default=DEFAULTS.ledger_company, help="company of the general-ledger reports")
@@ -43,15 +45,21 @@ def run_product(spark: SparkSession, options: argparse.Namespace) -> None:
     )
     product = products()[options.product]
     arguments = {"settings": settings} if "settings" in inspect.signature(product).parameters else {}
-    product(spark, options.source, **arguments).show()
+    result = product(spark, options.source, **arguments)
+    if options.save:
+        result = publish(f"reports/{options.product}", result, settings)
+    result.show()
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    options = _parser().parse_args(argv)
+    parser = _parser()
+    options = parser.parse_args(argv)
     if options.command == "list":
         for name, product in sorted(products().items()):
             print(f"{name:34}{inspect.getdoc(product).splitlines()[0]}")
         return
+    if not options.output and (options.save or options.target == "prod"):
+        parser.error("--save and --target prod need --output")
     logging.basicConfig()
     logging.getLogger("tallybeam").setLevel(logging.INFO)
     run_product(build_session(options.master), options)

@@ -53,5 +53,6 @@ def product_sql(name: str) -> str:
         current = waiting.pop()
         needs[current] = sorted(set(re.findall(r"(?:FROM|JOIN)\s+(\w+)", statements[current])) & set(statements))
         waiting += [other for other in needs[current] if other not in needs]
-    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{statements[step]}\n)" for step in TopologicalSorter(needs).static_order())
+    in_order = TopologicalSorter(needs).static_order()
+    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{statements[step]}\n)" for step in in_order)
     return f"WITH {steps}\nSELECT * FROM {name}"

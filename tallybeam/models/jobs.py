@@ -56,7 +56,9 @@ def predict_cost_rates(jobs: DataFrame, run: ModelRun, settings: Settings) -> Da
         label = F.least(F.greatest("actual_rate", F.lit(0.0)), F.lit(_HIGHEST_LEARNED_RATE))
         learner = LinearRegression(solver="normal", regParam=1e-4)
         scored = run.fit_and_apply(rows.withColumn("label", label), _features("job_type_number"), learner)
-    scored = scored.select("version_id", "dbid", "job", "split", "actual_rate", F.col("prediction").alias("predicted_rate"))
+    scored = scored.select(
+        "version_id", "dbid", "job", "split", "actual_rate", F.col("prediction").alias("predicted_rate")
+    )
     run.report_error(scored, "actual_rate", "predicted_rate", median)
     return scored
 

@@ -77,7 +77,9 @@ def predict_days_to_pay(invoices: DataFrame, run: ModelRun) -> DataFrame:
         scored, median = invoices.withColumn("predicted_days", F.lit(_DEFAULT_DAYS)), _DEFAULT_DAYS
     else:
         scored = _fit_days(invoices, run)
-    scored = scored.select("dbid", "customer", "invoice", "issued_date", "amount", "split", "actual_days", "predicted_days")
+    scored = scored.select(
+        "dbid", "customer", "invoice", "issued_date", "amount", "split", "actual_days", "predicted_days"
+    )
     run.report_error(scored, "actual_days", "predicted_days", median)
     return scored
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybeam.operators.joins import attach
@@ -27,16 +27,19 @@ def trace_tops(parents: DataFrame) -> DataFrame:
     top is the loop's smallest node and ``depth`` is null.
     """
     start = parents.select(
-        "node", F.col("parent").alias("up"), F.isnotnull("parent").cast("bigint").alias("steps"), F.col("node").alias("low")
+        "node",
+        F.col("parent").alias("up"),
+        F.isnotnull("parent").cast("bigint").alias("steps"),
+        F.col("node").alias("low"),
     )
-    return _repeat_while_pending(_climb, start).select("node", F.col("low").alias("top"), F.col("steps").alias("depth"))
+    return _repeat_while_pending(_climb, start).select("node", "low", "steps").toDF("node", "top", "depth")
 
 
 def _climb(state: DataFrame) -> DataFrame:
     """Extend each unfinished walk, which has come ``steps`` far, up to but not including ``up``.
 
     ``low`` is the smallest node passed. If a walk and its continuation have the same one, the walk has
-    gone round a loop. A finished walk has no ``up``, and its ``low`` is its top.
+    completed a loop. A finished walk has no ``up``, and its ``low`` is its top.
     """
     onward = state.toDF("_via", "_up", "_steps", "_low")
     is_done, arrives = F.isnull("up"), F.isnull("_up")
@@ -64,7 +67,8 @@ def totals_below(parents: DataFrame, weights: Sequence[str]) -> DataFrame:
     traced = parents.join(trace_tops(parents), "node")
     is_top = F.col("node") == F.col("top")
     cuts = traced.where(is_top).select(F.col("parent").alias("node"), F.lit(1).cast("bigint").alias("_cuts"))
-    trees = materialize(attach(traced, cuts, "node").select("node", "top", F.when(~is_top, F.col("parent")).alias("up"), "_cuts", *weights))
+    up = F.when(~is_top, F.col("parent")).alias("up")
+    trees = materialize(attach(traced, cuts, "node").select("node", "top", up, "_cuts", *weights))
 
     subtrees = _repeat_while_pending(_pass_totals_up, trees.drop("top")).drop("up")
     groups = trees.groupBy("top").agg(*(F.sum(name).alias(f"_group_{name}") for name in weights))
@@ -130,7 +134,6 @@ def known_parents(nodes: DataFrame) -> DataFrame:
 def _repeat_while_pending(step: Callable[[DataFrame], DataFrame], state: DataFrame) -> DataFrame:
     """Apply ``step`` until no row has an ``up``. Every state is written, so a lost executor costs one pass."""
     while True:
-        progress = Observation()
-        state = materialize(step(state).observe(progress, F.count("up").alias("pending")))
-        if not progress.get["pending"]:
+        state = materialize(step(state))
+        if state.where(F.isnotnull("up")).isEmpty():
             return state

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallybeam.functions import ColumnOrName, holds
 from tallybeam.functions.dates import midnight, moment
-from tallybeam.operators.windows import Measure, Series, before, so_far, whole
+from tallybeam.operators.windows import Measure, Series, before, fill_forward, so_far, split_window, whole
 
 OPEN_END = datetime(9999, 12, 31, 23, 59, 59)
 OPEN_VERSION_END = OPEN_END.replace(microsecond=999_000)
@@ -66,6 +66,28 @@ def value_in_force(value: Column, has_step: Column, series: Series) -> Column:
     return F.when(is_covered(has_step, series), latest_step.over(so_far(series.across_blocks))["value"])
 
 
+def as_of_join(points: DataFrame, at: Column, history: DataFrame, keys: Sequence[str], tie_breaker: str) -> DataFrame:
+    """Give each point the columns of the ``history`` row of its key that was valid at the moment ``at``.
+
+    That is the row that began last, by ``valid_from`` and then ``tie_breaker``, unless it had already
+    passed its ``valid_to``; otherwise the columns are null. Points and history are sorted into one series,
+    and each row is carried forward to the points after it, so no point is compared with all rows of its key.
+    """
+    version = F.struct(*(name for name in history.columns if name not in keys))
+    begins = history.dropna(subset=list(keys)).select(
+        *keys, F.col("valid_from").alias("_at"), F.col(tie_breaker).alias("_tie"), version.alias("_version")
+    )
+    merged = points.withColumn("_at", at).unionByName(begins, allowMissingColumns=True)
+    series = Series(keys, "_day", ["_at", "_tie"])
+    latest = fill_forward("_version", *series.within)
+    return (
+        split_window(merged.withColumn("_day", F.to_date("_at")), series, _latest=latest)
+        .where(F.isnull("_version"))
+        .withColumn("_valid", F.when(F.col("_at") <= F.col("_latest.valid_to"), F.col("_latest")))
+        .select(*points.columns, "_valid.*")
+    )
+
+
 def validity_periods(versions: DataFrame, keys: Sequence[str], time: str, values: Sequence[str]) -> DataFrame:
     """A history table with one row for each run of versions that have the same ``values``.
 

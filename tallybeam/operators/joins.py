@@ -32,7 +32,9 @@ def attach(
     return rows.join(details.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def attach_many(rows: DataFrame, details: DataFrame, keys: Sequence[str], rows_per_piece: int = _ROWS_PER_PIECE) -> DataFrame:
+def attach_many(
+    rows: DataFrame, details: DataFrame, keys: Sequence[str], rows_per_piece: int = _ROWS_PER_PIECE
+) -> DataFrame:
     """Like a left ``attach``, for keys that may have many rows on both sides.
 
     Such a key is small going into the join and large coming out, so adaptive execution, which goes by

@@ -94,10 +94,10 @@ def of_first_block(aggregate: Column) -> Measure:
     return Measure(aggregate, lambda values, blocks: F.first(values).over(so_far(blocks)))
 
 
-def fill_forward(value: str, order: str) -> Measure:
+def fill_forward(value: str, *order: str) -> Measure:
     """The row's own value, or else the nearest earlier one. ``order`` ranks the rows of a block."""
     return Measure(
-        F.max_by(value, F.when(F.isnotnull(value), F.col(order))),
+        F.max_by(value, F.when(F.isnotnull(value), sort_key(*order))),
         lambda values, blocks: F.last(values, ignorenulls=True).over(before(blocks)),
         lambda carried, rows: F.coalesce(F.last(value, ignorenulls=True).over(so_far(rows)), carried),
     )

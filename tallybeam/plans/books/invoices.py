@@ -25,7 +25,7 @@ def books_invoices(app_records: DataFrame, company: str) -> DataFrame:
     invoices = records_of(app_records, "books_invoice").withColumnsRenamed(
         {"record_id": "invoice", "customer_name": "customer"}
     )
-    jobs = records_of(app_records, "books_customer").select(F.col("full_name").alias("customer"), F.col("name").alias("job"))
+    jobs = records_of(app_records, "books_customer").select("full_name", "name").toDF("customer", "job")
     return attach(invoices, jobs, "customer").withColumn("dbid", F.lit(company)).withColumn("unique_id", invoice_key())
 
 
@@ -46,8 +46,10 @@ def books_headers(app_records: DataFrame, staff: DataFrame, settings: Settings)
 
 def linked_payments(app_records: DataFrame) -> DataFrame:
     """The export writes a single linked transaction as an object and several as a list."""
-    links = records_of(app_records, "books_invoice").select("record_id", one_or_many("linked_txn", LINK_FIELDS).alias("links"))
-    return flatten(links, "links", LINK_FIELDS, "txn_index").where(F.col("txn_type") == "ReceivePayment").drop("txn_type")
+    invoices = records_of(app_records, "books_invoice")
+    lists = invoices.select("record_id", one_or_many("linked_txn", LINK_FIELDS).alias("links"))
+    links = flatten(lists, "links", LINK_FIELDS, "txn_index")
+    return links.where(F.col("txn_type") == "ReceivePayment").drop("txn_type")
 
 
 def books_linked_payments(spark: SparkSession, source_dir: str) -> DataFrame:

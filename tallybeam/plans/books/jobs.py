@@ -34,7 +34,7 @@ def _billing(app_records: DataFrame, as_of: date) -> DataFrame:
 
 
 def _field_figures(ops: FieldOps) -> DataFrame:
-    """What field operations adds by job number. Payment is recorded on the job that the work was done for."""
+    """What field operations adds by job number. The date paid is that of the associated job."""
     records = ops.records.select("job_id", "job_number", "associated_job_id", F.col("status").alias("ops_status"))
     costs = ops.summaries.select("job_id", F.col("total_job_cost").alias("jtd_cost"), "estimated_gp_share")
     paid = ops.latest_dates.select(F.col("job_id").alias("associated_job_id"), "date_paid")

@@ -83,7 +83,7 @@ def companies(ops_feed: DataFrame) -> DataFrame:
 
 def find_top_parents(partner_companies: DataFrame) -> DataFrame:
     """A company whose parent is missing, unknown or itself is a root. Parents that form a circle have none."""
-    parents = partner_companies.groupBy(F.col("company_id").alias("node")).agg(F.max("parent_company_id").alias("parent"))
+    parents = partner_companies.groupBy("company_id").agg(F.max("parent_company_id")).toDF("node", "parent")
     in_loop = F.isnull("depth")
     return trace_tops(known_parents(parents)).select(
         F.col("node").alias("company_id"),

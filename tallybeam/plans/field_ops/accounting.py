@@ -90,7 +90,8 @@ def money_summaries(ops_feed: DataFrame) -> DataFrame:
 
 def summaries_with_tax(ops_feed: DataFrame) -> DataFrame:
     taxes = invoices(ops_feed, {"tax": INVOICE_FIELDS["tax"]}).groupBy("job_id").agg(total("tax").alias("tax"))
-    return money_summaries(ops_feed).join(taxes, "job_id", "left").withColumn("size_group", size_group("total_estimates"))
+    taxed = money_summaries(ops_feed).join(taxes, "job_id", "left")
+    return taxed.withColumn("size_group", size_group("total_estimates"))
 
 
 def ops_accounting_summary(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

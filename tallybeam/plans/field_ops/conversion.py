@@ -47,9 +47,8 @@ def pair_won_jobs(records: DataFrame, first_dates: DataFrame) -> DataFrame:
         .select(*_PAIR_COLUMNS)
         .distinct()
     )
-    partners = won.select(
-        *(F.col(name).alias(f"associated_{name}") for name in ("job_id", "job_number", "job_type", "status", "job_name"))
-    )
+    shown = ("job_id", "job_number", "job_type", "status", "job_name")
+    partners = won.select(*(F.col(name).alias(f"associated_{name}") for name in shown))
     pointers = won.select("job_id", "job_number", "job_type", "status", "associated_job_id")
     convertible = (EMERGENCY_WORK, REBUILD_WORK)
     return (

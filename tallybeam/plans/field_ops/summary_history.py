@@ -49,9 +49,11 @@ class SummaryHistory:
     def merge(self, summaries: DataFrame, synced_through: datetime) -> None:
         """Splice a batch of ``ops_feed`` rows into the history. Merging them again changes nothing."""
         arrived = deliveries(summaries, SUMMARY_FEED, "job_id").where(F.isnotnull("modified"))
-        self.versions.append(arrived)
+        position = synced_through.isoformat()
+        if self.versions.position() != position:
+            self.versions.append(arrived, position)
         touched = having_match(self.versions.read(), arrived, "job_id")
-        self.history.merge(history_of(touched), ["job_id"], synced_through.isoformat())
+        self.history.merge(history_of(touched), ["job_id"], position)
 
 
 def summary_history_merge(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

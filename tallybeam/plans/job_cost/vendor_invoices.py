@@ -59,6 +59,11 @@ def vendor_invoice_cost(spark: SparkSession, source_dir: str, settings: Settings
     return lines
 
 
+def open_vendor_invoice_cost(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The vendor cost that is awaiting approval right now, and so is missing from job cost."""
+    return open_cost(read_source(spark, source_dir, "ap_history"))
+
+
 def vendor_invoice_cost_last_sunday(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the unposted vendor cost as it stood last Sunday, for week-over-week comparison."""
     lines = open_cost_last_sunday(read_source(spark, source_dir, "ap_history"), settings.as_of)

@@ -1,4 +1,4 @@
-"""Jobs as they stood on past Sundays, replayed from the versions in the job master."""
+"""Jobs as they stood in the past, replayed from the versions in the job master."""
 
 from __future__ import annotations
 
@@ -7,13 +7,17 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybeam.functions.dates import moment, previous_sunday
+from tallybeam.functions.dates import midnight, moment, previous_sunday
 from tallybeam.functions.money import as_total, total_or_zero
+from tallybeam.operators.intervals import as_of_join
+from tallybeam.operators.joins import having_match
 from tallybeam.operators.periods import Calendar, running_balances
 from tallybeam.operators.versions import snapshot
+from tallybeam.plans.job_cost.postings import COST_TYPES, is_type, read_postings
 from tallybeam.plans.jobs.master import report_status, total_contract
 from tallybeam.settings import DEFAULTS, Settings
 from tallybeam.sources.tables import read_source
+from tallybeam.storage.scratch import materialize
 
 _BACKLOG_AMOUNTS = ("total_contract", "jtd_cost", "jtd_work_billed")
 
@@ -67,6 +71,29 @@ def replay_backlog(job_master: DataFrame, start: date, as_of: date) -> DataFrame
     )
 
 
+def late_costs(postings: DataFrame, job_master: DataFrame) -> DataFrame:
+    """Per job, the cost keyed in on days that began with the job closed. It may since have been reopened."""
+    job, is_closed = ["dbid", "job"], F.col("status") == "Closed"
+    days = (
+        postings.where(is_type(*COST_TYPES))
+        .groupBy(*job, "date_stamp")
+        .agg(F.count("*").alias("lines"), F.sum("amount").alias("amount"))
+    )
+    suspects = materialize(having_match(days, job_master.where(is_closed), job))
+    statuses = job_master.select(*job, "version_id", "valid_from", "valid_to", "status")
+    return (
+        as_of_join(suspects, midnight("date_stamp"), statuses, job, "version_id")
+        .where(is_closed)
+        .groupBy(*job)
+        .agg(
+            F.min("date_stamp").alias("first_entered"),
+            F.max("date_stamp").alias("last_entered"),
+            F.sum("lines").alias("line_count"),
+            total_or_zero("amount").alias("amount"),
+        )
+    )
+
+
 def job_snapshot_last_sunday(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every job as it stood last Sunday."""
     return jobs_last_sunday(read_source(spark, source_dir, "job_master"), settings.as_of)
@@ -75,3 +102,8 @@ def job_snapshot_last_sunday(spark: SparkSession, source_dir: str, settings: Set
 def weekly_backlog_history(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Contracted but unbilled work on every past Sunday, by company and status."""
     return replay_backlog(read_source(spark, source_dir, "job_master"), settings.history_start, settings.as_of)
+
+
+def cost_on_closed_jobs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cost entered on jobs that were closed at the time, which erodes margins that were already reported."""
+    return late_costs(read_postings(spark, source_dir), read_source(spark, source_dir, "job_master"))

@@ -87,13 +87,14 @@ def compare_with_last_week(
 
     The customer is looked up by code alone, so a code that two companies use gives both names.
     """
-    in_the_field = _field_status(ops).select("job", "job_id", "ops_status").distinct().join(ops.latest_dates, "job_id", "left")
+    statuses = _field_status(ops).select("job", "job_id", "ops_status").distinct()
+    in_the_field = statuses.join(ops.latest_dates, "job_id", "left").select("job", "ops_status", "date_paid")
     names = ar_customer.select(F.col("customer").alias("ar_customer"), F.col("name").alias("customer_name"))
     last_week = jobs_last_sunday(job_master, settings.as_of).select(
         "dbid", "job", *(F.col(name).alias(f"prev_{name}") for name in _LAST_WEEK_FIGURES)
     )
     jobs = with_cost_rates(with_rebuild_matching(active_jobs(job_master)), cost_rate_bands, settings.cost_rates)
-    jobs = attach(jobs, in_the_field.select("job", "ops_status", "date_paid"), "job")
+    jobs = attach(jobs, in_the_field, "job")
     jobs = attach(jobs, names.distinct(), "ar_customer")
     this_week = jobs.select(*_JOB_FIGURES, "ops_status", "date_paid", "customer_name", "cost_rate")
     return attach(this_week, last_week.distinct(), ["job", "dbid"])

@@ -34,8 +34,9 @@ def total_contract() -> Column:
 
 def _key_date(status: Column) -> Column:
     """The date on which the job reached its reporting status."""
+    started = F.coalesce(F.greatest("actual_start_date", "revised_start_date"), "estimated_start_date")
     return (
-        F.when(status == "WIP", F.coalesce(F.greatest("actual_start_date", "revised_start_date"), "estimated_start_date"))
+        F.when(status == "WIP", started)
         .when(status == "Complete", F.col("revised_comp_date"))
         .when(status == "Closed", F.coalesce("actual_complete_date", "revised_comp_date"))
     )

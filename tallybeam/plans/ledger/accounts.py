@@ -74,3 +74,8 @@ def account_classification(spark: SparkSession, source_dir: str) -> DataFrame:
 def project_account_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each project's cloud-ledger total by account and item."""
     return total_by_project(read_source(spark, source_dir, "ledger_entry"), "account_title", "account_type", "item_id")
+
+
+def project_item_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each project's cloud-ledger total by item alone, to compare with its cost codes."""
+    return total_by_project(read_source(spark, source_dir, "ledger_entry"), "item_id")

@@ -67,7 +67,7 @@ def unwatched_lines(gl_txn: DataFrame, job_master: DataFrame, settings: Settings
 
 
 def closed_periods(gl_txn: DataFrame, accrual_account: str, *per: str) -> DataFrame:
-    """Closing a month posts its accruals' reversal into the next, so the month before the latest one is closed."""
+    """The month of the latest accrual posting is still open, and the one before it counts as closed."""
     return (
         gl_txn.where(F.col("account").endswith(accrual_account))
         .withColumn("division", division("account"))

@@ -49,7 +49,8 @@ def reconcile_job_cost(postings: DataFrame, activity: DataFrame) -> DataFrame:
     """
 
     def by_month(rows: DataFrame, amount: Column) -> DataFrame:
-        return rows.withColumns({"year": F.year("accounting_date"), "month": F.month("accounting_date"), "amount": amount})
+        day = F.col("accounting_date")
+        return rows.withColumns({"year": F.year(day), "month": F.month(day), "amount": amount})
 
     ledgers = {"jc": by_month(postings, F.col("amount")), "gl": by_month(activity, -F.col("balance"))}
     return reconcile(ledgers, ["dbid", "batch", "full_account", "year", "month"])

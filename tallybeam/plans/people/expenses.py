@@ -38,4 +38,5 @@ def allocate_expenses(app_records: DataFrame) -> DataFrame:
 
 def expense_allocations(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish expense entries with their report's status, their account allocations and their job."""
-    return publish("raw/expense_allocations", allocate_expenses(read_source(spark, source_dir, "app_records")), settings)
+    expenses = allocate_expenses(read_source(spark, source_dir, "app_records"))
+    return publish("raw/expense_allocations", expenses, settings)

@@ -17,7 +17,9 @@ from tallybeam.settings import DEFAULTS, Settings
 from tallybeam.sources.tables import read_sources
 
 
-def trace_job(job_cost_txn: DataFrame, gl_txn: DataFrame, ar_txn: DataFrame, ar_activity: DataFrame, job: str) -> DataFrame:
+def trace_job(
+    job_cost_txn: DataFrame, gl_txn: DataFrame, ar_txn: DataFrame, ar_activity: DataFrame, job: str
+) -> DataFrame:
     """Every source row of a job, deleted ones too, numbered from the undated and newest to the oldest."""
 
     def entries(rows: DataFrame, day: str, detail: str, amount: Column) -> DataFrame:

@@ -55,7 +55,9 @@ def _invoice_totals(ar_txn: DataFrame, ar_activity: DataFrame) -> DataFrame:
     )
 
 
-def age_receivables(ar_txn: DataFrame, ar_activity: DataFrame, ar_customer: DataFrame, job_master: DataFrame) -> DataFrame:
+def age_receivables(
+    ar_txn: DataFrame, ar_activity: DataFrame, ar_customer: DataFrame, job_master: DataFrame
+) -> DataFrame:
     """The aging table.
 
     Companies are not told apart, and a transaction counts once for every activity, customer and job

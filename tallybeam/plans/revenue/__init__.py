@@ -1,9 +1,11 @@
 """Percent-of-completion revenue: a job earns its contract in step with the cost it incurs.
 
-``events``     what happened to each job: costs, contract changes and recalculation dates
-``timelines``  those events as intervals, for reports that look a value up by date
-``days``       where each job stood on every day that has an event
-``ledger``     events and days combined into the revenue ledger and its intermediate tables
-``refresh``    keeping the stored ledger current as postings arrive
-``booked``     revenue as it was actually posted, for comparison
+``events``       what happened to each job: costs, contract changes and recalculation dates
+``timelines``    those events as intervals, for reports that look a value up by date
+``days``         where each job stood on every day that has an event
+``recognition``  the rules that turn that standing into a percentage and revenue
+``ledger``       events and days combined into the revenue ledger and its intermediate tables
+``refresh``      keeping the stored ledger current as postings arrive
+``unbilled``     the jobs that revenue reports leave out
+``booked``       revenue as it was actually posted, for comparison
 """

@@ -49,8 +49,12 @@ def combine_events(costs: DataFrame, contract_events: DataFrame) -> DataFrame:
         "billed",
         F.max("override").over(whole(JOB_DAYS.inside_block))["share"].alias("override"),
     )
-    costs = _placed_in_day(costs).select(*event, cost_source().alias("cost_source"), F.col("cents").alias("cost_amount"))
-    return costs.unionByName(contract, allowMissingColumns=True)
+    spent = _placed_in_day(costs).select(
+        *event,
+        cost_source().alias("cost_source"),
+        F.col("cents").alias("cost_amount"),
+    )
+    return spent.unionByName(contract, allowMissingColumns=True)
 
 
 def _day_totals(events: DataFrame) -> DataFrame:

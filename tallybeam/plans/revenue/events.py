@@ -65,10 +65,14 @@ class RevenueInputs:
         return cls(read_postings(spark, source_dir), unposted, read_job_terms(spark, source_dir, settings))
 
 
+def governing_masters(job_master: DataFrame) -> DataFrame:
+    """One current master row per job number. If companies share a number, the newer row counts."""
+    return latest_versions(active_jobs(job_master), ["job"], "version_id")
+
+
 def job_terms(job_master: DataFrame, cost_rate_bands: DataFrame, rules: CostRateRules) -> DataFrame:
-    """What revenue needs from the master, once per job number. If companies share one, the newer row counts."""
-    masters = latest_versions(active_jobs(job_master), ["job"], "version_id")
-    return with_cost_rates(masters, cost_rate_bands, rules).select(
+    """What revenue needs to know about each job from its master."""
+    return with_cost_rates(governing_masters(job_master), cost_rate_bands, rules).select(
         "job", "description", "job_type_number", "size", "new_date", "revised_comp_date", "actual_complete_date",
         seconds_of_day("date_stamp").alias("created_seconds"),
         "cost_rate",
@@ -77,7 +81,8 @@ def job_terms(job_master: DataFrame, cost_rate_bands: DataFrame, rules: CostRate
 
 def read_job_terms(spark: SparkSession, source_dir: str, settings: Settings) -> DataFrame:
     """The terms are written out, since every revenue product reads them several times."""
-    return materialize(job_terms(*read_sources(spark, source_dir, "job_master", "cost_rate_bands"), settings.cost_rates))
+    job_master, bands = read_sources(spark, source_dir, "job_master", "cost_rate_bands")
+    return materialize(job_terms(job_master, bands, settings.cost_rates))
 
 
 def cost_lines(postings: DataFrame, unposted: DataFrame) -> DataFrame:
@@ -138,7 +143,8 @@ def _events_from_master(terms: DataFrame, rules: RevenueRules) -> DataFrame:
         event(SHORT_JOB_GRACE_ENDS, grace_ends(rules.short_job_grace_days, *rules.short_job_types), nothing),
     )
     happens = F.when(F.col("event_type") == SIZE, F.col("cents") != 0).otherwise(F.isnotnull("event_date"))
-    return terms.select("job", F.inline(candidates), F.col("created_seconds").alias("seconds"), "cost_rate").where(happens)
+    events = terms.select("job", F.inline(candidates), F.col("created_seconds").alias("seconds"), "cost_rate")
+    return events.where(happens)
 
 
 def contract_event_rows(postings: DataFrame, terms: DataFrame, rules: RevenueRules) -> DataFrame:

@@ -12,7 +12,6 @@ from tallybeam.functions import indicator
 from tallybeam.functions.dates import month_start
 from tallybeam.functions.money import from_cents, or_zero
 from tallybeam.operators.windows import before, spread, whole
-from tallybeam.plans.job_cost.postings import BILLING_TYPE, is_type
 from tallybeam.plans.revenue.days import JOB_DAYS, combine_events, job_days, or_final_contract
 from tallybeam.plans.revenue.events import (
     POSTED_SOURCE,
@@ -22,7 +21,7 @@ from tallybeam.plans.revenue.events import (
     cost_events,
     cost_lines,
 )
-from tallybeam.plans.revenue.recognition import expected_cost, with_revenue
+from tallybeam.plans.revenue.recognition import expected_cost, is_excluded, with_revenue
 from tallybeam.settings import DEFAULTS, RevenueRules, Settings
 from tallybeam.storage.scratch import materialize
 from tallybeam.storage.warehouse import publish
@@ -82,8 +81,8 @@ def _with_earnings(rows: DataFrame, contract_value: str, rules: RevenueRules) ->
 
 def _closings(days: DataFrame, as_of: date, rules: RevenueRules) -> DataFrame:
     """The days that the ledger reports, each with the revenue as of its last entry."""
-    is_included = F.col("earns_revenue") & ~F.col("job").isin(list(rules.excluded_jobs))
-    return _with_earnings(days.where(is_included & (F.col("accounting_date") <= as_of)), "closing_contract", rules)
+    is_reported = F.col("earns_revenue") & ~is_excluded(rules) & (F.col("accounting_date") <= as_of)
+    return _with_earnings(days.where(is_reported), "closing_contract", rules)
 
 
 def day_closings(inputs: RevenueInputs, as_of: date, rules: RevenueRules) -> DataFrame:
@@ -165,16 +164,6 @@ def billing_position(closings: DataFrame) -> DataFrame:
     )
 
 
-def unbilled_with_size(closings: DataFrame) -> DataFrame:
-    """Jobs with a size event whose billing nets to zero at their latest entry."""
-    return (
-        closings.groupBy("job")
-        .agg(F.bool_or("has_size").alias("has_size"), F.max_by("jtd_billed", "accounting_date").alias("billed"))
-        .where(F.col("has_size") & (F.col("billed") == 0))
-        .select("job")
-    )
-
-
 def cost_contract_asof(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Cost and contract events in one table, each with the contract that applied to it."""
     events, days = _events_and_days(RevenueInputs.read(spark, source_dir, settings), settings.revenue)
@@ -208,11 +197,3 @@ def over_under_billing(spark: SparkSession, source_dir: str, settings: Settings
     """The monthly work-in-progress schedule: how far each job's billing runs ahead of its revenue or behind."""
     inputs = RevenueInputs.read(spark, source_dir, settings)
     return billing_position(day_closings(inputs, settings.as_of, settings.revenue))
-
-
-def sized_unbilled_jobs(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Jobs that carry a rough size but no net billing, which revenue reports leave out."""
-    inputs = RevenueInputs.read(spark, source_dir, settings)
-    # Neither the size nor the amount billed depends on any other kind of posting.
-    billing_only = RevenueInputs(inputs.postings.where(is_type(BILLING_TYPE)), inputs.unposted.where(F.lit(False)), inputs.terms)
-    return unbilled_with_size(day_closings(billing_only, settings.as_of, settings.revenue))

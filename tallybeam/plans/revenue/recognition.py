@@ -21,6 +21,10 @@ def earns_revenue() -> Column:
     return ~reduce(or_, (F.col("description").endswith(ending) for ending in UNSOLD_ENDINGS))
 
 
+def is_excluded(rules: RevenueRules) -> Column:
+    return F.col("job").isin(list(rules.excluded_jobs))
+
+
 def expected_cost(contract_cents: ColumnOrName) -> Column:
     """The contract value times the job's ``cost_rate``, as money but not rounded."""
     return (from_cents(contract_cents) * F.col("cost_rate")).cast("decimal(38,6)")

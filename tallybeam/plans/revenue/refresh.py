@@ -26,7 +26,9 @@ from tallybeam.storage.tables import Table
 from tallybeam.storage.warehouse import Warehouse
 
 
-def apply_arrival(ledger: Table, job_cost_txn: DataFrame, inputs: RevenueInputs, until: datetime, settings: Settings) -> None:
+def apply_arrival(
+    ledger: Table, job_cost_txn: DataFrame, inputs: RevenueInputs, until: datetime, settings: Settings
+) -> None:
     """Bring ``ledger`` up to the postings that were synced before ``until``.
 
     The table records ``until`` in the same commit as the rows. The next arrival starts from there,
@@ -45,7 +47,11 @@ def apply_arrival(ledger: Table, job_cost_txn: DataFrame, inputs: RevenueInputs,
     # A row that arrives deleted touches its job too, since it withdraws an earlier posting.
     arrived = known.where(F.col("synced") >= moment(datetime.fromisoformat(since)))
     touched = materialize(arrived.select("job").distinct())
-    affected = RevenueInputs(*(having_match(rows, touched, "job") for rows in (inputs.postings, inputs.unposted, inputs.terms)))
+    affected = RevenueInputs(
+        postings=having_match(inputs.postings, touched, "job"),
+        unposted=having_match(inputs.unposted, touched, "job"),
+        terms=having_match(inputs.terms, touched, "job"),
+    )
     ledger.merge(revenue_ledger(affected, settings.as_of, settings.revenue), ["job"], position, touched)
 
 

@@ -15,7 +15,14 @@ from tallybeam.operators.joins import attach
 from tallybeam.operators.windows import Series, of_first_block, running_sum, sort_key, split_window, sum_through_block
 from tallybeam.plans.job_cost.postings import BILLING_TYPE, PROGRESS_TYPE, is_type, read_postings
 from tallybeam.plans.job_cost.vendor_invoices import open_cost
-from tallybeam.plans.revenue.events import CONTRACT_VALUE, SIZE, cost_events, cost_lines, cost_source, read_contract_events
+from tallybeam.plans.revenue.events import (
+    CONTRACT_VALUE,
+    SIZE,
+    cost_events,
+    cost_lines,
+    cost_source,
+    read_contract_events,
+)
 from tallybeam.plans.revenue.recognition import expected_cost
 from tallybeam.settings import DEFAULTS, Settings
 from tallybeam.sources.tables import read_source

@@ -54,9 +54,11 @@ class _Refresh:
         self._layers.update(dict.fromkeys(plans, layer))
 
     def finish(self) -> DataFrame:
+        """Count the rows of the written tables. Publishing that report marks the refresh as complete."""
+        row_count = F.count("*").alias("row_count")
         counts = (
-            rows.agg(F.lit(name).alias("product"), F.lit(self._layers[name]).alias("layer"), F.count("*").alias("row_count"))
-            for name, rows in self.tables.items()
+            self.tables[name].agg(F.lit(name).alias("product"), F.lit(layer).alias("layer"), row_count)
+            for name, layer in self._layers.items()
         )
         return self.warehouse.publish(REPORT_TABLE, reduce(DataFrame.union, counts).coalesce(1))
 

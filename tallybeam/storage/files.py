@@ -25,7 +25,8 @@ class Folder:
         """Text that changes when the file, or the content of the folder, is replaced or added to."""
         path = self._hadoop_path(self._root, name)
         status, content = self._system.getFileStatus(path), self._system.getContentSummary(path)
-        return f"{status.getPath().toString()} {status.getModificationTime()} {content.getFileCount()} {content.getLength()}"
+        size = f"{content.getFileCount()} files, {content.getLength()} bytes"
+        return f"{status.getPath().toString()}: {size}, modified {status.getModificationTime()}"
 
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._hadoop_path(self._root, name))

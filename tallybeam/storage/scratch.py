@@ -42,7 +42,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage. Parquet is used rather than ``checkpoint()`` because later steps can then
     skip columns, and because Spark plans their joins from the true size instead of an estimate.
+    The copy is removed when the application ends.
     """
-    location = new_folder(rows.sparkSession, "scratch")
-    rows.write.parquet(location)
-    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+    spark = rows.sparkSession
+    location = new_folder(spark, "scratch")
+    rows.write.parquet(location, mode="errorifexists")
+    created = spark._jvm.org.apache.hadoop.fs.Path(location)
+    created.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(created)
+    return spark.read.schema(rows.schema).parquet(location)

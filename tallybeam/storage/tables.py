@@ -9,8 +9,9 @@ disturbed either. A table takes one writer at a time.
 from __future__ import annotations
 
 import json
+import posixpath
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import reduce
 from uuid import uuid4
 
@@ -41,7 +42,11 @@ _READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "multiLine": True, "nullValue":
 
 @dataclass(frozen=True)
 class Commit:
-    """One state of a table. With ``keys``, a later folder replaces the earlier rows of its keys."""
+    """One state of a table.
+
+    ``folders`` are relative to the table, so that a warehouse can be moved or copied. With ``keys``, a
+    later folder replaces the earlier rows of its keys.
+    """
 
     folders: list[str]
     schema: dict
@@ -87,10 +92,12 @@ class Table:
         reached = self.position()
         return reached is not None and position <= reached
 
+    def folders(self) -> list[str]:
+        """Where the current files are, for readers other than Spark."""
+        return [self._resolve(folder) for folder in self._published().folders]
+
     def read(self) -> DataFrame:
-        commit = self.current()
-        if commit is None:
-            raise FileNotFoundError(f"no table has been published at {self.location}")
+        commit = self._published()
         if commit.keys:
             return self._read_layers(commit)
         return self._load(commit.folders, StructType.fromJson(commit.schema))
@@ -118,7 +125,20 @@ class Table:
 
     def mirror(self, original: Table) -> None:
         """Show the present content of ``original`` under this name, without copying it."""
-        self._commit(original.current())
+        commit, way = original._published(), posixpath.relpath(original.location, self.location)
+        self._commit(replace(commit, folders=[f"{way}/{folder}" for folder in commit.folders]))
+
+    def _published(self) -> Commit:
+        commit = self.current()
+        if commit is None:
+            raise FileNotFoundError(f"no table has been published at {self.location}")
+        return commit
+
+    def _resolve(self, folder: str) -> str:
+        location = self.location
+        while folder.startswith("../"):
+            location, folder = posixpath.dirname(location), folder.removeprefix("../")
+        return f"{location}/{folder}"
 
     def _extend(self, rows: DataFrame, layer: DataFrame, keys: list[str], position: Position | None) -> None:
         commit = self.current()
@@ -144,11 +164,12 @@ class Table:
         return standing.unionByName(layers[-1]).where(F.col("_marker").isNull()).drop("_marker", "_layer")
 
     def _load(self, folders: list[str], schema: StructType) -> DataFrame:
-        return self.spark.read.load(folders, self.file_format, schema, **_READ_OPTIONS[self.file_format])
+        paths = [self._resolve(folder) for folder in folders]
+        return self.spark.read.load(paths, self.file_format, schema, **_READ_OPTIONS[self.file_format])
 
     def _write(self, rows: DataFrame) -> str:
-        folder = f"{self.location}/{self.version() + 1:08d}-{uuid4().hex[:8]}"
-        rows.write.save(folder, self.file_format, **_WRITE_OPTIONS[self.file_format])
+        folder = f"{self.version() + 1:08d}-{uuid4().hex[:8]}"
+        rows.write.save(self._resolve(folder), self.file_format, **_WRITE_OPTIONS[self.file_format])
         return folder
 
     def _commit(self, commit: Commit) -> None:

@@ -2,6 +2,7 @@
 
 ``raw/``       one source system, cleaned
 ``prepared/``  what reports read
+``reports/``   results saved from the command line
 ``exports/``   input folders of the CRM, procurement and payroll systems
 ``rejected/``  input that could not be used, with the reason
 ``models/``    trained models and their held-out scores

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybeam.functions.dates import month_start
-from tallybeam.functions.money import total_or_zero
 from tallybeam.plans.job_cost.postings import BILLING_TYPE, COST_TYPES, clean_postings, is_type
 from tallybeam.settings import DEFAULTS, Settings
 from tallybeam.storage.warehouse import Warehouse
@@ -32,10 +31,7 @@ def keep_job_totals(job_cost_txn: DataFrame, warehouse: Warehouse) -> DataFrame:
     )
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        sums = batch.groupBy(*_KEYS).agg(
-            total_or_zero("cost").alias("cost"), total_or_zero("billed").alias("billed"), F.count("*").alias("line_count")
-        )
-        add_to_totals(totals, sums, _KEYS, batch_id)
+        add_to_totals(totals, batch, _KEYS, ["cost", "billed"], batch_id)
 
     catch_up(amounts, warehouse, "job_cost_totals", apply_batch)
     return totals.read()

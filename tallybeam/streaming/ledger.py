@@ -32,9 +32,8 @@ def restate(entries: DataFrame, stored: DataFrame | None) -> DataFrame:
         )
     to_date = so_far(Window.partitionBy(*_SERIES).orderBy("period_first_day"))
     return (
-        months.withColumns(
-            {"ending_amount": as_total(F.sum("net_amount").over(to_date)), "is_changed": F.bool_or("is_new").over(to_date)}
-        )
+        months.withColumn("ending_amount", as_total(F.sum("net_amount").over(to_date)))
+        .withColumn("is_changed", F.bool_or("is_new").over(to_date))
         .where("is_changed")
         .select(*_KEYS, "net_amount", "ending_amount")
     )

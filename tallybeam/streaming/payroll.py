@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybeam.functions.dates import week_start
-from tallybeam.functions.money import total_or_zero
 from tallybeam.plans.people.payroll import decode_payroll
 from tallybeam.settings import DEFAULTS, Settings
 from tallybeam.sources.sheets import rejected_lines
@@ -37,14 +36,6 @@ def stream_payroll_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
     )
 
 
-def weekly_labour(payroll: DataFrame) -> DataFrame:
-    return (
-        payroll.withColumn("week_start", week_start("date_worked"))
-        .groupBy(*_KEYS)
-        .agg(total_or_zero("hours").alias("hours"), total_or_zero("wages").alias("wages"), F.count("*").alias("line_count"))
-    )
-
-
 def keep_payroll(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Append a stream of lines to ``raw/payroll_lines`` and fold them into ``prepared/weekly_labour``."""
     payroll, weekly = warehouse.table("raw/payroll_lines"), warehouse.table("prepared/weekly_labour")
@@ -52,10 +43,11 @@ def keep_payroll(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         decoded = decode_payroll(batch).drop("line_no")
+        by_week = decoded.withColumn("week_start", week_start("date_worked"))
         writes = (
             partial(append_once, quarantine, rejected_lines(batch, _FEED).drop("line_no"), batch_id),
             partial(append_once, payroll, decoded, batch_id),
-            partial(add_to_totals, weekly, weekly_labour(decoded), _KEYS, batch_id),
+            partial(add_to_totals, weekly, by_week, _KEYS, ["hours", "wages"], batch_id),
         )
         run_together(batch.sparkSession, writes)
 

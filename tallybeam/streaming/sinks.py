@@ -2,26 +2,42 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallybeam.functions.money import total_or_zero
 from tallybeam.operators.joins import having_match
 from tallybeam.storage.tables import Table
 
 
+@contextmanager
+def held(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows that one batch uses more than once, so that its files are not read and parsed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
     if not table.has_applied(batch_id):
         table.append(rows, batch_id)
 
 
-def add_to_totals(table: Table, additions: DataFrame, keys: Sequence[str], batch_id: int) -> None:
-    """Add one batch's sums, given once per key, to the stored ones. Only the changed totals are written."""
+def add_to_totals(table: Table, lines: DataFrame, keys: Sequence[str], amounts: Sequence[str], batch_id: int) -> None:
+    """Add a batch to each key's stored ``amounts`` and ``line_count``. Only the changed totals are written."""
     if table.has_applied(batch_id):
         return
-    if table.exists():
+    sums = [total_or_zero(name).alias(name) for name in amounts]
+    additions = lines.groupBy(*keys).agg(*sums, F.count("*").alias("line_count"))
+    if not table.exists():
+        table.replace(additions, batch_id)
+        return
+    with held(additions):
         stored = having_match(table.read(), additions, keys, nulls_match=True)
-        sums = (F.sum(name).cast(kind).alias(name) for name, kind in additions.dtypes if name not in keys)
-        additions = stored.unionByName(additions).groupBy(*keys).agg(*sums)
-    table.merge(additions, keys, batch_id)
+        totals = stored.unionByName(additions).groupBy(*keys).agg(*sums, F.sum("line_count").alias("line_count"))
+        table.merge(totals, keys, batch_id)

@@ -35,7 +35,9 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table | DataFrame) -> None:
     """Same column names, order and types, and the same rows in any order."""
     got = actual.toArrow()
     wanted = expected.toArrow() if isinstance(expected, DataFrame) else expected
-    assert [(field.name, str(field.type)) for field in got.schema] == [(field.name, str(field.type)) for field in wanted.schema]
+    assert [(field.name, str(field.type)) for field in got.schema] == [
+        (field.name, str(field.type)) for field in wanted.schema
+    ]
     got_rows, wanted_rows = _bag(got), _bag(wanted)
     extra, missing = got_rows - wanted_rows, wanted_rows - got_rows
     assert not extra and not missing, (

@@ -43,7 +43,8 @@ MOMENTS = [
     datetime(2025, 8, 16), datetime(2025, 9, 1), datetime(2025, 10, 12), datetime(2025, 10, 12, 0, 0, 0, 1),
 ]
 AMOUNTS = [Decimal(text) for text in "0 0 0.01 -0.01 0.65 0.99 1.5 33.33 100 -100 850 10000 10000.01 25000".split()]
-IDS = list(range(1, 13))
+FIELD_JOBS = [*JOBS, "-PAS24-02-22200", "TMP-1", "24-02-2220D", "24-02-99900", "24-04-99900"]
+IDS = list(range(len(FIELD_JOBS)))
 RECORD_IDS = [f"r{number}" for number in range(60)]
 
 BY_TYPE = {
@@ -65,9 +66,18 @@ BY_NAME = {
     **dict.fromkeys(["name", "vendor"], NAMES),
     **dict.fromkeys(
         ["ar_txn.transaction_type", "activity_type"],
-        ["Issued invoice", "Invoice", "Invoice adjustment", "Cash receipt", "Cash recpt adjustmnt", "Retainage released"],
+        [
+            "Issued invoice",
+            "Invoice",
+            "Invoice adjustment",
+            "Cash receipt",
+            "Cash recpt adjustmnt",
+            "Retainage released",
+        ],
+    ),
+    **dict.fromkeys(
+        ["account_no", "account_title", "book_id", "currency", "entry_state", "status_type"], ["x", "x", "y"]
     ),
-    **dict.fromkeys(["account_no", "account_title", "book_id", "currency", "entry_state", "status_type"], ["x", "x", "y"]),
     **dict.fromkeys(["parent_id", "customer_id", "report_id", "expense_entry_id", "itemization_id"], RECORD_IDS),
     "transaction_type": [
         "AP cost", "AP cost", "PR cost", "JC cost", "Work billed", "Scheduled value", "Aprvd schdl val chng",
@@ -101,7 +111,7 @@ NEVER_NULL = {
 }
 ROW_COUNTS = {
     "job_cost_txn": 700, "job_master": 45, "ar_txn": 500, "ar_activity": 500, "ar_customer": 14, "gl_txn": 400,
-    "ledger_entry": 200, "ap_history": 110, "cost_rate_bands": 70, "app_records": 200,
+    "ledger_entry": 200, "ap_history": 170, "cost_rate_bands": 70, "app_records": 200,
 }
 
 # Shapes of the JSON documents: a dict is an object, a list a list, and a tuple the values to draw from.
@@ -109,7 +119,14 @@ _TEXT, _ID, _FLAG = tuple(NAMES), (*IDS, 99, "n/a"), (True, False)
 _NUMBER = (0, 0.0, 100, -12.5, 10000, 10000.01, 25, "n/a")
 _DAY = ("2025-01-01", "2025-01-15T23:30:00-08:00", "2025-10-14T00:00:00", "2025-10-15", "2025-02-30", "")
 _PERSON = {"FirstName": _TEXT, "LastName": _TEXT}
-_ADDRESS = {"AddressLine1": _TEXT, "AddressLine2": _TEXT, "City": _TEXT, "StateProvince": _TEXT, "PostalCode": ("00152",)}
+_ADDRESS = {
+    "AddressLine1": _TEXT,
+    "AddressLine2": _TEXT,
+    "City": _TEXT,
+    "StateProvince": _TEXT,
+    "PostalCode": ("00152",),
+}
+_OWN_NUMBER = "<the number that goes with the job id>"
 _RELATION = ("1", "1", "2")
 _LINK = {
     "TxnID": _TEXT, "TxnType": ("ReceivePayment", "ReceivePayment", "CreditMemo"), "RefNumber": _TEXT,
@@ -124,7 +141,7 @@ def _keys(shape: object, names: str) -> dict:
 DOCUMENTS = {
     "job_detail": {
         "job_info": {
-            "JobNumber": (*JOBS, "-PAS24-02-22200", "TMP-1", "24-02-2220D"),
+            "JobNumber": (*FIELD_JOBS, *[_OWN_NUMBER] * 120),
             "Status": ("Closed", "Closed", "Work in Progress", "Invoice Pending", "Pre-Production", "Pending Sales"),
             "Division": ("Emergency Services", "Emergency Services", "Rebuild", "Contents"),
             "ProviderReasonForClosing": ("Completed – Paid in Full", "Completed – Paid in Full ", "Internal Error"),
@@ -143,13 +160,19 @@ DOCUMENTS = {
             "SourceIndividual": {"PersonName": _PERSON},
         },
         "customer": {
-            "IndividualDetails": {"IndividualID": _ID, "PersonName": _PERSON, "ContactsDetails": [{"Address": _ADDRESS}]}
+            "IndividualDetails": {
+                "IndividualID": _ID,
+                "PersonName": _PERSON,
+                "ContactsDetails": [{"Address": _ADDRESS}],
+            }
         },
     },
     "job_dates": {
         "dates": [
             {
-                "DateName": (*MILESTONES.values(), *["Date of Majority Completion", "Date Paid", "Date Received"] * 3, "?"),
+                "DateName": (
+                    *MILESTONES.values(), *["Date of Majority Completion", "Date Paid", "Date Received"] * 3, "?"
+                ),
                 "DateTypeID": _ID,
                 "Value": _DAY,
                 "AuditDetails": {"EnteredBy": _PERSON, "WhenEntered": _DAY},
@@ -195,7 +218,9 @@ DOCUMENTS = {
             }
         ],
     },
-    "internal_participants": {"participants": [{"ID": _ID, "PersonName": _PERSON, "Type": (*ROLES.values(), "estimator")}] * 6},
+    "internal_participants": {
+        "participants": [{"ID": _ID, "PersonName": _PERSON, "Type": (*ROLES.values(), "estimator")}] * 6
+    },
     "external_participants": {
         "bill_to_type": _TEXT,
         "company_relations": [
@@ -266,7 +291,17 @@ SHEET_VALUES = {
     "date": ["2024-12-29", "2024-12-30", "2025-01-05", "2025-02-30", "1/5/2025", "2025-1-5", ""],
     "decimal(18,2)": ["8.00", "-1.5", "0", "100", "#REF!", ""],
     "id": ["ZQ700012", "ZQ7", "ZQ70", ""],
-    "account": ["99-14A/L14/22-04-14700.", "99-14F./L1./22-04-14700.5", "99-14p//x", "0/L14", "-/-/-", "99-14P", ".", "/", ""],
+    "account": [
+        "99-14A/L14/22-04-14700.",
+        "99-14F./L1./22-04-14700.5",
+        "99-14p//x",
+        "0/L14",
+        "-/-/-",
+        "99-14P",
+        ".",
+        "/",
+        "",
+    ],
     "client": ["", "", "", *NAMES],
     "job": ["", "", *JOBS],
     **dict.fromkeys(["associate_id", "reports_to"], ["", "a1", *(f"A{number}" for number in range(12))]),
@@ -300,7 +335,7 @@ class _Inventor(Random):
         tables = {name: self.table(name, count) for name, count in ROW_COUNTS.items()}
         tables["ar_customer"] = list({(row["customer"], row["dbid"]): row for row in tables["ar_customer"]}.values())
         tables["app_records"] = [self.record(number, row) for number, row in enumerate(tables["app_records"])]
-        deliveries = [self.delivery(feed) for feed in DOCUMENTS for _ in range(30)]
+        deliveries = [self.delivery(feed) for feed in DOCUMENTS for _ in range(50)]
         tables["ops_feed"] = deliveries + self.sample(deliveries, 50)
         tables["sheet_lines"] = [
             self.sheet_line(feed, file_name, line * 100_000)
@@ -335,17 +370,20 @@ class _Inventor(Random):
         return {"record_id": f"r{number}", "kind": kind, "synced": row["synced"], kind: row[kind]}
 
     def delivery(self, feed: str) -> dict:
+        entity_id, payload = self.choice(IDS), self.json_text(DOCUMENTS[feed])
         return {
-            "entity_id": self.choice(IDS),
+            "entity_id": entity_id,
             "feed": feed,
             "modified": None if self.is_flawed() else self.choice(MOMENTS[3:]),
             "synced": self.choice(MOMENTS),
-            "payload": self.json_text(DOCUMENTS[feed]),
+            "payload": payload and payload.replace(_OWN_NUMBER, FIELD_JOBS[entity_id]),
         }
 
     def json_text(self, shape: object) -> str | None:
         text = json.dumps(self.json_value(shape))
-        return self.choice([None, "", "7", text[: self.randrange(len(text))], f"{text}}}"]) if self.is_flawed() else text
+        return self.choice(
+            [None, "", "7", text[: self.randrange(len(text))], f"{text}}}"]
+        ) if self.is_flawed() else text
 
     def json_value(self, shape: object) -> object:
         if isinstance(shape, tuple):
@@ -357,9 +395,13 @@ class _Inventor(Random):
         return {key: self.json_value(inner) for key, inner in shape.items() if self.random() > self.null_share / 4}
 
     def sheet_line(self, feed: str, file_name: str, line_no: int) -> dict:
-        fields = [self.choice(SHEET_VALUES.get(name) or SHEET_VALUES[kind]) for name, kind in SHEET_SCHEMAS[feed].items()]
+        fields = [
+            self.choice(SHEET_VALUES.get(name) or SHEET_VALUES[kind]) for name, kind in SHEET_SCHEMAS[feed].items()
+        ]
         line = io.StringIO()
-        csv.writer(line, lineterminator="").writerow(self.choice([fields[1:], [*fields, ""], []]) if self.is_flawed() else fields)
+        csv.writer(line, lineterminator="").writerow(
+            self.choice([fields[1:], [*fields, ""], []]) if self.is_flawed() else fields
+        )
         return {
             "file_name": file_name,
             "line_no": line_no,

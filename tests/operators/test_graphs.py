@@ -49,7 +49,9 @@ def test_totals_below_count_each_node_once_even_in_a_loop(spark):
         for ancestor in path_from(parents, node)[1:]:
             expected[ancestor] += node
 
-    rows = frame(spark, "node int, parent int, weight bigint", ((node, parent, node) for node, parent in parents.items()))
+    rows = frame(
+        spark, "node int, parent int, weight bigint", ((node, parent, node) for node, parent in parents.items())
+    )
     assert dict(tuples(graphs.totals_below(rows, ["weight"]))) == expected
 
 

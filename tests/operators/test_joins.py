@@ -26,7 +26,9 @@ def test_a_hot_key_is_split_where_a_plain_join_would_keep_it_whole(spark, config
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    rows = spark.range(60_000, numPartitions=8).selectExpr("nullif(if(id % 3 = 0, 0, id % 500), 1) AS key", "xxhash64(id) AS payload")
+    rows = spark.range(60_000, numPartitions=8).selectExpr(
+        "nullif(if(id % 3 = 0, 0, id % 500), 1) AS key", "xxhash64(id) AS payload"
+    )
     counts = rows.groupBy("key").count()
     assert "skew=true" not in executed_plan(rows.join(counts, "key", "left"))
     assert "skew=true" in executed_plan(attach(rows, counts, "key"))

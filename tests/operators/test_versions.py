@@ -21,7 +21,12 @@ def test_latest_versions_drop_old_rows_before_the_shuffle(spark):
 
 def test_snapshot_includes_both_ends(spark):
     sunday, tick = datetime(2025, 10, 12), timedelta(microseconds=1)
-    spans = [(1, sunday, sunday + tick), (2, sunday - tick, sunday), (3, sunday + tick, datetime.max), (4, sunday - tick, sunday - tick)]
+    spans = [
+        (1, sunday, sunday + tick),
+        (2, sunday - tick, sunday),
+        (3, sunday + tick, datetime.max),
+        (4, sunday - tick, sunday - tick),
+    ]
     history = frame(spark, "id int, valid_from timestamp_ntz, valid_to timestamp_ntz", spans)
     assert tuples(snapshot(history, date(2025, 10, 12)), "id") == [(1,), (2,)]
 

@@ -82,6 +82,30 @@ def test_value_in_force_equals_a_point_in_interval_lookup(spark, seed):
     ]
 
 
+def test_as_of_join_takes_the_version_that_began_last_if_it_is_still_valid(spark):
+    random = Random(1)
+    keys, moments = ["a", "a", "b", None], [datetime(2025, 3, 8) + timedelta(hours=9 * step) for step in range(14)]
+    history = [(random.choice(keys), *sorted(random.choices(moments, k=2)), version) for version in range(16)]
+    points = [(key, at) for key in [*keys, "unknown"] for at in [*moments, None]]
+
+    def valid_version(key, at):
+        begun = [
+            (start, version, end) for own, start, end, version in history if key and own == key and at and start <= at
+        ]
+        return max(begun)[1] if begun and at <= max(begun)[2] else None
+
+    joined = intervals.as_of_join(
+        frame(spark, "key string, at timestamp_ntz", points),
+        F.col("at"),
+        frame(spark, "key string, valid_from timestamp_ntz, valid_to timestamp_ntz, version int", history),
+        ["key"],
+        "version",
+    )
+    assert tuples(joined, "key", "at", "version") == [
+        (*point, valid_version(*point)) for point in sorted(points, key=nulls_last)
+    ]
+
+
 def test_number_rows_counts_across_partitions(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     numbered = windows.number_rows(spark.range(1000, numPartitions=7), [F.desc("id")], "line")

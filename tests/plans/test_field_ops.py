@@ -31,7 +31,9 @@ def test_a_number_belongs_to_the_greatest_id_that_ever_carried_it(spark, sources
 
 def test_the_older_pivot_trims_numbers_and_drops_jobs_without_one(spark, sources):
     manager = {"participants": [{"PersonName": {"FirstName": "A", "LastName": "B"}, "Type": "Ops. Manager"}]}
-    source_dir = sources(ops_feed=[numbered(1, " J "), *(document("internal_participants", job_id, manager) for job_id in (1, 2))])
+    source_dir = sources(
+        ops_feed=[numbered(1, " J "), *(document("internal_participants", job_id, manager) for job_id in (1, 2))]
+    )
     columns = ("job_number", "operations_manager")
     assert tuples(participants_pivot(spark, source_dir), *columns) == [(" J ", "A B"), (None, "A B")]
     assert tuples(participants_pivot(spark, source_dir, trim_numbers=True), *columns) == [("J", "A B")]
@@ -40,7 +42,9 @@ def test_the_older_pivot_trims_numbers_and_drops_jobs_without_one(spark, sources
 @pytest.mark.parametrize("committed", [False, True])
 def test_a_late_version_splits_a_period_even_across_a_stop(spark, sources, settings, stopping, committed):
     def summary(day, estimate, synced_year):
-        return document("accounting_summary", 1, {"total_estimates": estimate}, datetime(2023, 1, day), datetime(synced_year, 6, 1))
+        return document(
+            "accounting_summary", 1, {"total_estimates": estimate}, datetime(2023, 1, day), datetime(synced_year, 6, 1)
+        )
 
     source_dir = sources(ops_feed=[summary(1, 100, 2023), summary(9, 100, 2023), summary(5, 200, 2024)])
     with stopping("prepared/summary_history", version=2, committed=committed):
@@ -56,5 +60,5 @@ def test_a_late_version_splits_a_period_even_across_a_stop(spark, sources, setti
 def test_the_history_does_not_depend_on_the_batches(spark, awkward_dir, warehouse):
     feed, stored = read_source(spark, awkward_dir, "ops_feed"), SummaryHistory(warehouse)
     for batch in ("synced >= '2025-09-01'", "synced < '2025-09-01'", "synced < '2025-01-01'"):
-        stored.merge(feed.where(batch), datetime.min)
+        stored.merge(feed.where(batch), feed.where(batch).selectExpr("max(synced)").first()[0])
     assert_same_rows(stored.history.read(), run_sql(awkward_dir, product_sql("summary_history_merge")))

@@ -29,7 +29,10 @@ def test_the_first_rule_that_applies_sets_the_cost_rate(spark, sources):
         "24-03-unlisted": ({}, None),
     }
     source_dir = sources(
-        job_master=[job(number, revised_contract_amount=100, cost_account_prefix="99-10", **own) for number, (own, _) in cases.items()],
+        job_master=[
+            job(number, revised_contract_amount=100, cost_account_prefix="99-10", **own)
+            for number, (own, _) in cases.items()
+        ],
         cost_rate_bands=[
             band(1, "division", "0.1"),
             band(3, "general", "0.3", 100, 200),

@@ -16,17 +16,16 @@ from tests.plans.rows import job, sheet
 
 
 @pytest.mark.parametrize(
-    ("product", "table", "query"),
+    ("product", "companion"),
     [
-        ("vendor_invoice_cost", "raw/open_vendor_invoice_cost", product_sql("vendor_invoice_cost") + " WHERE is_open"),
-        ("ops_job_detail", "raw/ops_job_number_lookup", product_sql("ops_job_number_lookup")),
-        ("ledger_balances", "raw/ledger_month_spine", product_sql("ledger_month_spine")),
+        ("vendor_invoice_cost", "open_vendor_invoice_cost"),
+        ("ops_job_detail", "ops_job_number_lookup"),
+        ("ledger_balances", "ledger_month_spine"),
     ],
-    ids=["open cost", "job numbers", "month spine"],
 )
-def test_companion_tables(spark, sample_dir, settings, warehouse, product, table, query):
+def test_companion_tables(spark, sample_dir, settings, warehouse, product, companion):
     products()[product](spark, sample_dir, settings)
-    assert_same_rows(warehouse.table(table).read(), run_sql(sample_dir, query))
+    assert_same_rows(warehouse.table(f"raw/{companion}").read(), run_sql(sample_dir, product_sql(companion)))
 
 
 def test_the_newest_sheet_with_jobs_is_loaded_and_bad_lines_are_set_aside(spark, sources, settings, warehouse):
@@ -43,7 +42,7 @@ def test_the_newest_sheet_with_jobs_is_loaded_and_bad_lines_are_set_aside(spark,
 
 def test_procurement_gets_a_csv_file_with_its_own_headings(spark, sources, settings, warehouse):
     procurement_job_export(spark, sources(job_master=[job("J", description='Roof, "flat"')]), settings)
-    (folder,) = warehouse.table("exports/procurement/jobs", "csv").current().folders
+    (folder,) = warehouse.table("exports/procurement/jobs", "csv").folders()
     (path,) = Path(folder).glob("*.csv")
     (row,) = csv.DictReader(path.read_text().splitlines())
     assert (row["Name"], row["Active"], row["External Ref Num"]) == ('Roof, "flat" (J)', "true", "J")
@@ -59,4 +58,6 @@ def test_a_second_crm_export_replaces_the_first(spark, awkward_dir, settings, wa
     first, second = (crm_accounting_export(spark, awkward_dir, settings) for _ in range(2))
     assert_same_rows(second, first)
     assert_same_rows(warehouse.table("exports/crm/ledger").read(), read_source(spark, awkward_dir, "gl_txn"))
-    assert_same_rows(warehouse.table("exports/crm/jobs").read(), read_source(spark, awkward_dir, "job_master").where("active"))
+    assert_same_rows(
+        warehouse.table("exports/crm/jobs").read(), read_source(spark, awkward_dir, "job_master").where("active")
+    )

@@ -13,7 +13,14 @@ from tallybeam.settings import DEFAULTS
 from tests.frames import tuples
 from tests.plans.rows import job, ledger_entry, live
 
-ITEM = {"customer": "c1", "invoice": "i1", "job": "J", "status_type": "Invoice", "status_date": date(2025, 1, 1), "status_seq": 1}
+ITEM = {
+    "customer": "c1",
+    "invoice": "i1",
+    "job": "J",
+    "status_type": "Invoice",
+    "status_date": date(2025, 1, 1),
+    "status_seq": 1,
+}
 
 
 def test_the_older_customer_match_finds_namesakes_in_other_companies(spark, sources):
@@ -77,7 +84,9 @@ def test_variances_add_up_to_the_difference_between_the_ledgers(spark, sample_di
     def grand_total(rows, column):
         return rows.agg(F.sum(column)).first()[0]
 
-    difference = grand_total(read_postings(spark, sample_dir), "amount") + grand_total(job_gl_metrics(spark, sample_dir), "balance")
+    difference = grand_total(read_postings(spark, sample_dir), "amount") + grand_total(
+        job_gl_metrics(spark, sample_dir), "balance"
+    )
     assert grand_total(gl_job_cost_reconciliation(spark, sample_dir), "variance") == difference
 
 

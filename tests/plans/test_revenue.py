@@ -44,7 +44,9 @@ def test_a_job_earns_its_contract_in_step_with_its_cost(spark, sources):
         (5, "Contract Value", 1200, 250, 500, 0, 700),
         (6, "Percent Complete", 1200, 250, 840, 340, 700),
     ]
-    assert set(tuples(ledger, "latest_date", "latest_percent", "to_complete", "cost_overrun")) == {(march(6), 0.7, 1, 0)}
+    assert set(
+        tuples(ledger, "latest_date", "latest_percent", "to_complete", "cost_overrun")
+    ) == {(march(6), 0.7, 1, 0)}
 
 
 def test_completion_rules_at_their_edges(spark, sources):
@@ -61,7 +63,9 @@ def test_completion_rules_at_their_edges(spark, sources):
         "25-03-void": ({"description": "Roof VOID"}, "1", None),
     }
     source_dir = sources(
-        job_master=[job(number, **{"estimated_cost_override": HALF, **master}) for number, (master, _, _) in cases.items()],
+        job_master=[
+            job(number, **{"estimated_cost_override": HALF, **master}) for number, (master, _, _) in cases.items()
+        ],
         job_cost_txn=[
             *(posting(number, "Scheduled value", march(1), 1000) for number in cases),
             *(posting(number, "AP cost", march(31), cost) for number, (_, cost, _) in cases.items()),
@@ -81,7 +85,9 @@ def test_a_rerun_with_other_parameters_replaces_the_table(spark, sample_dir, set
     assert {summed == last for summed, last in tuples(per_job.where("is_known"), "summed", "last")} == {True}
 
     busiest = ledger.groupBy("job").count().orderBy(F.desc("count")).first().job
-    revenue_model(spark, sample_dir, replace(settings, as_of=date(2023, 6, 30), revenue=RevenueRules(excluded_jobs=(busiest,))))
+    revenue_model(
+        spark, sample_dir, replace(settings, as_of=date(2023, 6, 30), revenue=RevenueRules(excluded_jobs=(busiest,)))
+    )
     expected = ledger.where((F.col("job") != busiest) & (F.col("accounting_date") <= date(2023, 6, 30)))
     entry = ("job", "action_number", "jtd_revenue")
     assert_same_rows(warehouse.table(LEDGER).read().select(*entry), expected.select(*entry))
@@ -99,12 +105,17 @@ def test_a_stopped_refresh_resumes_and_ends_with_the_full_ledger(spark, sample_d
 def test_an_arrival_rewrites_only_the_jobs_that_it_touches(spark, sources, settings, warehouse):
     masters = [job(number, estimated_cost_override=HALF) for number in ("quiet", "back-dated", "withdrawn")]
     quiet, back_dated, withdrawn = (posting(master["job"], "AP cost", march(9), 10) for master in masters)
-    revenue_incremental_refresh(spark, sources(job_master=masters, job_cost_txn=[quiet, back_dated, withdrawn]), settings)
+    revenue_incremental_refresh(
+        spark, sources(job_master=masters, job_cost_txn=[quiet, back_dated, withdrawn]), settings
+    )
 
     later = datetime(2025, 4, 1)
-    arrived = [posting("back-dated", "AP cost", march(1), 5, synced=later), {**withdrawn, "deleted": True, "synced": later}]
+    arrived = [
+        posting("back-dated", "AP cost", march(1), 5, synced=later),
+        {**withdrawn, "deleted": True, "synced": later},
+    ]
     source_dir = sources(job_master=masters, job_cost_txn=[quiet, back_dated, *arrived])
     standing = revenue_incremental_refresh(spark, source_dir, settings)
     assert tuples(standing, "job", "row_count", "jtd_cost") == [("back-dated", 2, 15), ("quiet", 1, 10)]
-    written = spark.read.parquet(warehouse.table(LEDGER).current().folders[-1])
+    written = spark.read.parquet(warehouse.table(LEDGER).folders()[-1])
     assert ("quiet",) not in tuples(written, "job")

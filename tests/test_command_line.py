@@ -15,11 +15,13 @@ def test_list_describes_every_product(capsys):
 def test_run_publishes_under_the_chosen_target(spark, awkward_dir, tmp_path, monkeypatch, capsys):
     monkeypatch.setattr(command_line, "build_session", lambda master: spark)
     options = ["--source", awkward_dir, "--output", str(tmp_path), "--target", "prod", "--company", "BIRCH"]
-    command_line.main(["run", "gl_company_lines", *options])
+    command_line.main(["run", "gl_company_lines", "--save", *options])
     assert "BIRCH" in capsys.readouterr().out
-    assert set(tuples(Table(spark, f"{tmp_path}/prod/prepared/gl_company_lines").read(), "dbid")) == {("BIRCH",)}
+    for layer in ("prepared", "reports"):
+        assert set(tuples(Table(spark, f"{tmp_path}/prod/{layer}/gl_company_lines").read(), "dbid")) == {("BIRCH",)}
 
 
-def test_an_unknown_product_is_refused():
+@pytest.mark.parametrize("arguments", [["no_such_product"], ["job_data", "--target", "prod"], ["job_data", "--save"]])
+def test_an_unknown_product_or_a_missing_output_folder_is_refused(arguments):
     with pytest.raises(SystemExit):
-        command_line.main(["run", "no_such_product", "--source", "."])
+        command_line.main(["run", *arguments, "--source", "."])

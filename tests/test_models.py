@@ -13,14 +13,20 @@ from tallybeam.sources.tables import read_source
 from tests.frames import tuples
 from tests.plans.rows import job, live
 
-PREDICTIONS = {cost_rate_model: "predicted_rate", rebuild_conversion_model: "probability", days_to_pay_model: "predicted_days"}
+PREDICTIONS = {
+    cost_rate_model: "predicted_rate",
+    rebuild_conversion_model: "probability",
+    days_to_pay_model: "predicted_days",
+}
 
 
 @pytest.mark.parametrize(
     ("model", "name", "actual", "limit"),
     [(cost_rate_model, "cost_rate", "actual_rate", 0.8), (days_to_pay_model, "days_to_pay", "actual_days", 0.85)],
 )
-def test_regressions_beat_the_median_on_held_out_rows(spark, large_sample_dir, settings, warehouse, model, name, actual, limit):
+def test_regressions_beat_the_median_on_held_out_rows(
+    spark, large_sample_dir, settings, warehouse, model, name, actual, limit
+):
     rows = model(spark, large_sample_dir, settings).collect()
     usual = median(row[actual] for row in rows if row["split"] == "train")
     held_out = [row for row in rows if row["split"] == "test"]
@@ -29,7 +35,9 @@ def test_regressions_beat_the_median_on_held_out_rows(spark, large_sample_dir, s
     assert error <= limit * baseline
 
     reported = warehouse.table(f"models/{name}/scores").read().first()
-    assert (reported.test_rows, reported.score, reported.baseline) == pytest.approx((len(held_out), error, baseline), rel=0.01)
+    assert (
+        reported.test_rows, reported.score, reported.baseline
+    ) == pytest.approx((len(held_out), error, baseline), rel=0.01)
     assert PipelineModel.load(reported.model_path).stages
 
 
@@ -60,12 +68,16 @@ def one_invoice(year):
 def test_with_no_training_row_or_only_one(spark, sources, year, expected):
     closed = job(f"{year % 100}-02-10000", job_type="02", status="Closed", revised_contract_amount=100, jtd_cost=25)
     source_dir = sources(job_master=[closed], ar_txn=one_invoice(year))
-    assert [model(spark, source_dir).first()[column] for model, column in PREDICTIONS.items()] == pytest.approx(expected)
+    assert [
+        model(spark, source_dir).first()[column] for model, column in PREDICTIONS.items()
+    ] == pytest.approx(expected)
 
 
 def test_held_out_outcomes_do_not_reach_the_predictions(spark, sample_dir, warehouse):
     invoices = issued_invoices(read_source(spark, sample_dir, "ar_txn"), 2025)
-    distorted = invoices.withColumn("actual_days", F.when(F.col("split") == "test", 999).otherwise(F.col("actual_days")))
+    distorted = invoices.withColumn(
+        "actual_days", F.when(F.col("split") == "test", 999).otherwise(F.col("actual_days"))
+    )
     honest, tempted = (
         [days for (days,) in tuples(predict_days_to_pay(rows, ModelRun(warehouse, "trial")), "predicted_days")]
         for rows in (invoices, distorted)

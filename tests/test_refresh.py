@@ -26,7 +26,7 @@ def test_a_stopped_refresh_resumes_and_a_finished_one_starts_over(spark, awkward
     for product, layer, _ in report.collect():
         own, in_prepared = warehouse.table(f"{layer}/{product}"), warehouse.table(f"prepared/{product}")
         assert own.version() == 1
-        assert in_prepared.current().folders == own.current().folders
+        assert in_prepared.folders() == own.folders()
         assert_same_rows(in_prepared.read(), run_sql(awkward_dir, product_sql(product)))
 
     assert_same_rows(warehouse_refresh(spark, awkward_dir, settings), report)

@@ -41,7 +41,9 @@ def test_lines_are_rejected_for_their_shape_but_not_for_their_values(spark):
     # Made-up payroll lines.
     good = ['Z1,"Doe, ""Jo""",2025-01-31, REG ,8.00,#REF!,,"",', "Z2,,2025-02-30,,,,,,"]
     bad = ["Z3,a,b", "Z4,,,,,,,,,", "", None]
-    lines = frame(spark, "line_no bigint, feed string, content string", ((n, "payroll", c) for n, c in enumerate(good + bad)))
+    lines = frame(
+        spark, "line_no bigint, feed string, content string", ((n, "payroll", c) for n, c in enumerate(good + bad))
+    )
     assert tuples(accepted_lines(lines, "payroll")) == [
         (0, "Z1", 'Doe, "Jo"', date(2025, 1, 31), " REG ", Decimal(8), None, None, None, None),
         (1, "Z2", *[None] * 8),

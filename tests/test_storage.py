@@ -1,3 +1,4 @@
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -49,7 +50,7 @@ def test_layers_are_folded_when_there_are_too_many(warehouse, rows, monkeypatch)
     table = warehouse.table("raw/t")
     for batch in range(5):
         table.merge(rows(("same", batch), (f"own{batch}", batch)), ["key"], batch)
-    assert len(table.current().folders) == 2
+    assert len(table.folders()) == 2
     assert tuples(warehouse.table("raw/t").read()) == [*((f"own{batch}", batch) for batch in range(5)), ("same", 4)]
 
 
@@ -67,6 +68,15 @@ def test_csv_tables_keep_nulls_empty_text_and_quotes_apart(warehouse, rows):
     assert tuples(table.read()) == tuples(awkward)
 
 
+def test_a_copied_warehouse_reads_its_own_files(spark, warehouse, rows, tmp_path):
+    warehouse.publish("raw/t", rows(("a", 1)))
+    warehouse.table("prepared/t").mirror(warehouse.table("raw/t"))
+    copy = shutil.copytree(warehouse.root, tmp_path / "copy")
+    mirrored = tables.Table(spark, f"{copy.as_uri()}/prepared/t").read()
+    assert tuples(mirrored) == [("a", 1)]
+    assert all(path.startswith(f"{copy.as_uri()}/raw/t/") for path in mirrored.inputFiles())
+
+
 def test_scratch_and_trial_output_go_to_the_shared_folder(spark, rows):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(path.startswith(Path(shared).as_uri()) for path in materialize(rows(("a", 1))).inputFiles())

@@ -22,7 +22,9 @@ from tests.plans.rows import document, ledger_entry
         ("stream_payroll_file_ingest", "prepared/weekly_labour"),
     ],
 )
-def test_a_stream_stopped_in_its_second_batch_counts_nothing_twice(spark, awkward_dir, settings, stopping, stream, table, committed):
+def test_a_stream_stopped_in_its_second_batch_counts_nothing_twice(
+    spark, awkward_dir, settings, stopping, stream, table, committed
+):
     with stopping(table, version=2, committed=committed):
         products()[stream](spark, awkward_dir, settings)
     assert_same_rows(products()[stream](spark, awkward_dir, settings), run_sql(awkward_dir, product_sql(stream)))
@@ -30,14 +32,16 @@ def test_a_stream_stopped_in_its_second_batch_counts_nothing_twice(spark, awkwar
 
 def test_a_late_entry_restates_later_months_and_leaves_earlier_ones(spark, tmp_path, settings, warehouse):
     folder = tmp_path / "ledger_entry.parquet"
-    write_source_file(folder / "1.parquet", "ledger_entry", [ledger_entry(datetime(2025, month, 9), 10) for month in (1, 3)])
+    write_source_file(
+        folder / "1.parquet", "ledger_entry", [ledger_entry(datetime(2025, month, 9), 10) for month in (1, 3)]
+    )
     stream_ledger_balances(spark, str(tmp_path), settings)
     write_source_file(folder / "2.parquet", "ledger_entry", [ledger_entry(datetime(2025, 2, 9), 5)])
 
     balances = stream_ledger_balances(spark, str(tmp_path), settings)
     restated = [(date(2025, 2, 1), 15), (date(2025, 3, 1), 25)]
     assert tuples(balances, "period_first_day", "ending_amount") == [(date(2025, 1, 1), 10), *restated]
-    written = spark.read.parquet(warehouse.table("prepared/balance_sheet").current().folders[-1])
+    written = spark.read.parquet(warehouse.table("prepared/balance_sheet").folders()[-1])
     assert tuples(written, "period_first_day", "ending_amount") == restated
 
 
