@@ -26,24 +26,25 @@ def is_type(*transaction_types: str) -> Column:
     return F.col("transaction_type").isin(*transaction_types)
 
 
-def clean_postings(job_cost_txn: DataFrame) -> DataFrame:
-    """Live postings on real cost codes, with their cost-code key and account segments.
+def usable_postings(job_cost_txn: DataFrame) -> DataFrame:
+    """Live postings on real cost codes.
 
     Double postings stay: they are in the books, and the reports have to agree with the books.
     """
+    return live_rows(job_cost_txn).where(is_postable("cost_code"))
+
+
+def clean_postings(job_cost_txn: DataFrame) -> DataFrame:
+    """The usable postings with their cost-code key and account segments."""
     account = F.coalesce("credit_account", "debit_account")
-    return (
-        live_rows(job_cost_txn)
-        .where(is_postable("cost_code"))
-        .select(
-            "row_id", "dbid", "job", "cost_code",
-            cost_code_key("job", "cost_code").alias("jc_key"),
-            "category", "transaction_type", "transaction_date", "accounting_date", "amount",
-            account.alias("full_account"),
-            division(account).alias("division"),
-            base_account(account).alias("account"),
-            "batch", "invoice", "vendor", "description", "date_stamp", "time_stamp", "operator_stamp",
-        )
+    return usable_postings(job_cost_txn).select(
+        "row_id", "dbid", "job", "cost_code",
+        cost_code_key("job", "cost_code").alias("jc_key"),
+        "category", "transaction_type", "transaction_date", "accounting_date", "amount",
+        account.alias("full_account"),
+        division(account).alias("division"),
+        base_account(account).alias("account"),
+        "batch", "invoice", "vendor", "description", "date_stamp", "time_stamp", "operator_stamp",
     )
 
 

@@ -26,6 +26,8 @@ from tallybeam.settings import DEFAULTS, RevenueRules, Settings
 from tallybeam.storage.scratch import materialize
 from tallybeam.storage.warehouse import publish
 
+LEDGER_TABLE = "prepared/revenue_model"
+
 _ENTRIES = replace(JOB_DAYS, within=["place_in_day", "cost_source"])
 
 _ENTRY = ("job", "accounting_date", "seconds", "event_type", "cost_source")
@@ -190,7 +192,7 @@ def earned_revenue(spark: SparkSession, source_dir: str, settings: Settings = DE
 def revenue_model(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the percent-of-completion revenue ledger, with flags on overrun and stalled jobs."""
     ledger = revenue_ledger(RevenueInputs.read(spark, source_dir, settings), settings.as_of, settings.revenue)
-    return publish("prepared/revenue_model", ledger, settings)
+    return publish(LEDGER_TABLE, ledger, settings)
 
 
 def over_under_billing(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

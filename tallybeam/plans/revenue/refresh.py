@@ -1,8 +1,8 @@
 """Keeping the stored revenue ledger current without recalculating every job.
 
 A posting may be dated months back, and then changes all later entries of its job, but never another
-job's. So each arrival recalculates the jobs that it has postings for, from their whole history. Changes
-to the job master, the mapping sheets, unposted invoices or the as-of date need a full run.
+job's. So each arrival recalculates the jobs that it has postings for, from their whole history. A change
+to any other input can affect every job, and leads to a full rebuild instead.
 """
 
 from __future__ import annotations
@@ -15,44 +15,58 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybeam.functions.dates import moment
-from tallybeam.operators.joins import having_match
+from tallybeam.operators.joins import attach
 from tallybeam.plans.job_cost.postings import clean_postings
 from tallybeam.plans.revenue.events import RevenueInputs
-from tallybeam.plans.revenue.ledger import revenue_ledger
+from tallybeam.plans.revenue.ledger import LEDGER_TABLE, revenue_ledger
 from tallybeam.settings import DEFAULTS, Settings
-from tallybeam.sources.tables import read_source
+from tallybeam.sources.tables import input_stamp, read_source
 from tallybeam.storage.scratch import materialize
-from tallybeam.storage.tables import Table
 from tallybeam.storage.warehouse import Warehouse
 
 
-def apply_arrival(
-    ledger: Table, job_cost_txn: DataFrame, inputs: RevenueInputs, until: datetime, settings: Settings
-) -> None:
-    """Bring ``ledger`` up to the postings that were synced before ``until``.
+class IncrementalLedger:
+    """The stored revenue ledger of one target.
 
-    The table records ``until`` in the same commit as the rows. The next arrival starts from there,
-    also after a stop, and one that was already applied is skipped.
+    It records, in the same commit as its rows, the sync time up to which it holds the postings. The next
+    arrival starts from there, also after a stop, and one that was already applied is skipped.
     """
-    position = until.isoformat()
-    if ledger.has_applied(position):
-        return
-    known = job_cost_txn.where(F.col("synced") < moment(until))
-    inputs = replace(inputs, postings=clean_postings(known))
-    since = ledger.position()
-    if since is None:
-        ledger.replace(revenue_ledger(inputs, settings.as_of, settings.revenue), position)
-        return
-
-    # A row that arrives deleted touches its job too, since it withdraws an earlier posting.
-    arrived = known.where(F.col("synced") >= moment(datetime.fromisoformat(since)))
-    touched = materialize(arrived.select("job").distinct())
-    affected = RevenueInputs(
-        postings=having_match(inputs.postings, touched, "job"),
-        unposted=having_match(inputs.unposted, touched, "job"),
-        terms=having_match(inputs.terms, touched, "job"),
-    )
-    ledger.merge(revenue_ledger(affected, settings.as_of, settings.revenue), ["job"], position, touched)
+
+    def __init__(self, spark: SparkSession, source_dir: str, settings: Settings) -> None:
+        self.table = Warehouse(spark, settings).table(LEDGER_TABLE)
+        self._settings = settings
+        self._job_cost_txn = read_source(spark, source_dir, "job_cost_txn")
+        self._inputs = RevenueInputs.read(spark, source_dir, settings)
+        self._stamp = input_stamp(spark, source_dir, ("job_master", "ap_history", "cost_rate_bands"), settings)
+
+    def is_outdated(self) -> bool:
+        """Whether the table was built from other inputs, or by a job that recorded no sync time."""
+        return self.table.exists() and not self.table.has_stamp(self._stamp)
+
+    def end_of_postings(self) -> datetime:
+        last_synced = self._job_cost_txn.agg(F.max("synced")).first()[0] or datetime.min
+        return last_synced + timedelta(microseconds=1)
+
+    def advance(self, until: datetime) -> None:
+        """Bring the table up to the postings that were synced before ``until``."""
+        position = until.isoformat()
+        known = self._job_cost_txn.where(F.col("synced") < moment(until))
+        inputs = replace(self._inputs, postings=clean_postings(known))
+        if not self.table.has_stamp(self._stamp):
+            self.table.replace(self._ledger(inputs), position, self._stamp)
+        elif not self.table.has_applied(position):
+            since = datetime.fromisoformat(self.table.position())
+            # A row that arrives deleted touches its job too, since it withdraws an earlier posting.
+            touched = materialize(known.where(F.col("synced") >= moment(since)).select("job").distinct())
+            affected = RevenueInputs(
+                postings=attach(inputs.postings, touched, "job", "left_semi"),
+                unposted=attach(inputs.unposted, touched, "job", "left_semi"),
+                terms=attach(inputs.terms, touched, "job", "left_semi"),
+            )
+            self.table.merge(self._ledger(affected), ["job"], position, touched)
+
+    def _ledger(self, inputs: RevenueInputs) -> DataFrame:
+        return revenue_ledger(inputs, self._settings.as_of, self._settings.revenue)
 
 
 def monthly_cutoffs(as_of: date) -> list[datetime]:
@@ -75,15 +89,13 @@ def revenue_incremental_refresh(
 ) -> DataFrame:
     """Apply newly synced postings to the stored revenue ledger, and report where each job now stands.
 
-    The postings are applied in one arrival per cutoff, and a last one for the rest.
+    The postings are applied in one arrival per cutoff, and a last one for the rest. An outdated table
+    is rebuilt in a single step, so that its readers never see it fall back to an earlier cutoff.
     """
-    ledger = Warehouse(spark, settings).table("prepared/revenue_model")
-    job_cost_txn = read_source(spark, source_dir, "job_cost_txn")
-    inputs = RevenueInputs.read(spark, source_dir, settings)
-
-    last_synced = job_cost_txn.agg(F.max("synced")).first()[0] or datetime.min
-    end = last_synced + timedelta(microseconds=1)
-    steps = monthly_cutoffs(settings.as_of) if cutoffs is None else cutoffs
-    for until in (*sorted(cutoff for cutoff in steps if cutoff < end), end):
-        apply_arrival(ledger, job_cost_txn, inputs, until, settings)
-    return latest_entries(ledger.read())
+    ledger = IncrementalLedger(spark, source_dir, settings)
+    end = ledger.end_of_postings()
+    if not ledger.is_outdated():
+        for cutoff in sorted(monthly_cutoffs(settings.as_of) if cutoffs is None else cutoffs):
+            ledger.advance(min(cutoff, end))
+    ledger.advance(end)
+    return latest_entries(ledger.table.read())

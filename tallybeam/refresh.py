@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import partial, reduce
-from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +25,7 @@ from tallybeam.plans.receivables.invoices import invoiced_amounts, payments
 from tallybeam.plans.revenue.events import RevenueInputs, read_job_terms
 from tallybeam.plans.revenue.ledger import revenue_ledger
 from tallybeam.settings import DEFAULTS, Settings
-from tallybeam.sources.tables import SCHEMAS, check_sources, read_source, source_fingerprint
+from tallybeam.sources.tables import SCHEMAS, check_sources, input_stamp, read_source
 from tallybeam.storage.warehouse import Warehouse, run_together
 
 RAW, PREPARED = "raw", "prepared"
@@ -44,8 +43,8 @@ class _Refresh:
         self.warehouse = Warehouse(spark, settings)
         self.tables: dict[str, DataFrame] = {}
         self._layers: dict[str, str] = {}
-        inputs = repr((settings, [source_fingerprint(spark, source_dir, name) for name in SCHEMAS]))
-        self._stamp = f"{self.warehouse.table(REPORT_TABLE).version() + 1}-{sha256(inputs.encode()).hexdigest()}"
+        completed = self.warehouse.table(REPORT_TABLE).version()
+        self._stamp = input_stamp(spark, source_dir, SCHEMAS, settings, completed)
 
     def build(self, layer: str, **plans: Callable[[], DataFrame]) -> None:
         """Publish products that do not depend on each other, and add them to ``tables``."""
@@ -64,8 +63,8 @@ class _Refresh:
 
     def _publish(self, layer: str, name: str, plan: Callable[[], DataFrame]) -> DataFrame:
         table = self.warehouse.table(f"{layer}/{name}")
-        if table.position() != self._stamp:
-            table.replace(plan(), self._stamp)
+        if not table.has_stamp(self._stamp):
+            table.replace(plan(), stamp=self._stamp)
         if layer == RAW:
             self.warehouse.table(f"{PREPARED}/{name}").mirror(table)
         return table.read()

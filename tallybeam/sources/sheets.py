@@ -56,6 +56,10 @@ SHEET_SCHEMAS = {
     },
 }
 
+# Spark's CSV parser fails the job, rather than the line, on a line with more fields than this.
+_PARSER_FIELD_LIMIT = 20_000
+_QUOTED_FIELD = '(?<![^,])"[^"]*+(?:""[^"]*+)*+"(?![^,])'
+
 
 def accepted_lines(sheet_lines: DataFrame, feed: str) -> DataFrame:
     """The well-formed lines of a feed, with their fields in place of ``content``.
@@ -75,12 +79,19 @@ def rejected_lines(sheet_lines: DataFrame, feed: str) -> DataFrame:
 def _split(sheet_lines: DataFrame, feed: str) -> DataFrame:
     names = SHEET_SCHEMAS[feed]
     schema = ", ".join(f"{name} string" for name in (*names, "_malformed"))
-    fields = F.from_csv("content", schema, {"escape": '"', "columnNameOfCorruptRecord": "_malformed"})
+    line = F.when(_is_within_parser_limit("content"), F.col("content"))
+    fields = F.from_csv(line, schema, {"escape": '"', "columnNameOfCorruptRecord": "_malformed"})
     # Filters cannot move below a generator, so each line is split only once.
-    lines = sheet_lines.where(F.col("feed") == feed).select("*", F.inline(F.array(fields)))
+    lines = sheet_lines.where(F.col("feed") == feed).withColumn("_fields", F.explode(F.array(fields)))
     is_blank = F.isnull("content") | (F.col("content") == "")
-    reason = F.when(is_blank, "blank line").when(F.isnotnull("_malformed"), f"expected {len(names)} fields")
-    return lines.withColumn("reason", reason)
+    is_misshapen = F.isnull("_fields") | F.isnotnull("_fields._malformed")
+    reason = F.when(is_blank, "blank line").when(is_misshapen, f"expected {len(names)} fields")
+    return lines.select(*sheet_lines.columns, "_fields.*", reason.alias("reason"))
+
+
+def _is_within_parser_limit(line: str) -> Column:
+    separators = F.regexp_count(F.regexp_replace(line, _QUOTED_FIELD, ""), F.lit(","))
+    return (F.octet_length(line) < _PARSER_FIELD_LIMIT) | (separators < _PARSER_FIELD_LIMIT)
 
 
 def _typed(name: str, kind: str) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from hashlib import sha256
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -105,8 +106,11 @@ def source_is_file(spark: SparkSession, source_dir: str, name: str) -> bool:
     return Folder(spark, source_dir).is_file(f"{name}.parquet")
 
 
-def source_fingerprint(spark: SparkSession, source_dir: str, name: str) -> str:
-    return Folder(spark, source_dir).fingerprint(f"{name}.parquet")
+def input_stamp(spark: SparkSession, source_dir: str, names: Iterable[str], *parameters: object) -> str:
+    """A digest that changes with the files of the named sources and with the parameters. No data is read."""
+    folder = Folder(spark, source_dir)
+    files = [folder.fingerprint(f"{name}.parquet") for name in names]
+    return sha256(repr((files, parameters)).encode()).hexdigest()
 
 
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:

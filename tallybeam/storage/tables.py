@@ -45,13 +45,15 @@ class Commit:
     """One state of a table.
 
     ``folders`` are relative to the table, so that a warehouse can be moved or copied. With ``keys``, a
-    later folder replaces the earlier rows of its keys.
+    later folder replaces the earlier rows of its keys. ``stamp`` tells a job that comes back to the
+    table what it was built from.
     """
 
     folders: list[str]
     schema: dict
     keys: list[str]
     position: Position | None
+    stamp: str | None
 
 
 class Table:
@@ -88,6 +90,10 @@ class Table:
         commit = self.current()
         return commit.position if commit else None
 
+    def has_stamp(self, stamp: str) -> bool:
+        commit = self.current()
+        return commit is not None and commit.stamp == stamp
+
     def has_applied(self, position: Position) -> bool:
         reached = self.position()
         return reached is not None and position <= reached
@@ -102,9 +108,9 @@ class Table:
             return self._read_layers(commit)
         return self._load(commit.folders, StructType.fromJson(commit.schema))
 
-    def replace(self, rows: DataFrame, position: Position | None = None) -> None:
+    def replace(self, rows: DataFrame, position: Position | None = None, stamp: str | None = None) -> None:
         """Make ``rows`` the whole content of the table."""
-        self._commit(Commit([self._write(rows)], rows.schema.jsonValue(), [], position))
+        self._commit(Commit([self._write(rows)], rows.schema.jsonValue(), [], position, stamp))
 
     def append(self, rows: DataFrame, position: Position | None = None) -> None:
         self._extend(rows, rows, [], position)
@@ -120,8 +126,9 @@ class Table:
         if touched is not None:
             layer = rows.unionByName(touched.select(*keys, F.lit(True).alias("_marker")), allowMissingColumns=True)
         self._extend(rows, layer, list(keys), position)
-        if len(self.current().folders) > MAX_LAYERS:
-            self.replace(self.read(), position)
+        commit = self._published()
+        if len(commit.folders) > MAX_LAYERS:
+            self.replace(self.read(), position, commit.stamp)
 
     def mirror(self, original: Table) -> None:
         """Show the present content of ``original`` under this name, without copying it."""
@@ -150,7 +157,7 @@ class Table:
         stored = {field.name: field.dataType.simpleString() for field in StructType.fromJson(commit.schema)}
         if dict(rows.dtypes) != stored:
             raise ValueError(f"{self.location} has the columns {stored}, not {dict(rows.dtypes)}")
-        self._commit(Commit([*commit.folders, self._write(layer)], commit.schema, keys, position))
+        self._commit(Commit([*commit.folders, self._write(layer)], commit.schema, keys, position, commit.stamp))
 
     def _read_layers(self, commit: Commit) -> DataFrame:
         schema = StructType.fromJson(commit.schema).add("_marker", BooleanType())

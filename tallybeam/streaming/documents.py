@@ -10,7 +10,7 @@ from tallybeam.operators.joins import having_match
 from tallybeam.settings import DEFAULTS, Settings
 from tallybeam.storage.warehouse import Warehouse
 from tallybeam.streaming.runner import catch_up, stream_source
-from tallybeam.streaming.sinks import append_once
+from tallybeam.streaming.sinks import append_once, held
 
 _KEYS = ("feed", "entity_id")
 
@@ -23,8 +23,8 @@ def newer_documents(arrived: DataFrame, stored: DataFrame | None) -> DataFrame:
     version = F.struct("modified", "payload")
     best = arrived.groupBy(*_KEYS).agg(F.max(version).alias("version"))
     if stored is not None:
-        held = having_match(stored, arrived, _KEYS).select(*_KEYS, version.alias("held"))
-        best = held.join(best, list(_KEYS), "right").where(F.isnull("held") | (F.col("version") > F.col("held")))
+        known = having_match(stored, arrived, _KEYS).select(*_KEYS, version.alias("known"))
+        best = best.join(known, list(_KEYS), "left").where(F.isnull("known") | (F.col("version") > F.col("known")))
     return best.select(*_KEYS, "version.*")
 
 
@@ -38,13 +38,14 @@ def keep_latest_documents(ops_feed: DataFrame, warehouse: Warehouse) -> DataFram
     )
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        append_once(quarantine, batch.where(F.isnotnull("reason")), batch_id)
-        if not latest.has_applied(batch_id):
+        if latest.has_applied(batch_id):
+            return
+        with held(batch):
+            append_once(quarantine, batch.where(F.isnotnull("reason")), batch_id)
             stored = latest.read() if latest.exists() else None
             latest.merge(newer_documents(batch.where(F.isnull("reason")), stored), _KEYS, batch_id)
 
-    catch_up(ops_feed.withColumn("reason", reason), warehouse, "ops_latest", apply_batch)
-    return latest.read()
+    return catch_up(ops_feed.withColumn("reason", reason), latest, apply_batch)
 
 
 def stream_ops_latest_upsert(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybeam.functions.dates import month_start
-from tallybeam.plans.job_cost.postings import BILLING_TYPE, COST_TYPES, clean_postings, is_type
+from tallybeam.plans.job_cost.postings import BILLING_TYPE, COST_TYPES, is_type, usable_postings
 from tallybeam.settings import DEFAULTS, Settings
 from tallybeam.storage.warehouse import Warehouse
 from tallybeam.streaming.runner import catch_up, stream_source
 from tallybeam.streaming.sinks import add_to_totals
 
+_COLUMNS = ("dbid", "job", "cost_code", "transaction_type", "accounting_date", "amount", "deleted")
 _KEYS = ("dbid", "job", "month_start")
 
 
@@ -19,7 +20,7 @@ def keep_job_totals(job_cost_txn: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Fold a stream of postings into ``prepared/job_cost_totals``. A late one counts in its own month."""
     totals = warehouse.table("prepared/job_cost_totals")
     amounts = (
-        clean_postings(job_cost_txn)
+        usable_postings(job_cost_txn)
         .where(is_type(*COST_TYPES, BILLING_TYPE))
         .select(
             "dbid",
@@ -33,11 +34,10 @@ def keep_job_totals(job_cost_txn: DataFrame, warehouse: Warehouse) -> DataFrame:
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         add_to_totals(totals, batch, _KEYS, ["cost", "billed"], batch_id)
 
-    catch_up(amounts, warehouse, "job_cost_totals", apply_batch)
-    return totals.read()
+    return catch_up(amounts, totals, apply_batch)
 
 
 def stream_job_cost_totals(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Bring the monthly cost and billing of each job up to date with the postings that have landed."""
     warehouse = Warehouse(spark, settings)
-    return keep_job_totals(stream_source(warehouse, source_dir, "job_cost_txn"), warehouse)
+    return keep_job_totals(stream_source(warehouse, source_dir, "job_cost_txn", _COLUMNS), warehouse)

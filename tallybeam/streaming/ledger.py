@@ -16,6 +16,7 @@ from tallybeam.storage.warehouse import Warehouse
 from tallybeam.streaming.runner import catch_up, stream_source
 
 _SERIES = ("account_no", "account_title", "book_id", "currency", "entry_state")
+_COLUMNS = (*_SERIES, "account_type", "entry_date_at", "amount")
 _KEYS = (*_SERIES, "period_first_day")
 
 
@@ -50,11 +51,10 @@ def keep_balances(ledger_entry: DataFrame, warehouse: Warehouse) -> DataFrame:
         if not balances.has_applied(batch_id):
             balances.merge(restate(batch, balances.read() if balances.exists() else None), _KEYS, batch_id)
 
-    catch_up(entries, warehouse, "balance_sheet", apply_batch)
-    return balances.read()
+    return catch_up(entries, balances, apply_batch)
 
 
 def stream_ledger_balances(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Bring the balance-sheet balances up to date, restating the months that follow a late entry."""
     warehouse = Warehouse(spark, settings)
-    return keep_balances(stream_source(warehouse, source_dir, "ledger_entry"), warehouse)
+    return keep_balances(stream_source(warehouse, source_dir, "ledger_entry", _COLUMNS), warehouse)

@@ -51,8 +51,7 @@ def keep_payroll(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
         )
         run_together(batch.sparkSession, writes)
 
-    catch_up(lines, warehouse, "payroll_lines", apply_batch)
-    return weekly.read()
+    return catch_up(lines, weekly, apply_batch)
 
 
 def _write_as_files(sheet_lines: DataFrame, folder: str) -> None:

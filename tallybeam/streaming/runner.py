@@ -3,23 +3,26 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from math import ceil
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
-from tallybeam.sources.tables import SCHEMAS, read_source, source_fingerprint, source_is_file, source_path
+from tallybeam.sources.tables import SCHEMAS, input_stamp, read_source, source_is_file, source_path
 from tallybeam.storage.files import Folder
+from tallybeam.storage.tables import Table
 from tallybeam.storage.warehouse import Warehouse
 
-# A backlog is worked off in at least this many batches, of at most this many files.
-_MIN_BATCHES = 3
+# A backlog is worked off in about this many batches, or in more if they would exceed this many files.
+_BATCHES = 3
 _MAX_FILES_PER_BATCH = 10_000
 
+_CHECKPOINT = "_checkpoint"
+
 
 def files_per_batch(landed: DataFrame) -> int:
-    return max(1, min(ceil(len(landed.inputFiles()) / _MIN_BATCHES), _MAX_FILES_PER_BATCH))
+    return max(1, min(ceil(len(landed.inputFiles()) / _BATCHES), _MAX_FILES_PER_BATCH))
 
 
 def land_once(warehouse: Warehouse, source_dir: str, source: str, write: Callable[[DataFrame, str], None]) -> str:
@@ -29,39 +32,41 @@ def land_once(warehouse: Warehouse, source_dir: str, source: str, write: Callabl
     """
     spark, replays = warehouse.spark, warehouse.path("state/replays")
     records, record_name = Folder(spark, replays), f"{source}.json"
-    fingerprint = source_fingerprint(spark, source_dir, source)
+    stamp = input_stamp(spark, source_dir, [source])
     if not records.has(record_name):
         folder = f"{replays}/{source}-{uuid4().hex[:8]}"
         write(read_source(spark, source_dir, source), folder)
-        records.add_text(record_name, json.dumps({"folder": folder, "fingerprint": fingerprint}))
+        records.add_text(record_name, json.dumps({"folder": folder, "stamp": stamp}))
     record = json.loads(records.read_text(record_name))
-    if record["fingerprint"] != fingerprint:
+    if record["stamp"] != stamp:
         raise RuntimeError(f"{source} has changed since it was replayed; land new rows as files in {record['folder']}")
     return record["folder"]
 
 
-def stream_source(warehouse: Warehouse, source_dir: str, source: str) -> DataFrame:
-    """A source table as a stream. A folder is watched in place; a single file is first cut into batches."""
+def stream_source(warehouse: Warehouse, source_dir: str, source: str, columns: Sequence[str] = ("*",)) -> DataFrame:
+    """Columns of a source table as a stream. A folder is watched in place; a single file is first cut into batches."""
 
     def cut_up(rows: DataFrame, folder: str) -> None:
-        rows.write.option("maxRecordsPerFile", ceil(rows.count() / _MIN_BATCHES)).parquet(folder)
+        rows.select(*columns).write.option("maxRecordsPerFile", ceil(rows.count() / _BATCHES)).parquet(folder)
 
     spark, schema = warehouse.spark, SCHEMAS[source]
     is_file = source_is_file(spark, source_dir, source)
     folder = land_once(warehouse, source_dir, source, cut_up) if is_file else source_path(source_dir, source)
     batch_size = files_per_batch(spark.read.schema(schema).parquet(folder))
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", batch_size).parquet(folder)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", batch_size).parquet(folder).select(*columns)
 
 
-def catch_up(stream: DataFrame, warehouse: Warehouse, name: str, apply_batch: Callable[[DataFrame, int], None]) -> None:
-    """Apply everything that has landed since the last run of the stream ``name``, then return.
+def catch_up(stream: DataFrame, table: Table, apply_batch: Callable[[DataFrame, int], None]) -> DataFrame:
+    """Apply everything that has landed since the stream that maintains ``table`` last ran, and read the table.
 
-    A first run that finds no files applies one empty batch, numbered before all real ones, so that the
-    stream's tables exist.
+    The checkpoint is kept inside the table, because the table's batch numbers mean nothing without it.
+    A first run that finds no files applies one empty batch, numbered before all real ones.
     """
+    if table.has_applied(0) and not Folder(table.spark, table.location).has(_CHECKPOINT):
+        raise RuntimeError(f"{table.location} has lost its checkpoint; new batches would be taken for old ones")
     query = (
         stream.writeStream.foreachBatch(apply_batch)
-        .option("checkpointLocation", warehouse.path(f"state/{name}"))
+        .option("checkpointLocation", f"{table.location}/{_CHECKPOINT}")
         .trigger(availableNow=True)
         .start()
     )
@@ -69,5 +74,6 @@ def catch_up(stream: DataFrame, warehouse: Warehouse, name: str, apply_batch: Ca
         query.awaitTermination()
     finally:
         query.stop()
-    if not Folder(warehouse.spark, warehouse.path(f"state/{name}")).has("commits/0"):
-        apply_batch(warehouse.spark.createDataFrame([], stream.schema), -1)
+    if not table.exists():
+        apply_batch(table.spark.range(0).select().to(stream.schema.toNullable()), -1)
+    return table.read()

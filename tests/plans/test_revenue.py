@@ -1,19 +1,20 @@
 from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from tallybeam import RevenueRules
 from tallybeam.catalog import product_sql
-from tallybeam.plans.revenue.ledger import earned_revenue, revenue_model
+from tallybeam.plans.revenue.ledger import LEDGER_TABLE, earned_revenue, revenue_model
 from tallybeam.plans.revenue.refresh import revenue_incremental_refresh
 from tests.comparison import assert_same_rows, run_sql
 from tests.frames import tuples
+from tests.made_up_sources import write_source_file
 from tests.plans.rows import job, posting
 
 HALF = Decimal("0.5")
-LEDGER = "prepared/revenue_model"
 
 
 def march(day):
@@ -90,32 +91,35 @@ def test_a_rerun_with_other_parameters_replaces_the_table(spark, sample_dir, set
     )
     expected = ledger.where((F.col("job") != busiest) & (F.col("accounting_date") <= date(2023, 6, 30)))
     entry = ("job", "action_number", "jtd_revenue")
-    assert_same_rows(warehouse.table(LEDGER).read().select(*entry), expected.select(*entry))
+    assert_same_rows(warehouse.table(LEDGER_TABLE).read().select(*entry), expected.select(*entry))
 
 
 def test_a_stopped_refresh_resumes_and_ends_with_the_full_ledger(spark, sample_dir, settings, warehouse, stopping):
-    with stopping(LEDGER, version=3, committed=False):
+    with stopping(LEDGER_TABLE, version=3, committed=False):
         revenue_incremental_refresh(spark, sample_dir, settings)
     for _ in range(2):
         revenue_incremental_refresh(spark, sample_dir, settings)
-    assert warehouse.table(LEDGER).version() == 3
-    assert_same_rows(warehouse.table(LEDGER).read(), run_sql(sample_dir, product_sql("revenue_model")))
+    assert warehouse.table(LEDGER_TABLE).version() == 3
+    assert_same_rows(warehouse.table(LEDGER_TABLE).read(), run_sql(sample_dir, product_sql("revenue_model")))
 
 
 def test_an_arrival_rewrites_only_the_jobs_that_it_touches(spark, sources, settings, warehouse):
     masters = [job(number, estimated_cost_override=HALF) for number in ("quiet", "back-dated", "withdrawn")]
     quiet, back_dated, withdrawn = (posting(master["job"], "AP cost", march(9), 10) for master in masters)
-    revenue_incremental_refresh(
-        spark, sources(job_master=masters, job_cost_txn=[quiet, back_dated, withdrawn]), settings
-    )
+    source_dir = sources(job_master=masters, job_cost_txn=[quiet, back_dated, withdrawn])
+    revenue_incremental_refresh(spark, source_dir, settings)
 
-    later = datetime(2025, 4, 1)
-    arrived = [
-        posting("back-dated", "AP cost", march(1), 5, synced=later),
-        {**withdrawn, "deleted": True, "synced": later},
-    ]
-    source_dir = sources(job_master=masters, job_cost_txn=[quiet, back_dated, *arrived])
+    later = {"synced": datetime(2025, 4, 1)}
+    arrived = [posting("back-dated", "AP cost", march(1), 5, **later), {**withdrawn, "deleted": True, **later}]
+    write_source_file(Path(source_dir, "job_cost_txn.parquet"), "job_cost_txn", [quiet, back_dated, *arrived])
     standing = revenue_incremental_refresh(spark, source_dir, settings)
     assert tuples(standing, "job", "row_count", "jtd_cost") == [("back-dated", 2, 15), ("quiet", 1, 10)]
-    written = spark.read.parquet(warehouse.table(LEDGER).folders()[-1])
+    written = spark.read.parquet(warehouse.table(LEDGER_TABLE).folders()[-1])
     assert ("quiet",) not in tuples(written, "job")
+
+
+def test_a_ledger_built_from_other_inputs_is_rebuilt(spark, sources, settings):
+    costs = [posting("J", "AP cost", march(day), 10) for day in (1, 9)]
+    source_dir = sources(job_master=[job("J", estimated_cost_override=HALF)], job_cost_txn=costs)
+    revenue_incremental_refresh(spark, source_dir, replace(settings, as_of=march(5)))
+    assert tuples(revenue_incremental_refresh(spark, source_dir, settings), "jtd_cost") == [(20,)]

@@ -1,3 +1,6 @@
+import re
+from pathlib import Path
+
 import pytest
 
 from tallybeam import __main__ as command_line
@@ -12,6 +15,11 @@ def test_list_describes_every_product(capsys):
     assert described.keys() == products().keys()
 
 
+def test_the_documentation_lists_every_product():
+    listing = (Path(__file__).parents[1] / "docs" / "products.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| \[`(\w+)`", listing, re.MULTILINE)) == set(products())
+
+
 def test_run_publishes_under_the_chosen_target(spark, awkward_dir, tmp_path, monkeypatch, capsys):
     monkeypatch.setattr(command_line, "build_session", lambda master: spark)
     options = ["--source", awkward_dir, "--output", str(tmp_path), "--target", "prod", "--company", "BIRCH"]

@@ -39,18 +39,20 @@ def test_an_empty_list_does_not_erase_the_one_before_it(spark):
 
 def test_lines_are_rejected_for_their_shape_but_not_for_their_values(spark):
     # Made-up payroll lines.
-    good = ['Z1,"Doe, ""Jo""",2025-01-31, REG ,8.00,#REF!,,"",', "Z2,,2025-02-30,,,,,,"]
-    bad = ["Z3,a,b", "Z4,,,,,,,,,", "", None]
+    commas = "," * 30_000
+    good = ['Z1,"Doe, ""Jo""",2025-01-31, REG ,8.00,#REF!,,"",', f'Z2,,2025-02-30,,,,,,"{commas}"']
+    bad = ["Z3,a,b", "Z4,,,,,,,,,", "", None, commas]
     lines = frame(
         spark, "line_no bigint, feed string, content string", ((n, "payroll", c) for n, c in enumerate(good + bad))
     )
     assert tuples(accepted_lines(lines, "payroll")) == [
         (0, "Z1", 'Doe, "Jo"', date(2025, 1, 31), " REG ", Decimal(8), None, None, None, None),
-        (1, "Z2", *[None] * 8),
+        (1, "Z2", *[None] * 7, commas),
     ]
     assert tuples(rejected_lines(lines, "payroll"), "line_no", "reason") == [
         (2, "expected 9 fields"),
         (3, "expected 9 fields"),
         (4, "blank line"),
         (5, "blank line"),
+        (6, "expected 9 fields"),
     ]

@@ -89,3 +89,9 @@ def test_a_replayed_file_that_changed_is_not_silently_ignored(spark, sources, se
     stream_ledger_balances(spark, sources(ledger_entry=entries[:1]), settings)
     with pytest.raises(RuntimeError, match="has changed"):
         stream_ledger_balances(spark, sources(ledger_entry=entries), settings)
+
+
+def test_a_table_without_its_checkpoint_is_not_continued(spark, sources, settings, warehouse):
+    warehouse.table("prepared/balance_sheet").replace(spark.range(1), position=7)
+    with pytest.raises(RuntimeError, match="lost its checkpoint"):
+        stream_ledger_balances(spark, sources(), settings)
