@@ -1,41 +1,45 @@
-"""The command line: ``python -m tallybeam list`` and ``python -m tallybeam run <product> ...``."""
+"""The command line: ``python -m tallybeam {list,run,sql} ...``."""
 
 from __future__ import annotations
 
 import argparse
-import inspect
 import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
-
-from tallybeam.catalog import products
+from tallybeam.ad_hoc import sql
+from tallybeam.catalog import build_product, products
 from tallybeam.session import build_session
 from tallybeam.settings import DEFAULTS, TARGETS, RevenueRules, Settings
 from tallybeam.storage.warehouse import publish
 
 
 def _parser() -> argparse.ArgumentParser:
+    shared = argparse.ArgumentParser(add_help=False)
+    option = shared.add_argument
+    option("--source", required=True, help="folder that holds the source tables")
+    option("--output", help="folder of the published tables (default: a new one under spark.checkpoint.dir)")
+    option("--target", choices=TARGETS, default=DEFAULTS.target)
+    option("--as-of", type=date.fromisoformat, default=DEFAULTS.as_of, help="day to report on (default: %(default)s)")
+    option("--company", default=DEFAULTS.ledger_company, help="company of the general-ledger reports")
+    option("--job", default=DEFAULTS.traced_job, help="job for job_trace to follow")
+    option("--exclude-job", action="append", default=[], help="job to leave out of revenue; may be repeated")
+    option("--save", metavar="NAME", help="also publish the returned rows as reports/NAME")
+    option("--rows", type=int, default=20, help="how many rows to show (default: %(default)s)")
+    option("--master", help="Spark master, if not started through spark-submit")
+
     parser = argparse.ArgumentParser(prog="tallybeam", description="Build a contractor's reporting tables with Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name every product and say what it is for")
-    run = commands.add_parser("run", help="build one product and show its first rows")
-    run.add_argument("product", choices=products(), metavar="product")
-    run.add_argument("--source", required=True, help="folder that holds the source tables")
-    run.add_argument("--output", help="folder for published tables (default: a new one under spark.checkpoint.dir)")
-    run.add_argument("--save", action="store_true", help="also publish the returned rows as reports/<product>")
-    run.add_argument("--target", choices=TARGETS, default=DEFAULTS.target)
-    run.add_argument("--as-of", type=date.fromisoformat, default=DEFAULTS.as_of, help="the day to report on")
-    run.add_argument("--company", default=DEFAULTS.ledger_company, help="company of the general-ledger reports")
-    run.add_argument("--job", default=DEFAULTS.traced_job, help="job for job_trace to follow")
-    run.add_argument("--exclude-job", action="append", default=[], help="job to leave out of revenue; may be repeated")
-    run.add_argument("--master", help="Spark master, if not started through spark-submit")
+    run = commands.add_parser("run", parents=[shared], help="build one product")
+    run.add_argument("product", help="a name shown by the list command")
+    ask = commands.add_parser("sql", parents=[shared], help="run a Spark SQL query over sources and products")
+    ask.add_argument("query")
     return parser
 
 
-def run_product(spark: SparkSession, options: argparse.Namespace) -> None:
-    settings = Settings(
+def _settings(options: argparse.Namespace) -> Settings:
+    return Settings(
         as_of=options.as_of,
         output_dir=options.output,
         target=options.target,
@@ -43,12 +47,6 @@ def run_product(spark: SparkSession, options: argparse.Namespace) -> None:
         traced_job=options.job,
         revenue=RevenueRules(excluded_jobs=tuple(options.exclude_job)),
     )
-    product = products()[options.product]
-    arguments = {"settings": settings} if "settings" in inspect.signature(product).parameters else {}
-    result = product(spark, options.source, **arguments)
-    if options.save:
-        result = publish(f"reports/{options.product}", result, settings)
-    result.show()
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -58,11 +56,21 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, product in sorted(products().items()):
             print(f"{name:34}{inspect.getdoc(product).splitlines()[0]}")
         return
+    if options.command == "run" and options.product not in products():
+        parser.error(f"there is no product {options.product!r}; see the list command")
     if not options.output and (options.save or options.target == "prod"):
         parser.error("--save and --target prod need --output")
+
     logging.basicConfig()
     logging.getLogger("tallybeam").setLevel(logging.INFO)
-    run_product(build_session(options.master), options)
+    spark, settings = build_session(options.master), _settings(options)
+    if options.command == "run":
+        result = build_product(options.product, spark, options.source, settings)
+    else:
+        result = sql(spark, options.source, options.query, settings)
+    if options.save:
+        result = publish(f"reports/{options.save}", result, settings)
+    result.show(options.rows, truncate=False)
 
 
 if __name__ == "__main__":

@@ -11,7 +11,9 @@ from graphlib import TopologicalSorter
 from importlib import import_module
 from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from tallybeam.settings import Settings
 
 _PACKAGE_DIR = Path(__file__).parent
 _PRODUCT_MODULES = ("tallybeam.plans.", "tallybeam.streaming.", "tallybeam.models.", "tallybeam.refresh")
@@ -32,6 +34,13 @@ def products() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def build_product(name: str, spark: SparkSession, source_dir: str, settings: Settings) -> DataFrame:
+    """Run an entry point by name. Those that have no parameters are not given the settings."""
+    product = products()[name]
+    arguments = {"settings": settings} if "settings" in inspect.signature(product).parameters else {}
+    return product(spark, source_dir, **arguments)
+
+
 @cache
 def _statements() -> dict[str, str]:
     return {path.stem: path.read_text(encoding="utf-8").strip() for path in _PACKAGE_DIR.rglob("*.sql")}

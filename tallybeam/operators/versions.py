@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybeam.functions.dates import moment
+from tallybeam.operators.joins import attach
 
 
 def live_rows(rows: DataFrame) -> DataFrame:
@@ -37,6 +38,16 @@ def latest_versions(rows: DataFrame, keys: Sequence[str], version: str, *tie_bre
     return ranked.where(F.col("_rank") == 1).drop("_rank")
 
 
+def at_newest_version(rows: DataFrame, among: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+    """The ``rows`` that carry the greatest non-null ``version`` that their key has in ``among``.
+
+    Unlike ``latest_versions`` this is a join, which Spark can split even if most rows of a hot key tie.
+    The price is a second read, though only of the keys and versions.
+    """
+    newest = among.where(F.isnotnull(version)).groupBy(*keys).agg(F.max(version).alias(version))
+    return attach(rows, newest, [*keys, version], "left_semi", nulls_match=True)
+
+
 def newest_batch(rows: DataFrame, batch: str, recency: Column) -> DataFrame:
     """All rows of the batch (a file, or a file date) that holds the greatest non-null ``recency``."""
     return rows.where(F.col(batch) == rows.select(F.max_by(batch, recency)).scalar())

@@ -7,7 +7,8 @@ billing AS (
     GROUP BY customer_name
 )
 SELECT DISTINCT j.record_id, j.name AS job, j.full_name AS customer_name, j.job_desc AS description,
-       MAP {'NotAwarded': 'Void', 'Pending': 'Unstarted', 'InProgress': 'In progress', 'Closed': 'Closed'}[job_status] AS status,
+       MAP {'NotAwarded': 'Void', 'Pending': 'Unstarted', 'InProgress': 'In progress', 'Closed': 'Closed'}[job_status]
+           AS status,
        CASE WHEN coalesce(job_status, '0') IN ('InProgress', '0') THEN 'WIP'
             WHEN job_status = 'Pending' THEN 'Unstarted' WHEN job_status = 'Closed' THEN 'Closed'
             ELSE 'Complete' END AS report_status,

@@ -2,9 +2,11 @@ SELECT entity_id AS company_id, try_cast(item ->> 'ContactID' AS BIGINT) AS cont
        item ->> '$.Address.AddressLine1' AS address_line1, item ->> '$.Address.AddressLine2' AS address_line2,
        item ->> '$.Address.City' AS city, item ->> '$.Address.StateProvince' AS state_province,
        item ->> '$.Address.PostalCode' AS postal_code,
-       item ->> '$.BillingAddress.AddressLine1' AS billing_address_line1, item ->> '$.BillingAddress.City' AS billing_city,
+       item ->> '$.BillingAddress.AddressLine1' AS billing_address_line1,
+       item ->> '$.BillingAddress.City' AS billing_city,
        item ->> '$.BillingAddress.PostalCode' AS billing_postal_code,
-       item ->> '$.MailingAddress.AddressLine1' AS mailing_address_line1, item ->> '$.MailingAddress.City' AS mailing_city,
+       item ->> '$.MailingAddress.AddressLine1' AS mailing_address_line1,
+       item ->> '$.MailingAddress.City' AS mailing_city,
        item ->> '$.MailingAddress.PostalCode' AS mailing_postal_code,
        item ->> 'CorrespondenceEmail' AS correspondence_email, item ->> '$.MainPhone.Number' AS phone,
        item ->> '$.MainPhone.Extension' AS phone_extension, item ->> 'Website' AS website

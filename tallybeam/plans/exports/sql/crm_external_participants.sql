@@ -1,4 +1,6 @@
-WITH companies AS (SELECT *, item ->> 'RelationshipType' AS relation FROM latest_list_items WHERE list = 'company_relations'),
+WITH companies AS (
+    SELECT *, item ->> 'RelationshipType' AS relation FROM latest_list_items WHERE list = 'company_relations'
+),
 people AS (SELECT *, item ->> 'RelationshipType' AS relation FROM latest_list_items WHERE list = 'individual_relations')
 SELECT entity_id AS job_id, c.doc ->> 'bill_to_type' AS bill_to_type, relation AS relationship_type,
        c.item ->> 'RelationshipTypeName' AS relationship_type_name,

@@ -5,4 +5,6 @@ SELECT entity_id AS individual_id, try_cast(doc ->> 'is_active' AS BOOLEAN) AS i
        try_cast(info ->> 'PotentialReferralRevenue' AS DECIMAL(18, 2)) AS potential_referral_revenue,
        info ->> '$.ResponsibleRep.FirstName' AS rep_first_name, info ->> '$.ResponsibleRep.LastName' AS rep_last_name,
        info ->> 'SalesStage' AS sales_stage
-FROM (SELECT *, json_extract(doc, 'individual_detail_info') AS info FROM latest_documents WHERE feed = 'individual_detail')
+FROM (
+    SELECT *, json_extract(doc, 'individual_detail_info') AS info FROM latest_documents WHERE feed = 'individual_detail'
+)

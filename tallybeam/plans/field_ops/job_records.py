@@ -9,7 +9,7 @@ from tallybeam.functions.codes import job_division, job_type_number
 from tallybeam.functions.text import title_case
 from tallybeam.operators.documents import day, extract, identifier, joined, person, text
 from tallybeam.operators.joins import attach
-from tallybeam.operators.versions import latest_versions
+from tallybeam.operators.versions import at_newest_version, latest_versions
 from tallybeam.settings import DEFAULTS, Settings
 from tallybeam.sources.feeds import current_items, deliveries
 from tallybeam.sources.tables import read_source
@@ -56,9 +56,8 @@ def current_records(ops_feed: DataFrame) -> DataFrame:
     ever carried it, in any version.
     """
     versions = deliveries(ops_feed, _FEED, "job_id")
-    newest = versions.groupBy("job_id").agg(F.max("modified").alias("modified"))
     holders = latest_versions(extract(versions, "payload", JOB_FIELDS), ["job_number"], "job_id", "modified")
-    current = attach(holders, newest, ["job_id", "modified"], "left_semi").drop("modified")
+    current = at_newest_version(holders, versions, ["job_id"], "modified").drop("modified")
     return current.withColumns(
         {
             "last_update": F.coalesce("last_update", "date_added"),

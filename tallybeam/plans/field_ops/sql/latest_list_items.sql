@@ -11,4 +11,5 @@ newest AS (
     WHERE len(elements) > 0
     QUALIFY modified = max(modified) OVER (PARTITION BY list, entity_id)
 )
-SELECT list, entity_id, doc, (generate_subscripts(elements, 1) - 1)::INTEGER AS place, unnest(elements) AS item FROM newest
+SELECT list, entity_id, doc, (generate_subscripts(elements, 1) - 1)::INTEGER AS place, unnest(elements) AS item
+FROM newest

@@ -1,4 +1,6 @@
-WITH invoices AS (SELECT *, json_extract(item, '$.InvoiceLineItems[*]') AS lines FROM latest_list_items WHERE list = 'invoices')
+WITH invoices AS (
+    SELECT *, json_extract(item, '$.InvoiceLineItems[*]') AS lines FROM latest_list_items WHERE list = 'invoices'
+)
 SELECT entity_id AS job_id, place AS invoice_index,
        try_cast(item ->> 'InvoiceID' AS BIGINT) AS invoice_id,
        try_cast(left(item ->> 'DateAdded', 10) AS DATE) AS date_added,

@@ -3,7 +3,8 @@ WITH contacts AS (
                [doc ->> '$.customer.IndividualDetails.PersonName.FirstName',
                 doc ->> '$.customer.IndividualDetails.PersonName.LastName'],
                lambda name: array_to_string(list_transform(
-                   regexp_extract_all(lower(name), '(?s)(?:[^\s[:punct:]]|[''`=])+|.'), lambda word: upper(word[1]) || word[2:]
+                   regexp_extract_all(lower(name), '(?s)(?:[^\s[:punct:]]|[''`=])+|.'),
+                   lambda word: upper(word[1]) || word[2:]
                ), '')
            ) AS names
     FROM latest_list_items WHERE list = 'customer.IndividualDetails.ContactsDetails'

@@ -1,5 +1,7 @@
-SELECT entity_id AS job_id, item ->> 'DateName' AS process_point, try_cast(item ->> 'DateTypeID' AS BIGINT) AS process_id,
+SELECT entity_id AS job_id, item ->> 'DateName' AS process_point,
+       try_cast(item ->> 'DateTypeID' AS BIGINT) AS process_id,
        try_cast(left(item ->> 'Value', 10) AS DATE) AS milestone_date,
-       (item ->> '$.AuditDetails.EnteredBy.FirstName') || ' ' || (item ->> '$.AuditDetails.EnteredBy.LastName') AS entered_by,
+       (item ->> '$.AuditDetails.EnteredBy.FirstName') || ' ' || (item ->> '$.AuditDetails.EnteredBy.LastName')
+           AS entered_by,
        try_cast(left(item ->> '$.AuditDetails.WhenEntered', 10) AS DATE) AS entered_date
 FROM latest_list_items WHERE list = 'dates'

@@ -1,5 +1,6 @@
 WITH kept AS (
-    SELECT entity_id, doc, json_extract(doc, '$.job_info') AS info, json_extract(doc, '$.loss_contact_info.Address') AS site,
+    SELECT entity_id, doc, json_extract(doc, '$.job_info') AS info,
+           json_extract(doc, '$.loss_contact_info.Address') AS site,
            json_extract(doc, '$.job_referral_details.SourceIndividual.PersonName') AS referrer
     FROM parsed_documents
     WHERE feed = 'job_detail'
@@ -8,7 +9,8 @@ WITH kept AS (
 )
 SELECT entity_id AS job_id, info ->> 'JobNumber' AS job_number, info ->> 'JobName' AS job_name,
        try_cast(info ->> 'AssociatedJobID' AS BIGINT) AS associated_job_id,
-       info ->> 'Division' AS job_type, info ->> 'Status' AS status, info ->> 'ProviderReasonForClosing' AS close_reason,
+       info ->> 'Division' AS job_type, info ->> 'Status' AS status,
+       info ->> 'ProviderReasonForClosing' AS close_reason,
        try_cast(left(info ->> 'DateAdded', 10) AS DATE) AS date_added,
        coalesce(try_cast(left(info ->> 'DateLastUpdate', 10) AS DATE), date_added) AS last_update,
        try_cast(doc ->> '$.franchisee_info.FranchiseeID' AS BIGINT) AS franchisee_id,

@@ -13,7 +13,8 @@ from tallybeam.sources.tables import read_source
 from tallybeam.storage.warehouse import publish
 
 # Transaction types of postings.
-COST_TYPES = ("AP cost", "JC cost", "PR cost")
+LABOUR_TYPE = "PR cost"
+COST_TYPES = ("AP cost", "JC cost", LABOUR_TYPE)
 CONTRACT_TYPES = ("Scheduled value", "Aprvd schdl val chng", "Pndng schd val chg 2", "Pndng schdl val chng")
 BILLING_TYPE = "Work billed"
 PROGRESS_TYPE = "Percent complete"

@@ -1,4 +1,6 @@
-WITH planned AS (SELECT job, cost_code, true AS listed, sum(estimate) AS planned_sum FROM cost_code_master GROUP BY ALL),
+WITH planned AS (
+    SELECT job, cost_code, true AS listed, sum(estimate) AS planned_sum FROM cost_code_master GROUP BY ALL
+),
 posted AS (
     SELECT job, cost_code, sum(amount) AS posted_sum
     FROM job_cost_lines WHERE transaction_type IN ('AP cost', 'JC cost', 'PR cost') GROUP BY ALL

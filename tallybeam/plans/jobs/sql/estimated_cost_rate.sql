@@ -24,7 +24,8 @@ rates AS (
            max(rate) FILTER (mapping = 'prevailing') AS prevailing_rate
     FROM hits GROUP BY version_id
 )
-SELECT version_id, dbid, job, job_type_number, total_contract, division_rate, general_rate, normal_rate, prevailing_rate,
+SELECT version_id, dbid, job, job_type_number, total_contract, division_rate, general_rate, normal_rate,
+       prevailing_rate,
        CASE WHEN estimated_cost_override > 0 THEN estimated_cost_override
             WHEN dbid = 'CEDAR' AND try_cast(job_year AS INTEGER) <= 23 THEN 0.4
             ELSE coalesce(division_rate, general_rate, if(is_daily, prevailing_rate, normal_rate))

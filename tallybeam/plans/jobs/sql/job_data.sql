@@ -1,4 +1,6 @@
-WITH last_updated AS (SELECT * FROM ops_job_detail QUALIFY last_update = max(last_update) OVER (PARTITION BY job_number)),
+WITH last_updated AS (
+    SELECT * FROM ops_job_detail QUALIFY last_update = max(last_update) OVER (PARTITION BY job_number)
+),
 reached AS (SELECT job_id, process_point, max(milestone_date) AS reached_on FROM ops_job_dates GROUP BY ALL)
 SELECT DISTINCT j.version_id, j.dbid, j.job, j.description, j.cost_account_prefix, j.report_status, j.total_contract,
        j.size_group, j.jtd_cost, j.jtd_work_billed, j.jtd_payments, m.rebuild_conversion, j.new_date,

@@ -1,7 +1,9 @@
 -- Cloud-ledger entries with the class of their account.
 WITH standard (class, categories) AS (VALUES
-    ('Asset', ['Inventory', 'Fixed Assets', 'Other Current Assets', 'Cash and Cash Equivalents', 'Intercompany Receivable',
-               'Accounts Receivable', 'Deposits and Prepayments', 'Goodwill', 'Intangible Assets', 'Short-Term Investments',
+    ('Asset', ['Inventory', 'Fixed Assets', 'Other Current Assets', 'Cash and Cash Equivalents',
+        'Intercompany Receivable',
+               'Accounts Receivable', 'Deposits and Prepayments', 'Goodwill', 'Intangible Assets',
+               'Short-Term Investments',
                'Accumulated Depreciation', 'Other Assets', 'Unrealized Currency Gain/Loss', 'Patents',
                'Investment in Subsidiary', 'Escrows and Reserves', 'Long Term Investments']),
     ('Equity', ['Partners Equity', 'Retained Earnings', 'Dividend Paid']),
@@ -12,7 +14,8 @@ WITH standard (class, categories) AS (VALUES
     ('Liability', ['Accounts Payable', 'Other Current Liabilities', 'Accrued Liabilities', 'Note Payable - Current',
                    'Deferred Taxes Liabilities - Long Term', 'Note Payable - Long Term', 'Other Liabilities',
                    'Deferred Revenue - Current']),
-    ('Revenue', ['Revenue', 'Revenue - Sales', 'Dividend Income', 'Revenue - Other', 'Other Income', 'Revenue - Services',
+    ('Revenue', ['Revenue', 'Revenue - Sales', 'Dividend Income', 'Revenue - Other', 'Other Income',
+        'Revenue - Services',
                  'Revenue - Products'])
 )
 SELECT e.*,

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from tallybeam.functions.money import as_total, or_zero
 from tallybeam.operators.graphs import known_parents, totals_below
-from tallybeam.operators.joins import attach
-from tallybeam.operators.versions import latest_versions, newest_batch
+from tallybeam.operators.versions import at_newest_version, latest_versions, newest_batch
 from tallybeam.plans.uploads import load_sheet
 from tallybeam.settings import DEFAULTS, Settings
 from tallybeam.sources.sheets import accepted_lines
@@ -19,12 +18,9 @@ def roster(sheet_lines: DataFrame) -> DataFrame:
     """Each file is a full roster, so only the one uploaded last counts.
 
     A file that was uploaded again keeps stale lines of the earlier upload; each person's newest stay.
-    Most lines share one upload time, so those of a hot or missing id all tie. They are picked by a join,
-    which Spark can split, rather than by a window.
     """
     newest_file = newest_batch(accepted_lines(sheet_lines, "headcount"), "file_name", F.struct("modified", "file_name"))
-    newest = newest_file.groupBy("associate_id").agg(F.max("modified").alias("modified"))
-    return attach(newest_file, newest, ["associate_id", "modified"], "left_semi", nulls_match=True)
+    return at_newest_version(newest_file, newest_file, ["associate_id"], "modified")
 
 
 def roll_up_reports(people: DataFrame) -> DataFrame:

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallybeam.functions.dates import month_start
 from tallybeam.functions.text import head, translate_values
+from tallybeam.operators.checks import reconcile
+from tallybeam.plans.job_cost.postings import LABOUR_TYPE, is_type, read_postings
 from tallybeam.plans.uploads import load_sheet
 from tallybeam.settings import DEFAULTS, Settings
 from tallybeam.sources.sheets import accepted_lines
@@ -43,7 +46,21 @@ def decode_payroll(sheet_lines: DataFrame) -> DataFrame:
     )
 
 
+def reconcile_labour(payroll: DataFrame, postings: DataFrame) -> DataFrame:
+    """Wages against posted labour cost, by job and the month in which the work was done."""
+    wages = payroll.select("job_number", month_start("date_worked"), "wages")
+    posted = postings.where(is_type(LABOUR_TYPE)).select("job", month_start("transaction_date"), "amount")
+    keys = ("job", "month")
+    return reconcile({"payroll": wages.toDF(*keys, "amount"), "jc": posted.toDF(*keys, "amount")}, keys)
+
+
 def payroll_decoded(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the lines of all payroll files, with division, staff type, location and job decoded."""
     sheet_lines = read_source(spark, source_dir, "sheet_lines")
     return load_sheet(sheet_lines, "payroll", decode_payroll, "raw/payroll_decoded", settings)
+
+
+def payroll_job_cost_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Wages that never reached their job as labour cost, and labour cost that no wages explain."""
+    payroll = decode_payroll(read_source(spark, source_dir, "sheet_lines"))
+    return reconcile_labour(payroll, read_postings(spark, source_dir))

@@ -1,7 +1,9 @@
 WITH entries (job, source, row_id, dbid, entry_date, detail, amount, deleted) AS (
-    SELECT job, 'job_cost_txn', row_id, dbid, accounting_date, transaction_type, amount::DECIMAL(28, 2), deleted FROM job_cost_txn
+    SELECT job, 'job_cost_txn', row_id, dbid, accounting_date, transaction_type, amount::DECIMAL(28, 2), deleted
+    FROM job_cost_txn
     UNION ALL
-    SELECT job, 'gl_txn', row_id, dbid, accounting_date, transaction_desc, coalesce(debit, 0) + coalesce(credit, 0), deleted
+    SELECT job, 'gl_txn', row_id, dbid, accounting_date, transaction_desc, coalesce(debit, 0) + coalesce(credit, 0),
+           deleted
     FROM gl_txn
     UNION ALL
     SELECT job, 'ar_txn', row_id, dbid, accounting_date, transaction_type, amount, deleted FROM ar_txn

@@ -2,7 +2,8 @@
 WITH phrases AS (SELECT replace(name, '.', '') AS phrase FROM ar_customer UNION SELECT description FROM job_master),
 titled AS (
     SELECT phrase, concat_ws('', array_to_string(list_transform(
-               regexp_extract_all(lower(phrase), '(?s)(?:[^\s[:punct:]]|[''`=])+|.'), lambda word: upper(word[1]) || word[2:]
+               regexp_extract_all(lower(phrase), '(?s)(?:[^\s[:punct:]]|[''`=])+|.'),
+               lambda word: upper(word[1]) || word[2:]
            ), '')) AS title
     FROM phrases
 )

@@ -1,16 +1,20 @@
-"""Revenue as it was posted to the revenue accounts."""
+"""Revenue as it was posted to the revenue accounts, and how far that is from what was earned."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallybeam.functions.codes import base_account, division
-from tallybeam.functions.money import total
+from tallybeam.functions.dates import month_start
+from tallybeam.functions.money import as_total, total, total_or_zero
 from tallybeam.operators.versions import live_rows
+from tallybeam.operators.windows import so_far, whole
 from tallybeam.plans.job_cost.postings import read_postings
+from tallybeam.plans.revenue.ledger import over_under_billing
 from tallybeam.settings import DEFAULTS, Settings
 from tallybeam.sources.tables import read_source
 from tallybeam.storage.warehouse import publish
@@ -37,8 +41,47 @@ def booked_revenue(postings: DataFrame, ar_txn: DataFrame, revenue_accounts: Seq
     )
 
 
+def monthly_accruals(months: DataFrame, postings: DataFrame, revenue_accounts: Sequence[str], as_of: date) -> DataFrame:
+    """Revenue earned and booked to date in each month in which a job of the revenue ledger has either.
+
+    ``months`` are ``billing_position`` rows. What was earned carries over months without ledger entries.
+    ``accrual`` is what must be added to the books at the month's end; it is null where earnings are unknown.
+    """
+    bookings = postings.where(F.col("account").isin(list(revenue_accounts)) & (F.col("accounting_date") <= as_of))
+    stacked = months.select("job", "month_start", "jtd_revenue", F.lit(True).alias("in_ledger")).unionByName(
+        bookings.select("job", month_start("accounting_date").alias("month_start"), "amount"), allowMissingColumns=True
+    )
+    in_order = Window.partitionBy("job").orderBy("month_start")
+    last_entry = F.last(F.when(F.col("in_ledger"), F.struct("jtd_revenue")), ignorenulls=True).over(so_far(in_order))
+    earned = F.when(last_entry.isNull(), 0).otherwise(last_entry["jtd_revenue"])
+    booked = F.sum("booked").over(so_far(in_order))
+    return (
+        stacked.groupBy("job", "month_start")
+        .agg(
+            F.bool_or("in_ledger").alias("in_ledger"),
+            F.max("jtd_revenue").alias("jtd_revenue"),
+            total_or_zero("amount").alias("booked"),
+        )
+        .withColumn("is_modelled", F.bool_or("in_ledger").over(whole(in_order)))
+        .where("is_modelled")
+        .select(
+            "job",
+            "month_start",
+            as_total(earned).alias("jtd_earned"),
+            as_total(booked).alias("jtd_booked"),
+            as_total(earned - booked).alias("accrual"),
+        )
+    )
+
+
 def recognised_revenue_by_source(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish booked revenue from job cost together with receivables that have no job."""
     ar_txn = read_source(spark, source_dir, "ar_txn")
     revenue = booked_revenue(read_postings(spark, source_dir), ar_txn, settings.revenue_accounts)
     return publish("prepared/recognised_revenue_by_source", revenue, settings)
+
+
+def earned_vs_booked_revenue(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The month-end accrual of each job: revenue earned by its progress, less revenue already booked."""
+    months, postings = over_under_billing(spark, source_dir, settings), read_postings(spark, source_dir)
+    return monthly_accruals(months, postings, settings.revenue_accounts, settings.as_of)

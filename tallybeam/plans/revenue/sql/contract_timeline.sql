@@ -1,5 +1,6 @@
 SELECT job, event_date AS start_date, seconds, event_type,
-       if(lead(true) OVER so_far, lead(event_date) OVER so_far - INTERVAL 1 MINUTE, TIMESTAMP '9999-12-31 23:59:59') AS end_at,
+       if(lead(true) OVER so_far, lead(event_date) OVER so_far - INTERVAL 1 MINUTE, TIMESTAMP '9999-12-31 23:59:59')
+           AS end_at,
        cost_rate,
        (coalesce(max(amount) FILTER (event_type = 'Size') OVER so_far, 0)
            + coalesce(sum(amount) FILTER (event_type <> 'Size') OVER so_far, 0))::DECIMAL(28, 2) AS contract_value,

@@ -27,6 +27,7 @@ SELECT job, accounting_date, seconds, event_type, cost_source, cost_amount, cont
        percent_override,
        if(is_closed_out OR jtd_cost >= estimated_cost, 1, spent / estimate) AS percent_actual,
        done[1] / done[2] AS percent_complete,
-       ((sign(earned) * ((2 * abs(earned) + done[2]) // (2 * done[2])))::DECIMAL(28, 0) * 0.01)::DECIMAL(28, 2) AS jtd_revenue,
+       ((sign(earned) * ((2 * abs(earned) + done[2]) // (2 * done[2])))::DECIMAL(28, 0) * 0.01)::DECIMAL(28, 2)
+           AS jtd_revenue,
        jtd_billed
 FROM judged

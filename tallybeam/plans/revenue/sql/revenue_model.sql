@@ -13,7 +13,8 @@ SELECT e.job, e.accounting_date, e.seconds, e.event_type, e.cost_source, e.actio
        latest.accounting_date AS latest_date,
        latest.percent_complete AS latest_percent,
        if(4 * latest.jtd_cost > 5 * latest.estimated_cost, 1, 0) AS cost_overrun,
-       if(latest_percent >= 0.65 AND latest_percent <= 0.99 AND DATE '2025-10-15' - latest_date > 60, 1, 0) AS to_complete,
+       if(latest_percent >= 0.65 AND latest_percent <= 0.99 AND DATE '2025-10-15' - latest_date > 60, 1, 0)
+           AS to_complete,
        is_sized::INTEGER AS has_size,
        (e.action_number = entries)::INTEGER AS is_latest
 FROM numbered e

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybeam.operators.documents import Fields, extract, flatten, items
-from tallybeam.operators.versions import latest_versions
+from tallybeam.operators.versions import at_newest_version, latest_versions
 
 
 def deliveries(ops_feed: DataFrame, feed: str, entity: str) -> DataFrame:
@@ -20,7 +20,8 @@ def deliveries(ops_feed: DataFrame, feed: str, entity: str) -> DataFrame:
 
 def current_documents(ops_feed: DataFrame, feed: str, entity: str, fields: Fields) -> DataFrame:
     """The declared fields of each entity's current version. Older versions are never parsed."""
-    current = latest_versions(deliveries(ops_feed, feed, entity), [entity], "modified")
+    versions = deliveries(ops_feed, feed, entity)
+    current = at_newest_version(versions, versions, [entity], "modified")
     return extract(current.drop("modified"), "payload", fields)
 
 

@@ -4,9 +4,11 @@ from pathlib import Path
 import pytest
 
 from tallybeam import __main__ as command_line
+from tallybeam.ad_hoc import sql
 from tallybeam.catalog import products
 from tallybeam.storage.tables import Table
 from tests.frames import tuples
+from tests.plans.rows import job, live
 
 
 def test_list_describes_every_product(capsys):
@@ -23,13 +25,25 @@ def test_the_documentation_lists_every_product():
 def test_run_publishes_under_the_chosen_target(spark, awkward_dir, tmp_path, monkeypatch, capsys):
     monkeypatch.setattr(command_line, "build_session", lambda master: spark)
     options = ["--source", awkward_dir, "--output", str(tmp_path), "--target", "prod", "--company", "BIRCH"]
-    command_line.main(["run", "gl_company_lines", "--save", *options])
+    command_line.main(["run", "gl_company_lines", "--save", "gl_company_lines", *options])
     assert "BIRCH" in capsys.readouterr().out
     for layer in ("prepared", "reports"):
         assert set(tuples(Table(spark, f"{tmp_path}/prod/{layer}/gl_company_lines").read(), "dbid")) == {("BIRCH",)}
 
 
-@pytest.mark.parametrize("arguments", [["no_such_product"], ["job_data", "--target", "prod"], ["job_data", "--save"]])
+@pytest.mark.parametrize(
+    "arguments", [["no_such_product"], ["job_data", "--target", "prod"], ["job_data", "--save", "jobs"]]
+)
 def test_an_unknown_product_or_a_missing_output_folder_is_refused(arguments):
     with pytest.raises(SystemExit):
         command_line.main(["run", *arguments, "--source", "."])
+
+
+def test_sql_reads_what_is_published_and_builds_the_rest_elsewhere(spark, sources, settings, warehouse):
+    source_dir = sources(job_master=[job("J")], gl_txn=[live(job="J", debit=5), live(job="other", debit=7)])
+    warehouse.publish("prepared/revenue_model", spark.sql("SELECT 'J' AS job, 9 AS jtd_revenue"))
+    query = """
+        SELECT description, debit, jtd_revenue
+        FROM job_master JOIN GL_COMPANY_LINES USING (job) JOIN revenue_model USING (job)"""
+    assert tuples(sql(spark, source_dir, query, settings)) == [("Roof", 5, 9)]
+    assert not warehouse.table("prepared/gl_company_lines").exists()
