@@ -9,7 +9,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybeam.functions.money import add_known, from_cents, to_cents
+from tallybeam.functions.money import add_known, as_total, total
 
 
 def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -53,12 +53,12 @@ def reconcile(ledgers: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFram
     kept_apart = F.when(reduce(or_, map(F.isnull, keys)), F.col("_is_first"))
     totals = stacked.groupBy(*keys, kept_apart).agg(
         *(F.bool_or(is_side).alias(f"_has_{name}") for name, is_side in sides.items()),
-        *(F.sum(F.when(is_side, to_cents("amount"))).alias(f"_{name}") for name, is_side in sides.items()),
+        *(total(F.when(is_side, F.col("amount"))).alias(f"{name}_amount") for name, is_side in sides.items()),
     )
 
     def columns_of(name: str) -> list[Column]:
         own_keys = (F.when(F.col(f"_has_{name}"), F.col(key)).alias(f"{key}_{name}") for key in keys)
-        return [*own_keys, from_cents(f"_{name}").alias(f"{name}_amount")]
+        return [*own_keys, F.col(f"{name}_amount")]
 
-    variance = from_cents(add_known(F.col(f"_{first}"), -F.col(f"_{second}")))
+    variance = as_total(add_known(F.col(f"{first}_amount"), -F.col(f"{second}_amount")))
     return totals.select(*columns_of(first), *columns_of(second), variance.alias("variance"))

@@ -88,20 +88,24 @@ def warehouse_refresh(spark: SparkSession, source_dir: str, settings: Settings =
         ops_job_detail=lambda: job_details(ops_feed),
         ops_accounting_summary=lambda: summaries_with_tax(ops_feed),
         external_participants=lambda: first_outside_parties(ops_feed),
-        job_cost_lines=lambda: clean_postings(source("job_cost_txn")),
         invoice_headers=lambda: main_headers(ar_txn, source("ar_activity"), source("ar_customer"), job_master),
         ledger_balances=lambda: monthly_balances(source("ledger_entry")),
-        job_gl_metrics=lambda: job_account_activity(source("gl_txn")),
-        vendor_invoice_cost=lambda: current_cost(source("ap_history")),
-        vendor_invoice_cost_last_sunday=lambda: open_cost_last_sunday(source("ap_history"), settings.as_of),
         current_headcount=lambda: roster(source("sheet_lines")),
-        expense_allocations=lambda: allocate_expenses(app_records),
     )
     ops = FieldOps(ops_feed)
     ops.records = built["ops_job_detail"]
     ops.summaries = built["ops_accounting_summary"]
     ops.outside_parties = built["external_participants"]
-    refresh.build(RAW, job_data=lambda: enrich_jobs(job_master, ops))
+    ops.store("latest_dates", "roles")
+    refresh.build(
+        RAW,
+        job_data=lambda: enrich_jobs(job_master, ops),
+        job_cost_lines=lambda: clean_postings(source("job_cost_txn")),
+        job_gl_metrics=lambda: job_account_activity(source("gl_txn")),
+        vendor_invoice_cost=lambda: current_cost(source("ap_history")),
+        vendor_invoice_cost_last_sunday=lambda: open_cost_last_sunday(source("ap_history"), settings.as_of),
+        expense_allocations=lambda: allocate_expenses(app_records),
+    )
 
     def revenue() -> DataFrame:
         terms = read_job_terms(spark, source_dir, settings)
