@@ -14,6 +14,7 @@ RECOMMENDED_CONFIG = {
     "spark.sql.codegen.cache.maxEntries": "5000",
     # Recording the Python call site of every column expression slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Scheduled runs need no web page.
     "spark.ui.enabled": "false",
 }
 

@@ -157,9 +157,12 @@ class Table:
         stored = {field.name: field.dataType.simpleString() for field in StructType.fromJson(commit.schema)}
         if dict(rows.dtypes) != stored:
             raise ValueError(f"{self.location} has the columns {stored}, not {dict(rows.dtypes)}")
-        self._commit(Commit([*commit.folders, self._write(layer)], commit.schema, keys, position, commit.stamp))
+        based_on = self._version
+        folders = [*commit.folders, self._write(layer)]
+        self._commit(replace(commit, folders=folders, keys=keys, position=position), based_on)
 
     def _read_layers(self, commit: Commit) -> DataFrame:
+        """Each key's rows from the last layer that mentions it. A marker row mentions a key without being data."""
         schema = StructType.fromJson(commit.schema).add("_marker", BooleanType())
         layers = [
             self._load([folder], schema).withColumn("_layer", F.lit(number))
@@ -179,8 +182,9 @@ class Table:
         rows.write.save(self._resolve(folder), self.file_format, **_WRITE_OPTIONS[self.file_format])
         return folder
 
-    def _commit(self, commit: Commit) -> None:
-        self._commits.add_text(_commit_name(self.version() + 1), json.dumps(asdict(commit)))
+    def _commit(self, commit: Commit, based_on: int | None = None) -> None:
+        """A commit that builds on a version fails if another writer has moved the table on since."""
+        self._commits.add_text(_commit_name((based_on or self.version()) + 1), json.dumps(asdict(commit)))
 
 
 def _commit_name(version: int) -> str:

@@ -8,6 +8,7 @@ from math import ceil
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallybeam.sources.tables import SCHEMAS, input_stamp, read_source, source_is_file, source_path
 from tallybeam.storage.files import Folder
@@ -75,5 +76,6 @@ def catch_up(stream: DataFrame, table: Table, apply_batch: Callable[[DataFrame,
     finally:
         query.stop()
     if not table.exists():
-        apply_batch(table.spark.range(0).select().to(stream.schema.toNullable()), -1)
+        no_rows = table.spark.range(0).select(*(F.lit(None).cast(kind).alias(name) for name, kind in stream.dtypes))
+        apply_batch(no_rows, -1)
     return table.read()

@@ -3,6 +3,7 @@ from datetime import datetime
 import pytest
 
 from tallybeam.catalog import product_sql
+from tallybeam.plans.field_ops.conversion import job_detail_prepared
 from tallybeam.plans.field_ops.job_records import ops_job_number_lookup
 from tallybeam.plans.field_ops.participants import participants_pivot
 from tallybeam.plans.field_ops.summary_history import SummaryHistory, summary_history_merge
@@ -39,6 +40,30 @@ def test_the_older_pivot_trims_numbers_and_drops_jobs_without_one(spark, sources
     assert tuples(participants_pivot(spark, source_dir, trim_numbers=True), *columns) == [("J", "A B")]
 
 
+def test_only_emergency_work_that_was_sold_counts_towards_conversion(spark, sources):
+    emergency, rebuild = {"Division": "Emergency Services"}, {"Division": "Rebuild"}
+    running, closed = {"Status": "Work in Progress"}, {"Status": "Closed"}
+    jobs = {
+        1: {**rebuild, **running},
+        2: {**emergency, **running, "AssociatedJobID": 1},
+        3: {**emergency, **closed, "AssociatedJobID": 1, "ProviderReasonForClosing": "Completed – Paid in Full "},
+        4: {**emergency, **closed, "AssociatedJobID": 1},
+        5: {**emergency, **closed, "ProviderReasonForClosing": "Internal Error"},
+        6: {**emergency, **running, "JobNumber": "-PAS6"},
+        7: {**emergency, "Status": "Pending Sales"},
+    }
+    done = {"dates": [{"DateName": "Date of Majority Completion", "Value": "2025-01-01"}]}
+    feed = [document("job_dates", job_id, done) for job_id in jobs]
+    feed += [
+        document("job_detail", job_id, {"job_info": {"JobNumber": str(job_id), **info}})
+        for job_id, info in jobs.items()
+    ]
+    prepared = job_detail_prepared(spark, sources(ops_feed=feed))
+    assert tuples(
+        prepared.where("potential_conversion = 1"), "job_id", "rebuild_conversion"
+    ) == [(2, 1), (3, 1), (4, None)]
+
+
 @pytest.mark.parametrize("committed", [False, True])
 def test_a_late_version_splits_a_period_even_across_a_stop(spark, sources, settings, stopping, committed):
     def summary(day, estimate, synced_year):

@@ -54,6 +54,16 @@ def test_layers_are_folded_when_there_are_too_many(warehouse, rows, monkeypatch)
     assert tuples(warehouse.table("raw/t").read()) == [*((f"own{batch}", batch) for batch in range(5)), ("same", 4)]
 
 
+def test_a_writer_that_was_overtaken_fails_instead_of_undoing_the_other(warehouse, rows, monkeypatch):
+    slow = warehouse.table("raw/t")
+    slow.append(rows(("a", 1)))
+    write = slow._write
+    monkeypatch.setattr(slow, "_write", lambda layer: warehouse.table("raw/t").append(rows(("b", 2))) or write(layer))
+    with pytest.raises(FileExistsError):
+        slow.append(rows(("c", 3)))
+    assert tuples(slow.read()) == [("a", 1), ("b", 2)]
+
+
 def test_rows_of_another_shape_are_not_added(spark, warehouse, rows):
     table = warehouse.table("raw/t")
     table.append(rows(("a", 1)))
