@@ -26,6 +26,7 @@ from tallybeam.plans.revenue.events import (
 from tallybeam.plans.revenue.recognition import expected_cost
 from tallybeam.settings import DEFAULTS, Settings
 from tallybeam.sources.tables import read_source
+from tallybeam.storage.scratch import materialize
 
 _CONTRACT = Series(["job"], "start_date", ["seconds", "event_type"])
 _COSTS = Series(["job", "cost_source"], "start_date", ["seconds", "event_type"])
@@ -82,10 +83,12 @@ def _posting_intervals(postings: DataFrame, start: str, value: Column) -> DataFr
     """One interval per posting, in order of day and time of entry, with ``value`` as its figure.
 
     Postings entered at the same time share their ``running_total``. They are reduced to one row for
-    the windows, so that not even a flood of copies ends up in one task.
+    the windows, so that not even a flood of copies ends up in one task. The postings in question are a
+    small part of a large table and are needed three times, so they are written out first.
     """
-    rows = postings.withColumn("start_date", F.col(start))
     entry = [*_ENTRIES.block_keys, *_ENTRIES.within]
+    dated = postings.withColumnRenamed(start, "start_date")
+    rows = materialize(dated.select(*entry, "row_id", "amount", "operator_stamp"))
     entries = split_window(
         rows.groupBy(*entry).agg(F.sum(to_cents("amount")).alias("entry_total"), F.max("row_id").alias("last_row_id")),
         _ENTRIES,
@@ -114,12 +117,12 @@ def override_intervals(postings: DataFrame) -> DataFrame:
 
 def contract_timeline(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The contract value and estimated cost of each job over time."""
-    return contract_intervals(read_contract_events(spark, source_dir, settings))
+    return contract_intervals(materialize(read_contract_events(spark, source_dir, settings)))
 
 
 def contract_timeline_daily(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The older contract timeline in whole days, with each job's opening values."""
-    return daily_contract_intervals(read_contract_events(spark, source_dir, settings))
+    return daily_contract_intervals(materialize(read_contract_events(spark, source_dir, settings)))
 
 
 def cost_timeline(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from tallybeam.operators.joins import having_match
 from tallybeam.settings import DEFAULTS, Settings
 from tallybeam.storage.warehouse import Warehouse
 from tallybeam.streaming.runner import catch_up, stream_source
-from tallybeam.streaming.sinks import append_once, held
+from tallybeam.streaming.sinks import append_once
 
 _KEYS = ("feed", "entity_id")
 
@@ -40,10 +40,13 @@ def keep_latest_documents(ops_feed: DataFrame, warehouse: Warehouse) -> DataFram
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         if latest.has_applied(batch_id):
             return
-        with held(batch):
+        batch.persist()
+        try:
             append_once(quarantine, batch.where(F.isnotnull("reason")), batch_id)
             stored = latest.read() if latest.exists() else None
             latest.merge(newer_documents(batch.where(F.isnull("reason")), stored), _KEYS, batch_id)
+        finally:
+            batch.unpersist()
 
     return catch_up(ops_feed.withColumn("reason", reason), latest, apply_batch)
 

@@ -2,27 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybeam.functions.money import total_or_zero
-from tallybeam.operators.joins import having_match
+from tallybeam.operators.joins import attach
+from tallybeam.storage.scratch import materialize
 from tallybeam.storage.tables import Table
 
 
-@contextmanager
-def held(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows that one batch uses more than once, so that its files are not read and parsed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
     if not table.has_applied(batch_id):
         table.append(rows, batch_id)
@@ -33,11 +23,9 @@ def add_to_totals(table: Table, lines: DataFrame, keys: Sequence[str], amounts:
     if table.has_applied(batch_id):
         return
     sums = [total_or_zero(name).alias(name) for name in amounts]
-    additions = lines.groupBy(*keys).agg(*sums, F.count("*").alias("line_count"))
-    if not table.exists():
-        table.replace(additions, batch_id)
-        return
-    with held(additions):
-        stored = having_match(table.read(), additions, keys, nulls_match=True)
+    totals = lines.groupBy(*keys).agg(*sums, F.count("*").alias("line_count"))
+    if table.exists():
+        additions = materialize(totals)
+        stored = attach(table.read(), additions.select(*keys), keys, "left_semi", nulls_match=True)
         totals = stored.unionByName(additions).groupBy(*keys).agg(*sums, F.sum("line_count").alias("line_count"))
-        table.merge(totals, keys, batch_id)
+    table.merge(totals, keys, batch_id)

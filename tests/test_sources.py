@@ -5,11 +5,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from tallybeam.catalog import product_sql, products
 from tallybeam.operators.documents import text
 from tallybeam.sources.feeds import current_documents, current_items
 from tallybeam.sources.sheets import accepted_lines, rejected_lines
-from tallybeam.sources.tables import SourceError, check_sources
-from tests.frames import frame, tuples
+from tallybeam.sources.tables import SourceError, check_sources, read_source
+from tests.comparison import assert_same_rows, run_sql
+from tests.frames import executed_plan, frame, tuples
 
 
 def test_check_sources_lists_every_problem(spark, tmp_path):
@@ -21,6 +23,17 @@ def test_check_sources_lists_every_problem(spark, tmp_path):
     assert "added" not in str(raised.value)
 
 
+def test_a_source_may_be_a_partitioned_folder(spark, awkward_dir, tmp_path):
+    read_source(spark, awkward_dir, "ops_feed").write.partitionBy("feed").parquet(f"{tmp_path}/ops_feed.parquet")
+    check_sources(spark, str(tmp_path), ["ops_feed"])
+    tasks, latest = (
+        products()[name](spark, str(tmp_path)) for name in ("compliance_tasks", "stream_ops_latest_upsert")
+    )
+    assert "PartitionFilters: []" not in executed_plan(tasks)
+    assert_same_rows(tasks, run_sql(awkward_dir, product_sql("compliance_tasks")))
+    assert_same_rows(latest, run_sql(awkward_dir, product_sql("stream_ops_latest_upsert")))
+
+
 def test_an_empty_list_does_not_erase_the_one_before_it(spark):
     feed = frame(
         spark,
