@@ -68,5 +68,6 @@ def summary_history_merge(spark: SparkSession, source_dir: str, settings: Settin
         in_year = F.col("synced").between(moment(datetime(year, 1, 1)), moment(last_synced))
         stored.merge(pending.where(in_year), last_synced)
     if not stored.history.exists():
+        # Nothing has arrived yet; readers get an empty history rather than none.
         stored.merge(pending, datetime.min)
     return stored.history.read()

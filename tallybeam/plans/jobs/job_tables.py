@@ -1,4 +1,4 @@
-"""The job tables that reports read: accounting jobs, enriched step by step and joined by the small company's.
+"""The job tables that reports read: accounting jobs with what the other systems know about them.
 
 Where a job has several matches, it gets a row for each. Every lookup is made distinct before it is
 joined, so repeated deliveries never multiply rows and the wide result needs no deduplication.

@@ -25,6 +25,7 @@ from tallybeam.plans.receivables.invoices import invoiced_amounts, payments
 from tallybeam.plans.revenue.events import RevenueInputs, read_job_terms
 from tallybeam.plans.revenue.ledger import revenue_ledger
 from tallybeam.settings import DEFAULTS, Settings
+from tallybeam.sources.sheets import rejected_lines
 from tallybeam.sources.tables import SCHEMAS, check_sources, input_stamp, read_source
 from tallybeam.storage.warehouse import Warehouse, run_together
 
@@ -92,6 +93,9 @@ def warehouse_refresh(spark: SparkSession, source_dir: str, settings: Settings =
         ledger_balances=lambda: monthly_balances(source("ledger_entry")),
         current_headcount=lambda: roster(source("sheet_lines")),
     )
+    refresh.warehouse.publish("rejected/headcount", rejected_lines(source("sheet_lines"), "headcount"))
+
+    # From here on, field operations is read from the tables just written instead of being parsed again.
     ops = FieldOps(ops_feed)
     ops.records = built["ops_job_detail"]
     ops.summaries = built["ops_accounting_summary"]

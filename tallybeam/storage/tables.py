@@ -9,6 +9,7 @@ disturbed either. A table takes one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 import posixpath
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
@@ -22,6 +23,8 @@ from pyspark.sql.types import BooleanType, StructType
 from tallybeam.operators.joins import attach
 from tallybeam.storage.files import Folder
 
+log = logging.getLogger(__name__)
+
 # How far a feed has been applied: a batch number, or a time in ISO form.
 Position = int | str
 
@@ -184,7 +187,9 @@ class Table:
 
     def _commit(self, commit: Commit, based_on: int | None = None) -> None:
         """A commit that builds on a version fails if another writer has moved the table on since."""
-        self._commits.add_text(_commit_name((based_on or self.version()) + 1), json.dumps(asdict(commit)))
+        version = (based_on or self.version()) + 1
+        self._commits.add_text(_commit_name(version), json.dumps(asdict(commit)))
+        log.info("published version %d of %s", version, self.location)
 
 
 def _commit_name(version: int) -> str:

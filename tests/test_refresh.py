@@ -23,6 +23,7 @@ def test_a_stopped_refresh_resumes_and_a_finished_one_starts_over(spark, awkward
 
     report = warehouse_refresh(spark, awkward_dir, settings)
     assert report.count() == 19
+    assert warehouse.table("rejected/headcount").read().count() > 0
     for product, layer, _ in report.collect():
         own, in_prepared = warehouse.table(f"{layer}/{product}"), warehouse.table(f"prepared/{product}")
         assert own.version() == 1
