@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from tallybeam.functions.codes import job_division, job_type_number
 from tallybeam.functions.text import title_case
-from tallybeam.operators.documents import day, extract, identifier, joined, person, text
+from tallybeam.operators.documents import day, extract, flatten, identifier, items, joined, person, text
 from tallybeam.operators.joins import attach
 from tallybeam.operators.versions import at_newest_version, latest_versions
 from tallybeam.settings import DEFAULTS, Settings
-from tallybeam.sources.feeds import current_items, deliveries
+from tallybeam.sources.feeds import deliveries, newest_filled
 from tallybeam.sources.tables import read_source
+from tallybeam.storage.scratch import materialize
 from tallybeam.storage.warehouse import Warehouse
 
 _FEED = "job_detail"
@@ -35,43 +36,38 @@ JOB_FIELDS = {
     "referred_by": person("job_referral_details.SourceIndividual.PersonName"),
     "loss_address": joined("loss_contact_info.Address", ", ", "AddressLine1", "City", "StateProvince", "PostalCode"),
 }
-CUSTOMER_FIELDS = {
-    **_JOB_DATES,
-    "individual_id": identifier("customer.IndividualDetails.IndividualID"),
-    "first_name": text("customer.IndividualDetails.PersonName.FirstName"),
-    "last_name": text("customer.IndividualDetails.PersonName.LastName"),
-}
 CONTACT_FIELDS = {
     "address_line1": text("Address.AddressLine1"),
     "address_line2": text("Address.AddressLine2"),
     "city": text("Address.City"),
     "state_province": text("Address.StateProvince"),
 }
+CUSTOMER_FIELDS = {
+    **_JOB_DATES,
+    "individual_id": identifier("customer.IndividualDetails.IndividualID"),
+    "first_name": text("customer.IndividualDetails.PersonName.FirstName"),
+    "last_name": text("customer.IndividualDetails.PersonName.LastName"),
+    "contacts": items("customer.IndividualDetails.ContactsDetails", CONTACT_FIELDS),
+}
 
 
-def current_records(ops_feed: DataFrame) -> DataFrame:
-    """The current version of each job that holds its job number.
-
-    A number is sometimes entered again under a new id. It then belongs to the greatest id that has
-    ever carried it, in any version.
-    """
-    versions = deliveries(ops_feed, _FEED, "job_id")
-    holders = latest_versions(extract(versions, "payload", JOB_FIELDS), ["job_number"], "job_id", "modified")
-    current = at_newest_version(holders, versions, ["job_id"], "modified").drop("modified")
-    return current.withColumns(
-        {
-            "last_update": F.coalesce("last_update", "date_added"),
-            "division": job_division("job_number"),
-            "job_type_number": job_type_number("job_number"),
-        }
+def _records(parsed: DataFrame, versions: DataFrame) -> DataFrame:
+    holders = latest_versions(parsed, ["job_number"], "job_id", "modified")
+    return (
+        at_newest_version(holders, versions, ["job_id"], "modified")
+        .select("job_id", *JOB_FIELDS)
+        .withColumns(
+            {
+                "last_update": F.coalesce("last_update", "date_added"),
+                "division": job_division("job_number"),
+                "job_type_number": job_type_number("job_number"),
+            }
+        )
     )
 
 
-def private_customers(ops_feed: DataFrame) -> DataFrame:
-    """One row per distinct contact address of each job's customer."""
-    contacts = current_items(
-        ops_feed, _FEED, "job_id", "customer.IndividualDetails.ContactsDetails", CONTACT_FIELDS, header=CUSTOMER_FIELDS
-    )
+def _customers(parsed: DataFrame) -> DataFrame:
+    contacts = flatten(newest_filled(parsed, "job_id", "contacts"), "contacts", CONTACT_FIELDS)
     return contacts.select(
         "job_id",
         F.coalesce("last_update", "date_added").alias("last_update"),
@@ -82,10 +78,29 @@ def private_customers(ops_feed: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def current_records(ops_feed: DataFrame) -> DataFrame:
+    """The current version of each job that holds its job number.
+
+    A number is sometimes entered again under a new id. It then belongs to the greatest id that has
+    ever carried it, in any version.
+    """
+    versions = deliveries(ops_feed, _FEED, "job_id")
+    return _records(extract(versions, "payload", JOB_FIELDS), versions)
+
+
+def private_customers(ops_feed: DataFrame) -> DataFrame:
+    """One row per distinct contact address of each job's customer."""
+    return _customers(extract(deliveries(ops_feed, _FEED, "job_id"), "payload", CUSTOMER_FIELDS))
+
+
 def job_details(ops_feed: DataFrame) -> DataFrame:
-    """Current records, once for each contact address of their customer."""
-    customers = private_customers(ops_feed).select("job_id", "first_name", "last_name", "city")
-    return attach(current_records(ops_feed), customers, "job_id")
+    """``current_records``, once for each ``private_customers`` row of their job.
+
+    The two may come from different versions. Parsing is most of their cost, so it is done once for both.
+    """
+    parsed = materialize(extract(deliveries(ops_feed, _FEED, "job_id"), "payload", {**JOB_FIELDS, **CUSTOMER_FIELDS}))
+    customers = _customers(parsed).select("job_id", "first_name", "last_name", "city")
+    return attach(_records(parsed, parsed), customers, "job_id")
 
 
 def job_numbers(records: DataFrame) -> DataFrame:

@@ -36,9 +36,16 @@ def current_items(
 ) -> DataFrame:
     """One row per element of the list at ``path``, from the newest version in which it has any.
 
-    The system sometimes delivers a document with its lists left out, so an empty list does not erase
-    the one before it. ``header`` fields come from the enclosing document and repeat on each row.
+    ``header`` fields come from the enclosing document and repeat on each row.
     """
     parsed = extract(deliveries(ops_feed, feed, entity), "payload", {**(header or {}), "_items": items(path, fields)})
-    current = latest_versions(parsed.where(F.array_size("_items") > 0), [entity], "modified")
-    return flatten(current.drop("modified"), "_items", fields, position)
+    return flatten(newest_filled(parsed, entity, "_items"), "_items", fields, position)
+
+
+def newest_filled(parsed: DataFrame, entity: str, elements: str) -> DataFrame:
+    """Each entity's newest parsed deliveries among those whose list column ``elements`` is not empty.
+
+    The system sometimes delivers a document with its lists left out, so an empty list does not erase
+    the one before it.
+    """
+    return latest_versions(parsed.where(F.array_size(elements) > 0), [entity], "modified").drop("modified")
