@@ -16,17 +16,20 @@ from pyspark.sql import DataFrame, SparkSession
 from tallybeam.settings import Settings
 
 _PACKAGE_DIR = Path(__file__).parent
-_PRODUCT_MODULES = ("tallybeam.plans.", "tallybeam.streaming.", "tallybeam.models.", "tallybeam.refresh")
+_PRODUCT_PACKAGES = ("plans", "streaming", "models")
 
 
 @cache
 def products() -> dict[str, Callable[..., DataFrame]]:
     """Every entry point: a public function of ``(spark, source_dir)`` that is not just a ``read_`` helper."""
-    modules = (found.name for found in pkgutil.walk_packages([str(_PACKAGE_DIR)], "tallybeam."))
+    modules = [
+        found.name
+        for package in _PRODUCT_PACKAGES
+        for found in pkgutil.walk_packages([str(_PACKAGE_DIR / package)], f"tallybeam.{package}.")
+    ]
     return {
         name: function
-        for module in modules
-        if module.startswith(_PRODUCT_MODULES)
+        for module in (*modules, "tallybeam.refresh")
         for name, function in inspect.getmembers(import_module(module), inspect.isfunction)
         if function.__module__ == module
         and not name.startswith(("_", "read_"))

@@ -15,6 +15,11 @@ class Folder:
         self._root = self._hadoop_path(location)
         self._system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def url(self) -> str:
+        """The location with its scheme, which means the same on every machine."""
+        return self._system.makeQualified(self._root).toString()
+
     def has(self, name: str) -> bool:
         return self._system.exists(self._hadoop_path(self._root, name))
 
@@ -36,11 +41,14 @@ class Folder:
             stream.close()
 
     def add_text(self, name: str, text: str) -> None:
+        self.add_bytes(name, text.encode())
+
+    def add_bytes(self, name: str, content: bytes) -> None:
         """Create a file that readers see either whole or not at all."""
         draft = self._hadoop_path(self._root, f"_draft-{uuid4().hex}")
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.has(name) or not self._system.rename(draft, self._hadoop_path(self._root, name)):

@@ -37,6 +37,16 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tallybeam/{purpose}-{uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a new, empty folder in the shared one. It is removed when the application ends."""
+    location = new_folder(spark, "scratch")
+    created = spark._jvm.org.apache.hadoop.fs.Path(location)
+    system = created.getFileSystem(spark._jsc.hadoopConfiguration())
+    system.mkdirs(created)
+    system.deleteOnExit(created)
+    return location
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and continue from the written copy.
 
@@ -45,8 +55,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     The copy is removed when the application ends.
     """
     spark = rows.sparkSession
-    location = new_folder(spark, "scratch")
+    location = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(location, mode="errorifexists")
-    created = spark._jvm.org.apache.hadoop.fs.Path(location)
-    created.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(created)
     return spark.read.schema(rows.schema).parquet(location)
