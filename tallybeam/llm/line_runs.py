@@ -81,8 +81,11 @@ class LineRuns:
     def _merge(self, runs: Sequence[Run]) -> DataFrame:
         if not runs:
             return self._spark.createDataFrame([], _RUN_SCHEMA)
-        entries = reduce(DataFrame.union, map(self._read, runs)).groupBy("line_hash")
-        return entries.agg(F.sum("n_documents").alias("n_documents"), F.max("keeper").alias("keeper"))
+        # The filter keeps every row. Spark 4.1 plans a union of bucketed tables bucket by bucket, but straight over
+        # columnar scans it runs one table after the other, which would leave the counts of a line apart.
+        entries = reduce(DataFrame.union, (self._read(run).where("n_documents > 0") for run in runs))
+        merged = F.sum("n_documents").alias("n_documents"), F.max("keeper").alias("keeper")
+        return entries.groupBy("line_hash").agg(*merged)
 
     # Spark knows of buckets only through its catalog. The entries are external and needed just for a moment:
     # dropping one leaves the files, and any DataFrame over them, as they are.
