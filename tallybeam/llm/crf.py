@@ -14,6 +14,8 @@ from tallybeam.llm.ragged import Ragged
 OUTSIDE, BEGIN, INSIDE = range(3)
 TAGS = 3
 
+_RATE = 0.2
+
 
 def _steps(chains: Ragged) -> list[np.ndarray]:
     """For each step after the first, the places of the tokens of the chains that are that long."""
@@ -83,16 +85,15 @@ def _normalised(rows: np.ndarray) -> np.ndarray:
 
 
 def fit(
-    features: Ragged, tags: np.ndarray, feature_count: int, steps: int = 120, chains_per_step: int = 200
+    features: Ragged, tags: np.ndarray, feature_count: int, steps: int = 180, chains_per_step: int = 200
 ) -> tuple[np.ndarray, np.ndarray]:
     """The feature weights and transitions that make ``tags`` likely. ``features`` has a row of numbers per token."""
-    used, numbers = np.unique(features.values, return_inverse=True)
-    weights = {"features": np.zeros((len(used), TAGS)), "transitions": np.zeros((TAGS, TAGS))}
-    optimiser = Adam(weights, rate=0.1)
+    weights = {"features": np.zeros((feature_count, TAGS)), "transitions": np.zeros((TAGS, TAGS))}
+    optimiser = Adam(weights, _RATE, steps)
     tokens = features.like(np.arange(len(tags)))
     for step in range(steps):
         batch = tokens.take((step * chains_per_step + np.arange(chains_per_step)) % len(tokens))
-        active, truth = numbers[batch.values], np.eye(TAGS)[tags[batch.values]]
+        active, truth = features.values[batch.values], np.eye(TAGS)[tags[batch.values]]
         emissions = sum(weights["features"].take(column, axis=0) for column in active.T)
         of_tags, of_moves = marginals(batch.like(emissions), weights["transitions"])
 
@@ -100,12 +101,9 @@ def fit(
         previous[batch.firsts] = np.eye(TAGS)[OUTSIDE]
         of_moves -= previous.T @ truth
         of_moves[:, OUTSIDE] -= truth[_lasts(batch)].sum(axis=0)
-        of_features = sum_by_row(active.ravel(), np.repeat(of_tags - truth, active.shape[1], axis=0), len(used))
+        of_features = sum_by_row(active.ravel(), np.repeat(of_tags - truth, active.shape[1], axis=0), feature_count)
         # The penalty is that of a standard normal prior over the whole training set.
         prior = chains_per_step / len(tokens)
         gradients = {"features": of_features, "transitions": of_moves}
         optimiser.step({name: gradient + prior * weights[name] for name, gradient in gradients.items()})
-
-    table = np.zeros((feature_count, TAGS), np.float32)
-    table[used] = weights["features"]
-    return table, weights["transitions"]
+    return weights["features"], weights["transitions"]

@@ -11,23 +11,38 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
 
 
+def logit_gradient(logits: np.ndarray, labels: np.ndarray, wrong_share: float = 0.0) -> np.ndarray:
+    """The gradient of the cross-entropy of labels 0 and 1.
+
+    A label is taken to be flipped with the probability ``wrong_share``, which bounds the loss of any one example.
+    """
+    signs = (2 * labels - 1).astype(logits.dtype)
+    agreement = sigmoid(signs * logits)
+    trusted = (1 - 2 * wrong_share) * agreement
+    return -signs * (1 - agreement) * (trusted / (trusted + wrong_share) if wrong_share else 1)
+
+
 def sum_by_row(rows: np.ndarray, gradients: np.ndarray, row_count: int) -> np.ndarray:
     """The gradient of a table from the gradients of the rows that were looked up in it."""
     return np.stack([np.bincount(rows, column, row_count) for column in gradients.T], axis=1)
 
 
 class Adam:
-    """Updates named arrays in place (Kingma and Ba, 2015), with weight decay kept apart from the gradient."""
+    """Updates named arrays in place (Kingma and Ba, 2015), with weight decay kept apart from the gradient.
+
+    The rate falls evenly to zero over the planned steps, so that the last batches do not decide the result.
+    """
 
-    def __init__(self, weights: Mapping[str, np.ndarray], rate: float, decay: float = 0.0) -> None:
-        self._weights, self._rate, self._decay, self._steps = weights, rate, decay, 0
+    def __init__(self, weights: Mapping[str, np.ndarray], rate: float, steps: int, decay: float = 0.0) -> None:
+        self._weights, self._rates, self._decay, self._steps = weights, np.linspace(rate, 0, steps + 1), decay, 0
         self._moments = {name: (np.zeros_like(array), np.zeros_like(array)) for name, array in weights.items()}
 
     def step(self, gradients: Mapping[str, np.ndarray]) -> None:
+        rate = float(self._rates[self._steps])
         self._steps += 1
         for name, gradient in gradients.items():
             weights, (mean, square) = self._weights[name], self._moments[name]
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient * gradient - square)
             direction = mean / (1 - 0.9**self._steps) / (np.sqrt(square / (1 - 0.99**self._steps)) + 1e-8)
-            weights -= self._rate * (direction + self._decay * weights)
+            weights -= rate * (direction + self._decay * weights)

@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 import numpy as np
 
-from tallybeam.llm.descent import sigmoid
+from tallybeam.llm.descent import logit_gradient, sigmoid
 
 Weights = dict[str, np.ndarray]
 
@@ -41,15 +41,15 @@ def logits(weights: Weights, inputs: np.ndarray, present: np.ndarray) -> np.ndar
 
 
 def gradients(
-    weights: Weights, inputs: np.ndarray, present: np.ndarray, labels: np.ndarray
+    weights: Weights, inputs: np.ndarray, present: np.ndarray, labels: np.ndarray, wrong_share: float
 ) -> tuple[Weights, np.ndarray]:
-    """The gradient of the mean cross-entropy with respect to the weights and to the inputs."""
+    """The gradient of the mean loss of ``logit_gradient``, with respect to the weights and to the inputs."""
     tapes: dict[str, list] = {name: [] for name in _DIRECTIONS}
     states = [_recur(weights, name, inputs[way], present[way], tapes[name].append)[way] for name, way in _DIRECTIONS.items()]
     states = np.concatenate(states, axis=1)
     output, keys, shares, pooled = _pool(weights, states, present)
 
-    of_output = (sigmoid(output) - labels).astype(output.dtype) / len(labels)
+    of_output = logit_gradient(output, labels, wrong_share) / len(labels)
     of_pooled = np.outer(weights["output"], of_output)
     of_shares = (states * of_pooled).sum(axis=1)
     of_energies = shares * (of_shares - (shares * of_shares).sum(axis=0))

@@ -74,6 +74,9 @@ class Ragged:
         result[self.lengths > 0] = operation.reduceat(self.values, self.firsts, axis=0)
         return result
 
+    def mean(self) -> np.ndarray:
+        return (self.reduce(np.add).T / np.maximum(self.lengths, 1).astype(self.values.dtype)).T
+
     def to_lists(self) -> pa.Array:
         return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), self.values)
 

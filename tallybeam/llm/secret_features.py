@@ -12,16 +12,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tallybeam.llm import pieces
-from tallybeam.llm.pieces import Pieces, buckets, byte_classes, hash_texts, runs, scramble, starts_code_point
+from tallybeam.llm.pieces import Pieces, byte_classes, hash_texts, runs, scramble, starts_code_point
 from tallybeam.llm.ragged import Ragged
 
-FEATURE_BITS = 20
-
 _LOWER, _UPPER, _DIGIT, _MARK, _WIDE, _NOT_HEX = (1 << bit for bit in range(6))
 _KIND_SETS = 1 << 6
 _LENGTH_STEPS = (2, 4, 8, 12, 16, 24, 32, 48)
 _DENSITY_STEPS = (0.01, 0.05, 0.15)
 _SHAPE_OFFSETS, _WORD_OFFSETS = (-2, -1, 0, 1, 2), (-4, -3, -2, -1, 0, 1)
+# Endings of the words that announce a secret, so that what is learnt from one carries over to the others.
+_CUE = "(pass|passwd|password|passphrase|pwd|secret|token|key|auth|credential|bearer)s?$"
 
 
 class Tokens:
@@ -43,29 +43,36 @@ class Tokens:
         return places - origins - (np.searchsorted(trailing, places) - np.searchsorted(trailing, origins))
 
     def features(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Groups of features: a table with a row of feature numbers per value, and the value of each token."""
-        kinds, shapes = self._shapes()
+        """Groups of features: a table with a row of 64-bit feature hashes per value, and the value of each token."""
+        kinds, length, unrest = self._shapes()
+        lowered = pc.utf8_lower(self._pieces.distinct)
+        groups = {
+            "shape": ((length * 8 + unrest) * _KIND_SETS + kinds, _SHAPE_OFFSETS),
+            # Parts of the shape on their own let the tagger judge a shape that it never saw.
+            "kinds": (kinds, [0]),
+            "length": (length, [0]),
+            "unrest": (unrest, [0]),
+            "word": (hash_texts(lowered), _WORD_OFFSETS),
+            "cue": (np.asarray(pc.match_substring_regex(lowered, _CUE)), _WORD_OFFSETS),
+        }
         # The extra last entry stands for a neighbour beyond the end of the text.
-        shapes = np.append(shapes + 1, 0)
-        words = np.append(hash_texts(pc.utf8_lower(self._pieces.distinct)), np.uint64(0))
+        values = {name: np.append(own.astype(np.uint64) + 1, np.uint64(0)) for name, (own, _) in groups.items()}
         for offset in sorted({*_SHAPE_OFFSETS, *_WORD_OFFSETS}):
-            groups = (("shape", shapes, _SHAPE_OFFSETS), ("word", words, _WORD_OFFSETS))
-            columns = [_numbered(f"{name} {offset}", values) for name, values, offsets in groups if offset in offsets]
+            columns = [_hashed(f"{name} {offset}", values[name]) for name, (_, used) in groups.items() if offset in used]
             yield np.column_stack(columns), self._neighbours(offset)
 
         token_kinds = self._pieces.spread(kinds)
-        for name, values in (("string", self._strings(token_kinds.values)), ("file", self._files(token_kinds))):
-            yield _numbered(name, np.arange(values.max(initial=0) + 1))[:, None], values
+        for name, of_tokens in (("string", self._strings(token_kinds.values)), ("file", self._files(token_kinds))):
+            yield _hashed(name, np.arange(of_tokens.max(initial=0) + 1))[:, None], of_tokens
 
-    def _shapes(self) -> tuple[np.ndarray, np.ndarray]:
-        """Per distinct token, its kinds of character; and those with its length and how often the kind changes."""
+    def _shapes(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per distinct token, its kinds of character, and in steps its length and how often the kind changes."""
         spelled = Ragged.of_bytes(self._pieces.distinct)
         kinds = spelled.like(_BYTE_KINDS.take(spelled.values))
         changes = (kinds.values | _NOT_HEX) != np.roll(kinds.values | _NOT_HEX, 1)
         changes[spelled.firsts] = False
         unrest = np.digitize(spelled.like(changes.astype(np.int32)).reduce(np.add), (1, 2, 4, 8))
-        present = kinds.reduce(np.bitwise_or)
-        return present, (np.digitize(spelled.lengths, _LENGTH_STEPS) * 5 + unrest) * _KIND_SETS + present
+        return kinds.reduce(np.bitwise_or), np.digitize(spelled.lengths, _LENGTH_STEPS), unrest
 
     def _neighbours(self, offset: int) -> np.ndarray:
         numbers = self.by_text
@@ -94,8 +101,8 @@ class Tokens:
         return np.repeat(density, kinds.lengths)
 
 
-def _numbered(group: str, values: np.ndarray) -> np.ndarray:
-    return buckets(scramble(values.astype(np.uint64) + hash_texts(pa.array([group]))), FEATURE_BITS)
+def _hashed(group: str, values: np.ndarray) -> np.ndarray:
+    return scramble(values.astype(np.uint64) + hash_texts(pa.array([group])))
 
 
 def _kind_of(byte: bytes) -> int:

@@ -13,6 +13,7 @@ from random import Random
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from tallybeam.llm import crf
 from tallybeam.llm.sampling import sample_passages
 from tallybeam.llm.secret_examples import plant
-from tallybeam.llm.secret_features import FEATURE_BITS, Tokens
+from tallybeam.llm.secret_features import Tokens
 from tallybeam.llm.workers import sliced_udf, whole_text
 
 
@@ -53,6 +54,9 @@ _PASSAGE_LENGTH = 120
 
 @dataclass(frozen=True)
 class SecretTagger:
+    """``weights`` has a row for each of the ``features`` met in training, and a last one of zeros for all others."""
+
+    features: pd.Index
     weights: np.ndarray
     transitions: np.ndarray
 
@@ -69,8 +73,9 @@ class SecretTagger:
             for span in (*matched, *spans):
                 first, end = np.searchsorted(own_starts, span)
                 own_tags[first:end] = np.where(np.arange(first, end) == first, crf.BEGIN, crf.INSIDE)
-        features = np.column_stack([table[values] for table, values in tokens.features()])
-        return cls(*crf.fit(tags.like(features), tags.values, 1 << FEATURE_BITS))
+        hashes = np.column_stack([table[values] for table, values in tokens.features()])
+        numbers, features = pd.factorize(hashes.ravel())
+        return cls(pd.Index(features), *crf.fit(tags.like(numbers.reshape(hashes.shape)), tags.values, len(features) + 1))
 
     def scan(self, texts: pa.Array) -> pa.Array:
         spans: list[list[tuple[str, int, int]]] = [[] for _ in texts]
@@ -87,7 +92,8 @@ class SecretTagger:
         tokens = Tokens(texts)
         emissions = np.zeros((len(tokens.starts), crf.TAGS), np.float32)
         for table, values in tokens.features():
-            emissions += sum(self.weights.take(column, axis=0) for column in table.T).take(values, axis=0)
+            of_values = sum(self.weights.take(self.features.get_indexer(column), axis=0) for column in table.T)
+            emissions += of_values.take(values, axis=0)
         tags = crf.viterbi(tokens.by_text.like(emissions), self.transitions)
 
         is_secret = tags != crf.OUTSIDE

@@ -1,9 +1,9 @@
 """Scoring texts for toxicity with a small recurrent network.
 
-A text is read in overlapping windows of words, and its score is that of its worst window, so one insult is not
-diluted by a long text. A word enters the network as an embedding of the word, the mean embedding of its
-character n-grams, and the evidence of both: how much likelier they are in toxic documents than in clean ones
-(as in Wang and Manning, 2012). The evidence lets the network learn from a few dozen examples.
+A text is read in overlapping windows of words. Its score follows its worst window, so one insult is not diluted
+by a long text, and rises if a second passage is bad too. A word enters the network as an embedding of the word,
+the mean embedding of its character n-grams, and the evidence of both: how much likelier they are in toxic
+documents than in clean ones (as in Wang and Manning, 2012). The evidence lets it learn from few examples.
 
 Labels are given per document, so training alternates between finding each document's worst window and fitting
 the network to those windows.
@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybeam.llm import gru
-from tallybeam.llm.descent import Adam, sigmoid, sum_by_row
+from tallybeam.llm.descent import Adam, logit_gradient, sigmoid, sum_by_row
+from tallybeam.llm.minhash import MinHash
 from tallybeam.llm.pieces import Pieces, buckets, character_ngrams, hash_texts
 from tallybeam.llm.ragged import Ragged
 from tallybeam.llm.sampling import sample_texts
@@ -30,13 +31,23 @@ from tallybeam.llm.workers import sliced_udf, slices, whole_text
 
 WINDOW_WORDS, WINDOW_STRIDE = 32, 24
 
-_ORDERS = (3, 4, 5)
+_ORDERS = (3, 5, 6, 8)
 _EMBEDDING_BITS, _EMBEDDING_WIDTH, _HIDDEN = 14, 4, 8
-# Evidence is smoothed as if each feature had also been seen in this many documents of the average kind.
-_PRIOR_DOCUMENTS = 10
+# Evidence is smoothed as if each feature had also been seen in this many documents of the average kind,
+# and then lowered by this many standard errors, which leaves none for the features that lean by chance.
+_PRIOR_DOCUMENTS, _DOUBT = 4, 1.5
 _WINDOWS_PER_PASS = 1024
-_ROUNDS, _STEPS_PER_ROUND, _BATCH_SIZE = 3, 80, 96
-_RATE, _DECAY, _EMBEDDING_RATE = 0.01, 0.1, 0.1
+_CYCLES, _CYCLES_BY_EVIDENCE, _STEPS_PER_CYCLE = 14, 4, 16
+# Of clean and of toxic ones.
+_DOCUMENTS_PER_CYCLE, _WINDOWS_PER_STEP = (256, 128), (80, 16)
+_RATE, _DECAY, _EMBEDDING_RATE = 0.015, 0.3, 0.03
+_VERDICT_STEPS, _VERDICT_RATE, _VERDICT_PENALTY = 300, 0.1, 0.2
+# Without this allowance, the network would learn the harmless words of wrongly labelled documents by heart.
+_WRONG_LABEL_SHARE = 0.02
+# This share of the words is shown by its characters alone, so that forms never seen are recognised too.
+_WORD_DROPOUT = 0.5
+# The rare words of a text would look like evidence if its near copies were counted too.
+_COPY_FINDER = MinHash(shingle_words=2, bands=16, bins_per_band=4)
 
 
 class _Words:
@@ -60,9 +71,13 @@ class _Words:
         places = self.starts.values[chosen] + np.arange(WINDOW_WORDS)[:, None]
         return self.pieces.numbers.values.take(places, mode="clip"), places < self._ends[chosen]
 
-    def worst_windows(self, badness: np.ndarray) -> pa.Array:
-        """Of each text that has words, the window with the highest value, as a text."""
-        numbers, present = self.windows(np.lexsort((-badness, self.starts.rows))[self.starts.firsts])
+    def worst(self, badness: np.ndarray) -> np.ndarray:
+        """Of each text that has words, the window with the highest value."""
+        return np.lexsort((-badness, self.starts.rows))[self.starts.firsts]
+
+    def spelled_out(self, chosen: np.ndarray) -> pa.Array:
+        """The chosen windows as texts."""
+        numbers, present = self.windows(chosen)
         windows = Ragged.of_lengths(numbers.T[present.T], present.sum(axis=0)).to_lists()
         return pc.binary_join(pa.ListArray.from_arrays(windows.offsets, self.pieces.distinct.take(windows.values)), " ")
 
@@ -81,6 +96,12 @@ def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
+def _without_near_copies(texts: pa.Array) -> pa.Array:
+    sketches = (_COPY_FINDER.sketch(part).field("buckets").values for part in slices(texts))
+    is_repeat = pd.Index(pa.chunked_array(sketches, pa.int64()).to_numpy()).duplicated()
+    return texts.filter(~is_repeat.reshape(-1, _COPY_FINDER.bands).any(axis=1))
+
+
 @dataclass(frozen=True)
 class _Evidence:
     """The features that lean toxic, and in how many clean and toxic training documents they occur."""
@@ -102,14 +123,14 @@ class _Evidence:
         return cls(toxic.index[leans], counts[leans], totals)
 
     def of(self, words: _Words, own_label: int | None = None) -> np.ndarray:
-        """Per distinct word, its log-odds and the highest among its n-grams, neither below 0.
+        """Per distinct word, its log-odds, and the highest and the mean of those of its n-grams; none below 0.
 
         For a training document, ``own_label`` takes it out of the counts, so that it looks like an unseen one.
         """
         found = self.features.get_indexer(np.concatenate([words.hashes, words.ngrams.values]))
         log_odds = self._log_odds[own_label].take(found)
-        of_ngrams = words.ngrams.like(log_odds[len(words.hashes) :]).reduce(np.maximum)
-        return np.column_stack([log_odds[: len(words.hashes)], of_ngrams])
+        of_ngrams = words.ngrams.like(log_odds[len(words.hashes) :])
+        return np.column_stack([log_odds[: len(words.hashes)], of_ngrams.reduce(np.maximum), of_ngrams.mean()])
 
     @cached_property
     def _log_odds(self) -> dict[int | None, np.ndarray]:
@@ -118,7 +139,8 @@ class _Evidence:
         for own_label, own in {None: (0, 0), 0: (1, 0), 1: (0, 1)}.items():
             counts = np.maximum(self.counts - own, 0)
             clean, toxic = (counts / self.totals + _PRIOR_DOCUMENTS / self.totals.sum()).T
-            log_odds = np.where(counts[:, 1] > 1, np.maximum(np.log(toxic / clean), 0), 0)
+            assured = np.log(toxic / clean) - _DOUBT / np.sqrt(np.maximum(counts[:, 1], 1))
+            log_odds = np.where(counts[:, 1] > 1, np.maximum(assured, 0), 0)
             tables[own_label] = np.append(log_odds, 0).astype(np.float32)
         return tables
 
@@ -129,36 +151,68 @@ class ToxicityModel:
     word_embeddings: np.ndarray
     ngram_embeddings: np.ndarray
     network: gru.Weights
+    verdict: np.ndarray
 
     @classmethod
     def fit(cls, clean: pa.Array, toxic: pa.Array, seed: int = 0) -> ToxicityModel:
         random = np.random.default_rng(seed)
+        clean, toxic = _without_near_copies(clean), _without_near_copies(toxic)
         embeddings = np.zeros((2, 1 << _EMBEDDING_BITS, _EMBEDDING_WIDTH), np.float32)
-        network = gru.initial_weights(2 * _EMBEDDING_WIDTH + 2, _HIDDEN, random)
-        model = cls(_Evidence.count([clean, toxic]), *embeddings, network)
-
-        optimiser, harmless = Adam(network, _RATE, _DECAY), pa.array([], pa.string())
-        for done in range(_ROUNDS):
-            # Every window of a clean document is clean, so those of earlier rounds remain good examples.
-            harmless = pa.concat_arrays([harmless, model._worst_windows(clean, 0, by_network=done > 0)])
-            harmful = model._worst_windows(toxic, 1, by_network=done > 0)
-            if not len(harmless) or not len(harmful):
-                break
-            for _ in range(_STEPS_PER_ROUND):
-                sizes = [_BATCH_SIZE * 2 // 3, _BATCH_SIZE // 3]
-                drawn = [pool.take(random.integers(len(pool), size=n)) for pool, n in zip((harmless, harmful), sizes)]
-                model._learn(_Words(pa.concat_arrays(drawn)), np.repeat([0, 1], sizes), optimiser)
+        network = gru.initial_weights(2 * _EMBEDDING_WIDTH + 3, _HIDDEN, random)
+        model = cls(_Evidence.count([clean, toxic]), *embeddings, network, np.array([1.0, 0.0, 0.0]))
+
+        optimiser, harmless = Adam(network, _RATE, _CYCLES * _STEPS_PER_CYCLE, _DECAY), pa.array([], pa.string())
+        for done in range(_CYCLES):
+            by_network = done >= _CYCLES_BY_EVIDENCE
+            newly_harmless, harmful = (
+                model._worst_windows(texts.take(random.permutation(len(texts))[:count]), label, by_network)
+                for label, (texts, count) in enumerate(zip((clean, toxic), _DOCUMENTS_PER_CYCLE))
+            )
+            # Every window of a clean document is clean, so those of earlier cycles remain good examples.
+            harmless = pa.concat_arrays([harmless, newly_harmless])
+            for _ in range(_STEPS_PER_CYCLE if len(harmless) and len(harmful) else 0):
+                pools = zip((harmless, harmful), _WINDOWS_PER_STEP)
+                drawn = pa.concat_arrays([pool.take(random.integers(len(pool), size=count)) for pool, count in pools])
+                model._learn(_Words(drawn), np.repeat([0, 1], _WINDOWS_PER_STEP), optimiser, random)
+        model._fit_verdict([clean, toxic])
         return model
 
     def score(self, texts: pa.Array) -> pa.Array:
+        has_words, findings = self._findings(texts)
+        scores = np.zeros(len(texts))
+        scores[has_words] = sigmoid((findings * self.verdict).sum(axis=1))
+        return pa.array(scores)
+
+    def _findings(self, texts: pa.Array, own_label: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Which texts have words, and what the verdict on those weighs.
+
+        That is the logit of the worst window, the probability of the worst that is not next to it, and a constant.
+        """
         words = _Words(texts)
-        logits = self._window_logits(words, self.evidence.of(words))
-        return pa.array(sigmoid(words.starts.like(logits).reduce(np.maximum, -np.inf).astype(float)))
+        logits = words.starts.like(self._window_logits(words, self.evidence.of(words, own_label)).astype(float))
+        has_words, worst = logits.lengths > 0, words.worst(logits.values)
+        is_apart = abs(np.arange(len(logits.values)) - np.repeat(worst, logits.lengths[has_words])) > 1
+        elsewhere = logits.like(sigmoid(logits.values) * is_apart).reduce(np.maximum)[has_words]
+        return has_words, np.column_stack([logits.values[worst], elsewhere, np.ones(len(worst))])
+
+    def _fit_verdict(self, by_label: list[pa.Array]) -> None:
+        """A logistic regression over whole documents, which makes the score a probability. No finding may lower it."""
+        nothing = np.zeros((0, len(self.verdict)))
+        found = [
+            np.concatenate([nothing, *(self._findings(part, label)[1] for part in slices(texts))])
+            for label, texts in enumerate(by_label)
+        ]
+        findings, labels = np.concatenate(found), np.repeat([0, 1], list(map(len, found)))
+        optimiser, start = Adam({"verdict": self.verdict}, _VERDICT_RATE, _VERDICT_STEPS), self.verdict.copy()
+        for _ in range(_VERDICT_STEPS if all(map(len, found)) else 0):
+            of_logits = logit_gradient(findings @ self.verdict, labels, _WRONG_LABEL_SHARE)
+            optimiser.step({"verdict": of_logits @ findings + _VERDICT_PENALTY * (self.verdict - start)})
+            self.verdict[:2] = np.maximum(self.verdict[:2], 0)
 
     def _embed(self, words: _Words) -> np.ndarray:
         ngrams = self.ngram_embeddings.take(buckets(words.ngrams.values, _EMBEDDING_BITS), axis=0)
-        mean = words.ngrams.like(ngrams).reduce(np.add) / words.ngrams.lengths[:, None].astype(np.float32)
-        return np.column_stack([self.word_embeddings[buckets(words.hashes, _EMBEDDING_BITS)], mean])
+        whole = self.word_embeddings.take(buckets(words.hashes, _EMBEDDING_BITS), axis=0)
+        return np.column_stack([whole, words.ngrams.like(ngrams).mean()])
 
     def _window_logits(self, words: _Words, evidence: np.ndarray) -> np.ndarray:
         inputs, count = np.column_stack([self._embed(words), evidence]), len(words.starts.values)
@@ -180,18 +234,20 @@ class ToxicityModel:
             else:
                 numbers, present = words.windows(slice(None))
                 badness = (evidence.sum(axis=1)[numbers] * present).max(axis=0)
-            found.append(words.worst_windows(badness))
+            found.append(words.spelled_out(words.worst(badness)))
         return pa.concat_arrays(found)
 
-    def _learn(self, words: _Words, labels: np.ndarray, optimiser: Adam) -> None:
+    def _learn(self, words: _Words, labels: np.ndarray, optimiser: Adam, random: np.random.Generator) -> None:
         """One step on texts of one window each. Embeddings take plain steps, so those of rare words barely move."""
         numbers, present = words.windows(words.starts.firsts)
         evidence = np.stack([self.evidence.of(words, label) for label in (0, 1)])
         inputs = np.concatenate([self._embed(words)[numbers], evidence[labels, numbers]], axis=2)
-        of_network, of_inputs = gru.gradients(self.network, inputs, present, labels)
+        shown = np.ones_like(inputs)
+        shown[..., [*range(_EMBEDDING_WIDTH), 2 * _EMBEDDING_WIDTH]] = random.random((*numbers.shape, 1)) >= _WORD_DROPOUT
+        of_network, of_inputs = gru.gradients(self.network, inputs * shown, present, labels, _WRONG_LABEL_SHARE)
         optimiser.step(of_network)
 
-        of_embeddings = of_inputs[present][:, : 2 * _EMBEDDING_WIDTH]
+        of_embeddings = (of_inputs * shown)[present][:, : 2 * _EMBEDDING_WIDTH]
         of_words, of_means = np.hsplit(sum_by_row(numbers[present], of_embeddings, len(words.hashes)), 2)
         of_ngrams = (of_means / words.ngrams.lengths[:, None])[words.ngrams.rows]
         for table, hashes, gradient in (
@@ -207,7 +263,7 @@ def train_toxicity_model(
     """Learn from the texts whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
 
     The sample is bounded by ``max_documents`` whole texts and ``max_bytes`` for each of the two labels. Null
-    ids and labels are ignored, a document labelled both ways is toxic, and equal texts count once. Without an
+    ids and labels are ignored, a document labelled both ways is toxic, and near copies count once. Without an
     example of each label nothing is learnt, and no text scores as toxic.
     """
     verdicts = labels.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
