@@ -28,6 +28,7 @@ class KdTree:
             along = held[np.arange(len(held)), :, widest]
             order = np.take_along_axis(order, along.argpartition(order.shape[1] // 2, axis=1), axis=1)
         self.leaf_points = points[order % count]
+        self.leaf_squares = (self.leaf_points**2).sum(axis=2)
         self.leaf_numbers = np.where(order < count, order, -1)
 
 
@@ -57,8 +58,9 @@ class Walk:
             gaps = np.clip(centre, tree.low[nodes], tree.high[nodes]) - centre
             nodes = self._release(stage, nodes, np.einsum("ij,ij->i", gaps, gaps), squared_radius)
         leaves = nodes - tree.first_leaf
-        gaps = tree.leaf_points[leaves].reshape(-1, len(centre)) - centre
-        points = self._release(-1, tree.leaf_numbers[leaves].ravel(), np.einsum("ij,ij->i", gaps, gaps), squared_radius)
+        crossed = tree.leaf_points[leaves].reshape(-1, len(centre)) @ (2 * centre)
+        distances = tree.leaf_squares[leaves].ravel() - crossed + centre @ centre
+        points = self._release(-1, tree.leaf_numbers[leaves].ravel(), distances, squared_radius)
         return points[points >= 0]
 
     def _release(self, stage: int, items: np.ndarray, distances: np.ndarray, squared_radius: float) -> np.ndarray:

@@ -26,7 +26,7 @@ from tallybeam.storage.scratch import materialize
 # The squared radius starts at this share of the variance of the points, and doubles from shell to shell.
 _FIRST_SHELL = 0.25
 # Covers the rounding of the single-precision projections.
-_RADIUS_SLACK = 1e-6
+_RADIUS_SLACK = 1e-4
 
 
 def nearest_neighbours(
@@ -72,32 +72,37 @@ def _search_block(
     longest = lengths.max()
     on_sphere = np.column_stack([np.sqrt(1 - (lengths / longest) ** 2), candidates.vectors / longest])
     projection = np.random.default_rng(seed).standard_normal((on_sphere.shape[1], dimensions))
-    projected = (on_sphere @ projection).astype(np.float32)
+    on_sphere, projection = on_sphere.astype(np.float32), projection.astype(np.float32)
+    projected = on_sphere @ projection
     tree = KdTree(projected)
     first_radius = _FIRST_SHELL * float(projected.var(axis=0).sum())
 
     for own_id, query in zip(queries.ids, queries.vectors):
         length = np.linalg.norm(query)
-        walk = Walk(tree, (query / length @ projection[1:]).astype(np.float32))
+        direction = np.append(0, query / length).astype(np.float32)
+        walk = Walk(tree, direction @ projection)
         best, scores = np.zeros(0, int), np.zeros(0)
         radius, enough = first_radius, np.inf
         while not walk.is_done:
-            shell = walk.advance(radius)
+            shell = _promising(k + 1, walk.advance(radius), on_sphere, direction)
             shell = shell[candidates.ids[shell] != own_id]
-            products = np.einsum("ij,j->i", candidates.vectors.take(shell, axis=0), query)
-            best, scores = _highest(k, np.append(best, shell), np.append(scores, products))
+            # The sums run from the first component to the last, so that any other system can repeat them.
+            products = np.cumsum(candidates.vectors[shell] * query, axis=1)[:, -1]
+            best, scores = np.append(best, shell), np.append(scores, products)
+            order = np.lexsort((best, -scores))[:k]
+            best, scores = best[order], scores[order]
             if len(best) == k:
                 enough = quantile * (2 - 2 * scores[-1] / length / longest) + _RADIUS_SLACK
             if radius >= enough:
                 break
             radius = min(max(2 * radius, walk.nearest_waiting()), enough)
-        # The reported sums run from the first component to the last, so that any other system can repeat them.
-        yield best, np.cumsum(candidates.vectors[best] * query, axis=1)[:, -1]
+        yield best, scores
 
 
-def _highest(k: int, places: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    if len(scores) > k:
-        close = np.flatnonzero(scores >= np.partition(scores, -k)[-k])
-        places, scores = places[close], scores[close]
-    order = np.lexsort((places, -scores))[:k]
-    return places[order], scores[order]
+def _promising(count: int, places: np.ndarray, on_sphere: np.ndarray, direction: np.ndarray) -> np.ndarray:
+    """The places that single precision, allowing for its rounding, cannot rule out of the best ``count``."""
+    if len(places) <= count:
+        return places
+    rough = on_sphere.take(places, axis=0) @ direction
+    rounding = 2 * (len(direction) + 2) * np.finfo(np.float32).eps
+    return places[rough >= np.partition(rough, -count)[-count] - rounding]
