@@ -27,11 +27,14 @@ def is_blank(data: np.ndarray) -> np.ndarray:
     return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
 
 
+def is_ascii_letter(data: np.ndarray) -> np.ndarray:
+    folded = data | 0x20
+    return (folded >= ord("a")) & (folded <= ord("z"))
+
+
 def byte_classes(data: np.ndarray) -> np.ndarray:
     """For each byte, whether its code point is a Unicode letter, number, white space or other."""
-    folded = data | 0x20
-    letters, digits = (folded >= ord("a")) & (folded <= ord("z")), (data >= ord("0")) & (data <= ord("9"))
-    classes = _class_codes(letters, digits, is_blank(data))
+    classes = _class_codes(is_ascii_letter(data), (data >= ord("0")) & (data <= ord("9")), is_blank(data))
 
     places = np.flatnonzero(data >= 0x80)
     wide = Ragged(data[places], np.append(np.flatnonzero(data[places] >= 0xC0), len(places)))

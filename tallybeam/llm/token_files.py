@@ -17,6 +17,7 @@ from collections.abc import Iterator
 from functools import cached_property, partial
 from itertools import chain, pairwise
 from pathlib import Path
+from string import punctuation
 from uuid import uuid4
 
 import numpy as np
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallybeam.llm.pieces import Pieces, TokenCache, is_blank, runs
+from tallybeam.llm.pieces import Pieces, TokenCache, is_ascii_letter, is_blank, runs
 from tallybeam.llm.ragged import Ragged
 from tallybeam.llm.workers import prepare_workers, slices, whole_text
 from tallybeam.operators.windows import so_far
@@ -42,8 +43,9 @@ _TOKENS_PER_BATCH = 1 << 20
 class TextEncoder:
     """A ``tokenizers`` file, applied without added special tokens, truncation or padding.
 
-    Set ``by_word`` for a tokenizer that drops white space and never looks across it. Each distinct word
-    then goes through the library once instead of at every occurrence, with the same result.
+    Set ``by_word`` for a tokenizer that drops white space and never looks across it, nor from a letter to the
+    punctuation after it. Each distinct word then goes through the library once instead of at every occurrence,
+    with the same result.
     """
 
     def __init__(self, path: str, by_word: bool = False) -> None:
@@ -58,7 +60,14 @@ class TextEncoder:
         if not self._by_word:
             return self._encode_each(texts)
         data = Ragged.of_bytes(texts)
-        return self._cache.encode(Pieces.cut(data, *runs(data, ~is_blank(data.values))))
+        follows_word = self._is_mark.take(data.values) & np.roll(is_ascii_letter(data.values), 1)
+        return self._cache.encode(Pieces.cut(data, *runs(data, ~is_blank(data.values), ~follows_word)))
+
+    @cached_property
+    def _is_mark(self) -> np.ndarray:
+        """By byte: ASCII punctuation, except what could be part of a special token."""
+        reserved = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        return np.isin(np.arange(256), [ord(mark) for mark in punctuation if mark not in reserved])
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:

@@ -1,6 +1,8 @@
+from random import Random
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.errors import AnalysisException, PythonException
 from tokenizers import Tokenizer
@@ -42,6 +44,14 @@ def test_odd_documents_make_files_that_numpy_can_map(
     assert np.concatenate(starts).tolist() == [start for start, _, _ in expected]
 
 
+def test_encoding_by_word_equals_encoding_whole_texts():
+    random, parts = Random(0), [*"'''  \n\vstreAΣİ1².,;=<|é\xa0\u0301\u0338\x1c中😀", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    texts = ["".join(random.choices(parts, k=random.randrange(12))) for _ in range(10_000)]
+    whole = Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER)).encode_batch(texts, add_special_tokens=False)
+    by_word = TextEncoder(tokenizer_file(WORD_TOKENIZER), by_word=True).encode(pa.array(texts))
+    assert [ids.tolist() for ids in by_word] == [encoding.ids for encoding in whole]
+
+
 def test_no_documents_make_an_empty_corpus(spark, odd_documents, tmp_path):
     write_token_files(odd_documents.limit(0), str(tmp_path), TextEncoder(tokenizer_file(WORD_TOKENIZER)), 1)
     assert read_token_files(spark, str(tmp_path)).collect() == []
@@ -62,6 +72,7 @@ def test_stray_files_are_ignored_and_damage_and_overwriting_are_refused(spark, t
 
 def test_the_index_of_the_sample_corpus(spark, sample_dir):
     rows = tuples(read_table(spark, sample_dir, "documents"), "doc_id", "text")
+    corpus = expected_corpus(rows, WORD_TOKENIZER, 1)
     assert tuples(token_file_index(spark, sample_dir)) == [
-        (doc_id, start, len(ids), crc32(np.array(ids, "<u4"))) for start, doc_id, ids in expected_corpus(rows, WORD_TOKENIZER, 1)
+        (doc_id, start, len(ids), crc32(np.array(ids, "<u4"))) for start, doc_id, ids in corpus
     ]
