@@ -6,8 +6,6 @@ as (step, feature, window), so that each gate of a step is one block of memory.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
 
 from tallybeam.llm.descent import logit_gradient, sigmoid
@@ -35,9 +33,8 @@ def initial_weights(width: int, hidden: int, random: np.random.Generator) -> Wei
 
 
 def logits(weights: Weights, inputs: np.ndarray, present: np.ndarray) -> np.ndarray:
-    """One logit per window. ``inputs`` is (step, window, feature), and ``present`` marks the steps that are no padding."""
-    states = [_recur(weights, name, inputs[way], present[way])[way] for name, way in _DIRECTIONS.items()]
-    return _pool(weights, np.concatenate(states, axis=1), present)[0]
+    """One logit per window. ``inputs`` is (step, window, feature), and ``present`` is false for padding."""
+    return _pool(weights, _states(weights, inputs, present, {}), present)[0]
 
 
 def gradients(
@@ -45,8 +42,7 @@ def gradients(
 ) -> tuple[Weights, np.ndarray]:
     """The gradient of the mean loss of ``logit_gradient``, with respect to the weights and to the inputs."""
     tapes: dict[str, list] = {name: [] for name in _DIRECTIONS}
-    states = [_recur(weights, name, inputs[way], present[way], tapes[name].append)[way] for name, way in _DIRECTIONS.items()]
-    states = np.concatenate(states, axis=1)
+    states = _states(weights, inputs, present, tapes)
     output, keys, shares, pooled = _pool(weights, states, present)
 
     of_output = logit_gradient(output, labels, wrong_share) / len(labels)
@@ -71,9 +67,13 @@ def gradients(
     return of_weights, of_inputs
 
 
-def _recur(
-    weights: Weights, name: str, inputs: np.ndarray, present: np.ndarray, record: Callable[[tuple], None] | None = None
-) -> np.ndarray:
+def _states(weights: Weights, inputs: np.ndarray, present: np.ndarray, tapes: dict[str, list]) -> np.ndarray:
+    """The states of both directions. One that has a tape notes there what its gradients will need."""
+    each = [_recur(weights, name, inputs[way], present[way], tapes.get(name))[way] for name, way in _DIRECTIONS.items()]
+    return np.concatenate(each, axis=1)
+
+
+def _recur(weights: Weights, name: str, inputs: np.ndarray, present: np.ndarray, tape: list | None) -> np.ndarray:
     """The states of one direction. Padding leaves the state as it is."""
     from_input, from_state, bias = (weights[f"{name}_{part}"] for part in ("input", "state", "bias"))
     hidden = from_state.shape[1]
@@ -85,8 +85,8 @@ def _recur(
         reset, update = gates[:hidden], gates[hidden:] * is_present
         proposal = np.tanh(drive[:hidden] + reset * echo[:hidden])
         np.add(state, update * (proposal - state), out=states[step + 1])
-        if record:
-            record((state, echo[:hidden], reset, update, proposal))
+        if tape is not None:
+            tape.append((state, echo[:hidden], reset, update, proposal))
     return states[1:]
 
 

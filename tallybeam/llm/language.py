@@ -16,9 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybeam.llm.descent import sigmoid, sum_by_row
+from tallybeam.llm.descent import logit_gradient, sum_by_row
 from tallybeam.llm.pieces import Pieces, buckets, character_ngrams
-from tallybeam.llm.ragged import Ragged
 from tallybeam.llm.sampling import sample_passages
 from tallybeam.llm.workers import sliced_udf, slices, whole_text
 
@@ -61,7 +60,8 @@ class LanguageModel:
         # The last two columns stay 0. One of them stands for no language, and there is always a second best.
         chances = np.zeros((len(texts), len(self.languages) + 2))
         if self.languages:
-            losses = [(np.logaddexp(0, -word * margins) * trust).sum(axis=1) for word, trust in zip(self.code, self.trust)]
+            of_bits = (np.logaddexp(0, -word * margins) * trust for word, trust in zip(self.code, self.trust))
+            losses = [loss.sum(axis=1) for loss in of_bits]
             # Two codewords differ in about half their bits, so twice the gap in mean loss is the log of their odds.
             odds = np.exp(2 * (np.min(losses, axis=0) - losses)).T
             chances[:, :-2] = odds / odds.sum(axis=1, keepdims=True) * ngrams.has_letters[:, None]
@@ -88,7 +88,7 @@ class _Ngrams:
     def __init__(self, texts: pa.Array) -> None:
         self._words = Pieces.words(texts)
         hashes = character_ngrams(self._words.distinct, _ORDERS)
-        self._features: Ragged = hashes.like(buckets(hashes.values, _FEATURE_BITS))
+        self._features = hashes.like(buckets(hashes.values, _FEATURE_BITS))
         totals = self._words.spread(hashes.lengths).reduce(np.add)
         self.has_letters = totals > 0
         self._scale = 1 / np.sqrt(np.maximum(totals, 1))[:, None]
@@ -110,7 +110,7 @@ def _descend(weights: np.ndarray, texts: pa.Array, bits: np.ndarray) -> None:
     squares = np.full_like(weights, 1e-2)
     for first in [*range(0, len(texts), _BATCH_SIZE)] * _EPOCHS:
         batch, wanted = _Ngrams(texts.slice(first, _BATCH_SIZE)), bits[first : first + _BATCH_SIZE]
-        features, gradient = batch.gradient(-wanted * sigmoid(-wanted * batch.margins(weights)))
+        features, gradient = batch.gradient(logit_gradient(batch.margins(weights), wanted > 0))
         squares[features] += gradient**2
         weights[features] -= _RATE * gradient / np.sqrt(squares[features])
 

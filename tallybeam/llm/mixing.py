@@ -57,7 +57,8 @@ def plan_curriculum(
         F.struct("*").alias("row"), "doc_id", "source", F.greatest("size", F.lit(0)).cast("long").alias("size")
     )
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    sources = materialize(_integrate(attach(totals, schedules.select("source", "schedule"), "source", nulls_match=True)))
+    scheduled = attach(totals, schedules.select("source", "schedule"), "source", nulls_match=True)
+    sources = materialize(_integrate(scheduled))
     sources = sources.withColumn("target", _target(sources, budget, max_passes))
 
     drawn = sized.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "size"))

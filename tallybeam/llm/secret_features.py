@@ -58,7 +58,8 @@ class Tokens:
         # The extra last entry stands for a neighbour beyond the end of the text.
         values = {name: np.append(own.astype(np.uint64) + 1, np.uint64(0)) for name, (own, _) in groups.items()}
         for offset in sorted({*_SHAPE_OFFSETS, *_WORD_OFFSETS}):
-            columns = [_hashed(f"{name} {offset}", values[name]) for name, (_, used) in groups.items() if offset in used]
+            names = [name for name, (_, offsets) in groups.items() if offset in offsets]
+            columns = [_hashed(f"{name} {offset}", values[name]) for name in names]
             yield np.column_stack(columns), self._neighbours(offset)
 
         token_kinds = self._pieces.spread(kinds)

@@ -75,7 +75,8 @@ class SecretTagger:
                 own_tags[first:end] = np.where(np.arange(first, end) == first, crf.BEGIN, crf.INSIDE)
         hashes = np.column_stack([table[values] for table, values in tokens.features()])
         numbers, features = pd.factorize(hashes.ravel())
-        return cls(pd.Index(features), *crf.fit(tags.like(numbers.reshape(hashes.shape)), tags.values, len(features) + 1))
+        numbered = tags.like(numbers.reshape(hashes.shape))
+        return cls(pd.Index(features), *crf.fit(numbered, tags.values, len(features) + 1))
 
     def scan(self, texts: pa.Array) -> pa.Array:
         spans: list[list[tuple[str, int, int]]] = [[] for _ in texts]

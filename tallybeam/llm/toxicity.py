@@ -12,30 +12,22 @@ the network to those windows.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybeam.llm import gru
 from tallybeam.llm.descent import Adam, logit_gradient, sigmoid, sum_by_row
 from tallybeam.llm.minhash import MinHash
-from tallybeam.llm.pieces import Pieces, buckets, character_ngrams, hash_texts
-from tallybeam.llm.ragged import Ragged
+from tallybeam.llm.pieces import buckets
 from tallybeam.llm.sampling import sample_texts
+from tallybeam.llm.toxicity_inputs import Evidence, Words
 from tallybeam.llm.workers import sliced_udf, slices, whole_text
 
-WINDOW_WORDS, WINDOW_STRIDE = 32, 24
-
-_ORDERS = (3, 5, 6, 8)
 _EMBEDDING_BITS, _EMBEDDING_WIDTH, _HIDDEN = 14, 4, 8
-# Evidence is smoothed as if each feature had also been seen in this many documents of the average kind,
-# and then lowered by this many standard errors, which leaves none for the features that lean by chance.
-_PRIOR_DOCUMENTS, _DOUBT = 4, 1.5
 _WINDOWS_PER_PASS = 1024
 _CYCLES, _CYCLES_BY_EVIDENCE, _STEPS_PER_CYCLE = 14, 4, 16
 # Of clean and of toxic ones.
@@ -50,104 +42,15 @@ _WORD_DROPOUT = 0.5
 _COPY_FINDER = MinHash(shingle_words=2, bands=16, bins_per_band=4)
 
 
-class _Words:
-    """The words of some texts, with the hashes of each distinct word and of its n-grams."""
-
-    def __init__(self, texts: pa.Array) -> None:
-        self.pieces = Pieces.words(texts, with_numbers=True)
-        self.hashes = hash_texts(self.pieces.distinct)
-        self.ngrams = character_ngrams(self.pieces.distinct, _ORDERS)
-
-        # The last window of a text ends with it, so only a text shorter than one window needs padding.
-        numbers = self.pieces.numbers
-        slack = np.maximum(numbers.lengths - WINDOW_WORDS, 0)
-        turns = Ragged.ranges(0, np.where(numbers.lengths > 0, 1 - (-slack // WINDOW_STRIDE), 0))
-        texts = turns.rows
-        self.starts = turns.like(numbers.offsets[texts] + np.minimum(turns.values * WINDOW_STRIDE, slack[texts]))
-        self._ends = numbers.offsets[texts + 1]
-
-    def windows(self, chosen: slice | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """By step and window: the number of the word, and whether there is one."""
-        places = self.starts.values[chosen] + np.arange(WINDOW_WORDS)[:, None]
-        return self.pieces.numbers.values.take(places, mode="clip"), places < self._ends[chosen]
-
-    def worst(self, badness: np.ndarray) -> np.ndarray:
-        """Of each text that has words, the window with the highest value."""
-        return np.lexsort((-badness, self.starts.rows))[self.starts.firsts]
-
-    def spelled_out(self, chosen: np.ndarray) -> pa.Array:
-        """The chosen windows as texts."""
-        numbers, present = self.windows(chosen)
-        windows = Ragged.of_lengths(numbers.T[present.T], present.sum(axis=0)).to_lists()
-        return pc.binary_join(pa.ListArray.from_arrays(windows.offsets, self.pieces.distinct.take(windows.values)), " ")
-
-    def document_counts(self) -> pd.Series:
-        """In how many of the texts each word and n-gram occurs, by its hash."""
-        codes, features = pd.factorize(np.concatenate([self.ngrams.values, self.hashes]))
-        texts, words = _distinct_pairs(self.pieces.numbers.rows, self.pieces.numbers.values)
-        ngrams = self.ngrams.like(codes).take(words)
-        _, held = _distinct_pairs(np.repeat(texts, ngrams.lengths), ngrams.values)
-        return pd.Series(np.bincount(np.append(held, codes[len(self.ngrams.values) + words])), features)
-
-
-def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(left << 32 | right)
-    pairs = pairs[np.diff(pairs, prepend=-1) != 0]
-    return pairs >> 32, pairs & 0xFFFFFFFF
-
-
 def _without_near_copies(texts: pa.Array) -> pa.Array:
     sketches = (_COPY_FINDER.sketch(part).field("buckets").values for part in slices(texts))
     is_repeat = pd.Index(pa.chunked_array(sketches, pa.int64()).to_numpy()).duplicated()
     return texts.filter(~is_repeat.reshape(-1, _COPY_FINDER.bands).any(axis=1))
 
 
-@dataclass(frozen=True)
-class _Evidence:
-    """The features that lean toxic, and in how many clean and toxic training documents they occur."""
-
-    features: pd.Index
-    counts: np.ndarray
-    totals: np.ndarray
-
-    @classmethod
-    def count(cls, by_label: list[pa.Array]) -> _Evidence:
-        none = pd.Series([], pd.Index([], np.uint64), np.int64)
-        clean, toxic = (
-            pd.concat([none, *(_Words(part).document_counts() for part in slices(texts))]).groupby(level=0).sum()
-            for texts in by_label
-        )
-        counts = np.column_stack([clean.reindex(toxic.index, fill_value=0), toxic])
-        totals = np.array([max(len(texts), 1) for texts in by_label])
-        leans = (counts[:, 1] > 1) & (counts[:, 1] / totals[1] > (counts[:, 0] - 1) / totals[0])
-        return cls(toxic.index[leans], counts[leans], totals)
-
-    def of(self, words: _Words, own_label: int | None = None) -> np.ndarray:
-        """Per distinct word, its log-odds, and the highest and the mean of those of its n-grams; none below 0.
-
-        For a training document, ``own_label`` takes it out of the counts, so that it looks like an unseen one.
-        """
-        found = self.features.get_indexer(np.concatenate([words.hashes, words.ngrams.values]))
-        log_odds = self._log_odds[own_label].take(found)
-        of_ngrams = words.ngrams.like(log_odds[len(words.hashes) :])
-        return np.column_stack([log_odds[: len(words.hashes)], of_ngrams.reduce(np.maximum), of_ngrams.mean()])
-
-    @cached_property
-    def _log_odds(self) -> dict[int | None, np.ndarray]:
-        """A value per feature, then 0 for any other."""
-        tables = {}
-        for own_label, own in {None: (0, 0), 0: (1, 0), 1: (0, 1)}.items():
-            counts = np.maximum(self.counts - own, 0)
-            clean, toxic = (counts / self.totals + _PRIOR_DOCUMENTS / self.totals.sum()).T
-            assured = np.log(toxic / clean) - _DOUBT / np.sqrt(np.maximum(counts[:, 1], 1))
-            log_odds = np.where(counts[:, 1] > 1, np.maximum(assured, 0), 0)
-            tables[own_label] = np.append(log_odds, 0).astype(np.float32)
-        return tables
-
-
 @dataclass(frozen=True)
 class ToxicityModel:
-    evidence: _Evidence
+    evidence: Evidence
     word_embeddings: np.ndarray
     ngram_embeddings: np.ndarray
     network: gru.Weights
@@ -159,7 +62,7 @@ class ToxicityModel:
         clean, toxic = _without_near_copies(clean), _without_near_copies(toxic)
         embeddings = np.zeros((2, 1 << _EMBEDDING_BITS, _EMBEDDING_WIDTH), np.float32)
         network = gru.initial_weights(2 * _EMBEDDING_WIDTH + 3, _HIDDEN, random)
-        model = cls(_Evidence.count([clean, toxic]), *embeddings, network, np.array([1.0, 0.0, 0.0]))
+        model = cls(Evidence.count([clean, toxic]), *embeddings, network, np.array([1.0, 0.0, 0.0]))
 
         optimiser, harmless = Adam(network, _RATE, _CYCLES * _STEPS_PER_CYCLE, _DECAY), pa.array([], pa.string())
         for done in range(_CYCLES):
@@ -173,7 +76,7 @@ class ToxicityModel:
             for _ in range(_STEPS_PER_CYCLE if len(harmless) and len(harmful) else 0):
                 pools = zip((harmless, harmful), _WINDOWS_PER_STEP)
                 drawn = pa.concat_arrays([pool.take(random.integers(len(pool), size=count)) for pool, count in pools])
-                model._learn(_Words(drawn), np.repeat([0, 1], _WINDOWS_PER_STEP), optimiser, random)
+                model._learn(Words(drawn), np.repeat([0, 1], _WINDOWS_PER_STEP), optimiser, random)
         model._fit_verdict([clean, toxic])
         return model
 
@@ -188,7 +91,7 @@ class ToxicityModel:
 
         That is the logit of the worst window, the probability of the worst that is not next to it, and a constant.
         """
-        words = _Words(texts)
+        words = Words(texts)
         logits = words.starts.like(self._window_logits(words, self.evidence.of(words, own_label)).astype(float))
         has_words, worst = logits.lengths > 0, words.worst(logits.values)
         is_apart = abs(np.arange(len(logits.values)) - np.repeat(worst, logits.lengths[has_words])) > 1
@@ -209,12 +112,12 @@ class ToxicityModel:
             optimiser.step({"verdict": of_logits @ findings + _VERDICT_PENALTY * (self.verdict - start)})
             self.verdict[:2] = np.maximum(self.verdict[:2], 0)
 
-    def _embed(self, words: _Words) -> np.ndarray:
+    def _embed(self, words: Words) -> np.ndarray:
         ngrams = self.ngram_embeddings.take(buckets(words.ngrams.values, _EMBEDDING_BITS), axis=0)
         whole = self.word_embeddings.take(buckets(words.hashes, _EMBEDDING_BITS), axis=0)
         return np.column_stack([whole, words.ngrams.like(ngrams).mean()])
 
-    def _window_logits(self, words: _Words, evidence: np.ndarray) -> np.ndarray:
+    def _window_logits(self, words: Words, evidence: np.ndarray) -> np.ndarray:
         inputs, count = np.column_stack([self._embed(words), evidence]), len(words.starts.values)
         logits = np.zeros(count, np.float32)
         for first in range(0, count, _WINDOWS_PER_PASS):
@@ -227,7 +130,7 @@ class ToxicityModel:
     def _worst_windows(self, texts: pa.Array, label: int, by_network: bool) -> pa.Array:
         """Until the network has learnt something, the worst window is the one with the strongest evidence."""
         found = [pa.array([], pa.string())]
-        for words in map(_Words, slices(texts)):
+        for words in map(Words, slices(texts)):
             evidence = self.evidence.of(words, label)
             if by_network:
                 badness = self._window_logits(words, evidence)
@@ -237,13 +140,13 @@ class ToxicityModel:
             found.append(words.spelled_out(words.worst(badness)))
         return pa.concat_arrays(found)
 
-    def _learn(self, words: _Words, labels: np.ndarray, optimiser: Adam, random: np.random.Generator) -> None:
+    def _learn(self, words: Words, labels: np.ndarray, optimiser: Adam, random: np.random.Generator) -> None:
         """One step on texts of one window each. Embeddings take plain steps, so those of rare words barely move."""
         numbers, present = words.windows(words.starts.firsts)
         evidence = np.stack([self.evidence.of(words, label) for label in (0, 1)])
         inputs = np.concatenate([self._embed(words)[numbers], evidence[labels, numbers]], axis=2)
-        shown = np.ones_like(inputs)
-        shown[..., [*range(_EMBEDDING_WIDTH), 2 * _EMBEDDING_WIDTH]] = random.random((*numbers.shape, 1)) >= _WORD_DROPOUT
+        shown, of_whole_word = np.ones_like(inputs), [*range(_EMBEDDING_WIDTH), 2 * _EMBEDDING_WIDTH]
+        shown[..., of_whole_word] = random.random((*numbers.shape, 1)) >= _WORD_DROPOUT
         of_network, of_inputs = gru.gradients(self.network, inputs * shown, present, labels, _WRONG_LABEL_SHARE)
         optimiser.step(of_network)
 

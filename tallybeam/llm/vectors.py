@@ -87,7 +87,12 @@ class Tiling:
         return F.pmod(F.xxhash64("vec_id"), F.lit(self.candidate_blocks)).cast("int")
 
     def search(
-        self, queries: DataFrame, candidates: DataFrame, search: TileSearch, score_type: str, also_by: Sequence[str] = ()
+        self,
+        queries: DataFrame,
+        candidates: DataFrame,
+        search: TileSearch,
+        score_type: str,
+        also_by: Sequence[str] = (),
     ) -> DataFrame:
         """``query_id``, ``vec_id`` and ``score`` of what ``search`` finds in all tiles, and the ``also_by`` columns.
 

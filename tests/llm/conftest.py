@@ -11,4 +11,5 @@ from tests.llm.corpus import CLASHING_NAMES, ODD_ROWS
 @pytest.fixture(scope="session")
 def odd_documents(spark: SparkSession) -> DataFrame:
     """``ODD_ROWS``, with further columns named like those that the operators use."""
-    return frame(spark, "doc_id long, text string", ODD_ROWS).select("*", *(F.lit("own").alias(n) for n in CLASHING_NAMES))
+    extra = (F.lit("own").alias(name) for name in CLASHING_NAMES)
+    return frame(spark, "doc_id long, text string", ODD_ROWS).select("*", *extra)

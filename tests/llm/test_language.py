@@ -18,7 +18,8 @@ ALPHABETS = dict(zip("abcdefghi", ["abcde", "defgh", "ghijk", "klmno", "opqrs",
 @pytest.fixture(scope="module")
 def model():
     random, labels = Random(0), list(ALPHABETS) * 200
-    return LanguageModel.fit(pa.array([babble(random, 5, ALPHABETS[label]) for label in labels]), np.array(labels, object))
+    texts = pa.array([babble(random, 5, ALPHABETS[label]) for label in labels])
+    return LanguageModel.fit(texts, np.array(labels, object))
 
 
 @pytest.mark.parametrize(("languages", "distance"), [(2, 1), (4, 4), (6, 16), (30, 14)])

@@ -34,7 +34,7 @@ def test_positions_invert_the_integral_of_each_schedule(spark, configure):
     readings = training_order(plan_curriculum(documents, schedules, budget=0.75)).collect()
 
     shares = [(n + 0.5) / 50 for n in range(50)]
-    inverses = {"rising": sqrt, "falling": lambda share: 1 - sqrt(1 - share), "late": lambda share: (1 + sqrt(share)) / 2}
+    inverses = {"rising": sqrt, "falling": lambda x: 1 - sqrt(1 - x), "late": lambda x: (1 + sqrt(x)) / 2}
     for source, inverse in inverses.items():
         assert [row.position for row in readings if row.source == source] == pytest.approx(list(map(inverse, shares)))
     assert len(readings) == 150 and readings == sorted(readings, key=lambda row: row.position)

@@ -36,7 +36,8 @@ def test_viterbi_and_the_marginals_equal_an_enumeration_of_all_paths():
     for emissions in filter(len, chains):
         paths = list(product(range(3), repeat=len(emissions)))
         moves = [list(pairwise((0, *path, 0))) for path in paths]
-        scores = [emissions[range(len(p)), p].sum() + sum(transitions[move] for move in m) for p, m in zip(paths, moves)]
+        scores = np.array([emissions[range(len(path)), path].sum() for path in paths])
+        scores += [sum(transitions[move] for move in steps) for steps in moves]
         chances = np.exp(scores) / np.exp(scores).sum()
         best += paths[chances.argmax()]
         of_tags.append(np.tensordot(chances, np.eye(3)[np.array(paths)], 1))
