@@ -23,15 +23,6 @@ def as_total(value: ColumnOrName) -> Column:
     return column(value).cast(TOTAL)
 
 
-def to_cents(amount: ColumnOrName) -> Column:
-    """Whole cents, which pass through sorts and windows several times faster than wide decimals do."""
-    return (column(amount) * 100).cast("bigint")
-
-
-def from_cents(cents: ColumnOrName) -> Column:
-    return as_total(column(cents) * Decimal("0.01"))
-
-
 def or_zero(value: ColumnOrName) -> Column:
     return F.coalesce(value, F.lit(0))
 
@@ -53,13 +44,23 @@ def add_known(left: Column, right: Column) -> Column:
 def share(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """``part / whole`` as a double: null if either is null, otherwise 0 if ``whole`` is 0.
 
-    Both may have up to four decimals. They are first scaled to whole numbers, which doubles hold
+    Both may have up to six decimals. They are first scaled to whole numbers, which doubles hold
     exactly, so that a share of precisely 0.85 compares equal to a threshold of 0.85.
     """
-    numerator, denominator = (F.rint(column(value).cast("double") * 1e4) for value in (part, whole))
+    numerator, denominator = (F.rint(column(value).cast("double") * 1e6) for value in (part, whole))
     return F.when(denominator != 0, numerator / denominator).when(numerator.isNotNull() & (denominator == 0), 0.0)
 
 
+def divide_to_cents(amount: Column, rate: Column) -> Column:
+    """``amount / rate``, rounded exactly with halves away from zero.
+
+    The quotient of a wide decimal has too few places to be rounded again, so the remainder is divided apart.
+    """
+    step = rate * Decimal("0.01")
+    rest = amount % step
+    return as_total(((amount - rest) / step + F.round(rest / step)) * Decimal("0.01"))
+
+
 def band(value: ColumnOrName, labels: Mapping[int, str], otherwise: str) -> Column:
     """The label of the lowest limit that the value does not exceed; ``otherwise`` if none, or if null."""
     matches = (F.when(column(value) <= limit, label) for limit, label in sorted(labels.items()))

@@ -3,7 +3,7 @@
 Everything that revenue looks up by date (the contract in force, cost and billing so far, the latest
 hand-entered percentage) changes only from day to day. It is worked out here on one row per job and
 day, so the windows over a job are bounded by the calendar, not by its postings. The events then only
-need the row of their own day. Amounts are whole cents throughout.
+need the row of their own day.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybeam.functions.dates import SECONDS_PER_DAY
-from tallybeam.functions.money import or_zero
+from tallybeam.functions.money import as_total, or_zero
 from tallybeam.operators.intervals import is_covered, value_in_force
 from tallybeam.operators.windows import Series, so_far, whole
 from tallybeam.plans.revenue.events import (
@@ -25,11 +25,14 @@ from tallybeam.plans.revenue.events import (
 )
 from tallybeam.plans.revenue.recognition import completion_signals, earns_revenue
 from tallybeam.settings import RevenueRules
+from tallybeam.storage.scratch import materialize
 
 JOB_DAYS = Series(["job"], "accounting_date", ["place_in_day"])
 
 COST_SOURCES = (POSTED_SOURCE, UNPOSTED_SOURCE)
 
+_AMOUNTS = ("cost_amount", "contract_change", "billed")
+
 
 def _placed_in_day(events: DataFrame) -> DataFrame:
     """Add one number that orders a day's events by time, unknown times last, and then by type name."""
@@ -39,27 +42,30 @@ def _placed_in_day(events: DataFrame) -> DataFrame:
 
 
 def combine_events(costs: DataFrame, contract_events: DataFrame) -> DataFrame:
-    """Costs, which have a ``cost_source``, and contract events, which have a ``contract_change``."""
+    """Costs, which have a ``cost_source``, and contract events, which have a ``contract_change``.
+
+    The contract events are few but take several steps, so they are written out.
+    """
     event = (*JOB_DAYS.block_keys, "seconds", "event_type", "place_in_day")
     contract = _placed_in_day(contract_events).select(
         *event,
         F.lit(0).alias("cost_amount"),
-        F.col("cents").alias("contract_change"),
-        F.sum("cents").over(so_far(JOB_DAYS.inside_block)).alias("change_in_day"),
+        F.col("amount").alias("contract_change"),
+        F.sum("amount").over(so_far(JOB_DAYS.inside_block)).alias("change_in_day"),
         "billed",
         F.max("override").over(whole(JOB_DAYS.inside_block))["share"].alias("override"),
     )
     spent = _placed_in_day(costs).select(
         *event,
         cost_source().alias("cost_source"),
-        F.col("cents").alias("cost_amount"),
+        F.col("amount").alias("cost_amount"),
     )
-    return spent.unionByName(contract, allowMissingColumns=True)
+    return spent.unionByName(materialize(contract), allowMissingColumns=True)
 
 
 def _day_totals(events: DataFrame) -> DataFrame:
     return events.groupBy(*JOB_DAYS.block_keys).agg(
-        *(F.sum(name).alias(name) for name in ("cost_amount", "contract_change", "billed")),
+        *(F.sum(name).alias(name) for name in _AMOUNTS),
         F.count("cost_source").alias("cost_events"),
         F.count("contract_change").alias("contract_events"),
         F.max_by(F.isnotnull("contract_change"), "place_in_day").alias("ends_with_contract_event"),
@@ -80,7 +86,7 @@ def job_days(events: DataFrame, terms: DataFrame, rules: RevenueRules) -> DataFr
     ``<source>_runs``      whether an interval of that cost source covers the day
     """
     days = JOB_DAYS.across_blocks
-    cost, contract, billed = (F.sum(name).over(so_far(days)) for name in ("cost_amount", "contract_change", "billed"))
+    cost, contract, billed = (as_total(F.sum(name).over(so_far(days))) for name in _AMOUNTS)
     running = _day_totals(events).select(
         *JOB_DAYS.block_keys, "cost_events", "contract_events", "has_size", "ends_with_contract_event",
         contract.alias("contract"),

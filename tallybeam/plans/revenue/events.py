@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybeam.functions.dates import parse_seconds, seconds_of_day
-from tallybeam.functions.money import from_cents, or_zero, to_cents
+from tallybeam.functions.money import as_total, or_zero, total, total_or_zero
 from tallybeam.operators.joins import attach
 from tallybeam.operators.versions import latest_versions
 from tallybeam.operators.windows import sort_key
@@ -46,6 +46,10 @@ EVENT_TYPES = (
     REBUILD_GRACE_ENDS, SHORT_JOB_GRACE_ENDS,
 )
 
+EVENT_KEYS = ("job", "event_type", "event_date", "seconds")
+
+_CONTRACT_EVENT_TYPES = (*CONTRACT_TYPES, BILLING_TYPE, PROGRESS_TYPE)
+
 # Where a cost comes from.
 POSTED_SOURCE = "job_cost"
 UNPOSTED_SOURCE = "unposted"
@@ -74,6 +78,7 @@ def job_terms(job_master: DataFrame, cost_rate_bands: DataFrame, rules: CostRate
     """What revenue needs to know about each job from its master."""
     return with_cost_rates(governing_masters(job_master), cost_rate_bands, rules).select(
         "job", "description", "job_type_number", "size", "new_date", "revised_comp_date", "actual_complete_date",
+        F.col("date_stamp").cast("date").alias("created_date"),
         seconds_of_day("date_stamp").alias("created_seconds"),
         "cost_rate",
     )
@@ -85,52 +90,68 @@ def read_job_terms(spark: SparkSession, source_dir: str, settings: Settings) ->
     return materialize(job_terms(job_master, bands, settings.cost_rates))
 
 
-def cost_lines(postings: DataFrame, unposted: DataFrame) -> DataFrame:
-    """Posted costs at the second in which they were entered, and unposted vendor cost at the start of its day."""
-    posted = postings.where(is_type(*COST_TYPES)).select(
-        "job",
-        F.col("accounting_date").alias("event_date"),
-        parse_seconds("time_stamp").alias("seconds"),
-        F.col("transaction_type").alias("event_type"),
-        to_cents("amount").alias("cents"),
+def with_event(postings: DataFrame) -> DataFrame:
+    """Add the ``EVENT_KEYS`` of the event that each posting is part of; ``event_type`` is null if there is none.
+
+    The billings of a day are one event, whose time comes from the job's master.
+    """
+    is_cost, is_billing = is_type(*COST_TYPES), is_type(BILLING_TYPE)
+    event_type = (
+        F.when(is_cost, F.col("transaction_type"))
+        .when(is_billing, WORK_BILLED)
+        .when(is_type(PROGRESS_TYPE), PERCENT_COMPLETE)
+        .when(is_type(*CONTRACT_TYPES) & (F.col("amount") != 0), CONTRACT_VALUE)
+    )
+    return postings.withColumns(
+        {
+            "event_type": event_type,
+            "event_date": F.when(is_cost | is_billing, F.col("accounting_date")).otherwise(F.col("transaction_date")),
+            "seconds": F.when(~is_billing, parse_seconds("time_stamp")),
+        }
     )
-    return posted.union(unposted.select("job", "accounting_date", F.lit(0), F.lit(UNPOSTED), to_cents("amount")))
 
 
-def cost_events(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("job", "event_date", "seconds", "event_type").agg(F.sum("cents").alias("cents"))
+def entered_events(postings: DataFrame, unposted: DataFrame | None = None) -> DataFrame:
+    """The ``amount`` of every event that postings make, in one pass over them.
+
+    A percent-complete event has a row for each ``override`` entered. Unposted vendor cost counts at the
+    start of its day.
+    """
+    override = F.struct(sort_key("date_stamp", "time_stamp", "row_id").alias("entered"), F.col("amount").alias("share"))
+    lines = with_event(postings.where(is_type(*COST_TYPES, *_CONTRACT_EVENT_TYPES))).where(F.isnotnull("event_type"))
+    lines = lines.select(*EVENT_KEYS, "amount", F.when(is_type(PROGRESS_TYPE), override).alias("override"))
+    if unposted is not None:
+        lines = lines.union(unposted.select("job", F.lit(UNPOSTED), "accounting_date", F.lit(0), "amount", F.lit(None)))
+    # As a key, the rare override keeps this a hash aggregation; taking its maximum here would sort all postings.
+    return lines.groupBy(*EVENT_KEYS, "override").agg(total("amount").alias("amount"))
+
+
+def is_cost_event() -> Column:
+    return F.col("event_type").isin(*COST_TYPES, UNPOSTED)
 
 
 def cost_source() -> Column:
     return F.when(F.col("event_type") == UNPOSTED, UNPOSTED_SOURCE).otherwise(POSTED_SOURCE)
 
 
-def _events_from_postings(postings: DataFrame, terms: DataFrame) -> DataFrame:
-    changes_contract = is_type(*CONTRACT_TYPES) & (F.col("amount") != 0)
-    is_billing, is_override = is_type(BILLING_TYPE), is_type(PROGRESS_TYPE)
-    event_type = F.when(changes_contract, CONTRACT_VALUE).when(is_billing, WORK_BILLED).otherwise(PERCENT_COMPLETE)
-    override = F.struct(sort_key("date_stamp", "time_stamp", "row_id").alias("entered"), F.col("amount").alias("share"))
+def _events_from_postings(entered: DataFrame, terms: DataFrame) -> DataFrame:
+    changes_contract, is_billing = F.col("event_type") == CONTRACT_VALUE, F.col("event_type") == WORK_BILLED
     events = (
-        postings.where(changes_contract | is_billing | is_override)
-        .groupBy(
-            "job",
-            event_type.alias("event_type"),
-            F.when(is_billing, F.col("accounting_date")).otherwise(F.col("transaction_date")).alias("event_date"),
-            F.when(~is_billing, parse_seconds("time_stamp")).alias("seconds"),
-        )
+        entered.where(~is_cost_event())
+        .groupBy(*EVENT_KEYS)
         .agg(
-            F.sum(F.when(changes_contract, to_cents("amount")).otherwise(0)).alias("cents"),
-            F.sum(F.when(is_billing, or_zero(to_cents("amount")))).alias("billed"),
-            F.max(F.when(is_override, override)).alias("override"),
+            total_or_zero(F.when(changes_contract, F.col("amount"))).alias("amount"),
+            total(F.when(is_billing, or_zero("amount"))).alias("billed"),
+            F.max("override").alias("override"),
         )
     )
-    seconds = F.when(F.col("event_type") == WORK_BILLED, F.col("created_seconds")).otherwise(F.col("seconds"))
+    seconds = F.when(is_billing, F.col("created_seconds")).otherwise(F.col("seconds"))
     return attach(events, terms, "job", "inner").withColumn("seconds", seconds).select(*events.columns, "cost_rate")
 
 
 def _events_from_master(terms: DataFrame, rules: RevenueRules) -> DataFrame:
     def event(event_type: str, day: Column, amount: Column) -> Column:
-        return F.struct(F.lit(event_type).alias("event_type"), day.alias("event_date"), to_cents(amount).alias("cents"))
+        return F.struct(F.lit(event_type).alias("event_type"), day.alias("event_date"), as_total(amount).alias("amount"))
 
     def grace_ends(days: int, *job_types: str) -> Column:
         return F.when(F.col("job_type_number").isin(*job_types), F.date_add("revised_comp_date", days))
@@ -142,29 +163,28 @@ def _events_from_master(terms: DataFrame, rules: RevenueRules) -> DataFrame:
         event(REBUILD_GRACE_ENDS, grace_ends(rules.rebuild_grace_days, rules.rebuild_job_type), nothing),
         event(SHORT_JOB_GRACE_ENDS, grace_ends(rules.short_job_grace_days, *rules.short_job_types), nothing),
     )
-    happens = F.when(F.col("event_type") == SIZE, F.col("cents") != 0).otherwise(F.isnotnull("event_date"))
+    happens = F.when(F.col("event_type") == SIZE, F.col("amount") != 0).otherwise(F.isnotnull("event_date"))
     events = terms.select("job", F.inline(candidates), F.col("created_seconds").alias("seconds"), "cost_rate")
     return events.where(happens)
 
 
-def contract_event_rows(postings: DataFrame, terms: DataFrame, rules: RevenueRules) -> DataFrame:
-    """The contract events of the jobs that have a master.
+def contract_event_rows(entered: DataFrame, terms: DataFrame, rules: RevenueRules) -> DataFrame:
+    """The contract events of the jobs that have a master, from ``entered_events``.
 
-    Only the rough size and changes to the scheduled value move the contract, by ``cents``. The other
+    Only the rough size and changes to the scheduled value move the contract, by ``amount``. The other
     events mark days on which revenue or billing moves without any cost being posted. Billing events
-    carry the cents ``billed``, and percent-complete events the ``override`` that was entered last.
+    carry what was ``billed``, and percent-complete events the ``override`` that was entered last.
     """
     from_master = _events_from_master(terms, rules)
-    return _events_from_postings(postings, terms).unionByName(from_master, allowMissingColumns=True)
+    return _events_from_postings(entered, terms).unionByName(from_master, allowMissingColumns=True)
 
 
 def read_contract_events(spark: SparkSession, source_dir: str, settings: Settings) -> DataFrame:
     terms = read_job_terms(spark, source_dir, settings)
-    return contract_event_rows(read_postings(spark, source_dir), terms, settings.revenue).drop("billed", "override")
+    entered = entered_events(read_postings(spark, source_dir).where(is_type(*_CONTRACT_EVENT_TYPES)))
+    return contract_event_rows(entered, terms, settings.revenue).drop("billed", "override")
 
 
 def contract_events(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One feed of all events that change a job's contract or call for recalculating its revenue."""
-    return read_contract_events(spark, source_dir, settings).select(
-        "job", "event_type", "event_date", "seconds", from_cents("cents").alias("amount"), "cost_rate"
-    )
+    return read_contract_events(spark, source_dir, settings).select(*EVENT_KEYS, "amount", "cost_rate")

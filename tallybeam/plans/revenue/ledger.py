@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date, timedelta
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallybeam.functions import indicator
 from tallybeam.functions.dates import month_start
-from tallybeam.functions.money import from_cents, or_zero
+from tallybeam.functions.money import as_total, or_zero
 from tallybeam.operators.windows import before, spread, whole
 from tallybeam.plans.revenue.days import JOB_DAYS, combine_events, job_days, or_final_contract
 from tallybeam.plans.revenue.events import (
@@ -18,8 +19,8 @@ from tallybeam.plans.revenue.events import (
     UNPOSTED_SOURCE,
     RevenueInputs,
     contract_event_rows,
-    cost_events,
-    cost_lines,
+    entered_events,
+    is_cost_event,
 )
 from tallybeam.plans.revenue.recognition import expected_cost, is_excluded, with_revenue
 from tallybeam.settings import DEFAULTS, RevenueRules, Settings
@@ -33,23 +34,20 @@ _ENTRIES = replace(JOB_DAYS, within=["place_in_day", "cost_source"])
 _ENTRY = ("job", "accounting_date", "seconds", "event_type", "cost_source")
 _FIGURES = ("cost_amount", "contract_value", "estimated_cost")
 _INCREMENTS = {"incremental_revenue": "jtd_revenue", "incremental_cost": "jtd_cost", "incremental_billed": "jtd_billed"}
-_IN_CENTS = {
-    "cost_amount", "contract_value", *_INCREMENTS, *_INCREMENTS.values(), "month_revenue", "overbilled", "underbilled",
-}
+_POSITION = ("month_revenue", "overbilled", "underbilled")
 
 
 def _report(rows: DataFrame, *names: str) -> DataFrame:
-    """Select the output columns, turning cents back into money."""
-    derived = {name: from_cents(name) for name in _IN_CENTS.intersection(names)}
+    derived = {name: as_total(name) for name in ("cost_amount", *_INCREMENTS, *_POSITION)}
     derived["estimated_cost"] = expected_cost("contract_value")
     derived["cost_rate"] = F.when(F.isnotnull("contract_value"), F.col("cost_rate"))
     return rows.select(*(derived[name].alias(name) if name in derived else name for name in names))
 
 
 def _events_and_days(inputs: RevenueInputs, rules: RevenueRules) -> tuple[DataFrame, DataFrame]:
-    """The events are written out, since both the day totals and the entries read them."""
-    costs = cost_events(cost_lines(inputs.postings, inputs.unposted))
-    events = materialize(combine_events(costs, contract_event_rows(inputs.postings, inputs.terms, rules)))
+    """The postings are read once. Their events are written out, since the day totals and the entries need them."""
+    entered = materialize(entered_events(inputs.postings, inputs.unposted))
+    events = combine_events(entered.where(is_cost_event()), contract_event_rows(entered, inputs.terms, rules))
     return events, job_days(events, inputs.terms, rules)
 
 
@@ -64,7 +62,7 @@ def _entries(events: DataFrame, days: DataFrame) -> DataFrame:
     is_posted = F.col("cost_source") == POSTED_SOURCE
     posted_runs, unposted_runs = F.col(f"{POSTED_SOURCE}_runs"), F.col(f"{UNPOSTED_SOURCE}_runs")
     has_source = is_cost | F.when(is_posted, posted_runs).otherwise(unposted_runs)
-    after_event = F.col("opening_contract") + F.col("change_in_day")
+    after_event = as_total(F.col("opening_contract") + F.col("change_in_day"))
     return (
         spread(events.withColumn("cost_source", F.explode(candidates)), days, _ENTRIES)
         .where(has_source | (is_posted & ~unposted_runs))
@@ -88,10 +86,9 @@ def _closings(days: DataFrame, as_of: date, rules: RevenueRules) -> DataFrame:
 
 
 def day_closings(inputs: RevenueInputs, as_of: date, rules: RevenueRules) -> DataFrame:
-    """The ledger's last entry of each day, for reports that need no others. Costs are summed straight to days."""
-    contract_events = contract_event_rows(inputs.postings, inputs.terms, rules)
-    events = combine_events(cost_lines(inputs.postings, inputs.unposted), contract_events)
-    return _closings(job_days(events, inputs.terms, rules), as_of, rules)
+    """The ledger's last entry of each day, for reports that need no others."""
+    _, days = _events_and_days(inputs, rules)
+    return _closings(days, as_of, rules)
 
 
 def _with_job_context(closings: DataFrame, as_of: date, rules: RevenueRules) -> DataFrame:
@@ -103,7 +100,9 @@ def _with_job_context(closings: DataFrame, as_of: date, rules: RevenueRules) ->
 
     both_sources_run = F.col(f"{POSTED_SOURCE}_runs") & F.col(f"{UNPOSTED_SOURCE}_runs")
     entries = F.col("cost_events") + F.col("contract_events") * F.when(both_sources_run, 2).otherwise(1)
-    is_overrun = F.col("jtd_cost") > F.col("contract_value") * F.col("cost_rate") * rules.overrun_factor
+    # As a fraction, the factor adds no decimal places that would have to be rounded away.
+    numerator, denominator = rules.overrun_factor.as_integer_ratio()
+    is_overrun = F.col("jtd_cost") * denominator > expected_cost("contract_value") * numerator
     is_idle = F.col("accounting_date") < as_of - timedelta(days=rules.stalled_after_days)
     is_stalled = is_idle & F.col("percent_complete").between(*rules.stalled_share_range)
     return closings.withColumns(
@@ -120,8 +119,11 @@ def _with_job_context(closings: DataFrame, as_of: date, rules: RevenueRules) ->
     )
 
 
-def revenue_ledger(inputs: RevenueInputs, as_of: date, rules: RevenueRules) -> DataFrame:
-    """Every sold job's numbered entries up to ``as_of``, with what each added to revenue, cost and billing."""
+def revenue_ledger(inputs: RevenueInputs, as_of: date, rules: RevenueRules, workings: Sequence[str] = ()) -> DataFrame:
+    """Every sold job's numbered entries up to ``as_of``, with what each added to revenue, cost and billing.
+
+    ``workings`` names further columns of the calculation to keep, such as ``deciding_rule``.
+    """
     events, days = _events_and_days(inputs, rules)
     days = _with_job_context(_closings(days, as_of, rules), as_of, rules)
     place = F.row_number().over(_ENTRIES.inside_block)
@@ -140,7 +142,7 @@ def revenue_ledger(inputs: RevenueInputs, as_of: date, rules: RevenueRules) -> D
     return _report(
         ledger,
         *_ENTRY, "action_number", *_FIGURES, "jtd_cost", "percent_complete", "jtd_revenue", "jtd_billed", *_INCREMENTS,
-        "latest_date", "latest_percent", "cost_overrun", "to_complete", "has_size", "is_latest",
+        "latest_date", "latest_percent", "cost_overrun", "to_complete", "has_size", "is_latest", *workings,
     )
 
 
@@ -159,11 +161,7 @@ def billing_position(closings: DataFrame) -> DataFrame:
             }
         )
     )
-    return _report(
-        months,
-        "job", "month_start", "contract_value", "jtd_cost", "jtd_revenue", "jtd_billed",
-        "month_revenue", "overbilled", "underbilled",
-    )
+    return _report(months, "job", "month_start", "contract_value", "jtd_cost", "jtd_revenue", "jtd_billed", *_POSITION)
 
 
 def cost_contract_asof(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

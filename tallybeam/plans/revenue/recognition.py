@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybeam.functions import ColumnOrName
-from tallybeam.functions.money import from_cents, share
+from tallybeam.functions.money import as_total, divide_to_cents, share
 from tallybeam.settings import RevenueRules
 
 # Descriptions end like this on jobs that were voided or not sold.
@@ -25,9 +25,9 @@ def is_excluded(rules: RevenueRules) -> Column:
     return F.col("job").isin(list(rules.excluded_jobs))
 
 
-def expected_cost(contract_cents: ColumnOrName) -> Column:
+def expected_cost(contract: ColumnOrName) -> Column:
     """The contract value times the job's ``cost_rate``, as money but not rounded."""
-    return (from_cents(contract_cents) * F.col("cost_rate")).cast("decimal(38,6)")
+    return (as_total(contract) * F.col("cost_rate")).cast("decimal(38,6)")
 
 
 def completion_signals(rules: RevenueRules) -> dict[str, Column]:
@@ -36,6 +36,7 @@ def completion_signals(rules: RevenueRules) -> dict[str, Column]:
     days_overdue = F.datediff(day, "revised_comp_date")
     is_short_job = F.col("job_type_number").isin(*rules.short_job_types)
     return {
+        "days_overdue": days_overdue,
         "is_closed_out": F.col("actual_complete_date") <= day,
         "is_lapsed_short_job": is_short_job & (days_overdue >= rules.short_job_grace_days),
         "is_long_overdue": days_overdue >= rules.rebuild_grace_days,
@@ -43,34 +44,37 @@ def completion_signals(rules: RevenueRules) -> dict[str, Column]:
 
 
 def with_revenue(rows: DataFrame, rules: RevenueRules) -> DataFrame:
-    """Add ``percent_actual``, ``percent_complete`` and ``jtd_revenue``, in cents.
+    """Add ``percent_actual``, ``percent_complete``, the ``deciding_rule`` behind it, and ``jtd_revenue``.
 
-    ``rows`` need ``contract_value`` and ``jtd_cost`` in cents, ``cost_rate``, ``percent_override`` and
-    the ``completion_signals``. A closed-out job is complete. Otherwise a hand-entered percentage
-    decides. Without one, the job is complete if it is overdue or has used up its estimate, and else it
-    is as complete as the share of the estimate that it has spent.
+    ``rows`` need ``contract_value``, ``jtd_cost``, ``cost_rate``, ``percent_override`` and the
+    ``completion_signals``. A closed-out job is complete. Otherwise a hand-entered percentage decides.
+    Without one, the job is complete if it is overdue or has used up its estimate, and else it is as
+    complete as the share of the estimate that it has spent.
     """
     contract, cost, rate = F.col("contract_value"), F.col("jtd_cost"), F.col("cost_rate")
-    estimate, spent, decided = F.col("_estimate"), F.col("_spent"), F.col("_decided")
+    estimate, spent, decided, rule = F.col("_estimate"), F.col("_spent"), F.col("_decided"), F.col("deciding_rule")
     is_used_up = cost >= estimate
-    is_overdue = F.col("is_lapsed_short_job") | (F.col("is_long_overdue") & (spent >= rules.nearly_done_share))
-    decided_share = (
-        F.when(F.col("is_closed_out"), 1)
-        .when(F.col("percent_override") > 0, F.least("percent_override", F.lit(1)))
-        .when(is_overdue | is_used_up, 1)
+    deciding_rule = (
+        F.when(F.col("is_closed_out"), "completed")
+        .when(F.col("percent_override") > 0, "override")
+        .when(F.col("is_lapsed_short_job"), f"{rules.short_job_grace_days} days")
+        .when(F.col("is_long_overdue") & (spent >= rules.nearly_done_share), f"{rules.rebuild_grace_days} days")
+        .when(is_used_up, "cost reached")
+        .otherwise("ratio")
     )
+    decided_share = F.when(rule == "override", F.least("percent_override", F.lit(1))).when(rule != "ratio", 1)
     # The estimate is the contract times the rate, so cost / estimate * contract is just cost / rate.
-    # That quotient has ten decimals, which is enough to round it to the cent exactly.
-    earned_by_cost = F.when(estimate != 0, F.round(cost / rate)).when(spent == 0, 0)
+    earned_by_cost = F.when(estimate != 0, divide_to_cents(cost, rate)).when(spent == 0, 0)
     return (
-        rows.withColumn("_estimate", contract * rate)
+        rows.withColumn("_estimate", expected_cost(contract))
         .withColumn("_spent", share(cost, estimate))
+        .withColumn("deciding_rule", deciding_rule)
         .withColumn("_decided", decided_share.cast("decimal(3,2)"))
         .withColumns(
             {
                 "percent_actual": F.when(F.col("is_closed_out") | is_used_up, 1.0).otherwise(spent),
                 "percent_complete": F.coalesce(decided.cast("double"), spent),
-                "jtd_revenue": F.coalesce(F.round(decided * contract), earned_by_cost).cast("bigint"),
+                "jtd_revenue": F.coalesce(as_total(decided * contract), earned_by_cost),
             }
         )
         .drop("_estimate", "_spent", "_decided")

@@ -9,20 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybeam.functions.dates import at_time
-from tallybeam.functions.money import from_cents, to_cents
+from tallybeam.functions.money import as_total
 from tallybeam.operators.intervals import day_before_next, minute_before, minute_before_next
 from tallybeam.operators.joins import attach
 from tallybeam.operators.windows import Series, of_first_block, running_sum, sort_key, split_window, sum_through_block
-from tallybeam.plans.job_cost.postings import BILLING_TYPE, PROGRESS_TYPE, is_type, read_postings
+from tallybeam.plans.job_cost.postings import BILLING_TYPE, COST_TYPES, PROGRESS_TYPE, is_type, read_postings
 from tallybeam.plans.job_cost.vendor_invoices import open_cost
-from tallybeam.plans.revenue.events import (
-    CONTRACT_VALUE,
-    SIZE,
-    cost_events,
-    cost_lines,
-    cost_source,
-    read_contract_events,
-)
+from tallybeam.plans.revenue.events import CONTRACT_VALUE, SIZE, cost_source, entered_events, read_contract_events
 from tallybeam.plans.revenue.recognition import expected_cost
 from tallybeam.settings import DEFAULTS, Settings
 from tallybeam.sources.tables import read_source
@@ -39,11 +32,11 @@ def contract_intervals(events: DataFrame) -> DataFrame:
         events.withColumnRenamed("event_date", "start_date"),
         _CONTRACT,
         end_at=minute_before_next("start_date"),
-        contract_value=running_sum("cents"),
+        contract_value=running_sum("amount"),
     )
     return intervals.select(
         "job", "start_date", "seconds", "event_type", "end_at", "cost_rate",
-        from_cents("contract_value").alias("contract_value"),
+        as_total("contract_value").alias("contract_value"),
         expected_cost("contract_value").alias("estimated_cost"),
     )
 
@@ -51,7 +44,7 @@ def contract_intervals(events: DataFrame) -> DataFrame:
 def daily_contract_intervals(events: DataFrame) -> DataFrame:
     """The older form: totals move by whole days, and the size is kept apart from the contract changes."""
     is_size = F.col("event_type") == SIZE
-    size, change = F.when(is_size, F.col("cents")), F.when(~is_size, F.col("cents"))
+    size, change = F.when(is_size, F.col("amount")), F.when(~is_size, F.col("amount"))
     opens_with_size = F.min_by(is_size, sort_key(*_CONTRACT.within))
     intervals = split_window(
         events.withColumnRenamed("event_date", "start_date"),
@@ -65,9 +58,9 @@ def daily_contract_intervals(events: DataFrame) -> DataFrame:
     opening = F.when(F.col("event_type").isin(SIZE, CONTRACT_VALUE), F.col("first_value")).otherwise(value)
     return intervals.select(
         "job", "start_date", "seconds", "event_type", "end_date",
-        from_cents(value).alias("contract_value"),
+        as_total(value).alias("contract_value"),
         expected_cost(value).alias("estimated_cost"),
-        from_cents(opening).alias("opening_value"),
+        as_total(opening).alias("opening_value"),
         expected_cost(opening).alias("opening_cost"),
     )
 
@@ -75,7 +68,7 @@ def daily_contract_intervals(events: DataFrame) -> DataFrame:
 def cost_intervals(events: DataFrame) -> DataFrame:
     starts = events.withColumnRenamed("event_date", "start_date").withColumn("cost_source", cost_source())
     return split_window(starts, _COSTS, end_at=minute_before_next("start_date")).select(
-        "job", "cost_source", "start_date", "seconds", "event_type", "end_at", from_cents("cents").alias("amount")
+        "job", "cost_source", "start_date", "seconds", "event_type", "end_at", "amount"
     )
 
 
@@ -90,7 +83,7 @@ def _posting_intervals(postings: DataFrame, start: str, value: Column) -> DataFr
     dated = postings.withColumnRenamed(start, "start_date")
     rows = materialize(dated.select(*entry, "row_id", "amount", "operator_stamp"))
     entries = split_window(
-        rows.groupBy(*entry).agg(F.sum(to_cents("amount")).alias("entry_total"), F.max("row_id").alias("last_row_id")),
+        rows.groupBy(*entry).agg(F.sum("amount").alias("entry_total"), F.max("row_id").alias("last_row_id")),
         _ENTRIES,
         entry_end=minute_before_next("start_date"),
         running_total=running_sum("entry_total"),
@@ -106,7 +99,7 @@ def _posting_intervals(postings: DataFrame, start: str, value: Column) -> DataFr
 
 
 def billed_intervals(postings: DataFrame) -> DataFrame:
-    billed = from_cents("running_total").alias("running_billed")
+    billed = as_total("running_total").alias("running_billed")
     return _posting_intervals(postings.where(is_type(BILLING_TYPE)), "accounting_date", billed)
 
 
@@ -128,7 +121,8 @@ def contract_timeline_daily(spark: SparkSession, source_dir: str, settings: Sett
 def cost_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
     """Posted costs and unposted vendor invoices of each job over time."""
     unposted = open_cost(read_source(spark, source_dir, "ap_history"))
-    return cost_intervals(cost_events(cost_lines(read_postings(spark, source_dir), unposted)))
+    costs = read_postings(spark, source_dir).where(is_type(*COST_TYPES))
+    return cost_intervals(materialize(entered_events(costs, unposted).drop("override")))
 
 
 def billed_timeline(spark: SparkSession, source_dir: str) -> DataFrame:

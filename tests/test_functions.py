@@ -3,6 +3,8 @@ from decimal import Decimal
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from tallybeam.functions import codes, dates, money, text
 from tests.frames import evaluate
 
@@ -75,9 +77,16 @@ def test_share_is_exact_at_a_threshold_and_zero_for_an_empty_whole(spark):
     check(spark, money.share("part", "whole"), "part decimal(18,2), whole decimal(20,4)", cases)
 
 
-def test_cents_round_trip(spark):
-    amounts = [Decimal("-0.01"), Decimal("9999999999999999.99"), None]
-    assert evaluate(spark, money.from_cents(money.to_cents("v")), "v decimal(18,2)", amounts) == amounts
+def test_quotients_are_rounded_to_the_cent_exactly(spark):
+    cases = {
+        (Decimal("0.01"), Decimal("0.4")): Decimal("0.03"),
+        (Decimal("-0.01"), Decimal("0.4")): Decimal("-0.03"),
+        (Decimal("0.01"), Decimal("-0.4")): Decimal("-0.03"),
+        (Decimal("100"), Decimal("20000.0001")): Decimal("0.00"),
+        (Decimal("99999999999999999999999.99"), Decimal("0.3333")): Decimal("300030003000300030003000.27"),
+        (None, Decimal(1)): None,
+    }
+    check(spark, money.divide_to_cents(F.col("v"), F.col("rate")), "v decimal(28,2), rate decimal(9,4)", cases)
 
 
 def test_size_group_limits_are_inclusive(spark):
