@@ -18,6 +18,14 @@ from tallybeam.settings import Settings
 _PACKAGE_DIR = Path(__file__).parent
 _PRODUCT_PACKAGES = ("plans", "streaming", "models")
 
+# Shorthands in the SQL files, such as json_text(doc, 'Name'): the JSON types that each accepts, and the type it gives.
+_JSON_READERS = {
+    "text": ("'VARCHAR'", "VARCHAR"),
+    "flag": ("'BOOLEAN'", "BOOLEAN"),
+    "id": ("'BIGINT', 'UBIGINT'", "BIGINT"),
+    "amount": ("'BIGINT', 'UBIGINT', 'DOUBLE'", "DECIMAL(18, 2)"),
+}
+
 
 @cache
 def products() -> dict[str, Callable[..., DataFrame]]:
@@ -46,7 +54,12 @@ def build_product(name: str, spark: SparkSession, source_dir: str, settings: Set
 
 @cache
 def _statements() -> dict[str, str]:
-    return {path.stem: path.read_text(encoding="utf-8").strip() for path in _PACKAGE_DIR.rglob("*.sql")}
+    def spell_out(call: re.Match) -> str:
+        (accepted, result), arguments = _JSON_READERS[call[1]], call[2]
+        return f"try_cast(if(json_type{arguments} IN ({accepted}), json_extract_string{arguments}, NULL) AS {result})"
+
+    shorthand = re.compile(rf"json_({'|'.join(_JSON_READERS)})(\([^()]*\))")
+    return {path.stem: shorthand.sub(spell_out, path.read_text("utf-8").strip()) for path in _PACKAGE_DIR.rglob("*.sql")}
 
 
 def has_sql(name: str) -> bool:

@@ -2,14 +2,15 @@
 
 A product declares its schema as a mapping from column names to fields, such as
 ``{"paid_on": day("payment.DatePaid")}``. Only the declared keys are parsed. A value that is missing
-or cannot be read as its type becomes null without affecting its neighbours. Text that is not one
-whole JSON object gives nulls throughout.
+or of another JSON type, such as a number in quotes, becomes null without affecting its neighbours.
+Amounts keep every digit. Text that is not one whole JSON object gives nulls throughout.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,44 +21,57 @@ from tallybeam.functions.money import AMOUNT
 from tallybeam.functions.text import join_strict
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flaw"}
+# A key that no document can know, and so cannot use to close the envelope that it is parsed in.
+_SEAL = f"_{uuid4().hex}"
 
 
 @dataclass(frozen=True)
 class Field:
-    """A value at a dotted ``path``. It is parsed as ``raw_type``, whose leaves are text, then converted."""
+    """A value at a dotted ``path``. It is parsed as ``raw_type``, whose leaves keep their JSON type, then converted."""
 
     path: str
     convert: Callable[[Column], Column] = lambda raw: raw
-    raw_type: str = "string"
+    raw_type: str = "variant"
 
 
 Fields = Mapping[str, Field]
 
 
+def _read_as(spark_type: str, *json_types: str) -> Callable[[Column], Column]:
+    def read(raw: Column) -> Column:
+        json_type = F.substring_index(F.schema_of_variant(raw), "(", 1)
+        return F.when(json_type.isin(*json_types), F.try_variant_get(raw, "$", spark_type))
+
+    return read
+
+
+_text = _read_as("string", "STRING")
+
+
 def text(path: str) -> Field:
-    return Field(path)
+    return Field(path, _text)
 
 
 def identifier(path: str) -> Field:
-    return Field(path, lambda raw: raw.try_cast("bigint"))
+    return Field(path, _read_as("bigint", "BIGINT"))
 
 
 def number(path: str) -> Field:
-    return Field(path, lambda raw: raw.try_cast(AMOUNT))
+    return Field(path, _read_as(AMOUNT, "BIGINT", "DECIMAL", "DOUBLE"))
 
 
 def flag(path: str) -> Field:
-    return Field(path, lambda raw: F.when(raw.isin("true", "false"), raw == "true"))
+    return Field(path, _read_as("boolean", "BOOLEAN"))
 
 
 def day(path: str) -> Field:
-    return Field(path, leading_day)
+    return Field(path, lambda raw: leading_day(_text(raw)))
 
 
 def joined(path: str, separator: str, *keys: str) -> Field:
     """Several keys of one object as a single text; null if any is missing."""
     raw_type = _raw_type({key: text(key) for key in keys})
-    return Field(path, lambda raw: join_strict(separator, *(raw[key] for key in keys)), raw_type)
+    return Field(path, lambda raw: join_strict(separator, *(_text(raw[key]) for key in keys)), raw_type)
 
 
 def person(path: str) -> Field:
@@ -66,7 +80,7 @@ def person(path: str) -> Field:
 
 def first_text(path: str) -> Field:
     """The first element of a list of texts."""
-    return Field(path, lambda raw: F.get(raw, 0), "array<string>")
+    return Field(path, lambda raw: _text(F.get(raw, 0)), "array<variant>")
 
 
 def items(path: str, fields: Fields) -> Field:
@@ -82,14 +96,15 @@ def extract(rows: DataFrame, document: str, fields: Fields) -> DataFrame:
     as variants, which get both cases right.
     """
     sealed = _sealed(document)
-    schema = f"body {_raw_type(fields)}, whole boolean"
+    schema = f"{_SEAL} array<{_raw_type({**fields, _SEAL: Field(_SEAL, raw_type='boolean')})}>"
     parsed = rows.withColumn("_fast", F.from_json(sealed, f"{schema}, flaw string", _STRICT_JSON))
     fast, careful = F.col("_fast"), F.try_variant_get(F.try_parse_json(sealed), "$", f"struct<{schema}>")
-    body = F.when(fast["flaw"].isNull() & fast["whole"], fast["body"]).when(careful["whole"], careful["body"])
+    envelope = F.when(fast["flaw"].isNull(), fast[_SEAL]).otherwise(careful[_SEAL])
     others = [name for name in rows.columns if name != document]
     # A filter cannot move below a generator. Without one, a filter on any field would parse the text again.
-    once = parsed.select(*others, F.explode(F.array(body)).alias("_body"))
-    return once.select(*others, *_columns("_body", fields))
+    once = parsed.select(*others, F.explode(F.array(envelope)).alias("_envelope"))
+    body = F.when(_is_whole(F.col("_envelope")), F.get("_envelope", 0))
+    return once.withColumn("_body", body).select(*others, *_columns("_body", fields))
 
 
 def flatten(rows: DataFrame, elements: str, fields: Fields, position: str | None = None) -> DataFrame:
@@ -104,19 +119,25 @@ def one_or_many(document: ColumnOrName, fields: Fields) -> Column:
     """A list for ``flatten``, from JSON text that holds either a list of objects or a single one."""
     element = _raw_type(fields)
     parsed = F.try_parse_json(_sealed(document))
-    many, one = (F.try_variant_get(parsed, "$.body", shape) for shape in (f"array<{element}>", element))
-    return F.when(F.try_variant_get(parsed, "$.whole", "boolean"), F.coalesce(many, F.array_compact(F.array(one))))
+    many, one = (F.try_variant_get(parsed, f"$.{_SEAL}[0]", shape) for shape in (f"array<{element}>", element))
+    is_whole = F.try_variant_get(parsed, f"$.{_SEAL}[1].{_SEAL}", "boolean")
+    return F.when(is_whole, F.coalesce(many, F.array_compact(F.array(one))))
 
 
 def is_object(document: ColumnOrName) -> Column:
     """Whether the text is exactly one well-formed JSON object."""
-    parsed = F.from_json(_sealed(document), "whole boolean", _STRICT_JSON)
-    return holds(F.regexp_like(document, F.lit(r"\A\s*\{")) & parsed["whole"])
+    parsed = F.from_json(_sealed(document), f"{_SEAL} array<struct<{_SEAL} boolean>>", _STRICT_JSON)
+    return holds(F.regexp_like(document, F.lit(r"\A\s*\{")) & _is_whole(parsed[_SEAL]))
 
 
 def _sealed(document: ColumnOrName) -> Column:
-    """The document inside an envelope, because Spark's parsers overlook text after the first value."""
-    return F.concat(F.lit('{"body":'), document, F.lit(',"whole":true}'))
+    """The document in a list before a seal, because Spark's parsers overlook text after the first value."""
+    return F.concat(F.lit(f'{{"{_SEAL}":['), document, F.lit(f',{{"{_SEAL}":true}}]}}'))
+
+
+def _is_whole(envelope: Column) -> Column:
+    """The seal is the second element only if the text before it is exactly one JSON value."""
+    return F.get(envelope, 1)[_SEAL]
 
 
 def _columns(parent: str, fields: Fields) -> list[Column]:

@@ -1,10 +1,11 @@
-SELECT entity_id AS individual_id, try_cast(doc ->> 'is_active' AS BOOLEAN) AS is_active,
-       info ->> '$.Name.FirstName' AS first_name, info ->> '$.Name.LastName' AS last_name,
-       try_cast(info ->> 'CompanyID' AS BIGINT) AS company_id,
-       info ->> 'ContactType' AS contact_type, info ->> 'JobTitle' AS job_title,
-       try_cast(info ->> 'PotentialReferralRevenue' AS DECIMAL(18, 2)) AS potential_referral_revenue,
-       info ->> '$.ResponsibleRep.FirstName' AS rep_first_name, info ->> '$.ResponsibleRep.LastName' AS rep_last_name,
-       info ->> 'SalesStage' AS sales_stage
+SELECT entity_id AS individual_id, json_flag(doc, 'is_active') AS is_active,
+       json_text(info, '$.Name.FirstName') AS first_name, json_text(info, '$.Name.LastName') AS last_name,
+       json_id(info, 'CompanyID') AS company_id,
+       json_text(info, 'ContactType') AS contact_type, json_text(info, 'JobTitle') AS job_title,
+       json_amount(info, 'PotentialReferralRevenue') AS potential_referral_revenue,
+       json_text(info, '$.ResponsibleRep.FirstName') AS rep_first_name,
+       json_text(info, '$.ResponsibleRep.LastName') AS rep_last_name,
+       json_text(info, 'SalesStage') AS sales_stage
 FROM (
     SELECT *, json_extract(doc, 'individual_detail_info') AS info FROM latest_documents WHERE feed = 'individual_detail'
 )

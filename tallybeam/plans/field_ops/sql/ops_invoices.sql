@@ -1,9 +1,9 @@
 SELECT entity_id AS job_id, place AS invoice_index,
-       try_cast(item ->> 'InvoiceID' AS BIGINT) AS invoice_id,
-       try_cast(item ->> 'Amount' AS DECIMAL(18, 2)) AS amount,
-       try_cast(item ->> 'Tax' AS DECIMAL(18, 2)) AS tax,
-       try_cast(item ->> 'InvoiceBalance' AS DECIMAL(18, 2)) AS invoice_balance,
-       try_cast(left(item ->> 'DateAdded', 10) AS DATE) AS date_added,
-       try_cast(left(item ->> 'DateInvoiced', 10) AS DATE) AS date_invoiced,
-       try_cast(left(item ->> 'DateLastUpdate', 10) AS DATE) AS date_last_update
+       json_id(item, 'InvoiceID') AS invoice_id,
+       json_amount(item, 'Amount') AS amount,
+       json_amount(item, 'Tax') AS tax,
+       json_amount(item, 'InvoiceBalance') AS invoice_balance,
+       try_cast(left(json_text(item, 'DateAdded'), 10) AS DATE) AS date_added,
+       try_cast(left(json_text(item, 'DateInvoiced'), 10) AS DATE) AS date_invoiced,
+       try_cast(left(json_text(item, 'DateLastUpdate'), 10) AS DATE) AS date_last_update
 FROM latest_list_items WHERE list = 'invoices'

@@ -1,8 +1,8 @@
 SELECT entity_id AS job_id, place AS line_index,
-       try_cast(item ->> 'JobCostingID' AS BIGINT) AS job_costing_id,
-       try_cast(left(item ->> 'Date', 10) AS DATE) AS costing_date,
-       item ->> 'JobCostTypeCategory' AS job_cost_type_category, item ->> 'Description' AS description,
-       try_cast(item ->> 'Quantity' AS DECIMAL(18, 2)) AS quantity, item ->> 'UOM' AS uom,
-       try_cast(item ->> 'Rate' AS DECIMAL(18, 2)) AS rate,
-       try_cast(item ->> 'Extended' AS DECIMAL(18, 2)) AS amount, item ->> 'Status' AS status
+       json_id(item, 'JobCostingID') AS job_costing_id,
+       try_cast(left(json_text(item, 'Date'), 10) AS DATE) AS costing_date,
+       json_text(item, 'JobCostTypeCategory') AS job_cost_type_category, json_text(item, 'Description') AS description,
+       json_amount(item, 'Quantity') AS quantity, json_text(item, 'UOM') AS uom,
+       json_amount(item, 'Rate') AS rate,
+       json_amount(item, 'Extended') AS amount, json_text(item, 'Status') AS status
 FROM latest_list_items WHERE list = 'job_costings'

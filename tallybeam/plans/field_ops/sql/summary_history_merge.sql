@@ -1,7 +1,7 @@
 WITH versions AS (
     SELECT entity_id AS job_id, modified,
-           [try_cast(doc ->> 'total_estimates' AS DECIMAL(18, 2)),
-               try_cast(doc ->> 'total_job_cost' AS DECIMAL(18, 2))] AS totals
+           [json_amount(doc, 'total_estimates'),
+               json_amount(doc, 'total_job_cost')] AS totals
     FROM parsed_documents
     WHERE feed = 'accounting_summary' AND modified IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY entity_id, modified ORDER BY payload DESC NULLS LAST) = 1

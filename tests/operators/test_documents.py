@@ -28,9 +28,42 @@ def test_an_unreadable_value_leaves_its_neighbours_alone(spark):
     ]
 
 
+def test_each_kind_of_field_reads_only_its_own_json_type(spark):
+    kinds = (d.text, d.identifier, d.number, d.flag, d.day, d.first_text, d.person)
+    nothing = (None,) * len(kinds)
+    expected = {
+        '"17"': ("17", None, None, None, None, None, None),
+        '"true"': ("true", None, None, None, None, None, None),
+        '""': ("", None, None, None, None, None, None),
+        '"2025-01-15"': ("2025-01-15", None, None, None, date(2025, 1, 15), None, None),
+        "17": (None, 17, 17, None, None, None, None),
+        "-1.5": (None, None, Decimal("-1.5"), None, None, None, None),
+        "2e3": (None, None, 2000, None, None, None, None),
+        "true": (None, None, None, True, None, None, None),
+        '["a", 1]': (None, None, None, None, None, "a", None),
+        '{"FirstName": "A", "LastName": "B"}': (None, None, None, None, None, None, "A B"),
+        '{"FirstName": true, "LastName": "B"}': nothing,
+        '[1, "a"]': nothing,
+        "null": nothing,
+    }
+    fields = {kind.__name__: kind(kind.__name__) for kind in kinds}
+    texts = ["{" + ", ".join(f'"{name}": {value}' for name in fields) + "}" for value in expected]
+    assert dict(zip(expected, read(spark, fields, texts))) == expected
+    # Without the list and the object, no document needs the second parser.
+    scalars = dict(list(fields.items())[:5])
+    assert read(spark, scalars, texts) == [values[:5] for values in expected.values()]
+
+
+def test_amounts_keep_all_eighteen_digits(spark):
+    amounts = ["1234567890123456.78", "9999999999999999.99", "-0.01"]
+    texts = [f'{{"v": {amount}}}' for amount in (*amounts, "10000000000000000")]
+    assert read(spark, {"v": d.number("v")}, texts) == [*((Decimal(amount),) for amount in amounts), (None,)]
+
+
 def test_nothing_is_read_from_a_document_that_is_not_whole(spark):
     whole = '{"a":"x","o":{"b":"y","c":null,"t":true},"l":[{"n":1},{"n":2}]}'
     broken = [*(whole[:end] for end in range(len(whole))), f"{whole}}}", f"{whole} x", f"[{whole}]", "{'a':'x'}", None]
+    broken += [whole + rest for rest in (',"x":1', ",{}", '],"x":[1', ',"whole":true}', "]}")]
     fields = {"a": d.text("a"), "b": d.text("o.b"), "c": d.text("o.c"), "l": d.items("l", ELEMENT)}
     assert set(read(spark, fields, broken)) == {(None,) * 4}
     assert evaluate(spark, d.is_object("v"), "v string", [*broken, f" {whole}\n"]) == [False] * len(broken) + [True]
