@@ -12,7 +12,16 @@ from pyspark.sql import functions as F
 from tallybeam.functions import indicator
 from tallybeam.functions.codes import job_year
 from tallybeam.functions.money import share
-from tallybeam.models.training import SCORE, TEST, TRAIN, ModelRun, lacks_amount, log_amount, training_median
+from tallybeam.models.training import (
+    SCORE,
+    TEST,
+    TRAIN,
+    ModelRun,
+    lacks_amount,
+    log_amount,
+    robust_weight,
+    training_median,
+)
 from tallybeam.plans.jobs.master import CONVERTED, EMERGENCY_TYPE, read_active_jobs, with_rebuild_matching
 from tallybeam.settings import DEFAULTS, Settings
 from tallybeam.storage.scratch import materialize
@@ -21,8 +30,6 @@ from tallybeam.storage.warehouse import Warehouse
 # What is predicted when there is nothing to learn from.
 _DEFAULT_RATE = 0.5
 _EVEN_ODDS = 0.5
-# A token contract can give a cost share in the thousands. Training counts any share as at most this.
-_HIGHEST_LEARNED_RATE = 2.0
 
 
 def _split_by_year(settings: Settings) -> Column:
@@ -41,7 +48,10 @@ def _features(*categories: str) -> dict[str, Column]:
 
 
 def predict_cost_rates(jobs: DataFrame, run: ModelRun, settings: Settings) -> DataFrame:
-    """Ridge regression of the final cost share on job type, company and contract value."""
+    """Ridge regression of the final cost share on job type, company and contract value.
+
+    A token contract can give a share in the thousands, so the loss is a robust one.
+    """
     is_final = (F.col("report_status") == "Closed") & (F.col("total_contract") > 0)
     actual = F.when(is_final, share("jtd_cost", "total_contract"))
     rows = jobs.select(
@@ -53,9 +63,9 @@ def predict_cost_rates(jobs: DataFrame, run: ModelRun, settings: Settings) -> Da
     if median is None:
         scored, median = rows.withColumn("prediction", F.lit(_DEFAULT_RATE)), _DEFAULT_RATE
     else:
-        label = F.least(F.greatest("actual_rate", F.lit(0.0)), F.lit(_HIGHEST_LEARNED_RATE))
-        learner = LinearRegression(solver="normal", regParam=1e-4)
-        scored = run.fit_and_apply(rows.withColumn("label", label), _features("job_type_number"), learner)
+        weighted = rows.withColumn("weight", robust_weight(rows, "actual_rate", median))
+        learner = LinearRegression(labelCol="actual_rate", weightCol="weight", solver="normal", regParam=1e-4)
+        scored = run.fit_and_apply(weighted, _features("job_type_number"), learner)
     scored = scored.select(
         "version_id", "dbid", "job", "split", "actual_rate", F.col("prediction").alias("predicted_rate")
     )

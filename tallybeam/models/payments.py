@@ -19,7 +19,6 @@ from tallybeam.storage.warehouse import Warehouse
 ISSUING_TYPES = ("Issued invoice", "Invoice")
 
 _DEFAULT_DAYS = 30.0
-_LONGEST_PREDICTION = 3650.0
 # A customer's own habit is weighed against this many invoices of an average customer.
 _PRIOR_INVOICES = 3
 
@@ -49,8 +48,9 @@ def issued_invoices(ar_txn: DataFrame, held_out_from_year: int) -> DataFrame:
 
 
 def _fit_days(invoices: DataFrame, run: ModelRun) -> DataFrame:
-    """Regress log days on job type, company and amount, then add each customer's habit.
+    """Regress the cube root of the days on job type, company and amount, then add each customer's habit.
 
+    The cube root tames very late payments, and keeps the sign of payments made in advance.
     There are too many customers for a coefficient each. Their habits are a table, saved with the model,
     of how far each one's training invoices ran over or under the regression.
     """
@@ -60,14 +60,12 @@ def _fit_days(invoices: DataFrame, run: ModelRun) -> DataFrame:
         "log_amount": log_amount("amount"),
         "lacks_amount": lacks_amount("amount"),
     }
-    labelled = invoices.withColumn("label", log_amount("actual_days"))
+    labelled = invoices.withColumn("label", F.cbrt("actual_days"))
     scored = run.fit_and_apply(labelled, features, LinearRegression(solver="normal", regParam=1e-3))
     habit = F.sum(F.col("label") - F.col("prediction")) / (F.count("*") + _PRIOR_INVOICES)
     habits = scored.where(F.col("split") == TRAIN).groupBy("customer").agg(habit.alias("habit"))
-    days = F.expm1(F.col("prediction") + or_zero("habit"))
-    return attach(scored, run.save_table("customer_habits", habits), "customer").withColumn(
-        "predicted_days", F.least(F.greatest(days, F.lit(0.0)), F.lit(_LONGEST_PREDICTION))
-    )
+    days = (F.col("prediction") + or_zero("habit")) ** 3
+    return attach(scored, run.save_table("customer_habits", habits), "customer").withColumn("predicted_days", days)
 
 
 def predict_days_to_pay(invoices: DataFrame, run: ModelRun) -> DataFrame:

@@ -80,3 +80,13 @@ class ModelRun:
 def training_median(rows: DataFrame, label: str) -> float | None:
     """None if there are no training rows."""
     return rows.where(F.col("split") == TRAIN).agg(F.percentile_approx(label, 0.5)).first()[0]
+
+
+def robust_weight(rows: DataFrame, label: str, median: float) -> Column:
+    """Weights that turn least squares into one step of Huber's loss, taken from the training ``median``.
+
+    Nine in ten training rows count in full. The pull of the others does not grow with their distance.
+    """
+    distance = F.abs(F.col(label) - median)
+    (usual,) = rows.where(F.col("split") == TRAIN).agg(F.percentile_approx(distance, 0.9)).first()
+    return F.when(distance > usual, usual / distance).otherwise(1.0)

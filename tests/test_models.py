@@ -73,6 +73,20 @@ def test_with_no_training_row_or_only_one(spark, sources, year, expected):
     ] == pytest.approx(expected)
 
 
+def test_unusual_outcomes_are_learned_as_they_are(spark, sources):
+    costly = job("23-02-10000", status="Closed", revised_contract_amount=100, jtd_cost=700)
+    issued, paid, _ = one_invoice(2023)
+    source_dir = sources(job_master=[costly], ar_txn=[issued, {**paid, "accounting_date": date(2022, 12, 24)}])
+    assert cost_rate_model(spark, source_dir).first().predicted_rate == pytest.approx(7)
+    assert days_to_pay_model(spark, source_dir).first().predicted_days == pytest.approx(-8)
+
+
+def test_a_token_contract_does_not_distort_the_cost_shares(spark, sources):
+    costs = [*range(40, 60), 1_000_000]
+    jobs = [job(f"23-02-{cost}", status="Closed", revised_contract_amount=100, jtd_cost=cost) for cost in costs]
+    assert cost_rate_model(spark, sources(job_master=jobs)).first().predicted_rate == pytest.approx(0.5, abs=0.02)
+
+
 def test_held_out_outcomes_do_not_reach_the_predictions(spark, sample_dir, warehouse):
     invoices = issued_invoices(read_source(spark, sample_dir, "ar_txn"), 2025)
     distorted = invoices.withColumn(
