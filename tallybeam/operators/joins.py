@@ -33,9 +33,9 @@ def attach(
 
 
 def attach_many(
-    rows: DataFrame, details: DataFrame, keys: Sequence[str], rows_per_piece: int = _ROWS_PER_PIECE
+    rows: DataFrame, details: DataFrame, keys: Sequence[str], rows_per_piece: int = _ROWS_PER_PIECE, how: str = "left"
 ) -> DataFrame:
-    """Like a left ``attach``, for keys that may have many rows on both sides.
+    """Like ``attach``, for keys that may have many rows on both sides.
 
     Such a key is small going into the join and large coming out, so adaptive execution, which goes by
     input size, leaves it whole. Its rows are salted here according to the size of their result. Both
@@ -47,7 +47,7 @@ def attach_many(
     piece_count = F.coalesce("_pieces", F.lit(1))
     salted = attach(rows, large, keys).withColumn("_piece", F.pmod(F.xxhash64(*rows.columns), piece_count))
     repeated = attach(details, large, keys).withColumn("_piece", F.explode(F.sequence(F.lit(0), piece_count - 1)))
-    return attach(salted.drop("_pieces"), repeated.drop("_pieces"), [*keys, "_piece"]).drop("_piece")
+    return attach(salted.drop("_pieces"), repeated.drop("_pieces"), [*keys, "_piece"], how).drop("_piece")
 
 
 def having_match(rows: DataFrame, others: DataFrame, on: str | Sequence[str], nulls_match: bool = False) -> DataFrame:

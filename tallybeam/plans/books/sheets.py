@@ -10,22 +10,22 @@ from tallybeam.operators.versions import newest_batch
 from tallybeam.operators.windows import Series, fill_forward, split_window
 from tallybeam.plans.uploads import load_sheet
 from tallybeam.settings import DEFAULTS, Settings
-from tallybeam.sources.sheets import SHEET_SCHEMAS, accepted_lines
+from tallybeam.sources.sheets import SHEET_SCHEMAS
 from tallybeam.sources.tables import read_source
 
 # A file is filled down in blocks of 2^18 line numbers, so that a long one is shared among tasks.
 _BLOCK_BITS = 18
 
 
-def _newest_sheets(sheet_lines: DataFrame, feed: str) -> DataFrame:
+def _newest_sheets(accepted: DataFrame) -> DataFrame:
     """The lines of the files whose name starts with the latest date. A file without jobs does not set that date."""
-    lines = accepted_lines(sheet_lines, feed).withColumn("file_date", leading_day("file_name"))
+    lines = accepted.withColumn("file_date", leading_day("file_name"))
     return newest_batch(lines, "file_date", F.when(F.isnotnull("job"), F.col("file_date")))
 
 
-def current_aging(sheet_lines: DataFrame) -> DataFrame:
+def current_aging(accepted: DataFrame) -> DataFrame:
     """The sheet names a client only on the first line of its block, which may itself have no job."""
-    lines = _newest_sheets(sheet_lines, "aging").withColumn("block", F.shiftright("line_no", _BLOCK_BITS))
+    lines = _newest_sheets(accepted).withColumn("block", F.shiftright("line_no", _BLOCK_BITS))
     in_file_order = Series(["file_name"], "block", ["line_no"])
     return (
         split_window(lines, in_file_order, client_name=fill_forward("client", "line_no"))
@@ -35,9 +35,9 @@ def current_aging(sheet_lines: DataFrame) -> DataFrame:
     )
 
 
-def current_wip(sheet_lines: DataFrame) -> DataFrame:
+def current_wip(accepted: DataFrame) -> DataFrame:
     """The figures are typed in by hand and are passed on as they are."""
-    lines = _newest_sheets(sheet_lines, "wip").where(F.isnotnull("job"))
+    lines = _newest_sheets(accepted).where(F.isnotnull("job"))
     return lines.select("file_name", "line_no", "file_date", *SHEET_SCHEMAS["wip"])
 
 

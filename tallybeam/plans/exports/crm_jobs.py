@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from tallybeam.functions.money import or_zero, total_or_zero
 from tallybeam.operators.documents import day, identifier, number, text
-from tallybeam.operators.joins import attach
+from tallybeam.operators.joins import attach_many
 from tallybeam.operators.versions import active_rows
 from tallybeam.plans.field_ops.participants import COMPANY_FIELDS, outside_relations
 from tallybeam.settings import DEFAULTS, Settings
 from tallybeam.sources.feeds import current_documents
 from tallybeam.sources.tables import read_source, read_sources
+from tallybeam.storage.scratch import materialize
 from tallybeam.storage.warehouse import Warehouse, publish
 
 JOB_FIELDS = {
@@ -59,9 +60,9 @@ OUTSIDE_PERSON_FIELDS = {
 
 
 def outside_pairs(ops_feed: DataFrame) -> DataFrame:
-    """Every outside company that has a contact person, beside that person."""
-    companies, people = outside_relations(ops_feed, OUTSIDE_COMPANY_FIELDS, OUTSIDE_PERSON_FIELDS)
-    return attach(companies, people, ["job_id", "position", "relation"], "inner").select(
+    """Every outside company that has a contact person, beside that person. Repeated deliveries multiply."""
+    companies, people = map(materialize, outside_relations(ops_feed, OUTSIDE_COMPANY_FIELDS, OUTSIDE_PERSON_FIELDS))
+    return attach_many(companies, people, ["job_id", "position", "relation"], how="inner").select(
         "job_id",
         "bill_to_type",
         F.col("relation").alias("relationship_type"),

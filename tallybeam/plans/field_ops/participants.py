@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybeam.functions.text import join_strict
-from tallybeam.operators.documents import Fields, identifier, person, text
+from tallybeam.operators.documents import Fields, extract, flatten, identifier, items, person, text
 from tallybeam.operators.reshape import pivot_fixed
 from tallybeam.plans.field_ops.job_records import current_records, job_numbers
 from tallybeam.settings import DEFAULTS, Settings
-from tallybeam.sources.feeds import current_items
+from tallybeam.sources.feeds import current_items, deliveries, newest_filled
 from tallybeam.sources.tables import read_source
+from tallybeam.storage.scratch import materialize
 from tallybeam.storage.warehouse import publish
 
 STAFF_FIELDS = {
@@ -76,14 +77,18 @@ def outside_relations(ops_feed: DataFrame, company: Fields, contact: Fields) ->
     """The outside companies and the outside people of each job, with the fields asked for.
 
     The feed lists them separately. A company and its contact person share ``job_id``, their
-    ``position`` in the lists and their ``relation``.
+    ``position`` in the lists and their ``relation``. Both lists come from one parse, which is written out.
     """
-    feed, relation = "external_participants", {"relation": text("RelationshipType")}
-    billing = {"bill_to_type": text("bill_to_type")}
-    return (
-        current_items(ops_feed, feed, "job_id", "company_relations", {**relation, **company}, "position", billing),
-        current_items(ops_feed, feed, "job_id", "individual_relations", {**relation, **contact}, "position"),
-    )
+    relation = {"relation": text("RelationshipType")}
+    lists = {"company_relations": {**relation, **company}, "individual_relations": {**relation, **contact}}
+    fields = {"bill_to_type": text("bill_to_type"), **{name: items(name, inner) for name, inner in lists.items()}}
+    parsed = materialize(extract(deliveries(ops_feed, "external_participants", "job_id"), "payload", fields))
+
+    def listed(name: str, *header: str) -> DataFrame:
+        newest = newest_filled(parsed.select("job_id", "modified", *header, name), "job_id", name)
+        return flatten(newest, name, lists[name], "position")
+
+    return listed("company_relations", "bill_to_type"), listed("individual_relations")
 
 
 def first_outside_parties(ops_feed: DataFrame) -> DataFrame:

@@ -10,16 +10,16 @@ from tallybeam.operators.graphs import known_parents, totals_below
 from tallybeam.operators.versions import at_newest_version, latest_versions, newest_batch
 from tallybeam.plans.uploads import load_sheet
 from tallybeam.settings import DEFAULTS, Settings
-from tallybeam.sources.sheets import accepted_lines
+from tallybeam.sources.sheets import Sheet
 from tallybeam.sources.tables import read_source
 
 
-def roster(sheet_lines: DataFrame) -> DataFrame:
+def roster(accepted: DataFrame) -> DataFrame:
     """Each file is a full roster, so only the one uploaded last counts.
 
     A file that was uploaded again keeps stale lines of the earlier upload; each person's newest stay.
     """
-    newest_file = newest_batch(accepted_lines(sheet_lines, "headcount"), "file_name", F.struct("modified", "file_name"))
+    newest_file = newest_batch(accepted, "file_name", F.struct("modified", "file_name"))
     return at_newest_version(newest_file, newest_file, ["associate_id"], "modified")
 
 
@@ -55,4 +55,5 @@ def current_headcount(spark: SparkSession, source_dir: str, settings: Settings =
 
 def reporting_chain_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Headcount and salary under each person, through all levels of the reporting line."""
-    return roll_up_reports(roster(read_source(spark, source_dir, "sheet_lines")))
+    sheet = Sheet.parse(read_source(spark, source_dir, "sheet_lines"), "headcount").stored()
+    return roll_up_reports(roster(sheet.accepted))

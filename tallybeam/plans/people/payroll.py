@@ -11,7 +11,7 @@ from tallybeam.operators.checks import reconcile
 from tallybeam.plans.job_cost.postings import LABOUR_TYPE, is_type, read_postings
 from tallybeam.plans.uploads import load_sheet
 from tallybeam.settings import DEFAULTS, Settings
-from tallybeam.sources.sheets import accepted_lines
+from tallybeam.sources.sheets import Sheet
 from tallybeam.sources.tables import read_source
 
 # The letter that follows the division in a payroll account.
@@ -20,7 +20,7 @@ EMPLOYEE_TYPES = {"A": "Admin", "F": "Field", "P": "Production"}
 _NO_DIVISION = ("0", "-")
 
 
-def decode_payroll(sheet_lines: DataFrame) -> DataFrame:
+def decode_payroll(accepted: DataFrame) -> DataFrame:
     """Split accounts such as ``99-14A/L14/22-04-14700.`` into division, staff type, location and job.
 
     Dots are stray wherever they appear. The fourth character of a payroll id is no part of the
@@ -30,8 +30,7 @@ def decode_payroll(sheet_lines: DataFrame) -> DataFrame:
     centre, site, job = (F.get("pieces", index) for index in range(3))
     division, type_code = head(centre, 5), F.substring(centre, 6, 1)
     return (
-        accepted_lines(sheet_lines, "payroll")
-        .withColumn("pieces", pieces)
+        accepted.withColumn("pieces", pieces)
         .select(
             "file_name", "line_no",
             F.overlay("id", F.lit(""), 4, 1).alias("employee_id"),
@@ -62,5 +61,5 @@ def payroll_decoded(spark: SparkSession, source_dir: str, settings: Settings = D
 
 def payroll_job_cost_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Wages that never reached their job as labour cost, and labour cost that no wages explain."""
-    payroll = decode_payroll(read_source(spark, source_dir, "sheet_lines"))
+    payroll = decode_payroll(Sheet.parse(read_source(spark, source_dir, "sheet_lines"), "payroll").accepted)
     return reconcile_labour(payroll, read_postings(spark, source_dir))

@@ -7,15 +7,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tallybeam.settings import Settings
-from tallybeam.sources.sheets import rejected_lines
+from tallybeam.sources.sheets import Sheet
 from tallybeam.storage.warehouse import Warehouse
 
 
 def load_sheet(
     sheet_lines: DataFrame, feed: str, transform: Callable[[DataFrame], DataFrame], table: str, settings: Settings
 ) -> DataFrame:
-    """Publish ``transform(sheet_lines)`` as ``table``, and the feed's unusable lines as ``rejected/<feed>``."""
+    """Publish ``transform`` of the feed's accepted lines as ``table``, and its other lines as ``rejected/<feed>``."""
+    sheet = Sheet.parse(sheet_lines, feed).stored()
     loaded, _ = Warehouse(sheet_lines.sparkSession, settings).publish_all(
-        {table: transform(sheet_lines), f"rejected/{feed}": rejected_lines(sheet_lines, feed)}
+        {table: transform(sheet.accepted), f"rejected/{feed}": sheet.rejected}
     )
     return loaded

@@ -25,7 +25,7 @@ from tallybeam.plans.receivables.invoices import invoiced_amounts, payments
 from tallybeam.plans.revenue.events import RevenueInputs, read_job_terms
 from tallybeam.plans.revenue.ledger import revenue_ledger
 from tallybeam.settings import DEFAULTS, Settings
-from tallybeam.sources.sheets import rejected_lines
+from tallybeam.sources.sheets import Sheet
 from tallybeam.sources.tables import SCHEMAS, check_sources, input_stamp, read_source
 from tallybeam.storage.warehouse import Warehouse, run_together
 
@@ -74,15 +74,17 @@ class _Refresh:
 def warehouse_refresh(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rebuild the reporting layers of ``settings.target``, and report the rows in each published table.
 
-    All sources are checked before anything is written. Prepared tables are built from the raw tables
-    just written, and every raw table is also visible in the prepared layer. Each table changes at once,
-    so the refresh can be stopped anywhere and started again.
+    All sources are checked before anything is written. Prepared tables take postings, ledger lines,
+    headers and field-operations records from the raw tables just written, and everything else from the
+    sources. Every raw table is also visible in the prepared layer. Each table changes at once, so the
+    refresh can be stopped anywhere and started again.
     """
     check_sources(spark, source_dir)
     source = partial(read_source, spark, source_dir)
     job_master, ar_txn, app_records, ops_feed = map(source, ("job_master", "ar_txn", "app_records", "ops_feed"))
     refresh = _Refresh(spark, source_dir, settings)
     built = refresh.tables
+    headcount = Sheet.parse(source("sheet_lines"), "headcount").stored()
 
     refresh.build(
         RAW,
@@ -91,9 +93,9 @@ def warehouse_refresh(spark: SparkSession, source_dir: str, settings: Settings =
         external_participants=lambda: first_outside_parties(ops_feed),
         invoice_headers=lambda: main_headers(ar_txn, source("ar_activity"), source("ar_customer"), job_master),
         ledger_balances=lambda: monthly_balances(source("ledger_entry")),
-        current_headcount=lambda: roster(source("sheet_lines")),
+        current_headcount=lambda: roster(headcount.accepted),
     )
-    refresh.warehouse.publish("rejected/headcount", rejected_lines(source("sheet_lines"), "headcount"))
+    refresh.warehouse.publish("rejected/headcount", headcount.rejected)
 
     # From here on, field operations is read from the tables just written instead of being parsed again.
     ops = FieldOps(ops_feed)

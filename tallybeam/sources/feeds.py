@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybeam.operators.documents import Fields, extract, flatten, items
-from tallybeam.operators.versions import at_newest_version, latest_versions
+from tallybeam.operators.versions import latest_versions
 
 
 def deliveries(ops_feed: DataFrame, feed: str, entity: str) -> DataFrame:
@@ -19,26 +19,20 @@ def deliveries(ops_feed: DataFrame, feed: str, entity: str) -> DataFrame:
 
 
 def current_documents(ops_feed: DataFrame, feed: str, entity: str, fields: Fields) -> DataFrame:
-    """The declared fields of each entity's current version. Older versions are never parsed."""
-    versions = deliveries(ops_feed, feed, entity)
-    current = at_newest_version(versions, versions, [entity], "modified")
+    """The declared fields of each entity's current version. Older versions are never parsed.
+
+    Each task drops the versions that it can see to be old before the shuffle. The result is partitioned by
+    the entity, which a join on it reuses.
+    """
+    current = latest_versions(deliveries(ops_feed, feed, entity), [entity], "modified")
     return extract(current.drop("modified"), "payload", fields)
 
 
 def current_items(
-    ops_feed: DataFrame,
-    feed: str,
-    entity: str,
-    path: str,
-    fields: Fields,
-    position: str | None = None,
-    header: Fields | None = None,
+    ops_feed: DataFrame, feed: str, entity: str, path: str, fields: Fields, position: str | None = None
 ) -> DataFrame:
-    """One row per element of the list at ``path``, from the newest version in which it has any.
-
-    ``header`` fields come from the enclosing document and repeat on each row.
-    """
-    parsed = extract(deliveries(ops_feed, feed, entity), "payload", {**(header or {}), "_items": items(path, fields)})
+    """One row per element of the list at ``path``, from the newest version in which it has any."""
+    parsed = extract(deliveries(ops_feed, feed, entity), "payload", {"_items": items(path, fields)})
     return flatten(newest_filled(parsed, entity, "_items"), "_items", fields, position)
 
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybeam.functions.dates import parse_day
 from tallybeam.functions.money import AMOUNT
+from tallybeam.storage.scratch import materialize
 
 # The fields of each feed, in file order. The files have no header line.
 SHEET_SCHEMAS = {
@@ -61,19 +64,33 @@ _PARSER_FIELD_LIMIT = 20_000
 _QUOTED_FIELD = '(?<![^,])"[^"]*+(?:""[^"]*+)*+"(?![^,])'
 
 
-def accepted_lines(sheet_lines: DataFrame, feed: str) -> DataFrame:
-    """The well-formed lines of a feed, with their fields in place of ``content``.
+@dataclass(frozen=True)
+class Sheet:
+    """The lines of one feed, split into their fields."""
+
+    feed: str
+    lines: DataFrame
+
+    @classmethod
+    def parse(cls, sheet_lines: DataFrame, feed: str) -> Sheet:
+        return cls(feed, _split(sheet_lines, feed))
+
+    def stored(self) -> Sheet:
+        """Written out, for a job that reads the lines more than once."""
+        return Sheet(self.feed, materialize(self.lines))
 
-    Empty fields, and dates or numbers that cannot be read, are null. Nothing is trimmed.
-    """
-    kept = [name for name in sheet_lines.columns if name not in ("feed", "content")]
-    fields = (_typed(name, kind).alias(name) for name, kind in SHEET_SCHEMAS[feed].items())
-    return _split(sheet_lines, feed).where(F.isnull("reason")).select(*kept, *fields)
+    @property
+    def accepted(self) -> DataFrame:
+        """The well-formed lines, with their fields in place of ``content``.
 
+        Empty fields, and dates or numbers that cannot be read, are null. Nothing is trimmed.
+        """
+        return self.lines.where(F.isnull("reason")).drop("feed", "content", "reason")
 
-def rejected_lines(sheet_lines: DataFrame, feed: str) -> DataFrame:
-    """The lines of a feed that are blank or have the wrong number of fields, with the ``reason``."""
-    return _split(sheet_lines, feed).where(F.isnotnull("reason")).select(*sheet_lines.columns, "reason")
+    @property
+    def rejected(self) -> DataFrame:
+        """The lines that are blank or have the wrong number of fields, with the ``reason``."""
+        return self.lines.where(F.isnotnull("reason")).drop(*SHEET_SCHEMAS[self.feed])
 
 
 def _split(sheet_lines: DataFrame, feed: str) -> DataFrame:
@@ -86,7 +103,9 @@ def _split(sheet_lines: DataFrame, feed: str) -> DataFrame:
     is_blank = F.isnull("content") | (F.col("content") == "")
     is_misshapen = F.isnull("_fields") | F.isnotnull("_fields._malformed")
     reason = F.when(is_blank, "blank line").when(is_misshapen, f"expected {len(names)} fields")
-    return lines.select(*sheet_lines.columns, "_fields.*", reason.alias("reason"))
+    typed = (_typed(f"_fields.{name}", kind).alias(name) for name, kind in names.items())
+    split = lines.select(*sheet_lines.columns, *typed, reason.alias("reason"))
+    return split.withColumn("content", F.when(F.isnotnull("reason"), F.col("content")))
 
 
 def _is_within_parser_limit(line: str) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallybeam.functions.dates import week_start
 from tallybeam.plans.people.payroll import decode_payroll
 from tallybeam.settings import DEFAULTS, Settings
-from tallybeam.sources.sheets import rejected_lines
+from tallybeam.sources.sheets import Sheet
 from tallybeam.storage.warehouse import Warehouse, run_together
 from tallybeam.streaming.runner import catch_up, files_per_batch, land_once
 from tallybeam.streaming.sinks import add_to_totals, append_once
@@ -42,10 +42,11 @@ def keep_payroll(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     quarantine = warehouse.table("rejected/payroll_lines")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_payroll(batch).drop("line_no")
+        sheet = Sheet.parse(batch, _FEED)
+        decoded = decode_payroll(sheet.accepted).drop("line_no")
         by_week = decoded.withColumn("week_start", week_start("date_worked"))
         writes = (
-            partial(append_once, quarantine, rejected_lines(batch, _FEED).drop("line_no"), batch_id),
+            partial(append_once, quarantine, sheet.rejected.drop("line_no"), batch_id),
             partial(append_once, payroll, decoded, batch_id),
             partial(add_to_totals, weekly, by_week, _KEYS, ["hours", "wages"], batch_id),
         )

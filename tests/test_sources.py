@@ -8,7 +8,7 @@ import pytest
 from tallybeam.catalog import product_sql, products
 from tallybeam.operators.documents import text
 from tallybeam.sources.feeds import current_documents, current_items
-from tallybeam.sources.sheets import accepted_lines, rejected_lines
+from tallybeam.sources.sheets import Sheet
 from tallybeam.sources.tables import SourceError, check_sources, read_source
 from tests.comparison import assert_same_rows, run_sql
 from tests.frames import executed_plan, frame, tuples
@@ -58,11 +58,11 @@ def test_lines_are_rejected_for_their_shape_but_not_for_their_values(spark):
     lines = frame(
         spark, "line_no bigint, feed string, content string", ((n, "payroll", c) for n, c in enumerate(good + bad))
     )
-    assert tuples(accepted_lines(lines, "payroll")) == [
+    assert tuples(Sheet.parse(lines, "payroll").accepted) == [
         (0, "Z1", 'Doe, "Jo"', date(2025, 1, 31), " REG ", Decimal(8), None, None, None, None),
         (1, "Z2", *[None] * 7, commas),
     ]
-    assert tuples(rejected_lines(lines, "payroll"), "line_no", "reason") == [
+    assert tuples(Sheet.parse(lines, "payroll").rejected, "line_no", "reason") == [
         (2, "expected 9 fields"),
         (3, "expected 9 fields"),
         (4, "blank line"),
