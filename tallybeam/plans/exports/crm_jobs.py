@@ -14,7 +14,7 @@ from tallybeam.settings import DEFAULTS, Settings
 from tallybeam.sources.feeds import current_documents
 from tallybeam.sources.tables import read_source, read_sources
 from tallybeam.storage.scratch import materialize
-from tallybeam.storage.warehouse import Warehouse, publish
+from tallybeam.storage.warehouse import Warehouse, export
 
 JOB_FIELDS = {
     "job_number": text("job_info.JobNumber"),
@@ -71,30 +71,28 @@ def outside_pairs(ops_feed: DataFrame) -> DataFrame:
     )
 
 
-def control_totals(name: str, export: DataFrame, amount: Column) -> DataFrame:
+def control_totals(name: str, exported: DataFrame, amount: Column) -> DataFrame:
     """Figures by company that the receiving side can check its import against."""
-    totals = export.groupBy("dbid").agg(F.count("*").alias("row_count"), total_or_zero(amount).alias("control_total"))
-    return totals.select(F.lit(name).alias("export_name"), "*")
+    figures = F.count("*").alias("row_count"), total_or_zero(amount).alias("control_total")
+    return exported.groupBy("dbid").agg(*figures).select(F.lit(name).alias("export_name"), "*")
 
 
 def crm_job_details(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Hand the CRM the claim, policy and site of every field-operations job id, even if ids share a number."""
     details = current_documents(read_source(spark, source_dir, "ops_feed"), "job_detail", "job_id", JOB_FIELDS)
-    return publish("exports/crm/job_details", details, settings)
+    return export("crm/job_details", details, settings)
 
 
 def crm_external_participants(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Hand the CRM the outside companies of each job, paired with their contact people."""
     pairs = outside_pairs(read_source(spark, source_dir, "ops_feed"))
-    return publish("exports/crm/external_participants", pairs, settings)
+    return export("crm/external_participants", pairs, settings)
 
 
 def crm_accounting_export(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Hand the CRM the current job master and the whole general ledger, and total what was written."""
     job_master, gl_txn = read_sources(spark, source_dir, "job_master", "gl_txn")
-    jobs, ledger = Warehouse(spark, settings).publish_all(
-        {"exports/crm/jobs": active_rows(job_master), "exports/crm/ledger": gl_txn}
-    )
-    return control_totals("jobs", jobs, F.col("revised_contract_amount")).union(
-        control_totals("ledger", ledger, or_zero("debit") + or_zero("credit"))
-    )
+    jobs, ledger = Warehouse(spark, settings).export_all({"crm/jobs": active_rows(job_master), "crm/ledger": gl_txn})
+    of_jobs = control_totals("jobs", jobs, F.col("revised_contract_amount"))
+    # The totals are taken now, so that they still describe this export when a later one has replaced it.
+    return materialize(of_jobs.union(control_totals("ledger", ledger, or_zero("debit") + or_zero("credit"))))

@@ -11,7 +11,7 @@ from tallybeam.operators.reshape import union_feeds
 from tallybeam.settings import DEFAULTS, Settings
 from tallybeam.sources.feeds import current_documents, current_items
 from tallybeam.sources.tables import read_source
-from tallybeam.storage.warehouse import Warehouse, publish
+from tallybeam.storage.warehouse import Warehouse, export
 
 
 def _address(path: str) -> Fields:
@@ -95,7 +95,7 @@ def find_top_parents(partner_companies: DataFrame) -> DataFrame:
 
 def crm_companies(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Hand the CRM the current record of each partner company, inactive ones included."""
-    return publish("exports/crm/companies", companies(read_source(spark, source_dir, "ops_feed")), settings)
+    return export("crm/companies", companies(read_source(spark, source_dir, "ops_feed")), settings)
 
 
 def company_hierarchy_roots(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -107,14 +107,14 @@ def crm_company_contacts(spark: SparkSession, source_dir: str, settings: Setting
     """Hand the CRM the current addresses, phone numbers and emails of each partner company."""
     ops_feed = read_source(spark, source_dir, "ops_feed")
     contacts = current_items(ops_feed, "company_contacts", "company_id", "contacts", COMPANY_CONTACT_FIELDS)
-    return publish("exports/crm/company_contacts", contacts, settings)
+    return export("crm/company_contacts", contacts, settings)
 
 
 def crm_individuals(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Hand the CRM the current record of each contact person, inactive ones included."""
     ops_feed = read_source(spark, source_dir, "ops_feed")
     people = current_documents(ops_feed, "individual_detail", "individual_id", INDIVIDUAL_FIELDS)
-    return publish("exports/crm/individuals", people, settings)
+    return export("crm/individuals", people, settings)
 
 
 def crm_locations_providers(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -125,8 +125,8 @@ def crm_locations_providers(spark: SparkSession, source_dir: str, settings: Sett
         return current_documents(ops_feed, feed, "entity_id", fields).withColumn("feed", F.lit(feed))
 
     providers = current("provider_detail", PROVIDER_FIELDS).withColumn("provider_id", F.col("entity_id"))
-    written = Warehouse(spark, settings).publish_all(
-        {"exports/crm/locations": current("location_detail", LOCATION_FIELDS), "exports/crm/providers": providers}
+    written = Warehouse(spark, settings).export_all(
+        {"crm/locations": current("location_detail", LOCATION_FIELDS), "crm/providers": providers}
     )
     both = """
         feed string, entity_id bigint, provider_id bigint, name string, is_active boolean, email string, phone string,

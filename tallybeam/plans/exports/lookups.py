@@ -17,7 +17,7 @@ from tallybeam.functions.text import join_strict
 from tallybeam.operators.versions import active_rows, live_rows
 from tallybeam.settings import DEFAULTS, Settings
 from tallybeam.sources.tables import read_source, records_of
-from tallybeam.storage.warehouse import Warehouse
+from tallybeam.storage.warehouse import export
 
 # The headings that each system expects. Columns without one, such as our row ids, are not sent.
 PROCUREMENT_HEADINGS = {
@@ -87,24 +87,24 @@ def project_changes(app_records: DataFrame, inactive_since: date) -> DataFrame:
 
 def _send(name: str, rows: DataFrame, headings: Mapping[str, str], settings: Settings) -> DataFrame:
     headed = rows.select(*(F.col(column).alias(headings[column]) for column in rows.columns if column in headings))
-    Warehouse(rows.sparkSession, settings).table(name, "csv").replace(headed)
+    export(name, headed, settings, "csv")
     return rows
 
 
 def procurement_job_export(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Send procurement the current jobs in its lookup format."""
     jobs = job_lookup(read_source(spark, source_dir, "job_master"))
-    return _send("exports/procurement/jobs", jobs, PROCUREMENT_HEADINGS, settings)
+    return _send("procurement/jobs", jobs, PROCUREMENT_HEADINGS, settings)
 
 
 def procurement_cost_code_export(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Send procurement every job cost code in its lookup format."""
     cost_codes = cost_code_lookup(read_source(spark, source_dir, "app_records"))
-    return _send("exports/procurement/cost_codes", cost_codes, PROCUREMENT_HEADINGS, settings)
+    return _send("procurement/cost_codes", cost_codes, PROCUREMENT_HEADINGS, settings)
 
 
 def payroll_project_export(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Send payroll the projects that hours can be booked to, and those that it should close."""
     inactive_since = settings.as_of - timedelta(days=settings.inactive_project_days)
     projects = project_changes(read_source(spark, source_dir, "app_records"), inactive_since)
-    return _send("exports/payroll/projects", projects, PAYROLL_HEADINGS, settings)
+    return _send("payroll/projects", projects, PAYROLL_HEADINGS, settings)

@@ -10,7 +10,7 @@ from tallybeam.operators.documents import Fields, day, flatten, identifier, item
 from tallybeam.settings import DEFAULTS, Settings
 from tallybeam.sources.feeds import current_documents, current_items
 from tallybeam.sources.tables import read_source
-from tallybeam.storage.warehouse import publish
+from tallybeam.storage.warehouse import export, publish
 
 SUMMARY_FEED = "accounting_summary"
 
@@ -102,12 +102,12 @@ def ops_accounting_summary(spark: SparkSession, source_dir: str, settings: Setti
 
 def ops_invoices(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Hand the CRM the current field-operations invoices."""
-    return publish("exports/crm/invoices", invoices(read_source(spark, source_dir, "ops_feed")), settings)
+    return export("crm/invoices", invoices(read_source(spark, source_dir, "ops_feed")), settings)
 
 
 def ops_invoice_lines(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Hand the CRM the lines of the current field-operations invoices."""
-    return publish("exports/crm/invoice_lines", invoice_lines(read_source(spark, source_dir, "ops_feed")), settings)
+    return export("crm/invoice_lines", invoice_lines(read_source(spark, source_dir, "ops_feed")), settings)
 
 
 def ops_payments(spark: SparkSession, source_dir: str) -> DataFrame:

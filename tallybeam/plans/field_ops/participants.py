@@ -13,7 +13,7 @@ from tallybeam.settings import DEFAULTS, Settings
 from tallybeam.sources.feeds import current_items, deliveries, newest_filled
 from tallybeam.sources.tables import read_source
 from tallybeam.storage.scratch import materialize
-from tallybeam.storage.warehouse import publish
+from tallybeam.storage.warehouse import export
 
 STAFF_FIELDS = {
     "participant_id": identifier("ID"),
@@ -118,7 +118,7 @@ def first_outside_parties(ops_feed: DataFrame) -> DataFrame:
 def internal_participants(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Hand the CRM each job's current staff, one person and role per row."""
     members = staff_members(read_source(spark, source_dir, "ops_feed"))
-    return publish("exports/crm/internal_participants", members, settings)
+    return export("crm/internal_participants", members, settings)
 
 
 def participants_pivot(spark: SparkSession, source_dir: str, trim_numbers: bool = False) -> DataFrame:

@@ -1,73 +1,81 @@
 """The history of each job's estimate and cost totals, kept from summaries that arrive out of order.
 
 Two tables are stored. One keeps every version received, even one that changed nothing: a late version
-may land just before it and turn it into a change. The other is the history, in which a batch rewrites
-only the jobs that it touches.
+may land just before it and turn it into a change. The other is the history. Both are partitioned by ranges
+of job ids, and a batch reads and rewrites only the ranges that it has jobs in.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybeam.functions.dates import moment
 from tallybeam.operators.documents import extract
 from tallybeam.operators.intervals import validity_periods
-from tallybeam.operators.joins import having_match
+from tallybeam.operators.joins import having_match, lacking_match
 from tallybeam.plans.field_ops.accounting import SUMMARY_FEED, SUMMARY_FIELDS
 from tallybeam.settings import DEFAULTS, Settings
 from tallybeam.sources.feeds import deliveries
-from tallybeam.sources.tables import read_source
+from tallybeam.sources.landing import first_landing, landed_files, landed_since
+from tallybeam.sources.tables import read_source, source_path
+from tallybeam.storage.partitions import by_id_range
+from tallybeam.storage.scratch import materialize
 from tallybeam.storage.warehouse import Warehouse
 
 TRACKED_FIELDS = {name: SUMMARY_FIELDS[name] for name in ("total_estimates", "total_job_cost")}
 
 
-def history_of(versions: DataFrame) -> DataFrame:
-    """One row for each period in which a job's tracked totals stayed the same.
+def one_per_time(versions: DataFrame) -> DataFrame:
+    """Of a job's versions with the same time, the greatest payload counts, so that the order of arrival does not."""
+    return versions.groupBy("job_id", "modified").agg(F.max("payload").alias("payload"))
 
-    Of versions with the same time, the greatest payload counts, so that the order of arrival does not.
-    """
-    one_per_time = versions.groupBy("job_id", "modified").agg(F.max("payload").alias("payload"))
-    values = extract(one_per_time, "payload", TRACKED_FIELDS)
-    return validity_periods(values, ["job_id"], "modified", list(TRACKED_FIELDS))
+
+def history_of(versions: DataFrame) -> DataFrame:
+    """One row for each period in which a job's tracked totals stayed the same, from ``one_per_time`` rows."""
+    return validity_periods(extract(versions, "payload", TRACKED_FIELDS), ["job_id"], "modified", list(TRACKED_FIELDS))
 
 
 class SummaryHistory:
     """The stored history of one target."""
 
     def __init__(self, warehouse: Warehouse) -> None:
-        self.versions = warehouse.table("state/summary_versions")
-        self.history = warehouse.table("prepared/summary_history")
+        self.versions = warehouse.table("state/summary_versions", by_id_range("job_id"))
+        self.history = warehouse.table("prepared/summary_history", by_id_range("job_id"))
 
-    def merged_through(self) -> datetime | None:
-        position = self.history.position()
-        return datetime.fromisoformat(position) if position else None
+    def exists(self) -> bool:
+        return self.versions.exists() and self.history.exists()
 
-    def merge(self, summaries: DataFrame, synced_through: datetime) -> None:
+    def merge(self, summaries: DataFrame) -> None:
         """Splice a batch of ``ops_feed`` rows into the history. Merging them again changes nothing."""
         arrived = deliveries(summaries, SUMMARY_FEED, "job_id").where(F.isnotnull("modified"))
-        position = synced_through.isoformat()
-        if self.versions.position() != position:
-            self.versions.append(arrived, position)
-        touched = having_match(self.versions.read(), arrived, "job_id")
-        self.history.merge(history_of(touched), ["job_id"], position)
+        touched = self.versions.partitions_of(arrived)
+        known = self.versions.read(touched).union(arrived) if self.versions.exists() else arrived
+        self.versions.replace_partitions(one_per_time(known), touched)
+
+        periods = history_of(having_match(self.versions.read(touched), arrived, "job_id"))
+        if self.history.exists():
+            periods = periods.union(lacking_match(self.history.read(touched), arrived, "job_id"))
+        self.history.replace_partitions(periods, touched)
 
 
 def summary_history_merge(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Bring the history of job summaries up to date, taking one year of arrivals at a time."""
-    stored = SummaryHistory(Warehouse(spark, settings))
-    pending = read_source(spark, source_dir, "ops_feed").where(F.col("feed") == SUMMARY_FEED)
-    if reached := stored.merged_through():
-        pending = pending.where(F.col("synced") > moment(reached))
-
-    years = pending.groupBy(F.year("synced").alias("year")).agg(F.max("synced").alias("last_synced"))
-    for year, last_synced in sorted(years.collect()):
-        in_year = F.col("synced").between(moment(datetime(year, 1, 1)), moment(last_synced))
-        stored.merge(pending.where(in_year), last_synced)
-    if not stored.history.exists():
+    """Bring the history of job summaries up to date, taking one year of arrivals at a time.
+
+    Reading starts at the oldest file that no finished run has seen. The files are recorded last, so a run
+    that was stopped is simply repeated.
+    """
+    warehouse = Warehouse(spark, settings)
+    stored, merged_files = SummaryHistory(warehouse), warehouse.table("state/summary_files")
+    files = unseen = landed_files(spark, source_path(source_dir, "ops_feed"))
+    if merged_files.exists() and stored.exists():
+        unseen = files.join(merged_files.read(), "file", "left_anti")
+    pending = landed_since(read_source(spark, source_dir, "ops_feed"), first_landing(unseen))
+    pending = materialize(pending.where(F.col("feed") == SUMMARY_FEED))
+
+    for (year,) in sorted(pending.select(F.year("synced")).distinct().collect()):
+        stored.merge(pending.where(F.year("synced") == year))
+    if not stored.exists():
         # Nothing has arrived yet; readers get an empty history rather than none.
-        stored.merge(pending, datetime.min)
+        stored.merge(pending)
+    merged_files.replace(files)
     return stored.history.read()

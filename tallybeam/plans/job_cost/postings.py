@@ -49,6 +49,11 @@ def clean_postings(job_cost_txn: DataFrame) -> DataFrame:
     )
 
 
+def posting_partition() -> Column:
+    """Published postings are partitioned by accounting year."""
+    return F.year("accounting_date")
+
+
 def read_postings(spark: SparkSession, source_dir: str) -> DataFrame:
     return clean_postings(read_source(spark, source_dir, "job_cost_txn"))
 
@@ -99,7 +104,7 @@ def count_division_activity(postings: DataFrame) -> DataFrame:
 
 def job_cost_lines(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the clean job-cost postings, which most cost and revenue reports start from."""
-    return publish("raw/job_cost_lines", read_postings(spark, source_dir), settings)
+    return publish("raw/job_cost_lines", read_postings(spark, source_dir), settings, posting_partition())
 
 
 def job_vendor_lists(spark: SparkSession, source_dir: str) -> DataFrame:

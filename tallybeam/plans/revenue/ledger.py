@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybeam.functions import indicator
+from tallybeam.functions.codes import job_year
 from tallybeam.functions.dates import month_start
 from tallybeam.functions.money import as_total, or_zero
 from tallybeam.operators.windows import before, spread, whole
@@ -37,6 +38,11 @@ _INCREMENTS = {"incremental_revenue": "jtd_revenue", "incremental_cost": "jtd_co
 _POSITION = ("month_revenue", "overbilled", "underbilled")
 
 
+def ledger_partition() -> Column:
+    """The published ledger is partitioned by the year in the job number, as new postings mostly concern young jobs."""
+    return job_year("job")
+
+
 def _report(rows: DataFrame, *names: str) -> DataFrame:
     derived = {name: as_total(name) for name in ("cost_amount", *_INCREMENTS, *_POSITION)}
     derived["estimated_cost"] = expected_cost("contract_value")
@@ -190,7 +196,7 @@ def earned_revenue(spark: SparkSession, source_dir: str, settings: Settings = DE
 def revenue_model(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the percent-of-completion revenue ledger, with flags on overrun and stalled jobs."""
     ledger = revenue_ledger(RevenueInputs.read(spark, source_dir, settings), settings.as_of, settings.revenue)
-    return publish(LEDGER_TABLE, ledger, settings)
+    return publish(LEDGER_TABLE, ledger, settings, ledger_partition())
 
 
 def over_under_billing(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -1,8 +1,8 @@
 """Keeping the stored revenue ledger current without recalculating every job.
 
 A posting may be dated months back, and then changes all later entries of its job, but never another
-job's. So each arrival recalculates the jobs that it has postings for, from their whole history. A change
-to any other input can affect every job, and leads to a full rebuild instead.
+job's. The same goes for a change to a job's master or its unposted invoices. So each arrival recalculates
+the jobs that it touches, from their whole history, and rewrites only their partitions.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date, datetime, timedelta
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +18,12 @@ from pyspark.sql import functions as F
 from tallybeam.functions.dates import moment
 from tallybeam.operators.joins import attach
 from tallybeam.plans.job_cost.postings import clean_postings
+from tallybeam.plans.revenue.changes import changed_jobs, index_postings, job_digests
 from tallybeam.plans.revenue.events import RevenueInputs
-from tallybeam.plans.revenue.ledger import LEDGER_TABLE, revenue_ledger
+from tallybeam.plans.revenue.ledger import LEDGER_TABLE, ledger_partition, revenue_ledger
 from tallybeam.settings import DEFAULTS, Settings
-from tallybeam.sources.tables import input_stamp, read_source
+from tallybeam.sources.landing import first_landing, landed_files, landed_since
+from tallybeam.sources.tables import read_source, source_path
 from tallybeam.storage.scratch import materialize
 from tallybeam.storage.warehouse import Warehouse
 
@@ -28,42 +31,68 @@ from tallybeam.storage.warehouse import Warehouse
 class IncrementalLedger:
     """The stored revenue ledger of one target.
 
-    It records, in the same commit as its rows, the sync time up to which it holds the postings. The next
-    arrival starts from there, also after a stop, and one that was already applied is skipped.
+    It records, in the same commit as its rows, the sync time up to which it holds the postings, and the
+    version of the job digests that it was calculated from. An arrival touches the jobs with postings synced
+    since then and those whose digest has changed. This holds after a stop too, and an arrival that was
+    already applied touches nothing.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, settings: Settings) -> None:
-        self.table = Warehouse(spark, settings).table(LEDGER_TABLE)
+        warehouse = Warehouse(spark, settings)
+        self.table = warehouse.table(LEDGER_TABLE, ledger_partition())
         self._settings = settings
+        # The files are listed first, so that one that lands meanwhile still counts as new next time.
+        files = landed_files(spark, source_path(source_dir, "job_cost_txn"))
         self._job_cost_txn = read_source(spark, source_dir, "job_cost_txn")
         self._inputs = RevenueInputs.read(spark, source_dir, settings)
-        self._stamp = input_stamp(spark, source_dir, ("job_master", "ap_history", "cost_rate_bands"), settings)
+        self._index = index_postings(self._job_cost_txn, files, warehouse.table("state/posting_files"))
+
+        self._digests = warehouse.table("state/job_digests")
+        self._stamp = f"{self._digests.version() + 1} {uuid4().hex}"
+        digests = job_digests(self._index, self._inputs, settings.as_of, settings.revenue)
+        self._digests.replace(digests, stamp=self._stamp)
 
     def is_outdated(self) -> bool:
-        """Whether the table was built from other inputs, or by a job that recorded no sync time."""
-        return self.table.exists() and not self.table.has_stamp(self._stamp)
+        """Whether the table was built by another job, or the digests that it was built from are lost."""
+        return self.table.exists() and self._built_from() is None
 
     def end_of_postings(self) -> datetime:
-        last_synced = self._job_cost_txn.agg(F.max("synced")).first()[0] or datetime.min
+        last_synced = self._index.agg(F.max("last_synced")).first()[0] or datetime.min
         return last_synced + timedelta(microseconds=1)
 
     def advance(self, until: datetime) -> None:
-        """Bring the table up to the postings that were synced before ``until``."""
-        position = until.isoformat()
-        known = self._job_cost_txn.where(F.col("synced") < moment(until))
-        inputs = replace(self._inputs, postings=clean_postings(known))
-        if not self.table.has_stamp(self._stamp):
-            self.table.replace(self._ledger(inputs), position, self._stamp)
-        elif not self.table.has_applied(position):
-            since = datetime.fromisoformat(self.table.position())
-            # A row that arrives deleted touches its job too, since it withdraws an earlier posting.
-            touched = materialize(known.where(F.col("synced") >= moment(since)).select("job").distinct())
-            affected = RevenueInputs(
-                postings=attach(inputs.postings, touched, "job", "left_semi"),
-                unposted=attach(inputs.unposted, touched, "job", "left_semi"),
-                terms=attach(inputs.terms, touched, "job", "left_semi"),
-            )
-            self.table.merge(self._ledger(affected), ["job"], position, touched)
+        """Bring the table up to the postings that were synced before ``until``. It never goes back."""
+        built_from = self._built_from()
+        if built_from is None:
+            postings = clean_postings(self._job_cost_txn.where(F.col("synced") < moment(until)))
+            self.table.replace(self._ledger(replace(self._inputs, postings=postings)), until.isoformat(), self._stamp)
+            return
+
+        since = datetime.fromisoformat(self.table.position())
+        until = max(until, since)
+        recent = self._postings_in(self._index.where(F.col("last_synced") >= moment(since)), until)
+        arrived = recent.where(F.col("synced") >= moment(since)).select("job")
+        touched = materialize(arrived.union(changed_jobs(built_from, self._digests.read())).distinct())
+        if partitions := self.table.partitions_of(touched):
+
+            def of_touched(rows: DataFrame) -> DataFrame:
+                return attach(rows, touched, "job", "left_semi")
+
+            postings = clean_postings(self._postings_in(of_touched(self._index), until))
+            affected = RevenueInputs(*map(of_touched, (postings, self._inputs.unposted, self._inputs.terms)))
+            rows = self._ledger(affected).union(attach(self.table.read(partitions), touched, "job", "left_anti"))
+            self.table.replace_partitions(rows, partitions, until.isoformat(), self._stamp)
+
+    def _built_from(self) -> DataFrame | None:
+        if self.table.position() is None:
+            return None
+        stamp = self.table.commit().stamp
+        version = int(stamp.split()[0])
+        return self._digests.read(version=version) if self._digests.has_stamp(stamp, version) else None
+
+    def _postings_in(self, index_rows: DataFrame, until: datetime) -> DataFrame:
+        """The postings synced before ``until``, without the files that are older than all those of ``index_rows``."""
+        return landed_since(self._job_cost_txn, first_landing(index_rows)).where(F.col("synced") < moment(until))
 
     def _ledger(self, inputs: RevenueInputs) -> DataFrame:
         return revenue_ledger(inputs, self._settings.as_of, self._settings.revenue)
@@ -96,6 +125,7 @@ def revenue_incremental_refresh(
     end = ledger.end_of_postings()
     if not ledger.is_outdated():
         for cutoff in sorted(monthly_cutoffs(settings.as_of) if cutoffs is None else cutoffs):
-            ledger.advance(min(cutoff, end))
+            if cutoff < end and not ledger.table.has_applied(cutoff.isoformat()):
+                ledger.advance(cutoff)
     ledger.advance(end)
     return latest_entries(ledger.table.read())

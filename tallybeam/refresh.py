@@ -13,7 +13,7 @@ from tallybeam.plans.field_ops.conversion import sales_view
 from tallybeam.plans.field_ops.job_records import job_details
 from tallybeam.plans.field_ops.participants import first_outside_parties
 from tallybeam.plans.field_ops.views import FieldOps
-from tallybeam.plans.job_cost.postings import clean_postings
+from tallybeam.plans.job_cost.postings import clean_postings, posting_partition
 from tallybeam.plans.job_cost.vendor_invoices import current_cost, open_cost_last_sunday
 from tallybeam.plans.jobs.job_tables import enrich_jobs, read_all_jobs
 from tallybeam.plans.ledger.balances import monthly_balances
@@ -23,7 +23,7 @@ from tallybeam.plans.people.headcount import roster
 from tallybeam.plans.receivables.headers import all_headers, main_headers
 from tallybeam.plans.receivables.invoices import invoiced_amounts, payments
 from tallybeam.plans.revenue.events import RevenueInputs, read_job_terms
-from tallybeam.plans.revenue.ledger import revenue_ledger
+from tallybeam.plans.revenue.ledger import ledger_partition, revenue_ledger
 from tallybeam.settings import DEFAULTS, Settings
 from tallybeam.sources.sheets import Sheet
 from tallybeam.sources.tables import SCHEMAS, check_sources, input_stamp, read_source
@@ -32,6 +32,8 @@ from tallybeam.storage.warehouse import Warehouse, run_together
 RAW, PREPARED = "raw", "prepared"
 REPORT_TABLE = "state/refresh_report"
 
+_PARTITIONS = {"job_cost_lines": posting_partition, "revenue_model": ledger_partition}
+
 
 class _Refresh:
     """One refresh, which may take several attempts.
@@ -63,7 +65,7 @@ class _Refresh:
         return self.warehouse.publish(REPORT_TABLE, reduce(DataFrame.union, counts).coalesce(1))
 
     def _publish(self, layer: str, name: str, plan: Callable[[], DataFrame]) -> DataFrame:
-        table = self.warehouse.table(f"{layer}/{name}")
+        table = self.warehouse.table(f"{layer}/{name}", _PARTITIONS[name]() if name in _PARTITIONS else None)
         if not table.has_stamp(self._stamp):
             table.replace(plan(), stamp=self._stamp)
         if layer == RAW:

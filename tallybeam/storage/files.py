@@ -23,6 +23,11 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._system.exists(self._hadoop_path(self._root, name))
 
+    def names(self) -> list[str]:
+        """What the folder holds; nothing if it does not exist."""
+        listed = self._system.listStatus(self._root) if self._system.exists(self._root) else ()
+        return sorted(status.getPath().getName() for status in listed)
+
     def is_file(self, name: str) -> bool:
         return self._system.getFileStatus(self._hadoop_path(self._root, name)).isFile()
 
@@ -45,11 +50,17 @@ class Folder:
 
     def add_bytes(self, name: str, content: bytes) -> None:
         """Create a file that readers see either whole or not at all."""
-        draft = self._hadoop_path(self._root, f"_draft-{uuid4().hex}")
-        stream = self._system.create(draft, False)
+        draft = f"_draft-{uuid4().hex}"
+        stream = self._system.create(self._hadoop_path(self._root, draft), False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if self.has(name) or not self._system.rename(draft, self._hadoop_path(self._root, name)):
-            raise FileExistsError(f"another writer has created {name} in {self._root.toString()}")
+        self.move(draft, name)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file or folder. Nothing is ever replaced."""
+        old, new = (self._hadoop_path(self._root, each) for each in (name, new_name))
+        self._system.mkdirs(new.getParent())
+        if self._system.exists(new) or not self._system.rename(old, new):
+            raise FileExistsError(f"another writer has created {new_name} in {self._root.toString()}")

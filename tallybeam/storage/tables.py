@@ -1,9 +1,9 @@
-"""Tables that change all at once.
+"""Parquet tables that change all at once.
 
-Spark writes each change to a new folder. A small numbered JSON file under ``_commits`` then lists
-the folders that make up the table, and readers follow the highest number. A job that stops half-way
-therefore leaves the table as it was. Nothing is overwritten or deleted, so running readers are never
-disturbed either. A table takes one writer at a time.
+Spark writes each change to a new folder, partitioned in the ordinary way. A small numbered JSON file under
+``_commits`` then names the current folder of every partition, and readers follow the highest number. A job
+that stops half-way therefore leaves the table as it was. Nothing is overwritten or deleted, so running
+readers are never disturbed either. A table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -11,16 +11,14 @@ from __future__ import annotations
 import json
 import logging
 import posixpath
-from collections.abc import Sequence
+from collections.abc import Collection
 from dataclasses import asdict, dataclass, replace
-from functools import reduce
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import StructType
 
-from tallybeam.operators.joins import attach
 from tallybeam.storage.files import Folder
 
 log = logging.getLogger(__name__)
@@ -28,44 +26,31 @@ log = logging.getLogger(__name__)
 # How far a feed has been applied: a batch number, or a time in ISO form.
 Position = int | str
 
-# Merges are stored as layers over the last full copy. Beyond this many, they are folded into it.
-MAX_LAYERS = 16
-
-_CSV = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-}
-_WRITE_OPTIONS = {"parquet": {}, "csv": _CSV}
-# A null marker that never occurs keeps Spark from reading quoted empty text as null.
-_READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "multiLine": True, "nullValue": "\0"}}
+_PARTITION = "part"
+_WHOLE = "all"
 
 
 @dataclass(frozen=True)
 class Commit:
     """One state of a table.
 
-    ``folders`` are relative to the table, so that a warehouse can be moved or copied. With ``keys``, a
-    later folder replaces the earlier rows of its keys. ``stamp`` tells a job that comes back to the
-    table what it was built from.
+    ``folders`` are by partition, and relative to the table so that a warehouse can be moved or copied.
+    ``stamp`` tells a job that comes back to the table what it was built from.
     """
 
-    folders: list[str]
+    folders: dict[str, str]
     schema: dict
-    keys: list[str]
     position: Position | None
     stamp: str | None
 
 
 class Table:
-    """A Parquet or CSV table in a folder of its own."""
+    """A table in a folder of its own. Writers give the ``partition`` of a row, which must have few values."""
 
-    def __init__(self, spark: SparkSession, location: str, file_format: str = "parquet") -> None:
+    def __init__(self, spark: SparkSession, location: str, partition: Column | None = None) -> None:
         self.spark = spark
         self.location = location
-        self.file_format = file_format
+        self._partition = None if partition is None else _folder_name(partition)
         self._commits = Folder(spark, f"{location}/_commits")
         self._version = 0
 
@@ -80,66 +65,80 @@ class Table:
                 stride //= 2
         return self._version
 
-    def current(self) -> Commit | None:
-        """The newest commit, or None if the table was never written."""
-        version = self.version()
-        return Commit(**json.loads(self._commits.read_text(_commit_name(version)))) if version else None
+    def commit(self, version: int | None = None) -> Commit | None:
+        """The commit of that number, or else the newest; None if there is no such commit."""
+        name = _commit_name(version or self.version())
+        return Commit(**json.loads(self._commits.read_text(name))) if self._commits.has(name) else None
 
     def exists(self) -> bool:
         return self.version() > 0
 
     def position(self) -> Position | None:
         """The position that the last write recorded, from which an incremental job resumes."""
-        commit = self.current()
+        commit = self.commit()
         return commit.position if commit else None
 
-    def has_stamp(self, stamp: str) -> bool:
-        commit = self.current()
+    def has_stamp(self, stamp: str, version: int | None = None) -> bool:
+        commit = self.commit(version)
         return commit is not None and commit.stamp == stamp
 
     def has_applied(self, position: Position) -> bool:
         reached = self.position()
         return reached is not None and position <= reached
 
-    def folders(self) -> list[str]:
-        """Where the current files are, for readers other than Spark."""
-        return [self._resolve(folder) for folder in self._published().folders]
+    def folders(self) -> dict[str, str]:
+        """Where the current files of each partition are."""
+        return {name: self._resolve(folder) for name, folder in self._published().folders.items()}
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        if self._partition is None:
+            return {_WHOLE}
+        return {name for (name,) in rows.select(self._partition).distinct().collect()}
 
-    def read(self) -> DataFrame:
-        commit = self._published()
-        if commit.keys:
-            return self._read_layers(commit)
-        return self._load(commit.folders, StructType.fromJson(commit.schema))
+    def read(self, partitions: Collection[str] | None = None, version: int | None = None) -> DataFrame:
+        """The whole table, or only the named partitions; as it is now, or as an earlier ``version`` had it."""
+        commit = self._published(version)
+        schema = StructType.fromJson(commit.schema)
+        folders = [folder for name, folder in commit.folders.items() if partitions is None or name in partitions]
+        if not folders:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*map(self._resolve, folders))
 
     def replace(self, rows: DataFrame, position: Position | None = None, stamp: str | None = None) -> None:
         """Make ``rows`` the whole content of the table."""
-        self._commit(Commit([self._write(rows)], rows.schema.jsonValue(), [], position, stamp))
-
-    def append(self, rows: DataFrame, position: Position | None = None) -> None:
-        self._extend(rows, rows, [], position)
+        self._commit(Commit(self._write(rows), rows.schema.jsonValue(), position, stamp))
 
-    def merge(
-        self, rows: DataFrame, keys: Sequence[str], position: Position | None = None, touched: DataFrame | None = None
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Collection[str], position: Position | None = None, stamp: str | None = None
     ) -> None:
-        """Replace all stored rows of the keys found in ``rows``. Only the new rows are written.
-
-        Keys listed in ``touched`` lose their stored rows even if ``rows`` has none for them.
-        """
-        layer = rows
-        if touched is not None:
-            layer = rows.unionByName(touched.select(*keys, F.lit(True).alias("_marker")), allowMissingColumns=True)
-        self._extend(rows, layer, list(keys), position)
-        commit = self._published()
-        if len(commit.folders) > MAX_LAYERS:
-            self.replace(self.read(), position, commit.stamp)
+        """Make ``rows`` the content of the named partitions. The others are neither read nor written."""
+        commit, based_on = self.commit(), self._version
+        kept = {}
+        if commit is not None:
+            stored = {field.name: field.dataType.simpleString() for field in StructType.fromJson(commit.schema)}
+            if dict(rows.dtypes) != stored:
+                raise ValueError(f"{self.location} has the columns {stored}, not {dict(rows.dtypes)}")
+            kept = {name: folder for name, folder in commit.folders.items() if name not in partitions}
+        written = self._write(rows, gather=True)
+        if strays := written.keys() - partitions:
+            raise ValueError(f"rows for {self.location} lie outside the named partitions, in {sorted(strays)}")
+        self._commit(Commit(kept | written, rows.schema.jsonValue(), position, stamp), based_on)
 
     def mirror(self, original: Table) -> None:
         """Show the present content of ``original`` under this name, without copying it."""
         commit, way = original._published(), posixpath.relpath(original.location, self.location)
-        self._commit(replace(commit, folders=[f"{way}/{folder}" for folder in commit.folders]))
-
-    def _published(self) -> Commit:
-        commit = self.current()
+        self._commit(replace(commit, folders={name: f"{way}/{folder}" for name, folder in commit.folders.items()}))
+
+    def expired_folders(self, versions_kept: int = 2) -> list[str]:
+        """The written folders that none of the last commits uses, for a retention job to remove."""
+        newest = self.version()
+        recent = (self._published(version) for version in range(max(newest - versions_kept, 0) + 1, newest + 1))
+        used = {folder.split("/")[0] for commit in recent for folder in commit.folders.values()}
+        written = (name for name in Folder(self.spark, self.location).names() if name[:8].isdigit())
+        return [self._resolve(name) for name in written if int(name[:8]) <= newest and name not in used]
+
+    def _published(self, version: int | None = None) -> Commit:
+        commit = self.commit(version)
         if commit is None:
             raise FileNotFoundError(f"no table has been published at {self.location}")
         return commit
@@ -150,47 +149,34 @@ class Table:
             location, folder = posixpath.dirname(location), folder.removeprefix("../")
         return f"{location}/{folder}"
 
-    def _extend(self, rows: DataFrame, layer: DataFrame, keys: list[str], position: Position | None) -> None:
-        commit = self.current()
-        if commit is None:
-            self.replace(rows, position)
-            return
-        if len(commit.folders) > 1 and commit.keys != keys:
-            raise ValueError(f"{self.location} is merged on {commit.keys}, not on {keys}")
-        stored = {field.name: field.dataType.simpleString() for field in StructType.fromJson(commit.schema)}
-        if dict(rows.dtypes) != stored:
-            raise ValueError(f"{self.location} has the columns {stored}, not {dict(rows.dtypes)}")
-        based_on = self._version
-        folders = [*commit.folders, self._write(layer)]
-        self._commit(replace(commit, folders=folders, keys=keys, position=position), based_on)
-
-    def _read_layers(self, commit: Commit) -> DataFrame:
-        """Each key's rows from the last layer that mentions it. A marker row mentions a key without being data."""
-        schema = StructType.fromJson(commit.schema).add("_marker", BooleanType())
-        layers = [
-            self._load([folder], schema).withColumn("_layer", F.lit(number))
-            for number, folder in enumerate(commit.folders)
-        ]
-        replaced = reduce(DataFrame.union, layers[1:]).groupBy(*commit.keys).agg(F.max("_layer").alias("_newest"))
-        older = attach(reduce(DataFrame.union, layers[:-1]), replaced, commit.keys, nulls_match=True)
-        standing = older.where(F.col("_newest").isNull() | (F.col("_layer") == F.col("_newest"))).drop("_newest")
-        return standing.unionByName(layers[-1]).where(F.col("_marker").isNull()).drop("_marker", "_layer")
-
-    def _load(self, folders: list[str], schema: StructType) -> DataFrame:
-        paths = [self._resolve(folder) for folder in folders]
-        return self.spark.read.load(paths, self.file_format, schema, **_READ_OPTIONS[self.file_format])
-
-    def _write(self, rows: DataFrame) -> str:
+    def _write(self, rows: DataFrame, gather: bool = False) -> dict[str, str]:
+        """``gather`` spends a shuffle on keeping the files of each partition few; a large one is still split."""
         folder = f"{self.version() + 1:08d}-{uuid4().hex[:8]}"
-        rows.write.save(self._resolve(folder), self.file_format, **_WRITE_OPTIONS[self.file_format])
-        return folder
+        path = self._resolve(folder)
+        if self._partition is None:
+            rows.write.parquet(path)
+            return {_WHOLE: folder}
+        rows = rows.withColumn(_PARTITION, self._partition)
+        (rows.hint("rebalance", _PARTITION) if gather else rows).write.parquet(path, partitionBy=_PARTITION)
+        made = (name for name in Folder(self.spark, path).names() if name.startswith(f"{_PARTITION}="))
+        return {name.partition("=")[2]: f"{folder}/{name}" for name in made}
 
     def _commit(self, commit: Commit, based_on: int | None = None) -> None:
         """A commit that builds on a version fails if another writer has moved the table on since."""
-        version = (based_on or self.version()) + 1
+        version = (self.version() if based_on is None else based_on) + 1
         self._commits.add_text(_commit_name(version), json.dumps(asdict(commit)))
         log.info("published version %d of %s", version, self.location)
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
+
+
+def _folder_name(partition: Column) -> Column:
+    """Values that differ only in characters unfit for a path share a partition, as do null and empty ones."""
+    name = F.regexp_replace(partition.cast("string"), "[^0-9A-Za-z-]", "_")
+    return F.coalesce(F.nullif(name, F.lit("")), F.lit("none"))
+
+
 def _commit_name(version: int) -> str:
     return f"{version:08d}.json"

@@ -3,7 +3,8 @@
 ``raw/``       one source system, cleaned
 ``prepared/``  what reports read
 ``reports/``   results saved from the command line
-``exports/``   input folders of the CRM, procurement and payroll systems
+``exports/``   input folders of the CRM, procurement and payroll systems, as plain Parquet or CSV
+``archive/``   the exports that later ones have replaced
 ``rejected/``  input that could not be used, with the reason
 ``models/``    trained models and their held-out scores
 ``state/``     what incremental and streaming jobs need in order to resume
@@ -15,11 +16,13 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from typing import TypeVar
+from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallybeam.settings import Settings
+from tallybeam.storage.files import Folder
 from tallybeam.storage.scratch import new_folder
 from tallybeam.storage.tables import Table
 
@@ -27,6 +30,17 @@ T = TypeVar("T")
 
 _CONCURRENT_ACTIONS = 6
 
+_CSV = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+_WRITE_OPTIONS = {"parquet": {}, "csv": _CSV}
+# A null marker that never occurs keeps Spark from reading quoted empty text as null.
+_READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "multiLine": True, "nullValue": "\0"}}
+
 
 class Warehouse:
     """The tables of the target that ``settings`` names."""
@@ -38,12 +52,12 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def table(self, name: str, file_format: str = "parquet") -> Table:
-        return Table(self.spark, self.path(name), file_format)
+    def table(self, name: str, partition: Column | None = None) -> Table:
+        return Table(self.spark, self.path(name), partition)
 
-    def publish(self, name: str, rows: DataFrame) -> DataFrame:
+    def publish(self, name: str, rows: DataFrame, partition: Column | None = None) -> DataFrame:
         """Replace the table ``name`` with ``rows`` and return it as read back."""
-        table = self.table(name)
+        table = self.table(name, partition)
         table.replace(rows)
         return table.read()
 
@@ -51,10 +65,32 @@ class Warehouse:
         """Publish independent tables at the same time and return them in the order given."""
         return run_together(self.spark, (partial(self.publish, name, rows) for name, rows in tables.items()))
 
+    def export(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
+        """Make ``rows`` the only content of the plain folder ``exports/<name>``, and return it as read back.
+
+        The files are written elsewhere and moved in, so the receiving system never sees a part of them. The
+        export before them moves to ``archive/<name>``.
+        """
+        root, live, draft = Folder(self.spark, self.root), f"exports/{name}", f"state/exports/{uuid4().hex}"
+        rows.write.save(self.path(draft), file_format, **_WRITE_OPTIONS[file_format])
+        if root.has(live):
+            earlier = filter(str.isdigit, Folder(self.spark, self.path(f"archive/{name}")).names())
+            root.move(live, f"archive/{name}/{max(map(int, earlier), default=0) + 1:08d}")
+        root.move(draft, live)
+        return self.spark.read.load(self.path(live), file_format, rows.schema, **_READ_OPTIONS[file_format])
+
+    def export_all(self, exports: Mapping[str, DataFrame]) -> list[DataFrame]:
+        return run_together(self.spark, (partial(self.export, name, rows) for name, rows in exports.items()))
 
-def publish(name: str, rows: DataFrame, settings: Settings) -> DataFrame:
+
+def publish(name: str, rows: DataFrame, settings: Settings, partition: Column | None = None) -> DataFrame:
     """Publish the only table of a job and return it as read back."""
-    return Warehouse(rows.sparkSession, settings).publish(name, rows)
+    return Warehouse(rows.sparkSession, settings).publish(name, rows, partition)
+
+
+def export(name: str, rows: DataFrame, settings: Settings, file_format: str = "parquet") -> DataFrame:
+    """Write the only export of a job and return it as read back."""
+    return Warehouse(rows.sparkSession, settings).export(name, rows, file_format)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -3,4 +3,5 @@
 Accounting rows can arrive months late and must still count, so no watermark could ever evict state.
 The state therefore lives in the output tables, not in executor memory. Each table records the number
 of the last batch in the same commit as its rows, and a batch that is replayed after a stop is skipped.
+The tables are partitioned, and a batch reads and rewrites only the partitions that it changes.
 """

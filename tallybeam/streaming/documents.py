@@ -6,31 +6,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybeam.operators.documents import is_object
-from tallybeam.operators.joins import having_match
+from tallybeam.operators.joins import having_match, lacking_match
 from tallybeam.settings import DEFAULTS, Settings
+from tallybeam.storage.partitions import by_id_range
 from tallybeam.storage.warehouse import Warehouse
 from tallybeam.streaming.runner import catch_up, stream_source
-from tallybeam.streaming.sinks import append_once
+from tallybeam.streaming.sinks import append_once, cached
 
 _KEYS = ("feed", "entity_id")
+_VERSION = ("modified", "payload")
 
 
-def newer_documents(arrived: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """Each entity's best new delivery, if it beats the stored one.
+def newest_documents(arrived: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Each entity's best delivery, new or stored. Stored documents that nothing arrived for pass straight through.
 
     Equal times are decided by the payload, so the outcome does not depend on the order of arrival.
     """
-    version = F.struct("modified", "payload")
-    best = arrived.groupBy(*_KEYS).agg(F.max(version).alias("version"))
+    contenders = arrived.select(*_KEYS, *_VERSION)
     if stored is not None:
-        known = having_match(stored, arrived, _KEYS).select(*_KEYS, version.alias("known"))
-        best = best.join(known, list(_KEYS), "left").where(F.isnull("known") | (F.col("version") > F.col("known")))
-    return best.select(*_KEYS, "version.*")
+        contenders = contenders.unionByName(having_match(stored, arrived, _KEYS))
+    best = contenders.groupBy(*_KEYS).agg(F.max(F.struct(*_VERSION)).alias("version")).select(*_KEYS, "version.*")
+    return best if stored is None else best.unionByName(lacking_match(stored, arrived, _KEYS))
 
 
 def keep_latest_documents(ops_feed: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Upsert a stream of deliveries into ``raw/ops_latest``; unusable ones go to ``rejected/ops_feed``."""
-    latest, quarantine = warehouse.table("raw/ops_latest"), warehouse.table("rejected/ops_feed")
+    latest = warehouse.table("raw/ops_latest", F.concat_ws("-", "feed", by_id_range("entity_id")))
     reason = (
         F.when(F.isnull("modified"), "no version time")
         .when(F.isnull("payload"), "no payload")
@@ -40,13 +41,12 @@ def keep_latest_documents(ops_feed: DataFrame, warehouse: Warehouse) -> DataFram
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         if latest.has_applied(batch_id):
             return
-        batch.persist()
-        try:
-            append_once(quarantine, batch.where(F.isnotnull("reason")), batch_id)
-            stored = latest.read() if latest.exists() else None
-            latest.merge(newer_documents(batch.where(F.isnull("reason")), stored), _KEYS, batch_id)
-        finally:
-            batch.unpersist()
+        with cached(batch):
+            append_once(warehouse.path("rejected/ops_feed"), batch.where(F.isnotnull("reason")), batch_id)
+            arrived = batch.where(F.isnull("reason"))
+            touched = latest.partitions_of(arrived)
+            stored = latest.read(touched) if latest.exists() else None
+            latest.replace_partitions(newest_documents(arrived, stored), touched, batch_id)
 
     return catch_up(ops_feed.withColumn("reason", reason), latest, apply_batch)
 

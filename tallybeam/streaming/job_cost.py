@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallybeam.functions.dates import month_start
 from tallybeam.plans.job_cost.postings import BILLING_TYPE, COST_TYPES, is_type, usable_postings
 from tallybeam.settings import DEFAULTS, Settings
+from tallybeam.storage.partitions import by_month
 from tallybeam.storage.warehouse import Warehouse
 from tallybeam.streaming.runner import catch_up, stream_source
 from tallybeam.streaming.sinks import add_to_totals
@@ -18,7 +19,7 @@ _KEYS = ("dbid", "job", "month_start")
 
 def keep_job_totals(job_cost_txn: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Fold a stream of postings into ``prepared/job_cost_totals``. A late one counts in its own month."""
-    totals = warehouse.table("prepared/job_cost_totals")
+    totals = warehouse.table("prepared/job_cost_totals", by_month("month_start"))
     amounts = (
         usable_postings(job_cost_txn)
         .where(is_type(*COST_TYPES, BILLING_TYPE))

@@ -6,50 +6,51 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallybeam.functions.dates import month_start
-from tallybeam.functions.money import as_total, total, total_or_zero
-from tallybeam.operators.joins import having_match
-from tallybeam.operators.windows import so_far
+from tallybeam.functions.money import as_total, or_zero, total_or_zero
+from tallybeam.operators.windows import before
 from tallybeam.plans.ledger.accounts import BALANCE_SHEET
 from tallybeam.plans.ledger.balances import is_reportable
 from tallybeam.settings import DEFAULTS, Settings
+from tallybeam.storage.partitions import by_month
 from tallybeam.storage.warehouse import Warehouse
 from tallybeam.streaming.runner import catch_up, stream_source
+from tallybeam.streaming.sinks import add_to_totals, cached
 
 _SERIES = ("account_no", "account_title", "book_id", "currency", "entry_state")
 _COLUMNS = (*_SERIES, "account_type", "entry_date_at", "amount")
 _KEYS = (*_SERIES, "period_first_day")
 
 
-def restate(entries: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """The balances that new entries change: their own months, and all later months of their series."""
-    months = entries.groupBy(*_KEYS).agg(total_or_zero("amount").alias("net_amount"), F.lit(True).alias("is_new"))
-    if stored is not None:
-        known = having_match(stored, entries, _SERIES).select(*_KEYS, "net_amount", F.lit(False).alias("is_new"))
-        months = (
-            known.union(months)
-            .repartition(*_SERIES)
-            .groupBy(*_KEYS)
-            .agg(total("net_amount").alias("net_amount"), F.bool_or("is_new").alias("is_new"))
-        )
-    to_date = so_far(Window.partitionBy(*_SERIES).orderBy("period_first_day"))
-    return (
-        months.withColumn("ending_amount", as_total(F.sum("net_amount").over(to_date)))
-        .withColumn("is_changed", F.bool_or("is_new").over(to_date))
-        .where("is_changed")
-        .select(*_KEYS, "net_amount", "ending_amount")
-    )
+def restate(movements: DataFrame, totals: DataFrame) -> DataFrame:
+    """The balances of the last months, from all ``movements`` in them and each series' total over all time.
+
+    A month ends on the total less what came after it, so earlier months are not needed.
+    """
+    months = movements.groupBy(*_KEYS).agg(total_or_zero("amount").alias("net_amount"))
+    later = F.sum("net_amount").over(before(Window.partitionBy(*_SERIES).orderBy(F.desc("period_first_day"))))
+    ending = as_total(F.col("amount") - or_zero(later))
+    return months.join(totals, list(_SERIES)).select(*_KEYS, "net_amount", ending.alias("ending_amount"))
 
 
 def keep_balances(ledger_entry: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Fold a stream of ledger entries into ``prepared/balance_sheet``."""
-    balances = warehouse.table("prepared/balance_sheet")
+    """Fold a stream of ledger entries into ``prepared/balance_sheet``, from each batch's earliest month on."""
+    balances = warehouse.table("prepared/balance_sheet", by_month("period_first_day"))
+    # Like the checkpoint, the totals live inside the table, so that they are kept or dropped with it.
+    totals = warehouse.table("prepared/balance_sheet/_totals")
     entries = ledger_entry.where(is_reportable(BALANCE_SHEET)).select(
         *_SERIES, month_start("entry_date_at").alias("period_first_day"), "amount"
     )
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        if not balances.has_applied(batch_id):
-            balances.merge(restate(batch, balances.read() if balances.exists() else None), _KEYS, batch_id)
+        if balances.has_applied(batch_id):
+            return
+        with cached(batch) as movements:
+            add_to_totals(totals, movements, _SERIES, ["amount"], batch_id)
+            months = balances.partitions_of(movements)
+            if months and balances.exists():
+                months |= {month for month in balances.folders() if int(month) > min(map(int, months))}
+                movements = movements.union(balances.read(months).select(*_KEYS, "net_amount"))
+            balances.replace_partitions(restate(movements, totals.read()), months, batch_id)
 
     return catch_up(entries, balances, apply_batch)
 

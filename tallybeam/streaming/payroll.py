@@ -2,31 +2,35 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybeam.functions.dates import week_start
 from tallybeam.plans.people.payroll import decode_payroll
 from tallybeam.settings import DEFAULTS, Settings
 from tallybeam.sources.sheets import Sheet
+from tallybeam.storage.partitions import by_month
 from tallybeam.storage.warehouse import Warehouse, run_together
 from tallybeam.streaming.runner import catch_up, files_per_batch, land_once
-from tallybeam.streaming.sinks import add_to_totals, append_once
+from tallybeam.streaming.sinks import add_to_totals, append_once, cached
 
 _FEED = "payroll"
 _KEYS = ("job_number", "employee_type", "week_start")
 
+# A stored line can hold characters that a text file would take for the end of a line or for a byte order mark.
+_ESCAPES = {"%": "%25", "\n": "%0A", "\r": "%0D", "\ufeff": "%EF%BB%BF"}
+
 
 def stream_payroll_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The lines of the CSV files in ``landing_dir``, as a stream in the shape of ``sheet_lines``.
 
-    A large file may land in parts, in a folder called ``file_name=<name>``. Lines are read as text and
-    split later, so that a rejected one is kept exactly as it came. They have no line number.
+    A large file may land in parts, in a folder called ``file_name=<name>``. Each line is one record. Lines
+    are read as text and split later, so that a rejected one is kept exactly as it came. They have no number.
     """
-    batch_size = files_per_batch(spark.read.text(landing_dir))
-    lines = spark.readStream.option("maxFilesPerTrigger", batch_size).text(landing_dir)
+    lines = spark.readStream.option("maxFilesPerTrigger", files_per_batch(spark, landing_dir)).text(landing_dir)
     file_name = F.col("file_name" if "file_name" in lines.columns else "_metadata.file_name")
     return lines.select(
         file_name.cast("string").alias("file_name"),
@@ -38,30 +42,42 @@ def stream_payroll_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def keep_payroll(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Append a stream of lines to ``raw/payroll_lines`` and fold them into ``prepared/weekly_labour``."""
-    payroll, weekly = warehouse.table("raw/payroll_lines"), warehouse.table("prepared/weekly_labour")
-    quarantine = warehouse.table("rejected/payroll_lines")
+    weekly = warehouse.table("prepared/weekly_labour", by_month("week_start"))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         sheet = Sheet.parse(batch, _FEED)
         decoded = decode_payroll(sheet.accepted).drop("line_no")
         by_week = decoded.withColumn("week_start", week_start("date_worked"))
         writes = (
-            partial(append_once, quarantine, sheet.rejected.drop("line_no"), batch_id),
-            partial(append_once, payroll, decoded, batch_id),
+            partial(append_once, warehouse.path("rejected/payroll_lines"), sheet.rejected.drop("line_no"), batch_id),
+            partial(append_once, warehouse.path("raw/payroll_lines"), decoded, batch_id),
             partial(add_to_totals, weekly, by_week, _KEYS, ["hours", "wages"], batch_id),
         )
-        run_together(batch.sparkSession, writes)
+        with cached(sheet.lines):
+            run_together(batch.sparkSession, writes)
 
     return catch_up(lines, weekly, apply_batch)
 
 
+def _replaced(text: Column, pairs: Iterable[tuple[str, str]]) -> Column:
+    for old, new in pairs:
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
+
+
 def _write_as_files(sheet_lines: DataFrame, folder: str) -> None:
     """Turn stored payroll lines back into their files. A line stays one line, and a null one is blank."""
-    line = F.translate(F.coalesce("content", F.lit("")), "\r\n", "  ")
+    line = _replaced(F.coalesce("content", F.lit("")), _ESCAPES.items())
     lines = sheet_lines.where(F.col("feed") == _FEED).select("file_name", line.alias("value"))
     lines.hint("rebalance", "file_name").write.partitionBy("file_name").text(folder)
 
 
+def _replay(warehouse: Warehouse, source_dir: str) -> DataFrame:
+    lines = stream_payroll_lines(warehouse.spark, land_once(warehouse, source_dir, "sheet_lines", _write_as_files))
+    restored = _replaced(F.col("content"), [(code, plain) for plain, code in reversed(_ESCAPES.items())])
+    return lines.withColumn("content", restored)
+
+
 def stream_payroll_file_ingest(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, landing_dir: str | None = None
 ) -> DataFrame:
@@ -70,5 +86,5 @@ def stream_payroll_file_ingest(
     Without a ``landing_dir`` to watch, the payroll files held in ``sheet_lines`` are replayed.
     """
     warehouse = Warehouse(spark, settings)
-    landing_dir = landing_dir or land_once(warehouse, source_dir, "sheet_lines", _write_as_files)
-    return keep_payroll(stream_payroll_lines(spark, landing_dir), warehouse)
+    lines = stream_payroll_lines(spark, landing_dir) if landing_dir else _replay(warehouse, source_dir)
+    return keep_payroll(lines, warehouse)

@@ -7,12 +7,12 @@ from collections.abc import Callable, Sequence
 from math import ceil
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from tallybeam.sources.landing import landed_files
 from tallybeam.sources.tables import SCHEMAS, input_stamp, read_source, source_is_file, source_path
 from tallybeam.storage.files import Folder
-from tallybeam.storage.tables import Table
+from tallybeam.storage.tables import Table, no_rows
 from tallybeam.storage.warehouse import Warehouse
 
 # A backlog is worked off in about this many batches, or in more if they would exceed this many files.
@@ -22,8 +22,8 @@ _MAX_FILES_PER_BATCH = 10_000
 _CHECKPOINT = "_checkpoint"
 
 
-def files_per_batch(landed: DataFrame) -> int:
-    return max(1, min(ceil(len(landed.inputFiles()) / _BATCHES), _MAX_FILES_PER_BATCH))
+def files_per_batch(spark: SparkSession, folder: str) -> int:
+    return max(1, min(ceil(landed_files(spark, folder).count() / _BATCHES), _MAX_FILES_PER_BATCH))
 
 
 def land_once(warehouse: Warehouse, source_dir: str, source: str, write: Callable[[DataFrame, str], None]) -> str:
@@ -53,7 +53,7 @@ def stream_source(warehouse: Warehouse, source_dir: str, source: str, columns: S
     spark, schema = warehouse.spark, SCHEMAS[source]
     is_file = source_is_file(spark, source_dir, source)
     folder = land_once(warehouse, source_dir, source, cut_up) if is_file else source_path(source_dir, source)
-    batch_size = files_per_batch(spark.read.schema(schema).parquet(folder))
+    batch_size = files_per_batch(spark, folder)
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", batch_size).parquet(folder).select(*columns)
 
 
@@ -76,6 +76,5 @@ def catch_up(stream: DataFrame, table: Table, apply_batch: Callable[[DataFrame,
     finally:
         query.stop()
     if not table.exists():
-        no_rows = table.spark.range(0).select(*(F.lit(None).cast(kind).alias(name) for name, kind in stream.dtypes))
-        apply_batch(no_rows, -1)
+        apply_batch(no_rows(table.spark, stream.schema), -1)
     return table.read()

@@ -1,31 +1,44 @@
-"""Ways of writing a batch that do nothing if the table already has it."""
+"""Ways of writing a batch that do nothing if it is already there."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybeam.functions.money import total_or_zero
-from tallybeam.operators.joins import attach
-from tallybeam.storage.scratch import materialize
+from tallybeam.storage.files import Folder
 from tallybeam.storage.tables import Table
 
 
-def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
-    if not table.has_applied(batch_id):
-        table.append(rows, batch_id)
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows at hand for the length of a batch. What a lost executor held is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def append_once(location: str, rows: DataFrame, batch_id: int) -> None:
+    """Add the partition ``batch=<id>`` to a plain Parquet folder. It appears whole or not at all."""
+    folder, name, draft = Folder(rows.sparkSession, location), f"batch={batch_id}", f"_draft-{uuid4().hex}"
+    if not folder.has(name):
+        rows.write.parquet(f"{location}/{draft}")
+        folder.move(draft, name)
 
 
 def add_to_totals(table: Table, lines: DataFrame, keys: Sequence[str], amounts: Sequence[str], batch_id: int) -> None:
-    """Add a batch to each key's stored ``amounts`` and ``line_count``. Only the changed totals are written."""
+    """Add a batch to each key's stored ``amounts`` and ``line_count``, in only the partitions that it touches."""
     if table.has_applied(batch_id):
         return
     sums = [total_or_zero(name).alias(name) for name in amounts]
-    totals = lines.groupBy(*keys).agg(*sums, F.count("*").alias("line_count"))
-    if table.exists():
-        additions = materialize(totals)
-        stored = attach(table.read(), additions.select(*keys), keys, "left_semi", nulls_match=True)
-        totals = stored.unionByName(additions).groupBy(*keys).agg(*sums, F.sum("line_count").alias("line_count"))
-    table.merge(totals, keys, batch_id)
+    with cached(lines.groupBy(*keys).agg(*sums, F.count("*").alias("line_count"))) as totals:
+        touched = table.partitions_of(totals)
+        if table.exists():
+            both = table.read(touched).unionByName(totals)
+            totals = both.groupBy(*keys).agg(*sums, F.sum("line_count").alias("line_count"))
+        table.replace_partitions(totals, touched, batch_id)

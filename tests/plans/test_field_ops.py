@@ -10,7 +10,9 @@ from tallybeam.plans.field_ops.summary_history import SummaryHistory, summary_hi
 from tallybeam.sources.tables import read_source
 from tests.comparison import assert_same_rows, run_sql
 from tests.frames import tuples
+from tests.made_up_sources import write_source_file
 from tests.plans.rows import document
+from tests.untouched import left_alone, unreadable
 
 
 def numbered(job_id, number, day=1):
@@ -85,5 +87,16 @@ def test_a_late_version_splits_a_period_even_across_a_stop(spark, sources, setti
 def test_the_history_does_not_depend_on_the_batches(spark, awkward_dir, warehouse):
     feed, stored = read_source(spark, awkward_dir, "ops_feed"), SummaryHistory(warehouse)
     for batch in ("synced >= '2025-09-01'", "synced < '2025-09-01'", "synced < '2025-01-01'"):
-        stored.merge(feed.where(batch), feed.where(batch).selectExpr("max(synced)").first()[0])
+        stored.merge(feed.where(batch))
     assert_same_rows(stored.history.read(), run_sql(awkward_dir, product_sql("summary_history_merge")))
+
+
+def test_a_summary_that_lands_with_an_old_sync_time_is_merged(spark, tmp_path, settings, warehouse):
+    first, second = (tmp_path / "ops_feed.parquet" / name for name in ("1.parquet", "2.parquet"))
+    write_source_file(first, "ops_feed", [document("accounting_summary", 1, {"total_estimates": 5})])
+    summary_history_merge(spark, str(tmp_path), settings)
+    tied = document("accounting_summary", 70_000, {"total_estimates": 6})
+    write_source_file(second, "ops_feed", [tied, {**tied, "entity_id": 70_001, "synced": datetime(2020, 1, 1)}])
+    with left_alone(warehouse.table("prepared/summary_history"), "0"), unreadable(first):
+        history = summary_history_merge(spark, str(tmp_path), settings)
+    assert tuples(history, "job_id", "total_estimates") == [(1, 5), (70_000, 6), (70_001, 6)]

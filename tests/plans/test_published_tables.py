@@ -3,6 +3,7 @@
 import csv
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallybeam.catalog import product_sql, products
@@ -42,8 +43,7 @@ def test_the_newest_sheet_with_jobs_is_loaded_and_bad_lines_are_set_aside(spark,
 
 def test_procurement_gets_a_csv_file_with_its_own_headings(spark, sources, settings, warehouse):
     procurement_job_export(spark, sources(job_master=[job("J", description='Roof, "flat"')]), settings)
-    (folder,) = warehouse.table("exports/procurement/jobs", "csv").folders()
-    (path,) = Path(folder).glob("*.csv")
+    (path,) = Path(warehouse.path("exports/procurement/jobs")).glob("*.csv")
     (row,) = csv.DictReader(path.read_text().splitlines())
     assert (row["Name"], row["Active"], row["External Ref Num"]) == ('Roof, "flat" (J)', "true", "J")
     assert "version_id" not in row
@@ -51,13 +51,45 @@ def test_procurement_gets_a_csv_file_with_its_own_headings(spark, sources, setti
 
 def test_the_csv_export_holds_exactly_the_returned_rows(spark, awkward_dir, settings, warehouse):
     sent = procurement_cost_code_export(spark, awkward_dir, settings).drop("record_id")
-    assert_same_rows(warehouse.table("exports/procurement/cost_codes", "csv").read().toDF(*sent.columns), sent)
+    folder = warehouse.path("exports/procurement/cost_codes")
+    assert_same_rows(spark.read.csv(folder, sent.schema, header=True, escape='"', multiLine=True, nullValue="\0"), sent)
 
 
 def test_a_second_crm_export_replaces_the_first(spark, awkward_dir, settings, warehouse):
     first, second = (crm_accounting_export(spark, awkward_dir, settings) for _ in range(2))
     assert_same_rows(second, first)
-    assert_same_rows(warehouse.table("exports/crm/ledger").read(), read_source(spark, awkward_dir, "gl_txn"))
-    assert_same_rows(
-        warehouse.table("exports/crm/jobs").read(), read_source(spark, awkward_dir, "job_master").where("active")
-    )
+    ledger, jobs = (spark.read.parquet(warehouse.path(f"exports/crm/{name}")) for name in ("ledger", "jobs"))
+    assert_same_rows(ledger, read_source(spark, awkward_dir, "gl_txn"))
+    assert_same_rows(jobs, read_source(spark, awkward_dir, "job_master").where("active"))
+
+
+EXPORTS = {
+    "crm_job_details": ["crm/job_details"],
+    "crm_external_participants": ["crm/external_participants"],
+    "crm_companies": ["crm/companies"],
+    "crm_company_contacts": ["crm/company_contacts"],
+    "crm_individuals": ["crm/individuals"],
+    "crm_locations_providers": ["crm/locations", "crm/providers"],
+    "internal_participants": ["crm/internal_participants"],
+    "ops_invoices": ["crm/invoices"],
+    "ops_invoice_lines": ["crm/invoice_lines"],
+    "procurement_job_export": ["procurement/jobs"],
+    "procurement_cost_code_export": ["procurement/cost_codes"],
+    "payroll_project_export": ["payroll/projects"],
+}
+
+
+def rows_in(file):
+    if file.suffix == ".parquet":
+        return pq.read_metadata(file).num_rows
+    with file.open(newline="", encoding="utf-8") as lines:
+        return len(list(csv.DictReader(lines)))
+
+
+@pytest.mark.parametrize("product", EXPORTS)
+def test_after_two_runs_an_export_folder_holds_one_plain_copy(spark, awkward_dir, settings, warehouse, product):
+    _, sent = (products()[product](spark, awkward_dir, settings) for _ in range(2))
+    folders = [Path(warehouse.path(f"exports/{name}")) for name in EXPORTS[product]]
+    files = [file for folder in folders for file in folder.rglob("part-*")]
+    assert {file.parent for file in files} == set(folders)
+    assert sum(map(rows_in, files)) == sent.count() > 0

@@ -13,6 +13,7 @@ from tests.comparison import assert_same_rows, run_sql
 from tests.frames import tuples
 from tests.made_up_sources import write_source_file
 from tests.plans.rows import job, posting
+from tests.untouched import left_alone, unreadable
 
 HALF = Decimal("0.5")
 
@@ -112,13 +113,56 @@ def test_an_arrival_rewrites_only_the_jobs_that_it_touches(spark, sources, setti
     later = {"synced": datetime(2025, 4, 1)}
     arrived = [posting("back-dated", "AP cost", march(1), 5, **later), {**withdrawn, "deleted": True, **later}]
     write_source_file(Path(source_dir, "job_cost_txn.parquet"), "job_cost_txn", [quiet, back_dated, *arrived])
-    standing = revenue_incremental_refresh(spark, source_dir, settings)
+    with left_alone(warehouse.table(LEDGER_TABLE), "qu"):
+        standing = revenue_incremental_refresh(spark, source_dir, settings)
     assert tuples(standing, "job", "row_count", "jtd_cost") == [("back-dated", 2, 15), ("quiet", 1, 10)]
-    written = spark.read.parquet(warehouse.table(LEDGER_TABLE).folders()[-1])
-    assert ("quiet",) not in tuples(written, "job")
 
 
-def test_a_ledger_built_from_other_inputs_is_rebuilt(spark, sources, settings):
+def test_postings_that_land_late_or_move_give_the_same_table_as_a_rebuild(spark, sources, settings, warehouse):
+    masters = [job(number, estimated_cost_override=HALF) for number in ("A", "B", "C", "D")]
+    moved, *others = (posting(master["job"], "AP cost", march(9), 10) for master in masters)
+    revenue_incremental_refresh(spark, sources(job_master=masters, job_cost_txn=[moved, *others]), settings)
+
+    tied, older = posting("C", "AP cost", march(9), 5), posting("D", "AP cost", march(9), 7, synced=datetime(2024, 1, 1))
+    resynced = {**moved, "job": "B", "synced": datetime(2025, 4, 1)}
+    source_dir = sources(job_master=masters, job_cost_txn=[resynced, *others, tied, older])
+    standing = revenue_incremental_refresh(spark, source_dir, settings)
+    assert tuples(standing, "job", "jtd_cost") == [("B", 20), ("C", 15), ("D", 17)]
+    assert_same_rows(warehouse.table(LEDGER_TABLE).read(), run_sql(source_dir, product_sql("revenue_model")))
+
+
+def test_a_new_day_and_a_changed_master_leave_old_jobs_and_old_files_alone(spark, tmp_path, settings, warehouse):
+    def land(name, *rows, file=""):
+        write_source_file(tmp_path / f"{name}.parquet" / file, name, list(rows))
+
+    old, young = job("20-A", estimated_cost_override=HALF), job("25-A", estimated_cost_override=HALF)
+    land("job_cost_txn", posting("20-A", "AP cost", date(2020, 1, 1), 10), file="1.parquet")
+    land("job_master", old, young)
+    land("ap_history")
+    land("cost_rate_bands")
+    revenue_incremental_refresh(spark, str(tmp_path), settings)
+
+    land("job_cost_txn", posting("25-A", "AP cost", march(9), 20), file="2.parquet")
+    land("job_master", old, {**young, "size": 100, "estimated_start_date": march(1)})
+    with left_alone(warehouse.table(LEDGER_TABLE), "20"), unreadable(tmp_path / "job_cost_txn.parquet" / "1.parquet"):
+        standing = revenue_incremental_refresh(spark, str(tmp_path), replace(settings, as_of=date(2025, 10, 16)))
+    assert tuples(standing, "job", "jtd_cost", "jtd_revenue") == [("20-A", 10, None), ("25-A", 20, 40)]
+
+
+def test_totals_beyond_64_bit_cents_are_exact(spark, sources):
+    most = "9999999999999999.99"
+    kinds = ["Scheduled value"] * 40 + ["AP cost"] * 10 + ["Work billed"] * 11
+    source_dir = sources(
+        job_master=[job("J", estimated_cost_override=HALF)],
+        job_cost_txn=[posting("J", kind, march(1), most) for kind in kinds],
+    )
+    latest = revenue_model(spark, source_dir).where("is_latest = 1")
+    assert tuples(latest, "contract_value", "jtd_cost", "jtd_revenue", "jtd_billed") == [
+        tuple(times * Decimal(most) for times in (40, 10, 20, 11))
+    ]
+
+
+def test_a_later_as_of_date_brings_in_the_entries_since(spark, sources, settings):
     costs = [posting("J", "AP cost", march(day), 10) for day in (1, 9)]
     source_dir = sources(job_master=[job("J", estimated_cost_override=HALF)], job_cost_txn=costs)
     revenue_incremental_refresh(spark, source_dir, replace(settings, as_of=march(5)))

@@ -3,6 +3,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallybeam import Settings
 from tallybeam.storage import tables
@@ -35,47 +36,64 @@ def test_an_unwritten_table_cannot_be_read(warehouse):
         warehouse.table("raw/t").read()
 
 
-def test_merge_replaces_all_rows_of_its_keys_and_no_others(warehouse, rows):
-    table = warehouse.table("raw/t")
-    table.merge(rows(("a", 1), ("a", 2), ("b", 3), ("c", 4), (None, 5)), ["key"], 0)
-    table.merge(rows(("a", 6), (None, 7)), ["key"], 1, touched=rows(("a", 0), ("b", 0)))
-    assert tuples(table.read()) == [("a", 6), ("c", 4), (None, 7)]
-    table.merge(rows(("a", 8), ("b", 9)), ["key"], 2)
-    assert tuples(table.read()) == [("a", 8), ("b", 9), ("c", 4), (None, 7)]
-    assert table.has_applied(2) and not table.has_applied(3)
+def test_only_the_named_partitions_are_replaced(warehouse, rows):
+    table = warehouse.table("raw/t", F.col("key"))
+    table.replace(rows(("a", 1), ("a", 2), ("b", 3), ("c/d", 4), (None, 5), ("", 6)), 0)
+    untouched = table.folders()["c_d"]
+    table.replace_partitions(rows(("a", 7), (None, 8)), table.partitions_of(rows(("a", 0), ("b", 0), ("", 0))), 1)
+    assert tuples(table.read()) == [("a", 7), ("c/d", 4), (None, 8)]
+    assert tuples(table.read(["a", "b"])) == [("a", 7)] and tuples(table.read(["b"])) == []
+    assert table.folders()["c_d"] == untouched
+    assert table.has_applied(1) and not table.has_applied(2)
 
 
-def test_layers_are_folded_when_there_are_too_many(warehouse, rows, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_LAYERS", 3)
-    table = warehouse.table("raw/t")
-    for batch in range(5):
-        table.merge(rows(("same", batch), (f"own{batch}", batch)), ["key"], batch)
-    assert len(table.folders()) == 2
-    assert tuples(warehouse.table("raw/t").read()) == [*((f"own{batch}", batch) for batch in range(5)), ("same", 4)]
+def test_rows_outside_the_named_partitions_are_refused(warehouse, rows):
+    table = warehouse.table("raw/t", F.col("key"))
+    table.replace(rows(("a", 1)))
+    with pytest.raises(ValueError, match="outside the named partitions"):
+        table.replace_partitions(rows(("a", 2)), {"b"})
+
+
+def test_folders_expire_once_no_recent_commit_uses_them(warehouse, rows):
+    table = warehouse.table("raw/t", F.col("key"))
+    table.replace(rows(("a", 0), ("b", 0)))
+    for value in (1, 2, 3):
+        table.replace_partitions(rows(("a", value)), {"a"})
+    assert [Path(folder).name[:8] for folder in table.expired_folders(versions_kept=2)] == ["00000002"]
 
 
 def test_a_writer_that_was_overtaken_fails_instead_of_undoing_the_other(warehouse, rows, monkeypatch):
-    slow = warehouse.table("raw/t")
-    slow.append(rows(("a", 1)))
+    slow, fast = (warehouse.table("raw/t", F.col("key")) for _ in range(2))
+    slow.replace(rows(("a", 1)))
     write = slow._write
-    monkeypatch.setattr(slow, "_write", lambda layer: warehouse.table("raw/t").append(rows(("b", 2))) or write(layer))
+    monkeypatch.setattr(
+        slow, "_write", lambda new, **how: fast.replace_partitions(rows(("b", 2)), {"b"}) or write(new, **how)
+    )
     with pytest.raises(FileExistsError):
-        slow.append(rows(("c", 3)))
+        slow.replace_partitions(rows(("c", 3)), {"c"})
     assert tuples(slow.read()) == [("a", 1), ("b", 2)]
 
 
 def test_rows_of_another_shape_are_not_added(spark, warehouse, rows):
-    table = warehouse.table("raw/t")
-    table.append(rows(("a", 1)))
+    table = warehouse.table("raw/t", F.col("key"))
+    table.replace(rows(("a", 1)))
     with pytest.raises(ValueError, match="has the columns"):
-        table.append(frame(spark, "key string, value string", [("a", "1")]))
+        table.replace_partitions(frame(spark, "key string, value string", [("b", "1")]), {"b"})
 
 
-def test_csv_tables_keep_nulls_empty_text_and_quotes_apart(warehouse, rows):
+def test_csv_exports_keep_nulls_empty_text_and_quotes_apart(warehouse, rows):
     awkward = rows((None, 1), ("", 2), (' say "a,b"\nagain ', 3))
-    table = warehouse.table("exports/t", "csv")
-    table.replace(awkward)
-    assert tuples(table.read()) == tuples(awkward)
+    assert tuples(warehouse.export("t", awkward, "csv")) == tuples(awkward)
+
+
+def test_a_failed_export_leaves_the_last_one_and_a_finished_one_archives_it(spark, warehouse, rows):
+    warehouse.export("t", rows(("a", 1)))
+    with pytest.raises(Exception, match="stopped by the test"):
+        warehouse.export("t", spark.range(1).select(F.raise_error("stopped by the test").cast("int")))
+    assert tuples(spark.read.parquet(warehouse.path("exports/t"))) == [("a", 1)]
+    warehouse.export("t", rows(("b", 2)))
+    assert tuples(spark.read.parquet(warehouse.path("exports/t"))) == [("b", 2)]
+    assert tuples(spark.read.parquet(warehouse.path("archive/t/00000001"))) == [("a", 1)]
 
 
 def test_a_copied_warehouse_reads_its_own_files(spark, warehouse, rows, tmp_path):

@@ -4,12 +4,14 @@ import pytest
 
 from tallybeam.catalog import product_sql, products
 from tallybeam.streaming.documents import stream_ops_latest_upsert
+from tallybeam.streaming.job_cost import stream_job_cost_totals
 from tallybeam.streaming.ledger import stream_ledger_balances
 from tallybeam.streaming.payroll import stream_payroll_file_ingest
 from tests.comparison import assert_same_rows, run_sql
 from tests.frames import tuples
 from tests.made_up_sources import write_source_file
-from tests.plans.rows import document, ledger_entry
+from tests.plans.rows import document, ledger_entry, posting, sheet
+from tests.untouched import left_alone
 
 
 @pytest.mark.parametrize("committed", [False, True])
@@ -38,18 +40,48 @@ def test_a_late_entry_restates_later_months_and_leaves_earlier_ones(spark, tmp_p
     stream_ledger_balances(spark, str(tmp_path), settings)
     write_source_file(folder / "2.parquet", "ledger_entry", [ledger_entry(datetime(2025, 2, 9), 5)])
 
-    balances = stream_ledger_balances(spark, str(tmp_path), settings)
+    with left_alone(warehouse.table("prepared/balance_sheet"), "202501"):
+        balances = stream_ledger_balances(spark, str(tmp_path), settings)
     restated = [(date(2025, 2, 1), 15), (date(2025, 3, 1), 25)]
     assert tuples(balances, "period_first_day", "ending_amount") == [(date(2025, 1, 1), 10), *restated]
-    written = spark.read.parquet(warehouse.table("prepared/balance_sheet").folders()[-1])
-    assert tuples(written, "period_first_day", "ending_amount") == restated
+
+
+def test_a_batch_of_one_month_neither_reads_nor_rewrites_the_others(spark, tmp_path, settings, warehouse):
+    folder = tmp_path / "job_cost_txn.parquet"
+    january, march, more = (posting("J", "AP cost", date(2025, month, 9), 10) for month in (1, 3, 3))
+    write_source_file(folder / "1.parquet", "job_cost_txn", [january, march])
+    stream_job_cost_totals(spark, str(tmp_path), settings)
+    write_source_file(folder / "2.parquet", "job_cost_txn", [more])
+    with left_alone(warehouse.table("prepared/job_cost_totals"), "202501"):
+        totals = stream_job_cost_totals(spark, str(tmp_path), settings)
+    assert tuples(totals, "month_start", "cost") == [(date(2025, 1, 1), 10), (date(2025, 3, 1), 20)]
+
+
+def test_a_delivery_leaves_other_feeds_and_distant_ids_alone(spark, tmp_path, settings, warehouse):
+    folder, latest = tmp_path / "ops_feed.parquet", warehouse.table("raw/ops_latest")
+    keys = [("job_dates", 1), ("job_detail", 1), ("job_detail", 70_000), ("job_detail", 70_001)]
+    *first, last = (document(feed, entity, {}) for feed, entity in keys)
+    write_source_file(folder / "1.parquet", "ops_feed", first)
+    stream_ops_latest_upsert(spark, str(tmp_path), settings)
+    write_source_file(folder / "2.parquet", "ops_feed", [last])
+    with left_alone(latest, "job_dates-0"), left_alone(latest, "job_detail-0"):
+        documents = stream_ops_latest_upsert(spark, str(tmp_path), settings)
+    assert tuples(documents, "feed", "entity_id") == keys
+
+
+def test_replayed_payroll_lines_keep_their_line_breaks(spark, sources, settings, warehouse):
+    # A made-up payroll line.
+    line = 'Z1,A,2025-01-06,REG,8,1,8,"99-10F/L10/25-01\r\n10000","one\ntwo 100%0A"'
+    source_dir = sources(sheet_lines=sheet("payroll", "january.csv", line))
+    assert tuples(stream_payroll_file_ingest(spark, source_dir, settings), "job_number") == [("25-01\r\n1000",)]
+    assert tuples(spark.read.parquet(warehouse.path("raw/payroll_lines")), "comments") == [("one\ntwo 100%0A",)]
 
 
 def test_old_and_broken_deliveries_never_replace_a_document(spark, tmp_path, settings, warehouse, stopping):
     folder = tmp_path / "ops_feed.parquet"
     old, current, newer = (document("job_detail", 1, {"v": day}, datetime(2025, 1, day)) for day in (1, 2, 3))
     # Deliveries that are damaged on purpose.
-    broken = [{**newer, "payload": '{"v": '}, {**newer, "payload": None}, {**newer, "modified": None}]
+    broken = [*({**newer, "payload": text} for text in ('{"v": ', '{"v":2},"x":1', None)), {**newer, "modified": None}]
     write_source_file(folder / "1.parquet", "ops_feed", [current])
     stream_ops_latest_upsert(spark, str(tmp_path), settings)
     write_source_file(folder / "2.parquet", "ops_feed", [old, *broken])
@@ -57,10 +89,11 @@ def test_old_and_broken_deliveries_never_replace_a_document(spark, tmp_path, set
         stream_ops_latest_upsert(spark, str(tmp_path), settings)
 
     assert tuples(stream_ops_latest_upsert(spark, str(tmp_path), settings), "payload") == [(current["payload"],)]
-    assert tuples(warehouse.table("rejected/ops_feed").read(), "reason") == [
+    assert tuples(spark.read.parquet(warehouse.path("rejected/ops_feed")), "reason") == [
         ("no payload",),
         ("no version time",),
         ("payload is not a JSON object",),
+        ("payload is not a JSON object",),
     ]
 
 
@@ -78,8 +111,8 @@ def test_payroll_files_are_loaded_once_as_they_land(spark, tmp_path, settings, w
     assert ingest() == [("25-01-10000", "Field", date(2025, 1, 6), 8, 1)]
     (landing / "march.csv").write_text("Z1,A,2025-01-12,REG,2,1,2,99-10F/L10/25-01-10000.,\r\n")
     assert ingest() == ingest() == [("25-01-10000", "Field", date(2025, 1, 6), 10, 2)]
-    assert tuples(warehouse.table("raw/payroll_lines").read(), "file_name") == [("january.csv",), ("march.csv",)]
-    assert tuples(warehouse.table("rejected/payroll_lines").read(), "file_name", "content") == [
+    assert tuples(spark.read.parquet(warehouse.path("raw/payroll_lines")), "file_name") == [("january.csv",), ("march.csv",)]
+    assert tuples(spark.read.parquet(warehouse.path("rejected/payroll_lines")), "file_name", "content") == [
         ("january.csv", "not a payroll line")
     ]
 
