@@ -22,6 +22,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--output", help="folder of the published tables (default: a new one under spark.checkpoint.dir)")
     option("--target", choices=TARGETS, default=DEFAULTS.target)
     option("--as-of", type=date.fromisoformat, default=DEFAULTS.as_of, help="day to report on (default: %(default)s)")
+    option("--close", type=date.fromisoformat, help="month end to restate (default: the one before --as-of)")
     option("--company", default=DEFAULTS.ledger_company, help="company of the general-ledger reports")
     option("--job", default=DEFAULTS.traced_job, help="job for job_trace to follow")
     option("--exclude-job", action="append", default=[], help="job to leave out of revenue; may be repeated")
@@ -42,6 +43,7 @@ def _parser() -> argparse.ArgumentParser:
 def _settings(options: argparse.Namespace) -> Settings:
     return Settings(
         as_of=options.as_of,
+        close=options.close,
         output_dir=options.output,
         target=options.target,
         ledger_company=options.company,

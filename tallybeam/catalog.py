@@ -59,7 +59,8 @@ def _statements() -> dict[str, str]:
         return f"try_cast(if(json_type{arguments} IN ({accepted}), json_extract_string{arguments}, NULL) AS {result})"
 
     shorthand = re.compile(rf"json_({'|'.join(_JSON_READERS)})(\([^()]*\))")
-    return {path.stem: shorthand.sub(spell_out, path.read_text("utf-8").strip()) for path in _PACKAGE_DIR.rglob("*.sql")}
+    files = _PACKAGE_DIR.rglob("*.sql")
+    return {path.stem: shorthand.sub(spell_out, path.read_text(encoding="utf-8").strip()) for path in files}
 
 
 def has_sql(name: str) -> bool:

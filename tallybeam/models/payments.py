@@ -11,13 +11,12 @@ from tallybeam.functions.money import or_zero, total_or_zero
 from tallybeam.models.training import SCORE, TEST, TRAIN, ModelRun, lacks_amount, log_amount, training_median
 from tallybeam.operators.joins import attach
 from tallybeam.operators.versions import live_rows
+from tallybeam.plans.receivables.invoices import ISSUING_TYPES
 from tallybeam.settings import DEFAULTS, Settings
 from tallybeam.sources.tables import read_source
 from tallybeam.storage.scratch import materialize
 from tallybeam.storage.warehouse import Warehouse
 
-ISSUING_TYPES = ("Issued invoice", "Invoice")
-
 _DEFAULT_DAYS = 30.0
 # A customer's own habit is weighed against this many invoices of an average customer.
 _PRIOR_INVOICES = 3

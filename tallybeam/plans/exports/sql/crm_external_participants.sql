@@ -1,7 +1,9 @@
 WITH companies AS (
     SELECT *, json_text(item, 'RelationshipType') AS relation FROM latest_list_items WHERE list = 'company_relations'
 ),
-people AS (SELECT *, json_text(item, 'RelationshipType') AS relation FROM latest_list_items WHERE list = 'individual_relations')
+people AS (
+    SELECT *, json_text(item, 'RelationshipType') AS relation FROM latest_list_items WHERE list = 'individual_relations'
+)
 SELECT entity_id AS job_id, json_text(c.doc, 'bill_to_type') AS bill_to_type, relation AS relationship_type,
        json_text(c.item, 'RelationshipTypeName') AS relationship_type_name,
        json_id(c.item, '$.CompanyDetails.CompanyID') AS company_id,

@@ -20,8 +20,8 @@ SELECT entity_id AS job_id, json_text(info, 'JobNumber') AS job_number, json_tex
        json_text(doc, '$.policy_claim_information.ProviderLossCategory') AS provider_loss_category,
        json_text(doc, '$.job_referral_details.ReferralCategory') AS referral_category,
        json_text(referrer, 'FirstName') || ' ' || json_text(referrer, 'LastName') AS referred_by,
-       json_text(site, 'AddressLine1') || ', ' || json_text(site, 'City') || ', ' || json_text(site, 'StateProvince') || ', '
-           || json_text(site, 'PostalCode') AS loss_address,
+       json_text(site, 'AddressLine1') || ', ' || json_text(site, 'City') || ', '
+           || json_text(site, 'StateProvince') || ', ' || json_text(site, 'PostalCode') AS loss_address,
        '99-' || right(job_number, 5)[:2] AS division, right(job_number[:5], 2) AS job_type_number,
        c.first_name, c.last_name, c.city
 FROM kept LEFT JOIN ops_job_customers c ON c.job_id = entity_id

@@ -37,7 +37,7 @@ def is_reportable(*account_types: str) -> Column:
     return reportable
 
 
-def _ledger_months(ledger_entry: DataFrame) -> Calendar:
+def ledger_months(ledger_entry: DataFrame) -> Calendar:
     first, last = (ledger_entry.select(month_start(edge("entry_date_at"))).scalar() for edge in (F.min, F.max))
     return Calendar(first, last, F.expr("INTERVAL 1 MONTH"))
 
@@ -53,7 +53,7 @@ def _monthly_totals(entries: DataFrame, keys: Sequence[str], months: Calendar) -
 
 def monthly_balances(ledger_entry: DataFrame) -> DataFrame:
     """One row per series and month. Only balance-sheet accounts carry a balance from month to month."""
-    months = _ledger_months(ledger_entry)
+    months = ledger_months(ledger_entry)
     totals = _monthly_totals(ledger_entry.withColumn("classification", classification()), SERIES, months)
 
     def carried(amount: Column) -> Column:
@@ -79,7 +79,7 @@ def cumulative_net_income(ledger_entry: DataFrame) -> DataFrame:
     """The income statement summed from the ledger's first month on, without a reset at year end."""
     keys = ("book_id", "entry_state", "currency")
     income = ledger_entry.where(F.col("account_type") == INCOME_STATEMENT)
-    return _monthly_totals(income, keys, _ledger_months(ledger_entry)).select(
+    return _monthly_totals(income, keys, ledger_months(ledger_entry)).select(
         *keys,
         "period_first_day",
         *(F.lit(value).alias(name) for name, value in RETAINED_EARNINGS_LINE.items()),

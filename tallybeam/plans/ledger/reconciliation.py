@@ -16,14 +16,19 @@ from tallybeam.storage.warehouse import publish
 
 # Revenue and cost accounts have base numbers from the first of these up to, not including, the second.
 JOB_ACCOUNT_RANGE = (4000, 8000)
+FIRST_COST_ACCOUNT = 5000
 
 _METRIC_KEYS = ("dbid", "batch", "full_account", "job", "accounting_date", "date_stamp", "transaction_desc")
 
 
+def account_number(account: str) -> Column:
+    return base_account(account).try_cast("decimal(13,6)")
+
+
 def job_account_activity(gl_txn: DataFrame) -> DataFrame:
     """Sums on the revenue and cost accounts. Base accounts that are not a number are no such accounts."""
     lowest, beyond = JOB_ACCOUNT_RANGE
-    number = base_account("full_account").try_cast("decimal(13,6)")
+    number = account_number("full_account")
     return (
         live_rows(gl_txn)
         .withColumnRenamed("account", "full_account")

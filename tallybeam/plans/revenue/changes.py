@@ -28,7 +28,7 @@ def _digest(*names: str) -> Column:
 
 
 def index_postings(job_cost_txn: DataFrame, files: DataFrame, index: Table) -> DataFrame:
-    """Bring ``index``, which sums up each job's postings in each of the ``files``, up to date by reading the new ones."""
+    """Update ``index``, which sums up each job's postings in each of the ``files``, by reading the new ones."""
     known = index.read().join(files, "file", "left_semi") if index.exists() else None
     new_files = files if known is None else files.join(known.select("file").distinct(), "file", "left_anti")
     summaries = (

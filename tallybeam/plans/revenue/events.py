@@ -6,6 +6,7 @@ it limits the events of a job's day to a few per second, however many postings t
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -68,6 +69,9 @@ class RevenueInputs:
         unposted = open_cost(read_source(spark, source_dir, "ap_history"))
         return cls(read_postings(spark, source_dir), unposted, read_job_terms(spark, source_dir, settings))
 
+    def narrowed(self, to_some_jobs: Callable[[DataFrame], DataFrame]) -> RevenueInputs:
+        return RevenueInputs(*map(to_some_jobs, (self.postings, self.unposted, self.terms)))
+
 
 def governing_masters(job_master: DataFrame) -> DataFrame:
     """One current master row per job number. If companies share a number, the newer row counts."""
@@ -151,7 +155,8 @@ def _events_from_postings(entered: DataFrame, terms: DataFrame) -> DataFrame:
 
 def _events_from_master(terms: DataFrame, rules: RevenueRules) -> DataFrame:
     def event(event_type: str, day: Column, amount: Column) -> Column:
-        return F.struct(F.lit(event_type).alias("event_type"), day.alias("event_date"), as_total(amount).alias("amount"))
+        kind = F.lit(event_type).alias("event_type")
+        return F.struct(kind, day.alias("event_date"), as_total(amount).alias("amount"))
 
     def grace_ends(days: int, *job_types: str) -> Column:
         return F.when(F.col("job_type_number").isin(*job_types), F.date_add("revised_comp_date", days))

@@ -79,7 +79,7 @@ class IncrementalLedger:
                 return attach(rows, touched, "job", "left_semi")
 
             postings = clean_postings(self._postings_in(of_touched(self._index), until))
-            affected = RevenueInputs(*map(of_touched, (postings, self._inputs.unposted, self._inputs.terms)))
+            affected = replace(self._inputs, postings=postings).narrowed(of_touched)
             rows = self._ledger(affected).union(attach(self.table.read(partitions), touched, "job", "left_anti"))
             self.table.replace_partitions(rows, partitions, until.isoformat(), self._stamp)
 

@@ -6,7 +6,7 @@ No job reads the clock: "today" is ``Settings.as_of``, so that a run can be repe
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
 TARGETS = ("test", "prod")
@@ -56,6 +56,9 @@ class Settings:
     output_dir: str | None = None
     target: str = "test"
 
+    # The last day of the last month that was reported; by default, of the month before ``as_of``.
+    close: date | None = None
+
     # Replays of the job history begin on the first Sunday from this day on.
     history_start: date = date(2020, 1, 1)
 
@@ -80,6 +83,12 @@ class Settings:
     def __post_init__(self) -> None:
         if self.target not in TARGETS:
             raise ValueError(f"target must be one of {TARGETS}, not {self.target!r}")
+        if self.close and (self.close + timedelta(days=1)).day != 1:
+            raise ValueError(f"close must be the last day of a month, not {self.close}")
+
+    @property
+    def last_close(self) -> date:
+        return self.close or self.as_of.replace(day=1) - timedelta(days=1)
 
 
 DEFAULTS = Settings()
