@@ -48,3 +48,35 @@ def sheet(feed: str, file_name: str, *lines: str, modified: datetime = SYNCED) -
         {"feed": feed, "file_name": file_name, "line_no": number, "modified": modified, "content": line}
         for number, line in enumerate(lines, 1)
     ]
+
+
+def record(kind: str, record_id: str, **fields: object) -> dict:
+    return {"record_id": record_id, "kind": kind, "synced": SYNCED, kind: fields}
+
+
+def vendor_invoice(number: str, day: date, amount: int, posted: int = 0, **columns: object) -> list[dict]:
+    """The scan, header and one distribution of an invoice. ``columns`` apply to all three."""
+    shared = {"invoice_id": next(_ids), "valid_from": SYNCED, "valid_to": datetime.max, "active": True, **columns}
+    records = {
+        "scan": {"deleted": 0, "inserted_in_ap": posted},
+        "header": {"accounting_date": day},
+        "distribution": {"job": number, "cost_code": "01-100", "amount": amount},
+    }
+    return [{**shared, "version_id": next(_ids), "record_kind": kind, **own} for kind, own in records.items()]
+
+
+def field_job(job_id: int, number: str | None, **info: object) -> dict:
+    return document("job_detail", job_id, {"job_info": {"JobNumber": number, "DateAdded": "2025-01-01", **info}})
+
+
+def staffed(job_id: int, role: str, name: str) -> dict:
+    person = dict(zip(("FirstName", "LastName"), name.split()))
+    return document("internal_participants", job_id, {"participants": [{"Type": role, "PersonName": person}]})
+
+
+def dated(job_id: int, milestone: str, *days: str) -> dict:
+    return document("job_dates", job_id, {"dates": [{"DateName": milestone, "Value": day} for day in days]})
+
+
+def march(day: int) -> date:
+    return date(2025, 3, day)

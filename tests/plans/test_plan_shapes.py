@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallybeam.catalog import products
 from tests.frames import executed_plan
@@ -32,6 +33,33 @@ def test_job_documents_are_parsed_once(plan_of):
     assert plan_of("ops_job_number_lookup").count("from_json") == 1
 
 
+@pytest.mark.parametrize(
+    ("name", "source", "scans", "parses"),
+    [
+        ("cost_timeline", "job_cost_txn", 1, 0),
+        ("revenue_model", "job_cost_txn", 1, 0),
+        ("earned_vs_booked_revenue", "job_cost_txn", 2, 0),
+        ("current_headcount", "sheet_lines", 1, 1),
+        ("books_aging_sheet", "sheet_lines", 1, 1),
+        ("crm_external_participants", "ops_feed", 1, 1),
+        # One scan for each of four feeds, and one of the job documents' versions without their payloads.
+        ("job_data", "ops_feed", 5, 4),
+    ],
+)
+def test_sources_are_not_read_or_parsed_again(plan_of, monkeypatch, name, source, scans, parses):
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    plans.append(plan_of(name))
+    steps = "\n".join(plans).splitlines()
+    assert sum(f"{source}.parquet" in step for step in steps) == scans
+    assert sum("from_json" in step or "from_csv" in step for step in steps) == parses
+
+
 @pytest.mark.parametrize("name", ["cost_timeline", "contract_timeline", "earned_revenue"])
 def test_the_largest_job_is_shared_among_all_tasks(spark, sample_dir, configure, name):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})

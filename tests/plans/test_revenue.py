@@ -12,16 +12,12 @@ from tallybeam.plans.revenue.refresh import revenue_incremental_refresh
 from tests.comparison import assert_same_rows, run_sql
 from tests.frames import tuples
 from tests.made_up_sources import write_source_file
-from tests.plans.rows import job, posting
+from tests.plans.rows import job, march, posting
 from tests.untouched import left_alone, unreadable
 
 HALF = Decimal("0.5")
 
 
-def march(day):
-    return date(2025, 3, day)
-
-
 def test_a_job_earns_its_contract_in_step_with_its_cost(spark, sources):
     number = "25-03-10000"
     source_dir = sources(
@@ -123,7 +119,8 @@ def test_postings_that_land_late_or_move_give_the_same_table_as_a_rebuild(spark,
     moved, *others = (posting(master["job"], "AP cost", march(9), 10) for master in masters)
     revenue_incremental_refresh(spark, sources(job_master=masters, job_cost_txn=[moved, *others]), settings)
 
-    tied, older = posting("C", "AP cost", march(9), 5), posting("D", "AP cost", march(9), 7, synced=datetime(2024, 1, 1))
+    tied = posting("C", "AP cost", march(9), 5)
+    older = posting("D", "AP cost", march(9), 7, synced=datetime(2024, 1, 1))
     resynced = {**moved, "job": "B", "synced": datetime(2025, 4, 1)}
     source_dir = sources(job_master=masters, job_cost_txn=[resynced, *others, tied, older])
     standing = revenue_incremental_refresh(spark, source_dir, settings)

@@ -111,7 +111,8 @@ def test_payroll_files_are_loaded_once_as_they_land(spark, tmp_path, settings, w
     assert ingest() == [("25-01-10000", "Field", date(2025, 1, 6), 8, 1)]
     (landing / "march.csv").write_text("Z1,A,2025-01-12,REG,2,1,2,99-10F/L10/25-01-10000.,\r\n")
     assert ingest() == ingest() == [("25-01-10000", "Field", date(2025, 1, 6), 10, 2)]
-    assert tuples(spark.read.parquet(warehouse.path("raw/payroll_lines")), "file_name") == [("january.csv",), ("march.csv",)]
+    found = tuples(spark.read.parquet(warehouse.path("raw/payroll_lines")), "file_name")
+    assert found == [("january.csv",), ("march.csv",)]
     assert tuples(spark.read.parquet(warehouse.path("rejected/payroll_lines")), "file_name", "content") == [
         ("january.csv", "not a payroll line")
     ]
