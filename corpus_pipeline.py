@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybeam.llm.bpe import decode_documents, encode_documents
+from tallybeam.llm.bpe import round_trip_documents
 from tallybeam.llm.line_dedup import deduplicate_lines
 from tallybeam.llm.mixing import deal_schedules, plan_curriculum, training_order, word_count
 from tallybeam.llm.near_duplicates import drop_near_duplicates
@@ -49,8 +49,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row its token ids, and say whether they decode to its text. Null is the empty text."""
-    codec = byte_pair_codec()
-    return decode_documents(encode_documents(docs, codec), codec).select(
+    return round_trip_documents(docs, byte_pair_codec()).select(
         "doc_id",
         "lang",
         "source",

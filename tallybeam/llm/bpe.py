@@ -28,6 +28,7 @@ _CACHE_BYTES = 16 << 20
 # Merging pieces side by side takes a pass over them per merge, so longer ones use a heap. Both give the same ids.
 _LONG_PIECE = 64
 _NO_RANK = 2**31 - 1
+_ENCODED = "ids array<int>, offsets array<int>"
 
 
 class BytePairCodec:
@@ -59,6 +60,11 @@ class BytePairCodec:
         lists = Ragged.of_lengths(ids, pc.list_value_length(id_lists).fill_null(0).to_numpy())
         return Ragged(tokens.values, tokens.offsets[lists.offsets]).to_binary()
 
+    def round_trip(self, texts: pa.Array) -> pa.StructArray:
+        """What ``encode`` gives, and the bytes ``decoded`` from those ids."""
+        ids, offsets = self.encode(texts).flatten()
+        return pa.StructArray.from_arrays([ids, offsets, self.decode(ids)], ["ids", "offsets", "decoded"])
+
     @cached_property
     def _cache(self) -> TokenCache:
         return TokenCache(self._merge, _CACHE_BYTES)
@@ -143,7 +149,7 @@ def encode_documents(documents: DataFrame, codec: BytePairCodec) -> DataFrame:
     Every row is encoded whole and on its own. A null or empty text has no tokens, and the names of
     special tokens are ordinary text.
     """
-    encode = sliced_udf(documents.sparkSession, codec.encode, "struct<ids: array<int>, offsets: array<int>>")
+    encode = sliced_udf(documents.sparkSession, codec.encode, f"struct<{_ENCODED}>")
     encoded = encode(whole_text())
     return documents.withColumns({"token_ids": encoded["ids"], "token_offsets": encoded["offsets"]})
 
@@ -151,3 +157,13 @@ def encode_documents(documents: DataFrame, codec: BytePairCodec) -> DataFrame:
 def decode_documents(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:
     """Add ``decoded``, the bytes that ``token_ids`` stand for. Null lists and null or unknown ids give no bytes."""
     return encoded.withColumn("decoded", sliced_udf(encoded.sparkSession, codec.decode, "binary")("token_ids"))
+
+
+def round_trip_documents(documents: DataFrame, codec: BytePairCodec) -> DataFrame:
+    """The result of ``encode_documents`` and then ``decode_documents``, from one Python worker per task.
+
+    Prefer this to chaining the two. That takes two workers, and the output of one waits unread for the other.
+    """
+    both = sliced_udf(documents.sparkSession, codec.round_trip, f"struct<{_ENCODED}, decoded binary>")(whole_text())
+    added = {"token_ids": both["ids"], "token_offsets": both["offsets"], "decoded": both["decoded"]}
+    return documents.withColumns(added)

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybeam.llm.bpe import BytePairCodec, decode_documents, encode_documents
+from tallybeam.llm.bpe import BytePairCodec, round_trip_documents
 from tallybeam.llm.language import identify_languages, train_language_model
 from tallybeam.llm.line_dedup import deduplicate_lines
 from tallybeam.llm.minhash import MinHash
@@ -48,7 +48,7 @@ def _in_fold(fold: int, folds: int) -> Column:
 
 
 def secret_findings(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per document, how many secrets each pattern finds, a digest of those spans, and all spans with the tagged ones."""
+    """Per document, how many secrets each pattern finds, a digest of those spans, and all spans found."""
     documents = read_table(spark, source_dir, "documents")
 
     def of_kinds(*kinds: str) -> Column:
@@ -85,8 +85,7 @@ def predicted_languages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def byte_pair_round_trip(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document, its number of byte-level BPE tokens, and digests of their ids and of the bytes they decode to."""
-    codec = byte_pair_codec(tokenizer_dir)
-    return decode_documents(encode_documents(read_table(spark, source_dir, "documents"), codec), codec).select(
+    return round_trip_documents(read_table(spark, source_dir, "documents"), byte_pair_codec(tokenizer_dir)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

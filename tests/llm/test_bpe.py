@@ -11,6 +11,7 @@ import tiktoken
 from tallybeam.llm import bpe
 from tallybeam.llm.pretokenize import pretokenize
 from tallybeam.llm.queries import byte_pair_codec, byte_pair_round_trip, read_table, tokenizer_file
+from tallybeam.storage.scratch import materialize
 from tests.frames import frame, tuples
 from tests.llm.corpus import ODD_ROWS, assert_passes_through
 
@@ -40,15 +41,21 @@ def test_the_scan_finds_the_matches_of_the_pattern():
 def test_ids_equal_the_library_also_for_long_pieces_and_a_full_cache(library, monkeypatch):
     monkeypatch.setattr(bpe, "_CACHE_BYTES", 2000)
     random, codec = Random(1), byte_pair_codec()
-    any_script = "".join(chr(random.choice([random.randrange(0xD800), random.randrange(0xE000, 0x32000)])) for _ in range(9000))
-    texts = [*tricky_texts(2000), "a" * 5001, " " * 300 + "x", "=-" * 999, "".join(random.choices("theinr", k=900)), any_script]
+    any_script = "".join(map(chr, random.sample([*range(0xD800), *range(0xE000, 0x32000)], 9000)))
+    long_pieces = ["a" * 5001, " " * 300 + "x", "=-" * 999, "".join(random.choices("theinr", k=900))]
+    texts = [*tricky_texts(2000), *long_pieces, any_script]
     for part in (texts[:1000], texts[500:], [], [""], texts):
         assert codec.encode(pa.array(part, pa.string())).field("ids").to_pylist() == library.encode_ordinary_batch(part)
 
 
-def test_odd_documents_come_back_exactly_with_offsets(odd_documents, library):
+def in_two_jobs(documents, codec):
+    return bpe.decode_documents(materialize(bpe.encode_documents(documents, codec)), codec)
+
+
+@pytest.mark.parametrize("round_trip", [bpe.round_trip_documents, in_two_jobs])
+def test_odd_documents_come_back_exactly_with_offsets(odd_documents, library, round_trip):
     codec = byte_pair_codec()
-    result = bpe.decode_documents(bpe.encode_documents(odd_documents, codec), codec)
+    result = round_trip(odd_documents, codec)
     rows = result.select("text", "token_ids", "token_offsets", "decoded").toArrow().to_pylist()
     assert len(rows) == len(ODD_ROWS)
     for row in rows:
@@ -57,7 +64,7 @@ def test_odd_documents_come_back_exactly_with_offsets(odd_documents, library):
         assert row["token_ids"] == library.encode_ordinary(row["text"] or "")
         assert [data[a:b] for a, b in zip(starts, [*starts[1:], None])] == library.decode_tokens_bytes(row["token_ids"])
     assert_passes_through(result, "token_ids")
-    assert bpe.encode_documents(odd_documents.limit(0), codec).collect() == []
+    assert round_trip(odd_documents.limit(0), codec).collect() == []
 
 
 def test_ids_that_stand_for_nothing_decode_to_nothing(spark):
@@ -69,5 +76,6 @@ def test_the_digests_of_the_sample_corpus(spark, sample_dir, library):
     expected = []
     for doc_id, text in tuples(read_table(spark, sample_dir, "documents"), "doc_id", "text"):
         ids = library.encode_ordinary(text)
-        expected.append((doc_id, len(ids), *(sha256(it.encode()).hexdigest() for it in (" ".join(map(str, ids)), text))))
+        digests = (sha256(content.encode()).hexdigest() for content in (" ".join(map(str, ids)), text))
+        expected.append((doc_id, len(ids), *digests))
     assert tuples(byte_pair_round_trip(spark, sample_dir)) == expected
