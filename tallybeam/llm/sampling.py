@@ -38,9 +38,10 @@ def sample_texts(documents: DataFrame, ids: DataFrame, max_documents: int, max_b
     present = ids.select("doc_id").join(documents.select("doc_id"), "doc_id", "left_semi").distinct()
     chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(whole_text().alias("text"))
-    texts = texts.where(F.octet_length("text") <= max_bytes).distinct()
+    texts = materialize(texts.distinct().withColumns({"draw": F.xxhash64("text"), "bytes": F.octet_length("text")}))
 
-    in_order = (F.xxhash64("text"), F.col("text"))
-    total = F.sum(F.octet_length("text")).over(Window.orderBy(*in_order))
-    sample = texts.orderBy(*in_order).limit(max_documents).withColumn("total", total).where(F.col("total") <= max_bytes)
-    return sample.toArrow()["text"].combine_chunks().cast(pa.string())
+    # Only the sizes meet in one task. A text goes on from the stored copy once it is known to fit.
+    sizes = texts.drop("text").where(F.col("bytes") <= max_bytes).orderBy("draw").limit(max_documents)
+    fitting = sizes.withColumn("total", F.sum("bytes").over(Window.orderBy("draw"))).where(F.col("total") <= max_bytes)
+    sample = texts.join(F.broadcast(fitting), "draw", "left_semi").toArrow().sort_by("draw")
+    return sample["text"].combine_chunks().cast(pa.string())

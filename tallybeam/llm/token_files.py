@@ -125,7 +125,7 @@ def _file_system(url: str) -> tuple[FileSystem, str]:
     """Mounted files are memory-mapped; those of other stores are read by range."""
     if url.startswith("file:"):
         return LocalFileSystem(use_mmap=True), url.removeprefix("file:")
-    return FileSystem.from_uri(url)
+    return FileSystem.from_uri(url.replace("s3a://", "s3://", 1))
 
 
 def _write_shard(

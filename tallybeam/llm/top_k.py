@@ -25,8 +25,8 @@ from tallybeam.storage.scratch import materialize
 # Heads are this many times k long. Longer ones give a higher cutoff, and so fewer entries in the second phase.
 _HEAD_FACTOR = 4
 _QUERIES_PER_PRODUCT = 64
-# No score or bound of vectors up to this squared length overflows 64 bits.
-_MAX_SQUARED_LENGTH = 2.0**61
+# Neither the score nor the bound of two vectors overflows 64 bits while their lengths multiply to at most this.
+_MAX_LENGTH_PRODUCT = 2.0**61
 
 
 def top_k_search(
@@ -37,8 +37,9 @@ def top_k_search(
     Both sides have ``vec_id`` and ``embedding``. Each component x becomes floor(scale * x), and the score is the
     inner product of those. Ties go to the smaller id, and a query is not matched with its own id.
 
-    Rows take no part if the id or the vector is null, a component is null or not finite, or the vector is so
-    large that scores could overflow 64 bits. Rows that share an id count once. Missing dimensions are zeros.
+    Rows take no part if the id or the vector is null, or a component is null or not finite. Rows that share an
+    id count once, and missing dimensions are zeros. Two vectors so large that their score could overflow 64 bits
+    have no score with each other.
     """
     queries = materialize(_quantize(queries, scale).withColumnRenamed("vec_id", "query_id"))
     candidates = materialize(contenders(_quantize(candidates, scale), k))
@@ -71,8 +72,8 @@ def top_k_search(
 
 
 def _quantize(rows: DataFrame, scale: int) -> DataFrame:
-    fitting = usable_vectors(rows).where(squared_length() * float(scale) ** 2 <= _MAX_SQUARED_LENGTH)
-    return fitting.withColumn("vector", F.transform("vector", lambda x: F.floor(scale * x)))
+    quantized = usable_vectors(rows).withColumn("vector", F.transform("vector", lambda x: F.floor(scale * x)))
+    return quantized.withColumn("length", F.sqrt(squared_length()))
 
 
 def _deal_dimensions(vectors: DataFrame, parts: int) -> DataFrame:
@@ -86,27 +87,32 @@ def _cutoffs(leaders: DataFrame) -> DataFrame:
     return leaders.groupBy("query_id").agg(F.min("score").alias("cutoff"), last_id.alias("last_id"))
 
 
-def _lists(queries: Block, candidates: Block) -> Iterator[np.ndarray]:
-    """The partial scores of each query in turn. Doubles are faster, and are used where they are exact."""
-    asked, offered = queries.vectors.astype(float), candidates.vectors.astype(float)
-    if np.linalg.norm(asked, axis=1).max() * np.linalg.norm(offered, axis=1).max() >= 2.0**52:
-        asked, offered = queries.vectors, candidates.vectors
+def _lists(queries: Block, candidates: Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each query in turn, the partial scores and which candidates count. Doubles are used where they are exact."""
+    asked, offered = queries.vectors, candidates.vectors
+    query_lengths, lengths = queries.rows["length"].to_numpy(), candidates.rows["length"].to_numpy()
+    if query_lengths.max() * lengths.max() < 2.0**52:
+        asked, offered = asked.astype(float), offered.astype(float)
     for first in range(0, len(asked), _QUERIES_PER_PRODUCT):
-        yield from (asked[first : first + _QUERIES_PER_PRODUCT] @ offered.T).astype(np.int64)
+        products = (asked[first : first + _QUERIES_PER_PRODUCT] @ offered.T).astype(np.int64)
+        for query, scores in enumerate(products, first):
+            fits = lengths * query_lengths[query] <= _MAX_LENGTH_PRODUCT
+            yield scores, fits & (candidates.ids != queries.ids[query])
 
 
 def _heads(depth: int, queries: Block, candidates: Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    below = max(len(candidates.ids) - depth - 1, 0)
-    for own_id, scores in zip(queries.ids, _lists(queries, candidates)):
-        places = np.flatnonzero((scores >= np.partition(scores, below)[below]) & (candidates.ids != own_id))
+    for scores, counts in _lists(queries, candidates):
+        if counts.sum() > depth:
+            counts &= scores >= np.partition(scores[counts], -depth)[-depth]
+        places = np.flatnonzero(counts)
         places = places[np.argsort(-scores[places], kind="stable")[:depth]]
         yield places, scores[places]
 
 
 def _entries_from_threshold(parts: int, queries: Block, candidates: Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     cutoffs, last_ids = queries.rows["cutoff"].to_numpy(), queries.rows["last_id"].to_numpy()
-    for own_id, cutoff, last_id, scores in zip(queries.ids, cutoffs, last_ids, _lists(queries, candidates)):
-        places = np.flatnonzero((scores >= cutoff // parts) & (candidates.ids != own_id))
+    for cutoff, last_id, (scores, counts) in zip(cutoffs, last_ids, _lists(queries, candidates)):
+        places = np.flatnonzero(counts & (scores >= cutoff // parts))
         # A row that would lose the tie with the last leader has to beat the cutoff.
         needed = cutoff + (candidates.ids[places] > last_id)
         places = places[scores[places] >= -(-needed // parts)]

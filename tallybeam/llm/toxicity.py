@@ -33,7 +33,7 @@ _CYCLES, _CYCLES_BY_EVIDENCE, _STEPS_PER_CYCLE = 14, 4, 16
 # Of clean and of toxic ones.
 _DOCUMENTS_PER_CYCLE, _WINDOWS_PER_STEP = (256, 128), (80, 16)
 _RATE, _DECAY, _EMBEDDING_RATE = 0.015, 0.3, 0.03
-_VERDICT_STEPS, _VERDICT_RATE, _VERDICT_PENALTY = 300, 0.1, 0.2
+_CALIBRATION_STEPS, _CALIBRATION_RATE, _CALIBRATION_PENALTY = 300, 0.1, 0.2
 # Without this allowance, the network would learn the harmless words of wrongly labelled documents by heart.
 _WRONG_LABEL_SHARE = 0.02
 # This share of the words is shown by its characters alone, so that forms never seen are recognised too.
@@ -54,7 +54,7 @@ class ToxicityModel:
     word_embeddings: np.ndarray
     ngram_embeddings: np.ndarray
     network: gru.Weights
-    verdict: np.ndarray
+    calibration: np.ndarray
 
     @classmethod
     def fit(cls, clean: pa.Array, toxic: pa.Array, seed: int = 0) -> ToxicityModel:
@@ -77,17 +77,17 @@ class ToxicityModel:
                 pools = zip((harmless, harmful), _WINDOWS_PER_STEP)
                 drawn = pa.concat_arrays([pool.take(random.integers(len(pool), size=count)) for pool, count in pools])
                 model._learn(Words(drawn), np.repeat([0, 1], _WINDOWS_PER_STEP), optimiser, random)
-        model._fit_verdict([clean, toxic])
+        model._calibrate([clean, toxic])
         return model
 
     def score(self, texts: pa.Array) -> pa.Array:
         has_words, findings = self._findings(texts)
         scores = np.zeros(len(texts))
-        scores[has_words] = sigmoid((findings * self.verdict).sum(axis=1))
+        scores[has_words] = sigmoid((findings * self.calibration).sum(axis=1))
         return pa.array(scores)
 
     def _findings(self, texts: pa.Array, own_label: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Which texts have words, and what the verdict on those weighs.
+        """Which texts have words, and what the score of those is made from.
 
         That is the logit of the worst window, the probability of the worst that is not next to it, and a constant.
         """
@@ -98,19 +98,20 @@ class ToxicityModel:
         elsewhere = logits.like(sigmoid(logits.values) * is_apart).reduce(np.maximum)[has_words]
         return has_words, np.column_stack([logits.values[worst], elsewhere, np.ones(len(worst))])
 
-    def _fit_verdict(self, by_label: list[pa.Array]) -> None:
+    def _calibrate(self, by_label: list[pa.Array]) -> None:
         """A logistic regression over whole documents, which makes the score a probability. No finding may lower it."""
-        nothing = np.zeros((0, len(self.verdict)))
+        nothing = np.zeros((0, len(self.calibration)))
         found = [
             np.concatenate([nothing, *(self._findings(part, label)[1] for part in slices(texts))])
             for label, texts in enumerate(by_label)
         ]
         findings, labels = np.concatenate(found), np.repeat([0, 1], list(map(len, found)))
-        optimiser, start = Adam({"verdict": self.verdict}, _VERDICT_RATE, _VERDICT_STEPS), self.verdict.copy()
-        for _ in range(_VERDICT_STEPS if all(map(len, found)) else 0):
-            of_logits = logit_gradient(findings @ self.verdict, labels, _WRONG_LABEL_SHARE)
-            optimiser.step({"verdict": of_logits @ findings + _VERDICT_PENALTY * (self.verdict - start)})
-            self.verdict[:2] = np.maximum(self.verdict[:2], 0)
+        weights, start = self.calibration, self.calibration.copy()
+        optimiser = Adam({"weights": weights}, _CALIBRATION_RATE, _CALIBRATION_STEPS)
+        for _ in range(_CALIBRATION_STEPS if all(map(len, found)) else 0):
+            of_logits = logit_gradient(findings @ weights, labels, _WRONG_LABEL_SHARE)
+            optimiser.step({"weights": of_logits @ findings + _CALIBRATION_PENALTY * (weights - start)})
+            weights[:2] = np.maximum(weights[:2], 0)
 
     def _embed(self, words: Words) -> np.ndarray:
         ngrams = self.ngram_embeddings.take(buckets(words.ngrams.values, _EMBEDDING_BITS), axis=0)
@@ -169,9 +170,9 @@ def train_toxicity_model(
     ids and labels are ignored, a document labelled both ways is toxic, and near copies count once. Without an
     example of each label nothing is learnt, and no text scores as toxic.
     """
-    verdicts = labels.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    labelled = labels.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     clean, toxic = (
-        sample_texts(documents, verdicts.where(F.col("toxic") == label), max_documents, max_bytes) for label in (0, 1)
+        sample_texts(documents, labelled.where(F.col("toxic") == label), max_documents, max_bytes) for label in (0, 1)
     )
     return ToxicityModel.fit(clean, toxic, seed)
 

@@ -28,7 +28,7 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
 
 
 def squared_length() -> Column:
-    return F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
+    return F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
 
 
 def contenders(candidates: DataFrame, k: int) -> DataFrame:

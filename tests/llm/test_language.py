@@ -50,8 +50,8 @@ def test_the_whole_text_decides_and_unknown_letters_are_ambiguous(spark, model):
 def test_odd_documents_with_one_language_or_none(odd_documents, known):
     model = train_language_model(odd_documents.withColumn("lang", F.lit(known).cast("string")))
     result = identify_languages(odd_documents, model)
-    for doc_id, *verdict in tuples(result, "doc_id", "lang_pred", "score", "ambiguous"):
-        assert verdict == (["only", 1, False] if known and doc_id not in (1, 2, 3) else ["und", 0, True])
+    for doc_id, *found in tuples(result, "doc_id", "lang_pred", "score", "ambiguous"):
+        assert found == (["only", 1, False] if known and doc_id not in (1, 2, 3) else ["und", 0, True])
     assert_passes_through(result, "score")
     assert identify_languages(odd_documents.limit(0), model).collect() == []
 

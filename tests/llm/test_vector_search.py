@@ -55,6 +55,13 @@ def test_odd_vectors(spark):
     assert tuples(nearest_neighbours(queries, rows, block_rows=2)) == [(0, 1, 1, 2), (0, 2, 2, 2), (0, 3, 3, -1)]
 
 
+def test_a_huge_vector_is_scored_wherever_the_score_fits(spark):
+    rows = vectors(spark, enumerate([[2.0**40, 1], [-(2.0**40), 0], [2.0**20, 1]]))
+    assert tuples(top_k_search(rows.where("vec_id <> 1"), rows, scale=1), "query_id", "vec_id", "score") == [
+        (0, 2, 2**60 + 1), (2, 0, 2**60 + 1), (2, 1, -(2**60)),
+    ]
+
+
 @pytest.mark.parametrize("search", [top_k_search, nearest_neighbours])
 def test_nothing_is_found_without_other_rows(spark, search):
     for rows in (vectors(spark, []), vectors(spark, ODD_VECTORS[:1])):
@@ -71,7 +78,8 @@ def test_a_walk_returns_each_point_in_the_shell_of_its_distance(count):
 
 
 def test_chi_square_quantiles_equal_the_tables():
-    assert [chi_square_quantile(0.95, degrees) for degrees in (1, 6, 12)] == pytest.approx([3.841, 12.592, 21.026], abs=1e-3)
+    quantiles = [chi_square_quantile(0.95, degrees) for degrees in (1, 6, 12)]
+    assert quantiles == pytest.approx([3.841, 12.592, 21.026], abs=1e-3)
 
 
 def test_recall_with_uneven_lengths_and_a_much_copied_vector(spark):
