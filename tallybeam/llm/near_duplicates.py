@@ -85,8 +85,8 @@ def _shingle_sets(documents: DataFrame, members: DataFrame, minhash: MinHash) ->
     """The ``shingles`` of each ``node``. Sets are larger than their texts, so only those needed are stored."""
     shingles = sliced_udf(documents.sparkSession, minhash.shingle_lists, "array<long>")
     texts = documents.select(F.col("doc_id").alias("node"), "text")
-    needed = texts.join(members.select("node").distinct().hint("shuffle_hash"), "node").distinct()
-    return materialize(needed.select("node", shingles(whole_text()).alias("shingles")))
+    needed = texts.join(members.select("node").distinct().hint("shuffle_hash"), "node")
+    return materialize(needed.select("node", shingles(whole_text()).alias("shingles")).distinct())
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

@@ -1,50 +1,81 @@
 """An exact search for similar sets that are not yet known to be connected.
 
-Put the shingles in one order, rarest first. Two sets share at most as many shingles as either has left from
-their first common one on. That bounds the size of any partner that a set can first meet at a given shingle
-(the prefix and positional filters of Xiao et al., 2008). A common passage comes late in the order and so yields
-no candidates, however many documents hold it.
+Only a shingle that two components hold can be common to such a pair. Call it contested. Two bounds on the number
+of common shingles then rule out nearly all pairs, without looking at their sets:
+
+- Put the shingles in one order, rarest first. Two sets share at most as many as either has left from their first
+  common one on. That limits the size of any partner that a set can first meet at a given shingle (Xiao et al.,
+  2008). A common passage comes late in the order and so yields nothing, however many documents hold it.
+- Fold a set's contested shingles into a few words of parity bits. Each bit in which two sets differ stands for a
+  shingle that only one of them has (Sandes et al., 2020). This tells apart copies of one text that were edited
+  in different places, which the first bound cannot.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybeam.operators.joins import attach
+from tallybeam.operators.windows import whole
 from tallybeam.storage.scratch import materialize
 
+_PARITY_WORDS = tuple(f"parity_{word}" for word in range(4))
+
 
 def pairs_across_components(sets: DataFrame, percent: int) -> DataFrame:
     """``node`` and ``other`` for a superset of the similar pairs whose components differ.
 
-    ``sets`` has ``node``, ``component`` and ``shingles``. Pairs within a component are never listed.
+    ``sets`` has distinct rows of ``node``, ``component`` and ``shingles``. Pairs within a component are never listed.
     """
     postings = materialize(_postings(sets, percent))
     smaller = postings.where(F.col("reach") >= F.col("size"))
     smaller = smaller.select("shingle", *(F.col(name).alias(f"other_{name}") for name in postings.columns[1:]))
 
-    # A set first meets one row per size and component, so a large group of copies is ruled out as a whole.
-    cell = ["shingle", "other_size", "other_component"]
+    # The holders of a shingle fall into few cells: by size, and by whether they are of its largest component.
+    # A set meets the cells first, so a large group of copies is never compared with itself.
+    shares = smaller.groupBy("shingle", "other_component").count()
+    largest = F.max(F.struct("count", "other_component"))["other_component"].alias("largest")
+    smaller = attach(smaller, shares.groupBy("shingle").agg(largest), "shingle", "inner")
+    smaller = smaller.withColumn("of_largest", F.col("other_component") == F.col("largest"))
+    cell = ["shingle", "other_size", "largest", "of_largest"]
     cells = smaller.groupBy(*cell).agg(F.max("other_reach").alias("best_reach"))
     met = attach(postings, cells, "shingle", "inner").where(
-        (F.col("component") != F.col("other_component"))
+        ~(F.col("of_largest") & (F.col("component") == F.col("largest")))
         & (F.col("other_size") <= F.least("size", "reach"))
         & (F.col("size") <= F.col("best_reach"))
     )
-    pairs = attach(met, smaller, cell, "inner").where(F.col("size") <= F.col("other_reach"))
+
+    differing = sum(F.bit_count(F.col(word).bitwiseXOR(F.col(f"other_{word}"))) for word in _PARITY_WORDS)
+    twice_common = F.col("contested") + F.col("other_contested") - differing
+    may_link = (100 + percent) * twice_common >= 2 * percent * (F.col("size") + F.col("other_size"))
+    pairs = attach(met, smaller, cell, "inner").where(
+        (F.col("component") != F.col("other_component")) & (F.col("size") <= F.col("other_reach")) & may_link
+    )
     return pairs.select("node", F.col("other_node").alias("other")).distinct()
 
 
 def _postings(sets: DataFrame, percent: int) -> DataFrame:
     """The shingles at which a set can first meet a partner, and the ``reach``: the largest size of that partner."""
-    held = sets.select("node", "component", F.size("shingles").alias("size"), "shingles")
-    held = held.select("node", "component", "size", F.explode("shingles").alias("shingle"))
+    # A node has several sets if rows share its id, and ``version`` tells them apart.
+    described = sets.withColumns({"size": F.size("shingles").cast("long"), "version": F.xxhash64("shingles")})
+    held = described.withColumn("shingle", F.explode("shingles")).drop("shingles")
     is_contested = F.min("component") != F.max("component")
     counts = held.groupBy("shingle").agg(F.count("*").alias("holders"), is_contested.alias("is_contested"))
-    contested = attach(held, counts.where("is_contested"), "shingle", "inner")
 
-    left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")).cast("long")
+    commonest_first = Window.partitionBy("node", "version").orderBy(F.desc("holders"), "shingle")
+    of_set = {"contested": F.count("*"), **{name: _parity(word) for word, name in enumerate(_PARITY_WORDS)}}
+    ranked = attach(held, counts.where("is_contested"), "shingle", "inner").select(
+        "*",
+        F.row_number().over(commonest_first).cast("long").alias("left"),
+        *(value.over(whole(commonest_first)).alias(name) for name, value in of_set.items()),
+    )
     reach = F.floor(F.col("left") * (100 + percent) / percent) - F.col("size")
-    prefixes = contested.withColumn("left", left).where(100 * F.col("left") >= percent * F.col("size").cast("long"))
-    return prefixes.select("shingle", "node", "component", "size", reach.alias("reach"))
+    prefixes = ranked.where(100 * F.col("left") >= percent * F.col("size"))
+    return prefixes.select("shingle", "node", "component", "size", reach.alias("reach"), *of_set)
+
+
+def _parity(word: int) -> Column:
+    """The low six bits of a shingle's hash pick a bit, and the next ones a word."""
+    own_word = F.pmod(F.shiftright("shingle", 6), F.lit(len(_PARITY_WORDS)))
+    return F.bit_xor(F.when(own_word == word, F.expr("shiftleft(1L, int(shingle & 63))")).otherwise(0))

@@ -7,9 +7,10 @@ import pytest
 
 from tallybeam.llm.minhash import MinHash
 from tallybeam.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from tallybeam.llm.prefix_filter import pairs_across_components
 from tallybeam.llm.queries import near_duplicate_groups
 from tests.comparison import assert_same_rows
-from tests.frames import nulls_last, tuples
+from tests.frames import frame, nulls_last, tuples
 from tests.llm.corpus import ODD_ROWS, assert_passes_through, babble, documents, expected_by_sql
 
 
@@ -56,6 +57,16 @@ def test_no_link_is_lost_in_a_crowd_of_copies_around_the_threshold(spark):
     assert found[-3:] == [(503, 503), (504, 503), (505, 505)]
 
 
+def test_copies_edited_in_different_places_are_not_even_candidates(spark):
+    random = Random(0)
+    original = [random.getrandbits(63) for _ in range(200)]
+    sets = [{*random.sample(original, 184), *(random.getrandbits(63) for _ in range(16))} for _ in range(300)]
+    sets.append(sets[0] | {0})
+    rows = frame(spark, "node long, shingles array<long>", enumerate(map(list, sets)))
+    candidates = tuples(pairs_across_components(rows.withColumn("component", rows.node), 80))
+    assert (300, 0) in candidates and len(candidates) < 30
+
+
 def test_odd_documents_are_copies_of_nothing(odd_documents):
     sizes = {1: 0, 2: 0, 3: 0, 4: 1, 5: 1, -(2**63): 50_021, None: 1}
     expected = sorted(((doc_id, sizes[doc_id], doc_id, True) for doc_id, _ in ODD_ROWS), key=nulls_last)
