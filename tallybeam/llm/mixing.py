@@ -6,7 +6,7 @@ should have been read by each moment. The source's documents are laid end to end
 pass, and each is placed at the moment when demand reaches its middle. Sorting by that position interleaves the
 sources.
 
-The running total within a source is a split window, so no task holds a whole source.
+The running total within a source is taken block by block, so no task holds a whole source.
 """
 
 from __future__ import annotations
@@ -16,11 +16,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallybeam.functions.money import or_zero
 from tallybeam.operators.joins import attach
-from tallybeam.operators.windows import Series, number_rows, running_sum, split_window
+from tallybeam.operators.windows import Series, before, number_rows, so_far, spread
 from tallybeam.storage.scratch import materialize
 
 _BLOCKS_PER_PARTITION = 8
+_SOURCE = Series(["source"], "block", ["draw", "doc_id", "size"])
 
 
 def word_count(text: str = "text") -> Column:
@@ -52,18 +54,22 @@ def plan_curriculum(
     A document whose size is null or 0 is not read. Repeated rows and rows without an id are documents of their
     own. The result depends on the seed, but not on the order or partitioning of the input.
     """
-    blocks = _BLOCKS_PER_PARTITION * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sized = documents.drop("source_size", "target", "positions", "taken").select(
         F.struct("*").alias("row"), "doc_id", "source", F.greatest("size", F.lit(0)).cast("long").alias("size")
     )
-    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    block_count = _BLOCKS_PER_PARTITION * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    drawn = sized.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "size"))
+    drawn = drawn.withColumn("block", F.floor(F.col("draw") / 2.0**64 * block_count))
+    blocks = materialize(drawn.groupBy(*_SOURCE.block_keys).agg(F.sum("size").alias("size")))
+
+    totals = blocks.groupBy("source").agg(F.sum("size").alias("source_size"))
     scheduled = attach(totals, schedules.select("source", "schedule"), "source", nulls_match=True)
     sources = materialize(_integrate(scheduled))
     sources = sources.withColumn("target", _target(sources, budget, max_passes))
 
-    drawn = sized.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "size"))
-    drawn = drawn.withColumn("block", F.floor(F.col("draw") / 2.0**64 * blocks))
-    laid_out = split_window(drawn, Series(["source"], "block", ["draw", "doc_id", "size"]), end=running_sum("size"))
+    starts = blocks.withColumn("start", or_zero(F.sum("size").over(before(_SOURCE.across_blocks)))).drop("size")
+    end = F.col("start") + F.sum("size").over(so_far(_SOURCE.inside_block))
+    laid_out = spread(drawn, starts, _SOURCE).withColumn("end", end)
 
     middle = F.col("end") - F.col("size") / 2
     readings = F.array(*(middle + done * F.col("source_size") for done in range(max_passes)))
