@@ -17,6 +17,8 @@ from tallybeam.llm.workers import slices
 WINDOW_WORDS, WINDOW_STRIDE = 32, 24
 
 _ORDERS = (3, 5, 6, 8)
+# Counting lists every n-gram of every text, so it takes smaller slices than scoring does.
+_COUNTED_BYTES = 1 << 19
 # Evidence is smoothed as if each feature had also been seen in this many documents of the average kind,
 # and then lowered by this many standard errors, which leaves none for the features that lean by chance.
 _PRIOR_DOCUMENTS, _DOUBT = 4, 1.5
@@ -78,14 +80,18 @@ class Evidence:
 
     @classmethod
     def count(cls, by_label: list[pa.Array]) -> Evidence:
-        none = pd.Series([], pd.Index([], np.uint64), np.int64)
-        clean, toxic = (
-            pd.concat([none, *(Words(part).document_counts() for part in slices(texts))]).groupby(level=0).sum()
-            for texts in by_label
+        clean_counts, toxic_counts = (
+            (Words(part).document_counts() for part in slices(texts, _COUNTED_BYTES)) for texts in by_label
         )
-        counts = np.column_stack([clean.reindex(toxic.index, fill_value=0), toxic])
+        toxic = pd.Series([], pd.Index([], np.uint64), float)
+        for more in toxic_counts:
+            toxic = toxic.add(more.sort_index(), fill_value=0)
+        toxic = toxic[toxic > 1]
+        clean = sum((more.reindex(toxic.index, fill_value=0) for more in clean_counts), 0 * toxic)
+
+        counts = np.column_stack([clean, toxic])
         totals = np.array([max(len(texts), 1) for texts in by_label])
-        leans = (counts[:, 1] > 1) & (counts[:, 1] / totals[1] > (counts[:, 0] - 1) / totals[0])
+        leans = counts[:, 1] / totals[1] > (counts[:, 0] - 1) / totals[0]
         return cls(toxic.index[leans], counts[leans], totals)
 
     def of(self, words: Words, own_label: int | None = None) -> np.ndarray:

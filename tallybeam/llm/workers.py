@@ -39,11 +39,11 @@ def prepare_workers(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(f"{location}/{_ARCHIVE}")
 
 
-def slices(column: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive parts of a column of texts or lists, each of about ``SLICE_BYTES``. No value is cut."""
+def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """Consecutive parts of a column of texts or lists, each of about ``size`` bytes or elements. No value is cut."""
     sizes = pc.list_value_length(column) if pa.types.is_list(column.type) else pc.binary_length(column)
     sizes = sizes.fill_null(0).to_numpy()
-    part = (np.cumsum(sizes) - sizes) // SLICE_BYTES
+    part = (np.cumsum(sizes) - sizes) // size
     for start, end in pairwise([*np.flatnonzero(np.diff(part, prepend=-1)), len(column)]):
         yield column.slice(start, end - start)
 
