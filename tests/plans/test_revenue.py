@@ -164,3 +164,10 @@ def test_a_later_as_of_date_brings_in_the_entries_since(spark, sources, settings
     source_dir = sources(job_master=[job("J", estimated_cost_override=HALF)], job_cost_txn=costs)
     revenue_incremental_refresh(spark, source_dir, replace(settings, as_of=march(5)))
     assert tuples(revenue_incremental_refresh(spark, source_dir, settings), "jtd_cost") == [(20,)]
+
+
+def test_a_ledger_that_another_job_wrote_is_rebuilt_in_one_step(spark, sources, settings, warehouse):
+    costs = [posting("J", "AP cost", march(1), 10, synced=datetime(2025, month, 5)) for month in (3, 9, 10)]
+    warehouse.publish(LEDGER_TABLE, spark.range(1))
+    standing = revenue_incremental_refresh(spark, sources(job_master=[job("J")], job_cost_txn=costs), settings)
+    assert tuples(standing, "jtd_cost") == [(30,)] and warehouse.table(LEDGER_TABLE).version() == 2
