@@ -27,6 +27,8 @@ _ORDERS = (1, 2, 3, 4)
 _FEATURE_BITS = 17
 # Short passages are the hard cases, so these are what the classifiers learn from.
 _PASSAGE_LENGTH = 32
+# Beyond this many n-grams, length adds no confidence, so that a long text in two languages is still ambiguous.
+_CONVINCING_NGRAMS = 256
 _MAX_EXHAUSTIVE_LANGUAGES = 6
 _EPOCHS, _BATCH_SIZE, _RATE = 2, 512, 0.5
 
@@ -83,7 +85,7 @@ def codewords(languages: int, random: np.random.Generator) -> np.ndarray:
 
 
 class _Ngrams:
-    """The n-gram counts of some texts, each divided by the square root of its text's total."""
+    """The shares of all n-grams in each of some texts, times a confidence that grows with the root of its length."""
 
     def __init__(self, texts: pa.Array) -> None:
         self._words = Pieces.words(texts)
@@ -91,7 +93,7 @@ class _Ngrams:
         self._features = hashes.like(buckets(hashes.values, _FEATURE_BITS))
         totals = self._words.spread(hashes.lengths).reduce(np.add)
         self.has_letters = totals > 0
-        self._scale = 1 / np.sqrt(np.maximum(totals, 1))[:, None]
+        self._scale = (np.sqrt(np.minimum(totals, _CONVINCING_NGRAMS)) / np.maximum(totals, 1))[:, None]
 
     def margins(self, weights: np.ndarray) -> np.ndarray:
         of_words = (self._features.like(bit.take(self._features.values)).reduce(np.add) for bit in weights.T)

@@ -46,6 +46,13 @@ def test_the_whole_text_decides_and_unknown_letters_are_ambiguous(spark, model):
     assert (language, unsure, foreign_is_unsure) == ("g", False, True)
 
 
+def test_repeating_a_text_in_two_languages_does_not_make_it_any_surer(model):
+    random = Random(2)
+    mixed = f"{babble(random, 50, 'абвгд')} {babble(random, 50, 'αβγδε')} "
+    once, often = model.predict(pa.array([mixed, mixed * 500])).field("lead").to_pylist()
+    assert often == pytest.approx(once, abs=0.01) and once < 0.5
+
+
 @pytest.mark.parametrize("known", ["only", None])
 def test_odd_documents_with_one_language_or_none(odd_documents, known):
     model = train_language_model(odd_documents.withColumn("lang", F.lit(known).cast("string")))
