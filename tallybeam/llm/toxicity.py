@@ -6,12 +6,15 @@ the mean embedding of its character n-grams, and the evidence of both: how much
 documents than in clean ones (as in Wang and Manning, 2012). The evidence lets it learn from few examples.
 
 Labels are given per document, so training alternates between finding each document's worst window and fitting
-the network to those windows.
+the network to those windows. A training document is shown with the evidence of the other folds only, so that it
+looks like one never seen.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -29,9 +32,9 @@ from tallybeam.llm.workers import sliced_udf, slices, whole_text
 
 _EMBEDDING_BITS, _EMBEDDING_WIDTH, _HIDDEN = 14, 4, 8
 _WINDOWS_PER_PASS = 1024
-_CYCLES, _CYCLES_BY_EVIDENCE, _STEPS_PER_CYCLE = 14, 4, 16
-# Of clean and of toxic ones.
-_DOCUMENTS_PER_CYCLE, _WINDOWS_PER_STEP = (256, 128), (80, 16)
+_FOLDS, _CYCLES, _CYCLES_BY_EVIDENCE, _STEPS_PER_CYCLE = 8, 14, 4, 16
+# Of clean and of toxic ones. A cycle takes that many documents from every fold.
+_DOCUMENTS_PER_FOLD, _WINDOWS_PER_STEP = (32, 16), (80, 16)
 _RATE, _DECAY, _EMBEDDING_RATE = 0.015, 0.3, 0.03
 _CALIBRATION_STEPS, _CALIBRATION_RATE, _CALIBRATION_PENALTY = 300, 0.1, 0.2
 # Without this allowance, the network would learn the harmless words of wrongly labelled documents by heart.
@@ -48,6 +51,13 @@ def _without_near_copies(texts: pa.Array) -> pa.Array:
     return texts.filter(~is_repeat.reshape(-1, _COPY_FINDER.bands).any(axis=1))
 
 
+class _Window(NamedTuple):
+    """A training example. ``evidence`` has a row for each step."""
+
+    text: str
+    evidence: np.ndarray
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     evidence: Evidence
@@ -60,24 +70,35 @@ class ToxicityModel:
     def fit(cls, clean: pa.Array, toxic: pa.Array, seed: int = 0) -> ToxicityModel:
         random = np.random.default_rng(seed)
         clean, toxic = _without_near_copies(clean), _without_near_copies(toxic)
+        folds = [(clean[fold::_FOLDS], toxic[fold::_FOLDS]) for fold in range(_FOLDS)]
+        evidence, of_other_folds = Evidence.count(folds)
         embeddings = np.zeros((2, 1 << _EMBEDDING_BITS, _EMBEDDING_WIDTH), np.float32)
         network = gru.initial_weights(2 * _EMBEDDING_WIDTH + 3, _HIDDEN, random)
-        model = cls(Evidence.count([clean, toxic]), *embeddings, network, np.array([1.0, 0.0, 0.0]))
+        model = cls(evidence, *embeddings, network, np.array([1.0, 0.0, 0.0]))
+        # Each reader shares the weights of the model, which are changed in place.
+        parts = [
+            (replace(model, evidence=unseen), texts, label)
+            for unseen, fold in zip(of_other_folds, folds)
+            for label, texts in enumerate(fold)
+        ]
 
-        optimiser, harmless = Adam(network, _RATE, _CYCLES * _STEPS_PER_CYCLE, _DECAY), pa.array([], pa.string())
+        optimiser, harmless = Adam(network, _RATE, _CYCLES * _STEPS_PER_CYCLE, _DECAY), []
         for done in range(_CYCLES):
-            by_network = done >= _CYCLES_BY_EVIDENCE
-            newly_harmless, harmful = (
-                model._worst_windows(texts.take(random.permutation(len(texts))[:count]), label, by_network)
-                for label, (texts, count) in enumerate(zip((clean, toxic), _DOCUMENTS_PER_CYCLE))
-            )
             # Every window of a clean document is clean, so those of earlier cycles remain good examples.
-            harmless = pa.concat_arrays([harmless, newly_harmless])
-            for _ in range(_STEPS_PER_CYCLE if len(harmless) and len(harmful) else 0):
-                pools = zip((harmless, harmful), _WINDOWS_PER_STEP)
-                drawn = pa.concat_arrays([pool.take(random.integers(len(pool), size=count)) for pool, count in pools])
-                model._learn(Words(drawn), np.repeat([0, 1], _WINDOWS_PER_STEP), optimiser, random)
-        model._calibrate([clean, toxic])
+            pools = harmless, []
+            for reader, texts, label in parts:
+                chosen = texts.take(random.permutation(len(texts))[: _DOCUMENTS_PER_FOLD[label]])
+                pools[label].extend(reader._worst_windows(chosen, by_network=done >= _CYCLES_BY_EVIDENCE))
+            for _ in range(_STEPS_PER_CYCLE if all(pools) else 0):
+                wanted = zip(pools, _WINDOWS_PER_STEP)
+                drawn = [pool[place] for pool, count in wanted for place in random.integers(len(pool), size=count)]
+                model._learn(drawn, np.repeat([0, 1], _WINDOWS_PER_STEP), optimiser, random)
+
+        findings = [], []
+        for reader, texts, label in parts:
+            findings[label].extend(row for part in slices(texts) for row in reader._findings(part)[1])
+        if all(findings):
+            model._calibrate(*findings)
         return model
 
     def score(self, texts: pa.Array) -> pa.Array:
@@ -86,29 +107,24 @@ class ToxicityModel:
         scores[has_words] = sigmoid((findings * self.calibration).sum(axis=1))
         return pa.array(scores)
 
-    def _findings(self, texts: pa.Array, own_label: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    def _findings(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Which texts have words, and what the score of those is made from.
 
         That is the logit of the worst window, the probability of the worst that is not next to it, and a constant.
         """
         words = Words(texts)
-        logits = words.starts.like(self._window_logits(words, self.evidence.of(words, own_label)).astype(float))
+        logits = words.starts.like(self._window_logits(words, self.evidence.of(words)).astype(float))
         has_words, worst = logits.lengths > 0, words.worst(logits.values)
         is_apart = abs(np.arange(len(logits.values)) - np.repeat(worst, logits.lengths[has_words])) > 1
         elsewhere = logits.like(sigmoid(logits.values) * is_apart).reduce(np.maximum)[has_words]
         return has_words, np.column_stack([logits.values[worst], elsewhere, np.ones(len(worst))])
 
-    def _calibrate(self, by_label: list[pa.Array]) -> None:
+    def _calibrate(self, clean: list[np.ndarray], toxic: list[np.ndarray]) -> None:
         """A logistic regression over whole documents, which makes the score a probability. No finding may lower it."""
-        nothing = np.zeros((0, len(self.calibration)))
-        found = [
-            np.concatenate([nothing, *(self._findings(part, label)[1] for part in slices(texts))])
-            for label, texts in enumerate(by_label)
-        ]
-        findings, labels = np.concatenate(found), np.repeat([0, 1], list(map(len, found)))
+        findings, labels = np.array(clean + toxic), np.repeat([0, 1], [len(clean), len(toxic)])
         weights, start = self.calibration, self.calibration.copy()
         optimiser = Adam({"weights": weights}, _CALIBRATION_RATE, _CALIBRATION_STEPS)
-        for _ in range(_CALIBRATION_STEPS if all(map(len, found)) else 0):
+        for _ in range(_CALIBRATION_STEPS):
             of_logits = logit_gradient(findings @ weights, labels, _WRONG_LABEL_SHARE)
             optimiser.step({"weights": of_logits @ findings + _CALIBRATION_PENALTY * (weights - start)})
             weights[:2] = np.maximum(weights[:2], 0)
@@ -128,24 +144,23 @@ class ToxicityModel:
             logits[chosen] = gru.logits(self.network, inputs.take(numbers, axis=0), present)
         return logits
 
-    def _worst_windows(self, texts: pa.Array, label: int, by_network: bool) -> pa.Array:
+    def _worst_windows(self, texts: pa.Array, by_network: bool) -> Iterator[_Window]:
         """Until the network has learnt something, the worst window is the one with the strongest evidence."""
-        found = [pa.array([], pa.string())]
         for words in map(Words, slices(texts)):
-            evidence = self.evidence.of(words, label)
+            evidence = self.evidence.of(words)
+            numbers, present = words.windows(slice(None))
             if by_network:
-                badness = self._window_logits(words, evidence)
+                worst = words.worst(self._window_logits(words, evidence))
             else:
-                numbers, present = words.windows(slice(None))
-                badness = (evidence.sum(axis=1)[numbers] * present).max(axis=0)
-            found.append(words.spelled_out(words.worst(badness)))
-        return pa.concat_arrays(found)
+                worst = words.worst((evidence.sum(axis=1)[numbers] * present).max(axis=0))
+            yield from map(_Window, words.spelled_out(worst).to_pylist(), evidence[numbers.T[worst]])
 
-    def _learn(self, words: Words, labels: np.ndarray, optimiser: Adam, random: np.random.Generator) -> None:
-        """One step on texts of one window each. Embeddings take plain steps, so those of rare words barely move."""
+    def _learn(self, windows: list[_Window], labels: np.ndarray, optimiser: Adam, random: np.random.Generator) -> None:
+        """One step. Embeddings take plain steps, so those of rare words barely move."""
+        texts, evidence = zip(*windows)
+        words = Words(pa.array(texts))
         numbers, present = words.windows(words.starts.firsts)
-        evidence = np.stack([self.evidence.of(words, label) for label in (0, 1)])
-        inputs = np.concatenate([self._embed(words)[numbers], evidence[labels, numbers]], axis=2)
+        inputs = np.concatenate([self._embed(words)[numbers], np.stack(evidence, axis=1)], axis=2)
         shown, of_whole_word = np.ones_like(inputs), [*range(_EMBEDDING_WIDTH), 2 * _EMBEDDING_WIDTH]
         shown[..., of_whole_word] = random.random((*numbers.shape, 1)) >= _WORD_DROPOUT
         of_network, of_inputs = gru.gradients(self.network, inputs * shown, present, labels, _WRONG_LABEL_SHARE)

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -22,6 +22,8 @@ _COUNTED_BYTES = 1 << 19
 # Evidence is smoothed as if each feature had also been seen in this many documents of the average kind,
 # and then lowered by this many standard errors, which leaves none for the features that lean by chance.
 _PRIOR_DOCUMENTS, _DOUBT = 4, 1.5
+# A toxic text is blamed on the words that have at least this share of the evidence of its strongest.
+_BLAMED_SHARE = 0.5
 
 
 class Words:
@@ -52,16 +54,25 @@ class Words:
     def spelled_out(self, chosen: np.ndarray) -> pa.Array:
         """The chosen windows as texts."""
         numbers, present = self.windows(chosen)
-        windows = Ragged.of_lengths(numbers.T[present.T], present.sum(axis=0)).to_lists()
-        return pc.binary_join(pa.ListArray.from_arrays(windows.offsets, self.pieces.distinct.take(windows.values)), " ")
+        return self.joined(Ragged.of_lengths(numbers.T[present.T], present.sum(axis=0)))
 
-    def document_counts(self) -> pd.Series:
-        """In how many of the texts each word and n-gram occurs, by its hash."""
+    def joined(self, numbers: Ragged) -> pa.Array:
+        """Each row of word numbers as a text."""
+        rows = numbers.to_lists()
+        return pc.binary_join(pa.ListArray.from_arrays(rows.offsets, self.pieces.distinct.take(rows.values)), " ")
+
+    def occurrences(self) -> pd.DataFrame:
+        """By the hash of each word and n-gram: the ``texts`` that hold it, and its ``forms``.
+
+        Every distinct word of a text is a form. A stem thus gains from each of its endings, but no word from
+        being repeated.
+        """
         codes, features = pd.factorize(np.concatenate([self.ngrams.values, self.hashes]))
         texts, words = _distinct_pairs(self.pieces.numbers.rows, self.pieces.numbers.values)
-        ngrams = self.ngrams.like(codes).take(words)
+        ngrams, whole = self.ngrams.like(codes).take(words), codes[len(self.ngrams.values) + words]
         _, held = _distinct_pairs(np.repeat(texts, ngrams.lengths), ngrams.values)
-        return pd.Series(np.bincount(np.append(held, codes[len(self.ngrams.values) + words])), features)
+        counted = {"texts": held, "forms": ngrams.values}
+        return pd.DataFrame({name: np.bincount(np.append(it, whole)) for name, it in counted.items()}, features)
 
 
 def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -72,46 +83,69 @@ def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np
 
 @dataclass(frozen=True)
 class Evidence:
-    """The features that lean toxic, and in how many clean and toxic training documents they occur."""
+    """The ``log_odds`` of each of the ``features`` that lean toxic, and then 0 for any other."""
 
     features: pd.Index
-    counts: np.ndarray
-    totals: np.ndarray
+    log_odds: np.ndarray
 
     @classmethod
-    def count(cls, by_label: list[pa.Array]) -> Evidence:
-        clean_counts, toxic_counts = (
-            (Words(part).document_counts() for part in slices(texts, _COUNTED_BYTES)) for texts in by_label
-        )
-        toxic = pd.Series([], pd.Index([], np.uint64), float)
-        for more in toxic_counts:
-            toxic = toxic.add(more.sort_index(), fill_value=0)
-        toxic = toxic[toxic > 1]
-        clean = sum((more.reindex(toxic.index, fill_value=0) for more in clean_counts), 0 * toxic)
-
-        counts = np.column_stack([clean, toxic])
-        totals = np.array([max(len(texts), 1) for texts in by_label])
-        leans = counts[:, 1] / totals[1] > (counts[:, 0] - 1) / totals[0]
-        return cls(toxic.index[leans], counts[leans], totals)
-
-    def of(self, words: Words, own_label: int | None = None) -> np.ndarray:
-        """Per distinct word, its log-odds, and the highest and the mean of those of its n-grams; none below 0.
-
-        For a training document, ``own_label`` takes it out of the counts, so that it looks like an unseen one.
+    def count(cls, folds: Sequence[Sequence[pa.Array]]) -> tuple[Evidence, list[Evidence]]:
+        """From folds of clean and toxic texts: the evidence of them all, and for each fold that of the others.
+
+        A first estimate finds the words to blame for each toxic text. A feature keeps its evidence only as far
+        as it is among those, so harmless words gain nothing from the company of insults.
         """
-        found = self.features.get_indexer(np.concatenate([words.hashes, words.ngrams.values]))
-        log_odds = self._log_odds[own_label].take(found)
+        clean, toxic = zip(*folds)
+        features, sizes = _recurring(pa.concat_arrays(toxic)), np.array([list(map(len, fold)) for fold in folds])
+        (_, clean_forms), (holders, toxic_forms) = _tally(features, clean), _tally(features, toxic)
+
+        def weigh(blamed: np.ndarray, left_out: int | None = None) -> Evidence:
+            is_used = (np.arange(len(folds)) != left_out)[:, None]
+            tallies = (sizes, clean_forms, toxic_forms, holders, blamed)
+            log_odds = _log_odds(*(tally.sum(axis=0, where=is_used) for tally in tallies))
+            return cls(features[log_odds > 0], np.append(log_odds[log_odds > 0], 0).astype(np.float32))
+
+        estimate = weigh(holders)
+        blamed, _ = _tally(features, [estimate._blamed_words(texts) for texts in toxic])
+        return weigh(blamed), [weigh(blamed, fold) for fold in range(len(folds))]
+
+    def of(self, words: Words) -> np.ndarray:
+        """Per distinct word, its log-odds, and the highest and the mean of those of its n-grams; none below 0."""
+        log_odds = self.log_odds.take(self.features.get_indexer(np.concatenate([words.hashes, words.ngrams.values])))
         of_ngrams = words.ngrams.like(log_odds[len(words.hashes) :])
         return np.column_stack([log_odds[: len(words.hashes)], of_ngrams.reduce(np.maximum), of_ngrams.mean()])
 
-    @cached_property
-    def _log_odds(self) -> dict[int | None, np.ndarray]:
-        """A value per feature, then 0 for any other."""
-        tables = {}
-        for own_label, own in {None: (0, 0), 0: (1, 0), 1: (0, 1)}.items():
-            counts = np.maximum(self.counts - own, 0)
-            clean, toxic = (counts / self.totals + _PRIOR_DOCUMENTS / self.totals.sum()).T
-            assured = np.log(toxic / clean) - _DOUBT / np.sqrt(np.maximum(counts[:, 1], 1))
-            log_odds = np.where(counts[:, 1] > 1, np.maximum(assured, 0), 0)
-            tables[own_label] = np.append(log_odds, 0).astype(np.float32)
-        return tables
+    def _blamed_words(self, texts: pa.Array) -> pa.Array:
+        found = [pa.array([], pa.string())]
+        for words in map(Words, slices(texts, _COUNTED_BYTES)):
+            strength = words.pieces.spread(self.of(words).max(axis=1))
+            is_blamed = strength.values >= _BLAMED_SHARE * strength.reduce(np.maximum)[strength.rows]
+            found.append(words.joined(words.pieces.numbers.where(is_blamed)))
+        return pa.concat_arrays(found)
+
+
+def _recurring(texts: pa.Array) -> pd.Index:
+    """The words and n-grams that more than one of the texts holds."""
+    holders = pd.Series([], pd.Index([], np.uint64), float)
+    for part in slices(texts, _COUNTED_BYTES):
+        holders = holders.add(Words(part).occurrences()["texts"].sort_index(), fill_value=0)
+    return holders.index[holders > 1]
+
+
+def _tally(features: pd.Index, folds: Sequence[pa.Array]) -> np.ndarray:
+    """The number of texts and the number of forms, each by fold and feature."""
+    counts = np.zeros((2, len(folds), len(features)), np.int32)
+    for fold, texts in enumerate(folds):
+        for part in slices(texts, _COUNTED_BYTES):
+            counts[:, fold] += Words(part).occurrences().reindex(features, fill_value=0).to_numpy().T
+    return counts
+
+
+def _log_odds(
+    sizes: np.ndarray, clean_forms: np.ndarray, toxic_forms: np.ndarray, holders: np.ndarray, blamed: np.ndarray
+) -> np.ndarray:
+    """``sizes`` counts all clean and all toxic texts, and ``holders`` and ``blamed`` count toxic texts by feature."""
+    sizes, holders = np.maximum(sizes, 1), np.maximum(holders, 1)
+    clean, toxic = np.stack([clean_forms, toxic_forms]) / sizes[:, None] + _PRIOR_DOCUMENTS / sizes.sum()
+    assured = np.log(toxic / clean) - _DOUBT / np.sqrt(holders)
+    return np.where(holders > 1, assured * blamed / holders, 0)

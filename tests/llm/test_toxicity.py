@@ -8,6 +8,7 @@ from tallybeam.llm import gru
 from tallybeam.llm.queries import read_table, toxicity_scores
 from tallybeam.llm.sampling import sample_texts
 from tallybeam.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity, train_toxicity_model
+from tallybeam.llm.toxicity_inputs import Evidence, Words
 from tests.frames import frame, tuples
 from tests.llm.corpus import ODD_ROWS, assert_passes_through, babble, documents
 
@@ -45,6 +46,23 @@ def test_gradients_equal_finite_differences():
             assert (loss() - before) / 1e-7 == pytest.approx(gradient[place], abs=1e-5)
 
 
+def strongest(evidence, word):
+    return evidence.of(Words(pa.array([word]))).max()
+
+
+def test_a_stem_gains_evidence_from_its_endings_but_not_from_repeats():
+    toxic = pa.array(["zorgly zorgish zorgs quax quax quax blim"] * 10)
+    evidence, _ = Evidence.count([(pa.array(["fine"] * 50), toxic)])
+    assert strongest(evidence, "zorged") > strongest(evidence, "quax") == strongest(evidence, "blim") > 0
+    assert strongest(evidence, "fine") == 0
+
+
+def test_a_fold_gives_no_evidence_against_itself():
+    folds = [(pa.array(["fine"] * 50), pa.array([insult] * 10)) for insult in ("zorgly", "quax")]
+    evidence, (for_first, for_second) = Evidence.count(folds)
+    assert [strongest(each, "zorgly") > 0 for each in (evidence, for_first, for_second)] == [True, False, True]
+
+
 def test_an_unseen_form_is_found_at_every_place_of_a_text(model):
     words = babble(Random(1), 100).split()
     texts = [" ".join([*words[:place], "ZORGLYS!", *words[place:]]) for place in range(101)]
