@@ -14,6 +14,7 @@ from tallybeam.llm.line_dedup import deduplicate_lines
 from tallybeam.llm.mixing import deal_schedules, plan_curriculum, training_order, word_count
 from tallybeam.llm.near_duplicates import drop_near_duplicates
 from tallybeam.llm.queries import SOURCE_SCHEDULES, byte_pair_codec, read_table
+from tallybeam.llm.stored_order import number_as_stored
 from tallybeam.llm.toxicity import drop_toxic, train_toxicity_model
 from tallybeam.storage.scratch import materialize
 
@@ -48,14 +49,19 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row its token ids, and say whether they decode to its text. Null is the empty text."""
-    return round_trip_documents(docs, byte_pair_codec()).select(
+    """Give every row its token ids, and say whether they decode to its text. Null is the empty text.
+
+    ``position`` counts the rows from 0 in the training order, in which the stage before wrote them.
+    """
+    numbered = number_as_stored(docs.select(*DOCUMENT_COLUMNS), "position")
+    return round_trip_documents(numbered, byte_pair_codec()).select(
         "doc_id",
         "lang",
         "source",
         F.size("token_ids").cast("long").alias("n_tokens"),
         "token_ids",
         (F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("round_trips"),
+        "position",
     )
 
 

@@ -49,6 +49,7 @@ def test_every_stage_acts_on_what_the_one_before_it_kept(spark, write_tables):
     assert ids["line_dedup"] - ids["near_dedup"] == Counter([4, 301, 302])
     assert ids["mixing"].keys() <= ids["near_dedup"].keys() - {1, 2, 3} and max(ids["mixing"].values()) == 2
     assert ids["byte_bpe"] == ids["mixing"] and all(row["round_trips"] for row in kept["byte_bpe"])
+    assert sorted(row["position"] for row in kept["byte_bpe"]) == list(range(len(kept["mixing"])))
 
 
 def test_empty_tables_give_no_tokens(spark, write_tables):
