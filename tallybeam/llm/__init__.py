@@ -1,7 +1,7 @@
 """Preparing a text corpus for language-model training.
 
-Cleaning:    ``secret_scan``, ``toxicity``, ``language``, ``line_dedup``, ``near_duplicates``
-Searching:   ``top_k``, ``nearest``
+Cleaning:    ``secret_scan``, ``toxicity``, ``language``, ``line_dedup``, ``near_duplicates``, ``simhash``
+Searching:   ``lexical_search``, ``top_k``, ``nearest``, ``whitening``
 Assembling:  ``mixing``, ``bpe``, ``token_files``
 
 The operators take DataFrames of documents (``doc_id``, ``text``) or of vectors (``vec_id``, ``embedding``).

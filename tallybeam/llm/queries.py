@@ -1,7 +1,7 @@
 """Each operator applied to a whole table in a folder, with a result that is easy to audit.
 
-The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, toxic) and
-``embeddings`` (vec_id, embedding) as Parquet. Texts and token lists are reported by their digests.
+The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, toxic), ``benchmark``
+(item_id, text) and ``embeddings`` (vec_id, embedding) as Parquet. Texts and token lists are reported by their digests.
 """
 
 from __future__ import annotations
@@ -13,15 +13,19 @@ from pyspark.sql import functions as F
 
 from tallybeam.llm.bpe import BytePairCodec, round_trip_documents
 from tallybeam.llm.language import identify_languages, train_language_model
+from tallybeam.llm.lexical_search import rank_documents
 from tallybeam.llm.line_dedup import deduplicate_lines
 from tallybeam.llm.minhash import MinHash
 from tallybeam.llm.mixing import deal_schedules, plan_curriculum, word_count
 from tallybeam.llm.near_duplicates import find_near_duplicates
 from tallybeam.llm.nearest import nearest_neighbours
 from tallybeam.llm.secret_scan import BASE_KINDS, scan_secrets, train_secret_tagger
+from tallybeam.llm.simhash import SimHash, group_by_simhash
 from tallybeam.llm.token_files import TextEncoder, read_token_files, write_token_files
 from tallybeam.llm.top_k import top_k_search
 from tallybeam.llm.toxicity import score_toxicity, train_toxicity_model
+from tallybeam.llm.vectors import embedding
+from tallybeam.llm.whitening import fit_whitening, identity_error, whiten
 from tallybeam.sources.tables import source_path
 from tallybeam.storage.scratch import materialize, scratch_folder
 
@@ -130,3 +134,52 @@ def deduplicated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     cleaned = deduplicate_lines(read_table(spark, source_dir, "documents").select("doc_id", "text"))
     digest = F.sha2(F.coalesce("text", F.lit("")), 256)
     return cleaned.select("doc_id", "n_lines", "n_dropped", digest.alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per vector and leading component, the whitened value, with figures by which to check the fit.
+
+    Each entry c first becomes the long x = floor(1024 c) + 100000; a vector with an entry that has no such long is left
+    out. ``deviation`` is the exact sum over the dimensions of (n x - S)^2, or null where that exceeds a long.
+    """
+    fits = F.forall(embedding(), lambda entry: F.abs(entry) < 2.0**53 - 100)
+    quantized = F.transform(embedding(), lambda entry: F.floor(1024 * entry) + 100_000).alias("embedding")
+    vectors = materialize(read_table(spark, source_dir, "embeddings").where(fits).select("vec_id", quantized))
+    whitening, n = fit_whitening(vectors, components=8), vectors.count()
+    deviation = _deviation(vectors, n).alias("deviation")
+    rows = materialize(whiten(vectors, whitening).select("vec_id", deviation, "whitened"))
+    explained = F.lit(whitening.explained.tolist()).cast("array<double>")
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "value")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(n).cast("long").alias("n"),
+        "deviation",
+        F.col("value").alias("whitened"),
+        explained[F.col("place")].alias("explained"),
+        F.lit(identity_error(rows, len(whitening.explained))).alias("identity_error"),
+    )
+
+
+def _deviation(vectors: DataFrame, n: int) -> Column:
+    """With S = n q + r, n x - S is n (x - q) - r, which overflows only if the result would."""
+    entries = vectors.select(F.posexplode("embedding").alias("dimension", "x"))
+    sums = sorted(entries.groupBy("dimension").agg(F.sum(F.col("x").cast("decimal(28,0)"))).collect())
+    means = F.lit([list(divmod(int(total), n)) for _, total in sums]).cast("array<array<long>>")
+
+    def distance(x: Column, mean: Column) -> Column:
+        return F.try_subtract(F.try_multiply(F.try_subtract(F.coalesce(x, F.lit(0)), mean[0]), F.lit(n)), mean[1])
+
+    distances = F.zip_with("embedding", means, distance)
+    return F.aggregate(distances, F.lit(0).cast("long"), lambda total, it: F.try_add(total, F.try_multiply(it, it)))
+
+
+def simhash_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document, the SimHash of its three-word shingles, and its group of fingerprints within three bits."""
+    groups = group_by_simhash(read_table(spark, source_dir, "documents"), SimHash(shingle_words=3), distance=3)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def ranked_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every benchmark item, the fifty documents that match its terms best."""
+    items, documents = (read_table(spark, source_dir, name) for name in ("benchmark", "documents"))
+    return rank_documents(items, documents, k=50)

@@ -1,4 +1,4 @@
-"""What the vector searches share: usable rows, tiles of queries against candidates, and the final ranking."""
+"""What the vector operators share: usable rows, tiles of queries against candidates, and the final ranking."""
 
 from __future__ import annotations
 
@@ -17,14 +17,30 @@ from tallybeam.llm.workers import prepare_workers
 _QUERIES_PER_BLOCK = 8192
 
 
+def embedding() -> Column:
+    return F.col("embedding").cast("array<double>")
+
+
+def is_finite(vector: Column | str) -> Column:
+    return F.forall(vector, lambda x: F.isnotnull(x) & (F.abs(x) < float("inf")))
+
+
+def dense(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """A row per vector. Those shorter than ``width`` are padded with zeros."""
+    values = pc.list_flatten(vectors).to_numpy()
+    matrix = np.zeros((len(vectors), width), values.dtype)
+    matrix[np.arange(width) < pc.list_value_length(vectors).to_numpy()[:, None]] = values
+    return matrix
+
+
 def usable_vectors(rows: DataFrame) -> DataFrame:
     """``vec_id`` and ``vector`` (doubles) of the rows that have an id and an ``embedding`` of finite numbers.
 
     Of several such rows with one id, the greatest vector counts.
     """
-    vectors = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
-    is_finite = F.forall("vector", lambda x: F.isnotnull(x) & (F.abs(x) < float("inf")))
-    return vectors.where(F.isnotnull("vec_id") & is_finite).groupBy("vec_id").agg(F.max("vector").alias("vector"))
+    vectors = rows.select(F.col("vec_id").cast("long"), embedding().alias("vector"))
+    usable = vectors.where(F.isnotnull("vec_id") & is_finite("vector"))
+    return usable.groupBy("vec_id").agg(F.max("vector").alias("vector"))
 
 
 def squared_length() -> Column:
@@ -57,10 +73,7 @@ class Block:
     @classmethod
     def of(cls, rows: pa.Table, id_column: str, width: int) -> Block:
         rows = rows.sort_by(id_column)
-        values = pc.list_flatten(rows["vector"]).to_numpy()
-        vectors = np.zeros((len(rows), width), values.dtype)
-        vectors[np.arange(width) < pc.list_value_length(rows["vector"]).to_numpy()[:, None]] = values
-        return cls(rows[id_column].to_numpy(), vectors, rows)
+        return cls(rows[id_column].to_numpy(), dense(rows["vector"], width), rows)
 
 
 TileSearch = Callable[[Block, Block], Iterable[tuple[np.ndarray, np.ndarray]]]

@@ -40,7 +40,7 @@ def babble(random: Random, words: int, letters: str = "abcdefghilmnoprstu") -> s
 
 def expected_by_sql(source_dir: str, name: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in ("documents", "embeddings"):
+        for table in ("documents", "embeddings", "benchmark"):
             connection.read_parquet(str(Path(source_dir, f"{table}.parquet"))).create_view(table)
         return connection.sql(product_sql(name)).to_arrow_table()
 
