@@ -8,15 +8,19 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybeam.functions import holds
 from tallybeam.functions.dates import previous_sunday
+from tallybeam.functions.money import or_zero, total
 from tallybeam.operators.joins import attach
+from tallybeam.operators.overlaps import interval_join, overlap_join
 from tallybeam.operators.versions import active_rows, snapshot
+from tallybeam.plans.job_cost.postings import BILLING_TYPE, is_type, read_postings
 from tallybeam.settings import DEFAULTS, Settings
 from tallybeam.sources.tables import read_source
+from tallybeam.storage.scratch import materialize
 from tallybeam.storage.warehouse import Warehouse, publish
 
 _SCAN = ("inserted_by", "deleted", "inserted_in_ap")
@@ -24,6 +28,10 @@ _HEADER = ("vendor", "invoice", "description", "invoice_date", "accounting_date"
 _DISTRIBUTION = ("job", "cost_code", "category", "expense_account", "amount")
 
 
+def _is_open() -> Column:
+    return (F.col("deleted") == 0) & (F.col("inserted_in_ap") == 0)
+
+
 def _cost_lines(versions: DataFrame) -> DataFrame:
     """One row per distribution of every invoice that has all three kinds of record among ``versions``."""
 
@@ -32,8 +40,7 @@ def _cost_lines(versions: DataFrame) -> DataFrame:
 
     invoices = records("scan", *_SCAN).join(records("header", *_HEADER), "invoice_id")
     lines = attach(records("distribution", "dist_seq", *_DISTRIBUTION), invoices, "invoice_id", "inner")
-    is_open = holds((F.col("deleted") == 0) & (F.col("inserted_in_ap") == 0))
-    return lines.select("invoice_id", "dist_seq", *_HEADER, *_DISTRIBUTION, *_SCAN, is_open.alias("is_open"))
+    return lines.select("invoice_id", "dist_seq", *_HEADER, *_DISTRIBUTION, *_SCAN, holds(_is_open()).alias("is_open"))
 
 
 def current_cost(ap_history: DataFrame) -> DataFrame:
@@ -51,6 +58,43 @@ def open_cost_last_sunday(ap_history: DataFrame, as_of: date) -> DataFrame:
     return lines.where("is_open").drop("deleted", "inserted_in_ap", "is_open")
 
 
+def open_periods(ap_history: DataFrame) -> DataFrame:
+    """Each time that an open scan, a header and a distribution of one invoice were valid together.
+
+    Both ends are included. Versions of one record that overlap each match, and periods that touch stay apart.
+    """
+
+    def versions(history: DataFrame, kind: str, *columns: str) -> DataFrame:
+        own_id = F.col("version_id").alias(f"{kind}_version_id")
+        of_kind = history.where(F.col("record_kind") == kind)
+        return of_kind.select("invoice_id", "valid_from", "valid_to", own_id, *columns)
+
+    scans = versions(ap_history.where(_is_open()), "scan", "inserted_by")
+    invoices = materialize(overlap_join(scans, versions(ap_history, "header", *_HEADER), ["invoice_id"]))
+    lines = overlap_join(versions(ap_history, "distribution", "dist_seq", *_DISTRIBUTION), invoices, ["invoice_id"])
+    return lines.select(
+        "scan_version_id", "header_version_id", "distribution_version_id",
+        F.col("valid_from").alias("open_from"),
+        F.col("valid_to").alias("open_to"),
+        "invoice_id", "dist_seq", *_HEADER, *_DISTRIBUTION, "inserted_by",
+    )
+
+
+def with_unposted_cost(postings: DataFrame, periods: DataFrame) -> DataFrame:
+    """Each billing with the cost lines of its job that were open when the day of its entry began.
+
+    A job has many lines open at once, so a billing lies in many ``periods``. These are looked up once per job and
+    day, however many billings share it.
+    """
+    billings = postings.where(is_type(BILLING_TYPE)).select("row_id", "dbid", "job", "invoice", "date_stamp", "amount")
+    days = materialize(billings.select("job", "date_stamp").dropna().distinct())
+    lines = materialize(periods.select("job", "open_from", "open_to", "amount"))
+    waiting = interval_join(days, lines, ["job"], "date_stamp", "open_from", "open_to").groupBy("job", "date_stamp")
+    unposted = waiting.agg(F.count("*").alias("unposted_lines"), total("amount").alias("unposted_cost"))
+    known = {name: or_zero(name) for name in ("unposted_lines", "unposted_cost")}
+    return attach(billings, unposted, ["job", "date_stamp"]).withColumns(known)
+
+
 def vendor_invoice_cost(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the current cost lines of scanned vendor invoices, and the unposted ones on their own."""
     warehouse = Warehouse(spark, settings)
@@ -68,3 +112,13 @@ def vendor_invoice_cost_last_sunday(spark: SparkSession, source_dir: str, settin
     """Publish the unposted vendor cost as it stood last Sunday, for week-over-week comparison."""
     lines = open_cost_last_sunday(read_source(spark, source_dir, "ap_history"), settings.as_of)
     return publish("raw/vendor_invoice_cost_last_sunday", lines, settings)
+
+
+def vendor_invoice_open_periods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every period in which a cost line stood unposted, which gives the unposted cost at any past moment."""
+    return open_periods(read_source(spark, source_dir, "ap_history"))
+
+
+def billings_with_unposted_cost(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every billing, with the vendor cost of its job that was still unposted and so unseen when it was made."""
+    return with_unposted_cost(read_postings(spark, source_dir), vendor_invoice_open_periods(spark, source_dir))
