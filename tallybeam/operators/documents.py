@@ -124,6 +124,17 @@ def one_or_many(document: ColumnOrName, fields: Fields) -> Column:
     return F.when(is_whole, F.coalesce(many, F.array_compact(F.array(one))))
 
 
+def whole_value(document: ColumnOrName) -> Column:
+    """The text as a variant; null unless it is exactly one well-formed JSON value."""
+    envelope = F.try_variant_get(F.try_parse_json(_sealed(document)), f"$.{_SEAL}", "array<variant>")
+
+    def unseal(parts: Column) -> Column:
+        return F.when(F.try_variant_get(F.get(parts, 1), f"$.{_SEAL}", "boolean"), F.get(parts, 0))
+
+    # As the argument of a function, the text is parsed once for both uses.
+    return F.transform(F.array(envelope), unseal)[0]
+
+
 def is_object(document: ColumnOrName) -> Column:
     """Whether the text is exactly one well-formed JSON object."""
     parsed = F.from_json(_sealed(document), f"{_SEAL} array<struct<{_SEAL} boolean>>", _STRICT_JSON)
