@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallybeam.functions import ColumnOrName
+from tallybeam.functions import ColumnOrName, holds, indicator
 from tallybeam.functions.money import add_known, or_zero
 from tallybeam.operators.joins import attach
 from tallybeam.storage.scratch import materialize
@@ -103,6 +103,20 @@ def fill_forward(value: str, *order: str) -> Measure:
     )
 
 
+def running_peak(value: str, series: Series, *carried: str) -> Measure:
+    """A struct of ``value`` and ``carried`` from the earliest row that has the greatest value so far.
+
+    It is null until the first value. Reaching the peak again does not move it.
+    """
+    place, row = sort_key(series.block, *series.within).alias("place"), F.struct(value, *carried).alias("row")
+    best = F.min(F.when(F.isnotnull(value), F.struct((-F.col(value)).alias("depth"), place, row)))
+    return Measure(
+        best,
+        lambda peaks, blocks: F.min(peaks).over(before(blocks)),
+        lambda earlier, rows: F.least(earlier, best.over(so_far(rows)))["row"],
+    )
+
+
 def split_window(rows: DataFrame, series: Series, **measures: Measure) -> DataFrame:
     """Add one column per measure to ``rows``."""
     summaries = rows.groupBy(*series.block_keys).agg(*(m.summary.alias(name) for name, m in measures.items()))
@@ -128,6 +142,34 @@ def spread(rows: DataFrame, blocks: DataFrame, series: Series) -> DataFrame:
     )
 
 
+def number_runs(rows: DataFrame, series: Series, condition: Column, name: str) -> DataFrame:
+    """Number each series' runs of rows that meet ``condition``, from 1. Other rows get null.
+
+    Only a row that fails the condition ends a run; one where it is null does not. A block's summary says whether it
+    opens and closes in a run and how many begin inside, which is all that is needed to join runs across blocks.
+    """
+    meets, previous = F.col("_meets"), F.col("_previous")
+    flagged = rows.withColumn("_meets", condition)
+    flagged = flagged.withColumn("_previous", F.last(meets, ignorenulls=True).over(before(series.inside_block)))
+    summary = F.struct(
+        F.bool_or(meets & previous.isNull()).alias("opens"),
+        F.count_if(meets & ~previous).alias("inside"),
+        F.max_by(meets, F.when(meets.isNotNull(), sort_key(*series.within))).alias("closes"),
+    )
+
+    def carry(block: Column, blocks: WindowSpec) -> Column:
+        is_running = holds(F.last(block["closes"], ignorenulls=True).over(before(blocks)))
+        begun = block["inside"] + indicator(block["opens"] & ~is_running)
+        return F.struct(is_running.alias("is_running"), or_zero(F.sum(begun).over(before(blocks))).alias("runs"))
+
+    def finish(carried: Column, in_block: WindowSpec) -> Column:
+        begins = indicator(meets & ~F.coalesce(previous, carried["is_running"]))
+        return F.when(meets, carried["runs"] + F.sum(begins).over(so_far(in_block)))
+
+    numbered = split_window(materialize(flagged), series, **{name: Measure(summary, carry, finish)})
+    return numbered.drop("_meets", "_previous")
+
+
 def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Number all rows from 1, where a window without keys would use a single task.
 
