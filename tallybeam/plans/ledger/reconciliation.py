@@ -25,14 +25,17 @@ def account_number(account: str) -> Column:
     return base_account(account).try_cast("decimal(13,6)")
 
 
-def job_account_activity(gl_txn: DataFrame) -> DataFrame:
-    """Sums on the revenue and cost accounts. Base accounts that are not a number are no such accounts."""
+def job_account_lines(gl_txn: DataFrame) -> DataFrame:
+    """Live lines on the revenue and cost accounts. Base accounts that are not a number are no such accounts."""
     lowest, beyond = JOB_ACCOUNT_RANGE
     number = account_number("full_account")
+    return live_rows(gl_txn).withColumnRenamed("account", "full_account").where((number >= lowest) & (number < beyond))
+
+
+def job_account_activity(gl_txn: DataFrame) -> DataFrame:
+    """The sums of the ``job_account_lines``."""
     return (
-        live_rows(gl_txn)
-        .withColumnRenamed("account", "full_account")
-        .where((number >= lowest) & (number < beyond))
+        job_account_lines(gl_txn)
         .groupBy(*_METRIC_KEYS)
         .agg(total("credit").alias("credit"), total("debit").alias("debit"))
         .select(

@@ -75,6 +75,9 @@ class Settings:
     # Payroll keeps hearing about a project for this long after it was made inactive.
     inactive_project_days: int = 60
 
+    # A job-cost posting and its ledger line may be dated this many days apart, within one month.
+    matching_tolerance_days: int = 14
+
     traced_job: str = "20-99-50000"
 
     revenue: RevenueRules = RevenueRules()
