@@ -17,3 +17,7 @@ def by_month(day: str) -> Column:
 def by_id_range(key: str) -> Column:
     """Ids are handed out in order and recent ones change most, so neighbours stay together. The ranges wrap around."""
     return F.pmod(F.shiftright(key, _IDS_PER_RANGE_BITS), F.lit(_ID_RANGES))
+
+
+def by_hash(key: Column | str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets))

@@ -26,7 +26,7 @@ log = logging.getLogger(__name__)
 # How far a feed has been applied: a batch number, or a time in ISO form.
 Position = int | str
 
-_PARTITION = "part"
+PARTITION = "part"
 _WHOLE = "all"
 
 
@@ -44,13 +44,37 @@ class Commit:
     stamp: str | None
 
 
+@dataclass(frozen=True)
+class Clustering:
+    """Files sorted by ``columns``, in small row groups with a Bloom filter on each, so that readers can skip most."""
+
+    columns: tuple[str, ...]
+    row_group_bytes: int
+
+    @property
+    def options(self) -> dict[str, int | bool]:
+        return {
+            "parquet.block.size": self.row_group_bytes,
+            "parquet.bloom.filter.adaptive.enabled": True,
+            **{f"parquet.bloom.filter.enabled#{name}": True for name in self.columns},
+            # Parquet writes no Bloom filter beside a dictionary, which is far more to read.
+            **{f"parquet.enable.dictionary#{name}": False for name in self.columns},
+        }
+
+
 class Table:
-    """A table in a folder of its own. Writers give the ``partition`` of a row, which must have few values."""
+    """A table in a folder of its own.
 
-    def __init__(self, spark: SparkSession, location: str, partition: Column | None = None) -> None:
+    Writers give the ``partition`` of a row, which must have few values, and may give a ``clustering`` within it.
+    """
+
+    def __init__(
+        self, spark: SparkSession, location: str, partition: Column | None = None, clustering: Clustering | None = None
+    ) -> None:
         self.spark = spark
         self.location = location
         self._partition = None if partition is None else _folder_name(partition)
+        self._clustering = clustering
         self._commits = Folder(spark, f"{location}/_commits")
         self._version = 0
 
@@ -104,6 +128,20 @@ class Table:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*map(self._resolve, folders))
 
+    def read_partitioned(self) -> DataFrame:
+        """The table with each row's partition in the text column ``part``.
+
+        A filter or a join on that column skips the other partitions, even if its value is known only at run time.
+        """
+        commit = self._published()
+        if not commit.folders.keys() - {_WHOLE}:
+            return self.read().withColumn(PARTITION, F.lit(_WHOLE))
+        folders = [self._resolve(folder) for folder in commit.folders.values()]
+        # The partitions may come from different writes, whose folders Spark is told not to take for partitions.
+        options = {"basePath": folders[0].rsplit("/", 2)[0], "ignoreInvalidPartitionPaths": True}
+        schema = StructType.fromJson(commit.schema).add(PARTITION, "string")
+        return self.spark.read.schema(schema).options(**options).parquet(*folders)
+
     def replace(self, rows: DataFrame, position: Position | None = None, stamp: str | None = None) -> None:
         """Make ``rows`` the whole content of the table."""
         self._commit(Commit(self._write(rows), rows.schema.jsonValue(), position, stamp))
@@ -156,9 +194,15 @@ class Table:
         if self._partition is None:
             rows.write.parquet(path)
             return {_WHOLE: folder}
-        rows = rows.withColumn(_PARTITION, self._partition)
-        (rows.hint("rebalance", _PARTITION) if gather else rows).write.parquet(path, partitionBy=_PARTITION)
-        made = (name for name in Folder(self.spark, path).names() if name.startswith(f"{_PARTITION}="))
+        rows = rows.withColumn(PARTITION, self._partition)
+        if gather or self._clustering:
+            rows = rows.hint("rebalance", PARTITION)
+        writer = rows.write
+        if self._clustering:
+            writer = rows.sortWithinPartitions(PARTITION, *self._clustering.columns).write
+            writer = writer.options(**self._clustering.options)
+        writer.parquet(path, partitionBy=PARTITION)
+        made = (name for name in Folder(self.spark, path).names() if name.startswith(f"{PARTITION}="))
         return {name.partition("=")[2]: f"{folder}/{name}" for name in made}
 
     def _commit(self, commit: Commit, based_on: int | None = None) -> None:
