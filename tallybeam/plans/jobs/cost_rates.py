@@ -33,6 +33,22 @@ def _rate_for_contract(bands: str) -> Column:
     return F.get(fitting, 0)["rate"]
 
 
+def _pays_prevailing_wages() -> Column:
+    return F.col("daily_entry_control") == _PREVAILING_WAGE_CONTROL
+
+
+def sheet_conditions(rules: CostRateRules) -> dict[str, Column]:
+    """For each mapping sheet, whether it speaks of a job. Several may; ``with_cost_rates`` chooses among them."""
+    year, last_year = job_year("job"), rules.last_division_year
+    has_own_sheets = F.col("dbid") == rules.own_sheet_company
+    return {
+        "division": year <= f"{last_year:02d}",
+        "general": F.col("dbid").isin(*rules.general_companies) & (year >= f"{last_year + 1:02d}"),
+        "normal": has_own_sheets,
+        "prevailing": has_own_sheets & _pays_prevailing_wages(),
+    }
+
+
 def with_cost_rates(jobs: DataFrame, cost_rate_bands: DataFrame, rules: CostRateRules) -> DataFrame:
     """Add to ``active_jobs`` rows the rate from each mapping sheet, and the ``cost_rate`` that applies.
 
@@ -47,25 +63,23 @@ def with_cost_rates(jobs: DataFrame, cost_rate_bands: DataFrame, rules: CostRate
         _size_bands("normal").alias("normal_bands"),
         _first_rate("prevailing").alias("prevailing_rate"),
     )
-    year, last_year = job_year("job"), rules.last_division_year
-    has_own_sheets = F.col("dbid") == rules.own_sheet_company
-    uses_general_sheet = F.col("dbid").isin(*rules.general_companies) & (year >= f"{last_year + 1:02d}")
-    pays_prevailing_wages = F.col("daily_entry_control") == _PREVAILING_WAGE_CONTROL
+    uses = sheet_conditions(rules)
+    is_old = job_year("job").try_cast("int") <= rules.last_division_year
 
     rated = attach(attach(jobs, by_division, "cost_account_prefix"), by_type, "job_type_number").withColumns(
         {
-            "division_rate": F.when(year <= f"{last_year:02d}", F.col("division_rate")),
-            "general_rate": F.when(uses_general_sheet, _rate_for_contract("general_bands")),
-            "normal_rate": F.when(has_own_sheets, _rate_for_contract("normal_bands")),
-            "prevailing_rate": F.when(has_own_sheets & pays_prevailing_wages, F.col("prevailing_rate")),
+            "division_rate": F.when(uses["division"], F.col("division_rate")),
+            "general_rate": F.when(uses["general"], _rate_for_contract("general_bands")),
+            "normal_rate": F.when(uses["normal"], _rate_for_contract("normal_bands")),
+            "prevailing_rate": F.when(uses["prevailing"], F.col("prevailing_rate")),
         }
     )
     first_that_applies = F.coalesce(
         F.when(F.col("estimated_cost_override") > 0, F.col("estimated_cost_override")),
-        F.when(has_own_sheets & (year.try_cast("int") <= last_year), F.lit(rules.own_sheet_flat_rate)),
+        F.when((F.col("dbid") == rules.own_sheet_company) & is_old, F.lit(rules.own_sheet_flat_rate)),
         "division_rate",
         "general_rate",
-        F.when(pays_prevailing_wages, F.col("prevailing_rate")).otherwise(F.col("normal_rate")),
+        F.when(_pays_prevailing_wages(), F.col("prevailing_rate")).otherwise(F.col("normal_rate")),
     )
     return rated.withColumn("cost_rate", first_that_applies.cast(RATE)).drop("general_bands", "normal_bands")
 
