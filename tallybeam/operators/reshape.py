@@ -1,4 +1,4 @@
-"""Turning rows into columns, and stacking feeds of different shapes."""
+"""Turning rows into columns or lists, and stacking feeds of different shapes."""
 
 from __future__ import annotations
 
@@ -26,6 +26,23 @@ def pivot_fixed(
     return rows.groupBy(*keys).agg(*cells)
 
 
+def ordered_list(rows: DataFrame, keys: Sequence[str], value: str, separator: str = ",") -> DataFrame:
+    """Per key, its distinct non-null texts in code point order as ``<value>_list``, and ``<value>_count``.
+
+    A range shuffle cuts a long list into consecutive chunks, which are sorted and joined in different tasks.
+    The last step only puts a key's few chunks end to end.
+    """
+    ranged = rows.select(*keys, value).where(F.isnotnull(value)).distinct().repartitionByRange(*keys, value)
+    text = F.array_join(F.sort_array(F.collect_list(value)), separator)
+    chunks = ranged.groupBy(*keys, F.spark_partition_id()).agg(
+        F.count("*").alias("_size"), F.struct(F.min(value).alias("first"), text.alias("text")).alias("_chunk")
+    )
+    return chunks.groupBy(*keys).agg(
+        F.sum("_size").alias(f"{value}_count"),
+        F.array_join(F.sort_array(F.collect_list("_chunk"))["text"], separator).alias(f"{value}_list"),
+    )
+
+
 def union_feeds(schema: str, *feeds: DataFrame) -> DataFrame:
     """Stack feeds under one declared schema, matching columns by name.
 

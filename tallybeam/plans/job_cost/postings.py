@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallybeam.functions.codes import base_account, cost_code_key, division, is_postable
 from tallybeam.functions.money import or_zero
+from tallybeam.operators.reshape import ordered_list
 from tallybeam.operators.versions import live_rows
 from tallybeam.settings import DEFAULTS, Settings
 from tallybeam.sources.tables import read_source
@@ -59,21 +60,8 @@ def read_postings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def list_vendors(postings: DataFrame) -> DataFrame:
-    """Each job's vendors in code point order.
-
-    Repeats are removed by a shuffle on job and vendor first. The last step thus gathers only the
-    names that make up the output text, however many postings the job has.
-    """
-    return (
-        postings.select("job", "vendor")
-        .dropna()
-        .distinct()
-        .groupBy("job")
-        .agg(
-            F.count("*").alias("vendor_count"),
-            F.array_join(F.sort_array(F.collect_list("vendor")), ",").alias("vendor_list"),
-        )
-    )
+    """Each job's vendors in code point order, however many there are."""
+    return ordered_list(postings.where(F.isnotnull("job")), ["job"], "vendor")
 
 
 def count_division_activity(postings: DataFrame) -> DataFrame:
