@@ -18,9 +18,10 @@ from math import exp, lgamma, log
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallybeam.llm.kd_tree import KdTree, Walk
-from tallybeam.llm.vectors import Block, Tiling, best_per_query, contenders, squared_length, usable_vectors
+from tallybeam.llm.vectors import Block, Tiling, best_per_query, contenders, usable_vectors
 from tallybeam.storage.scratch import materialize
 
 # The squared radius starts at this share of the variance of the points, and doubles from shell to shell.
@@ -44,14 +45,17 @@ def nearest_neighbours(
     double precision. Each true neighbour is found with a probability of at least ``confidence``. Ties go to the
     smaller id, and a query is not matched with its own id.
 
-    Rows take no part if the id is null, the vector is null, empty or zero, or a component or the length is null
-    or not finite. Rows that share an id count once. Missing dimensions are zeros.
+    Rows take no part if the id is null, the vector is null, empty or zero, or a component is null or not
+    finite. All others do, however long or short; a score that overflows is infinite or NaN, as doubles give it. Rows
+    that share an id count once. Missing dimensions are zeros. Other columns are ignored, and an empty side gives no
+    rows.
     """
-    has_direction = (squared_length() > 0) & (squared_length() < float("inf"))
+    has_direction = F.exists("vector", lambda x: x != 0)
     queries = materialize(usable_vectors(queries).where(has_direction).withColumnRenamed("vec_id", "query_id"))
     candidates = materialize(contenders(usable_vectors(candidates).where(has_direction), k))
-    search = partial(_search_block, k, chi_square_quantile(confidence, dimensions), dimensions, seed)
-    return best_per_query(Tiling.of(queries, candidates, block_rows).search(queries, candidates, search, "double"), k)
+    search = partial(_search_block, k, chi_square_quantile(confidence, dimensions))
+    index, tiling = partial(_ProjectedIndex, dimensions, seed), Tiling.of(queries, candidates, block_rows)
+    return best_per_query(tiling.search(queries, candidates, search, "double", index=index), k)
 
 
 def chi_square_quantile(probability: float, degrees: int) -> float:
@@ -65,34 +69,46 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
     return high
 
 
+class _ProjectedIndex:
+    """A block of candidates, lifted onto the unit sphere, projected and put into a tree."""
+
+    def __init__(self, dimensions: int, seed: int, candidates: Block) -> None:
+        self.ids, self.vectors = candidates.ids, candidates.vectors
+        in_ball = _within_unit_length(candidates.vectors)
+        lift = np.sqrt(np.maximum(1 - np.square(in_ball).sum(axis=1), 0))
+        self.on_sphere = np.column_stack([lift, in_ball]).astype(np.float32)
+        shape = self.on_sphere.shape[1], dimensions
+        self.projection = np.random.default_rng(seed).standard_normal(shape).astype(np.float32)
+        projected = self.on_sphere @ self.projection
+        self.tree = KdTree(projected)
+        self.first_radius = _FIRST_SHELL * float(projected.var(axis=0).sum())
+
+
+def _within_unit_length(vectors: np.ndarray) -> np.ndarray:
+    """Scaled so that the longest has length 1. The largest component is divided out first, so no square overflows."""
+    vectors = vectors / abs(vectors).max()
+    return vectors / np.linalg.norm(vectors, axis=-1).max()
+
+
 def _search_block(
-    k: int, quantile: float, dimensions: int, seed: int, queries: Block, candidates: Block
+    k: int, quantile: float, queries: Block, index: _ProjectedIndex
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    lengths = np.linalg.norm(candidates.vectors, axis=1)
-    longest = lengths.max()
-    on_sphere = np.column_stack([np.sqrt(1 - (lengths / longest) ** 2), candidates.vectors / longest])
-    projection = np.random.default_rng(seed).standard_normal((on_sphere.shape[1], dimensions))
-    on_sphere, projection = on_sphere.astype(np.float32), projection.astype(np.float32)
-    projected = on_sphere @ projection
-    tree = KdTree(projected)
-    first_radius = _FIRST_SHELL * float(projected.var(axis=0).sum())
-
     for own_id, query in zip(queries.ids, queries.vectors):
-        length = np.linalg.norm(query)
-        direction = np.append(0, query / length).astype(np.float32)
-        walk = Walk(tree, direction @ projection)
+        direction = np.append(0, _within_unit_length(query)).astype(np.float32)
+        walk = Walk(index.tree, direction @ index.projection)
         best, scores = np.zeros(0, int), np.zeros(0)
-        radius, enough = first_radius, np.inf
+        radius, enough = index.first_radius, np.inf
         while not walk.is_done:
-            shell = _promising(k + 1, walk.advance(radius), on_sphere, direction)
-            shell = shell[candidates.ids[shell] != own_id]
+            shell = _promising(k + 1, walk.advance(radius), index.on_sphere, direction)
+            shell = shell[index.ids[shell] != own_id]
             # The sums run from the first component to the last, so that any other system can repeat them.
-            products = np.cumsum(candidates.vectors[shell] * query, axis=1)[:, -1]
+            with np.errstate(over="ignore", invalid="ignore"):
+                products = np.cumsum(index.vectors[shell] * query, axis=1)[:, -1]
             best, scores = np.append(best, shell), np.append(scores, products)
             order = np.lexsort((best, -scores))[:k]
             best, scores = best[order], scores[order]
             if len(best) == k:
-                enough = quantile * (2 - 2 * scores[-1] / length / longest) + _RADIUS_SLACK
+                enough = quantile * (2 - 2 * float(index.on_sphere[best[-1]] @ direction)) + _RADIUS_SLACK
             if radius >= enough:
                 break
             radius = min(max(2 * radius, walk.nearest_waiting()), enough)

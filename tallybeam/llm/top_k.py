@@ -8,6 +8,8 @@ list of partial scores, which add up to the true ones (Cao and Wang, 2004).
 2. A row that reaches the cutoff has at least an equal share of it in some list. Every list is sent that
    threshold and reports its entries from there up. This bounds the score of every row that can matter.
 3. Rows reported by all lists are known and raise the cutoff. Those whose bound still reaches it are resolved.
+
+The phases work in 64 bits. Pairs of vectors too long for that are scored in unbounded integers, and join the ranking.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ _HEAD_FACTOR = 4
 _QUERIES_PER_PRODUCT = 64
 # Neither the score nor the bound of two vectors overflows 64 bits while their lengths multiply to at most this.
 _MAX_LENGTH_PRODUCT = 2.0**61
+_LONG = np.iinfo(np.int64)
 
 
 def top_k_search(
@@ -38,12 +41,13 @@ def top_k_search(
     inner product of those. Ties go to the smaller id, and a query is not matched with its own id.
 
     Rows take no part if the id or the vector is null, or a component is null or not finite. Rows that share an
-    id count once, and missing dimensions are zeros. Two vectors so large that their score could overflow 64 bits
-    have no score with each other.
+    id count once, and missing dimensions are zeros. Every score that fits a long is exact. A score or a quantized
+    component beyond that counts as the nearest long. Other columns are ignored, and an empty side gives no rows.
     """
     queries = materialize(_quantize(queries, scale).withColumnRenamed("vec_id", "query_id"))
     candidates = materialize(contenders(_quantize(candidates, scale), k))
     tiling = Tiling.of(queries, candidates, block_rows)
+    of_long_pairs = _score_long_pairs(queries, candidates, tiling, k)
     queries = _deal_dimensions(queries, parts)
     ask = partial(tiling.search, candidates=_deal_dimensions(candidates, parts), score_type="long", also_by=["part"])
 
@@ -68,7 +72,28 @@ def top_k_search(
     complete = reported.where(F.col("lists") == parts).select(*leaders.columns)
     leaders = materialize(best_per_query(leaders.union(complete).distinct(), k).drop("rank"))
     undecided = reported.where(F.col("lists") < parts).join(_cutoffs(leaders), "query_id")
-    return best_per_query(leaders.union(resolve(undecided.where(F.col("bound") >= F.col("cutoff")))).distinct(), k)
+    resolved = resolve(undecided.where(F.col("bound") >= F.col("cutoff")))
+    return best_per_query(leaders.union(resolved).union(of_long_pairs).distinct(), k)
+
+
+def _score_long_pairs(queries: DataFrame, candidates: DataFrame, tiling: Tiling, k: int) -> DataFrame:
+    """The best of the pairs that the lists leave out. A vector that is in no such pair is not even shuffled."""
+
+    def in_long_pairs(vectors: DataFrame, partners: DataFrame) -> DataFrame:
+        return vectors.where(F.col("length") * partners.agg(F.max("length")).scalar() > _MAX_LENGTH_PRODUCT)
+
+    sides = in_long_pairs(queries, candidates), in_long_pairs(candidates, queries)
+    return tiling.search(*sides, partial(_best_in_wide_integers, k), "long")
+
+
+def _best_in_wide_integers(k: int, queries: Block, candidates: Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    lengths = candidates.rows["length"].to_numpy()
+    for own_id, vector, length in zip(queries.ids, queries.vectors, queries.rows["length"].to_numpy()):
+        places = np.flatnonzero((lengths * length > _MAX_LENGTH_PRODUCT) & (candidates.ids != own_id))
+        exact = candidates.vectors[places].astype(object) @ vector.astype(object)
+        scores = np.clip(exact, _LONG.min, _LONG.max).astype(np.int64)
+        best = np.argsort(~scores, kind="stable")[:k]
+        yield places[best], scores[best]
 
 
 def _quantize(rows: DataFrame, scale: int) -> DataFrame:

@@ -1,10 +1,14 @@
-"""What the vector operators share: usable rows, tiles of queries against candidates, and the final ranking."""
+"""What the vector operators share: usable rows, blocks of candidates that queries visit, and the final ranking."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import groupby, pairwise
 from math import ceil
+from operator import itemgetter
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +18,6 @@ from pyspark.sql import functions as F
 
 from tallybeam.llm.workers import prepare_workers
 
-_QUERIES_PER_BLOCK = 8192
-
 
 def embedding() -> Column:
     return F.col("embedding").cast("array<double>")
@@ -64,7 +66,7 @@ def best_per_query(scores: DataFrame, k: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class Block:
-    """One side of a tile in ascending id. Shorter vectors are padded with zeros."""
+    """Some queries or candidates in ascending id. Shorter vectors are padded with zeros."""
 
     ids: np.ndarray
     vectors: np.ndarray
@@ -76,24 +78,27 @@ class Block:
         return cls(rows[id_column].to_numpy(), dense(rows["vector"], width), rows)
 
 
-TileSearch = Callable[[Block, Block], Iterable[tuple[np.ndarray, np.ndarray]]]
+BlockSearch = Callable[[Block, Any], Iterable[tuple[np.ndarray, np.ndarray]]]
 
 
 @dataclass(frozen=True)
 class Tiling:
-    """Queries and candidates are hashed into blocks of bounded size, and every two blocks meet in a task.
+    """The candidates are hashed into blocks of bounded size. A task holds one block while the queries stream past it.
 
-    Neither side is broadcast, as both grow with the data.
+    A search thus shuffles each candidate once, however many queries there are. Only while there are fewer blocks than
+    cores are there several ``copies`` of each, which share its queries. Neither side is broadcast, as both grow.
     """
 
-    query_blocks: int
     candidate_blocks: int
+    copies: int
+    width: int
 
     @classmethod
     def of(cls, queries: DataFrame, candidates: DataFrame, candidates_per_block: int) -> Tiling:
-        candidate_blocks = max(ceil(candidates.count() / candidates_per_block), 1)
-        to_fill_cores = ceil(queries.sparkSession.sparkContext.defaultParallelism / candidate_blocks)
-        return cls(max(ceil(queries.count() / _QUERIES_PER_BLOCK), to_fill_cores), candidate_blocks)
+        both = candidates.select("vector", F.lit(True).alias("offered")).union(queries.select("vector", F.lit(False)))
+        count, width = both.agg(F.count_if("offered"), F.max(F.size("vector"))).first()
+        blocks = max(ceil(count / candidates_per_block), 1)
+        return cls(blocks, ceil(queries.sparkSession.sparkContext.defaultParallelism / blocks), width or 0)
 
     @property
     def candidate_block(self) -> Column:
@@ -103,48 +108,59 @@ class Tiling:
         self,
         queries: DataFrame,
         candidates: DataFrame,
-        search: TileSearch,
+        search: BlockSearch,
         score_type: str,
         also_by: Sequence[str] = (),
+        index: Callable[[Block], Any] = lambda block: block,
     ) -> DataFrame:
-        """``query_id``, ``vec_id`` and ``score`` of what ``search`` finds in all tiles, and the ``also_by`` columns.
+        """``query_id``, ``vec_id`` and ``score`` of what ``search`` finds in all blocks, and the ``also_by`` columns.
 
-        ``search`` returns, for each query of a tile, places among the candidates and their scores. A query
-        that has a ``candidate_block`` goes to that block alone. The integer columns ``also_by`` split the tiles.
+        ``search`` gets some queries and the ``index`` of a block, which is built once. It returns, for each query,
+        places among the candidates and their scores. A query that has a ``candidate_block`` goes to that block
+        alone. The integer columns ``also_by`` split the blocks.
         """
         prepare_workers(queries.sparkSession)
         if "candidate_block" not in queries.columns:
             queries = queries.withColumn("candidate_block", _each_of(self.candidate_blocks))
-        query_block = F.pmod(F.xxhash64("query_id"), F.lit(self.query_blocks)).cast("int")
-        queries = queries.withColumn("query_block", query_block)
-        candidates = candidates.withColumn("candidate_block", self.candidate_block)
-        candidates = candidates.withColumn("query_block", _each_of(self.query_blocks))
+        queries = queries.withColumn("copy", F.pmod(F.xxhash64("query_id"), F.lit(self.copies)).cast("int"))
+        candidates = candidates.withColumns({"candidate_block": self.candidate_block, "copy": _each_of(self.copies)})
 
-        keys = ["query_block", "candidate_block", *also_by]
+        keys = ["candidate_block", "copy", *also_by]
+        rows = candidates.unionByName(queries, allowMissingColumns=True).withColumn("asks", F.isnotnull("query_id"))
         schema = ", ".join([f"query_id long, vec_id long, score {score_type}", *(f"{key} int" for key in also_by)])
-
-        def search_tile(queries: pa.Table, candidates: pa.Table) -> pa.Table:
-            return _search_tile(search, also_by, queries, candidates)
-
-        return queries.groupBy(*keys).cogroup(candidates.groupBy(*keys)).applyInArrow(search_tile, schema)
+        search_blocks = partial(_search_blocks, search, index, self.width, keys, also_by)
+        return rows.repartition(*keys).sortWithinPartitions(*keys, "asks").mapInArrow(search_blocks, schema)
 
 
 def _each_of(blocks: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
 
 
-def _search_tile(search: TileSearch, keys: Sequence[str], asked: pa.Table, offered: pa.Table) -> pa.Table:
-    if not len(asked) or not len(offered):
-        return pa.table({})
-    width = max(pc.max(pc.list_value_length(side["vector"])).as_py() for side in (asked, offered))
-    queries, candidates = Block.of(asked, "query_id", width), Block.of(offered, "vec_id", width)
-    places, scores = zip(*search(queries, candidates))
-    owners = np.repeat(np.arange(len(places)), [len(found) for found in places])
-    return pa.table(
-        {
-            "query_id": queries.ids[owners],
-            "vec_id": candidates.ids[np.concatenate(places)],
-            "score": np.concatenate(scores),
-            **{key: queries.rows[key].take(owners) for key in keys},
-        }
-    )
+def _search_blocks(
+    search: BlockSearch,
+    index: Callable[[Block], Any],
+    width: int,
+    keys: Sequence[str],
+    also_by: Sequence[str],
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    held, indexed = None, None
+    for (*block, asks), runs in groupby(_runs(batches, [*keys, "asks"]), itemgetter(0)):
+        tables = map(itemgetter(1), runs)
+        if not asks:
+            held, indexed = block, index(Block.of(pa.concat_tables(tables), "vec_id", width))
+        elif block == held:
+            for queries in (Block.of(rows, "query_id", width) for rows in tables):
+                places, scores = zip(*search(queries, indexed))
+                owners = np.repeat(np.arange(len(places)), [len(found) for found in places])
+                ids = {"query_id": queries.ids[owners], "vec_id": indexed.ids[np.concatenate(places)]}
+                further = {key: queries.rows[key].to_numpy()[owners] for key in also_by}
+                yield pa.record_batch({**ids, "score": np.concatenate(scores), **further})
+
+
+def _runs(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[list[int], pa.Table]]:
+    """The batches, cut wherever a key changes."""
+    for batch in batches:
+        values = np.column_stack([np.asarray(batch[key]) for key in keys])
+        for start, end in pairwise([0, *np.flatnonzero(np.diff(values, axis=0).any(axis=1)) + 1, len(batch)]):
+            yield values[start].tolist(), pa.table(batch.slice(start, end - start))

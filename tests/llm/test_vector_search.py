@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -6,6 +8,7 @@ from tallybeam.llm.kd_tree import KdTree, Walk
 from tallybeam.llm.nearest import chi_square_quantile, nearest_neighbours
 from tallybeam.llm.queries import approximate_neighbours, highest_inner_products, read_table
 from tallybeam.llm.top_k import top_k_search
+from tallybeam.llm.vectors import Tiling
 from tests.comparison import assert_same_rows
 from tests.frames import frame, tuples
 from tests.llm.corpus import expected_by_sql
@@ -50,18 +53,50 @@ def test_odd_vectors(spark):
     rows = vectors(spark, ODD_VECTORS)
     queries = rows.where("vec_id IN (0, 6, 7, 8, 9)")
     assert tuples(top_k_search(queries, rows, scale=1, block_rows=2), "rank", "vec_id", "score") == [
-        (1, 1, 2), (2, 2, 2), (3, 4, 0), (4, 5, 0), (5, 3, -1),
+        (1, 10, 2**63 - 1), (2, 1, 2), (3, 2, 2), (4, 4, 0), (5, 5, 0), (6, 3, -1),
+    ]
+    assert tuples(nearest_neighbours(queries, rows, block_rows=2)) == [
+        (0, 1, 10, 1e300), (0, 2, 1, 2), (0, 3, 2, 2), (0, 4, 3, -1),
     ]
-    assert tuples(nearest_neighbours(queries, rows, block_rows=2)) == [(0, 1, 1, 2), (0, 2, 2, 2), (0, 3, 3, -1)]
 
 
 def test_a_huge_vector_is_scored_wherever_the_score_fits(spark):
     rows = vectors(spark, enumerate([[2.0**40, 1], [-(2.0**40), 0], [2.0**20, 1]]))
     assert tuples(top_k_search(rows.where("vec_id <> 1"), rows, scale=1), "query_id", "vec_id", "score") == [
-        (0, 2, 2**60 + 1), (2, 0, 2**60 + 1), (2, 1, -(2**60)),
+        (0, 1, -(2**63)), (0, 2, 2**60 + 1), (2, 0, 2**60 + 1), (2, 1, -(2**60)),
     ]
 
 
+def test_pairs_of_long_vectors_are_scored_exactly_and_ranked_among_the_others(spark):
+    rows = vectors(spark, enumerate([[1.6e6, 0], [1.6e6, 0], [1, 1.6e6], [0.5, 0], [0.25, -1e15]]))
+    assert tuples(top_k_search(rows.where("vec_id = 0"), rows), "rank", "vec_id", "score") == [
+        (1, 1, 2684354560000000000), (2, 2, 1677721600000), (3, 3, 838860800000), (4, 4, 419430400000),
+    ]
+
+
+def test_vectors_whose_squares_vanish_still_have_neighbours(spark):
+    rows = vectors(spark, enumerate([[1e-200, 0], [2, 0], [1e200, 1], [0, 1e-300]]))
+    assert tuples(nearest_neighbours(rows.where("vec_id = 0"), rows, k=3)) == [
+        (0, 1, 2, 1e-200 * 1e200), (0, 2, 1, 2e-200), (0, 3, 3, 0),
+    ]
+
+
+def test_queries_stream_past_one_index_of_each_block(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "70"})
+    candidates = spark.range(800).select(F.col("id").alias("vec_id"), F.array(F.lit(1.0)).alias("vector"))
+    queries = spark.range(20_000).select(F.col("id").alias("query_id"), F.array(F.lit(1.0)).alias("vector"))
+
+    def marked(block):
+        return replace(block, vectors=np.random.default_rng().random(1))
+
+    def report_mark(asked, block):
+        return [(np.zeros(1, int), block.vectors)] * len(asked.ids)
+
+    tiling = Tiling.of(queries, candidates, 100)
+    found = tiling.search(queries, candidates, report_mark, "double", index=marked)
+    assert tiling.copies == 1 and tuples(found.groupBy("score").count(), "count") == [(20_000,)] * 8
+
+
 @pytest.mark.parametrize("search", [top_k_search, nearest_neighbours])
 def test_nothing_is_found_without_other_rows(spark, search):
     for rows in (vectors(spark, []), vectors(spark, ODD_VECTORS[:1])):
