@@ -4,6 +4,10 @@ Each language has a codeword, and each bit of the codewords has a logistic class
 n-grams (Dietterich and Bakiri, 1995). A text goes to the codeword at the least loss from the classifiers'
 margins, where a bit counts for a language as far as it was right on that language (loss-weighted decoding;
 Escalera, Pujol and Radeva, 2010).
+
+A margin is the mean weight of all n-grams of the text, times the root of the number of distinct clues that they are
+expected to hold. Confidence thus grows smoothly with length but levels off, and a long text in two languages stays
+ambiguous.
 """
 
 from __future__ import annotations
@@ -13,6 +17,7 @@ from math import ceil, log2
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,8 +32,10 @@ _ORDERS = (1, 2, 3, 4)
 _FEATURE_BITS = 17
 # Short passages are the hard cases, so these are what the classifiers learn from.
 _PASSAGE_LENGTH = 32
-# Beyond this many n-grams, length adds no confidence, so that a long text in two languages is still ambiguous.
-_CONVINCING_NGRAMS = 256
+# The n-grams of a text are not independent. They are taken as draws from this many clues, of which repeats add nothing.
+_CLUES = 256
+# A longer text is read in parts of this many code points.
+_PART_LENGTH = 1 << 18
 _MAX_EXHAUSTIVE_LANGUAGES = 6
 _EPOCHS, _BATCH_SIZE, _RATE = 2, 512, 0.5
 
@@ -57,8 +64,8 @@ class LanguageModel:
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
         """Per text, the nearest ``language``, its probability as ``score``, and its ``lead`` over the second."""
-        ngrams = _Ngrams(texts)
-        margins = ngrams.margins(self.weights).astype(float)
+        sums, totals = _weigh_whole_texts(texts, self.weights)
+        margins = sums * _scale(totals)
         # The last two columns stay 0. One of them stands for no language, and there is always a second best.
         chances = np.zeros((len(texts), len(self.languages) + 2))
         if self.languages:
@@ -66,7 +73,7 @@ class LanguageModel:
             losses = [loss.sum(axis=1) for loss in of_bits]
             # Two codewords differ in about half their bits, so twice the gap in mean loss is the log of their odds.
             odds = np.exp(2 * (np.min(losses, axis=0) - losses)).T
-            chances[:, :-2] = odds / odds.sum(axis=1, keepdims=True) * ngrams.has_letters[:, None]
+            chances[:, :-2] = odds / odds.sum(axis=1, keepdims=True) * (totals > 0)[:, None]
         second, best = np.sort(chances, axis=1)[:, -2:].T
         chosen = np.where(best > 0, chances.argmax(axis=1), len(self.languages))
         names = pa.array([*self.languages, UNDETERMINED]).take(chosen)
@@ -85,28 +92,53 @@ def codewords(languages: int, random: np.random.Generator) -> np.ndarray:
 
 
 class _Ngrams:
-    """The shares of all n-grams in each of some texts, times a confidence that grows with the root of its length."""
+    """All n-grams of some texts. ``totals`` counts them."""
 
     def __init__(self, texts: pa.Array) -> None:
         self._words = Pieces.words(texts)
         hashes = character_ngrams(self._words.distinct, _ORDERS)
         self._features = hashes.like(buckets(hashes.values, _FEATURE_BITS))
-        totals = self._words.spread(hashes.lengths).reduce(np.add)
-        self.has_letters = totals > 0
-        self._scale = (np.sqrt(np.minimum(totals, _CONVINCING_NGRAMS)) / np.maximum(totals, 1))[:, None]
+        self.totals = self._words.spread(hashes.lengths).reduce(np.add)
 
     def margins(self, weights: np.ndarray) -> np.ndarray:
+        return self.sums(weights) * _scale(self.totals)
+
+    def sums(self, weights: np.ndarray) -> np.ndarray:
         of_words = (self._features.like(bit.take(self._features.values)).reduce(np.add) for bit in weights.T)
-        return np.stack([self._words.spread(sums).reduce(np.add) for sums in of_words], axis=1) * self._scale
+        return np.stack([self._words.spread(sums).reduce(np.add) for sums in of_words], axis=1)
 
     def gradient(self, of_margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The features that occur, and the gradient of their weights."""
         numbers = self._words.numbers
-        of_words = sum_by_row(numbers.values, (of_margins * self._scale)[numbers.rows], len(self._features))
+        of_words = sum_by_row(numbers.values, (of_margins * _scale(self.totals))[numbers.rows], len(self._features))
         features, places = np.unique(self._features.values, return_inverse=True)
         return features, sum_by_row(places, of_words[self._features.rows], len(features))
 
 
+def _scale(totals: np.ndarray) -> np.ndarray:
+    distinct_clues = -_CLUES * np.expm1(-totals / _CLUES)
+    return (np.sqrt(distinct_clues) / np.maximum(totals, 1))[:, None]
+
+
+def _weigh_whole_texts(texts: pa.Array, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per text, the summed weights and the number of its n-grams.
+
+    The parts of a long text overlap by just under an n-gram. Taking each overlap off again removes both what was
+    counted twice and the word ends that the cut made up, so a text may be cut anywhere.
+    """
+    is_long, overlap = pc.greater(pc.binary_length(texts), _PART_LENGTH), max(_ORDERS) - 1
+    short = _Ngrams(pc.if_else(is_long, "", texts))
+    sums, totals = short.sums(weights).astype(float), short.totals
+    for row in np.flatnonzero(is_long):
+        text = texts[row].as_py()
+        for start in range(0, len(text), _PART_LENGTH):
+            end = start + _PART_LENGTH
+            part = _Ngrams(pa.array([text[start : end + overlap], text[end : end + overlap]]))
+            sums[row] += np.subtract(*part.sums(weights))
+            totals[row] += np.subtract(*part.totals)
+    return sums, totals
+
+
 def _descend(weights: np.ndarray, texts: pa.Array, bits: np.ndarray) -> None:
     """Lower the logistic loss of all classifiers at once, by AdaGrad."""
     squares = np.full_like(weights, 1e-2)
@@ -131,7 +163,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel, min_lead: flo
 
     A text is ambiguous if the best language leads the second by less than ``min_lead`` in probability; in a tie
     the first by name is given. A text that is null or has no letter is ``und``, with score 0 and ambiguous, and
-    so is every text if the model knows no language. Every row is judged on its own.
+    so is every text if the model knows no language. Every row is judged on its own, and an empty table gives no
+    rows. A long text, with or without spaces, takes under 100 MB beyond a few copies of itself.
     """
     predict = sliced_udf(documents.sparkSession, model.predict, "struct<language string, score double, lead double>")
     predicted = predict(whole_text())

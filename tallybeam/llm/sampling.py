@@ -9,28 +9,41 @@ from pyspark.sql import functions as F
 from tallybeam.llm.workers import whole_text
 from tallybeam.storage.scratch import materialize
 
-_PASSAGES_PER_DOCUMENT = 8
+_PASSAGES_PER_DOCUMENT, _FEWEST_DOCUMENTS = 8, 100
+# Up to this many rows per group, Spark applies a limit before the shuffle too.
+_EARLY_LIMIT = 1000
 
 
 def sample_passages(examples: DataFrame, max_passages: int, length: int) -> pa.Table:
     """``label`` and ``text`` of distinct passages of up to ``length`` code points, cut at white space.
 
-    The labels share ``max_passages`` equally, with at least one each. Passages come from anywhere in a text,
-    and are chosen by their hashes, so the order and partitioning of the rows do not matter.
+    The labels share ``max_passages`` equally, with at least one each. The passages are drawn from one distinct text
+    for every eight of them, or from 100 texts if that is more, and come from anywhere in those. Both are chosen by
+    their hashes, so neither the order of the rows nor how often a text is repeated matters.
     """
     examples = examples.where(F.isnotnull("label") & F.col("text").rlike(r"\S"))
-    examples = examples.select("label", whole_text().alias("text"))
-    counts = materialize(examples.groupBy("label").count())
-    quota = max(max_passages // max(counts.count(), 1), 1)
+    examples = examples.select("label", whole_text().alias("text")).withColumn("draw", F.xxhash64("text"))
+    draws = materialize(examples.select("label", "draw").distinct())
+    quota = max(max_passages // max(draws.select("label").distinct().count(), 1), 1)
 
-    # Only enough documents to fill the quota are cut up.
-    draw = F.xxhash64("text") / 2.0**64 + 0.5
-    chosen = examples.join(counts, "label").where(draw * F.col("count") <= max(quota / _PASSAGES_PER_DOCUMENT, 100))
+    drawn = materialize(_smallest_draws(draws, max(quota // _PASSAGES_PER_DOCUMENT, _FEWEST_DOCUMENTS)))
+    chosen = examples.join(drawn, ["label", "draw"], "left_semi").distinct()
     pattern = rf"(?s)\S.{{0,{length - 1}}}(?!\S)|\S{{1,{length}}}"
     passages = chosen.select("label", F.explode(F.regexp_extract_all("text", F.lit(pattern), 0)).alias("text"))
-    place = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("text"), "text"))
-    sample = passages.distinct().withColumn("place", place).where(F.col("place") <= quota)
-    return sample.toArrow().sort_by([("place", "ascending"), ("label", "ascending")])
+    sample = _smallest_draws(passages.distinct().withColumn("draw", F.xxhash64("text")), quota)
+    return sample.drop("draw").toArrow().sort_by([("place", "ascending"), ("label", "ascending")])
+
+
+def _smallest_draws(rows: DataFrame, count: int) -> DataFrame:
+    """Each label's ``count`` rows with the smallest ``draw``, or all if fewer, with their ``place``.
+
+    A label is first cut down in several strata, so the task that orders it gets a bounded number of rows.
+    """
+    stratum = F.pmod("draw", F.lit(2 * count // _EARLY_LIMIT + 1))
+    for keys, limit in ((["label", stratum], min(count, _EARLY_LIMIT)), (["label"], count)):
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy("draw"))
+        rows = rows.withColumn("place", place).where(F.col("place") <= limit)
+    return rows
 
 
 def sample_texts(documents: DataFrame, ids: DataFrame, max_documents: int, max_bytes: int) -> pa.Array:

@@ -1,3 +1,4 @@
+import tracemalloc
 from random import Random
 
 import numpy as np
@@ -5,6 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tallybeam.llm import language as language_module
 from tallybeam.llm.language import LanguageModel, codewords, identify_languages, train_language_model
 from tallybeam.llm.queries import predicted_languages, read_table
 from tallybeam.llm.sampling import sample_passages
@@ -77,6 +79,49 @@ def test_the_sample_is_bounded_and_fair_to_a_rare_label(spark):
     assert sample_passages(examples.repartition(3), 100, 20) == sample
 
 
+def test_a_language_of_few_but_much_repeated_texts_is_learnt(spark):
+    random = Random(4)
+    rows = [(name, babble(random, 30, ALPHABETS[name]), 1) for name in "ad" * 300]
+    rows += [("g", babble(random, 30, ALPHABETS["g"]), 12_000) for _ in range(5)]
+    distinct = frame(spark, "lang string, text string, copies int", rows)
+    model = train_language_model(distinct.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))))
+    assert identify_languages(distinct, model).where("lang <> lang_pred").isEmpty()
+
+
+def test_a_tie_goes_to_the_first_name(model):
+    blind = LanguageModel(model.languages, model.code, 0 * model.weights, np.ones_like(model.trust))
+    assert blind.predict(pa.array(["stuvw"])).to_pylist() == [{"language": "a", "score": 1 / 9, "lead": 0}]
+
+
+def test_a_text_may_be_cut_anywhere(model, monkeypatch):
+    random = Random(5)
+    texts = pa.array(["".join(random.choices("deDEгГ中  ,", k=length)) for length in range(60)] + ["de" * 40])
+    whole = model.predict(texts)
+    monkeypatch.setattr(language_module, "_PART_LENGTH", 7)
+    assert model.predict(texts).field("score").to_pylist() == pytest.approx(whole.field("score").to_pylist(), abs=1e-5)
+
+
+@pytest.mark.parametrize("piece", ["abcde", "abc e"])
+def test_a_long_text_is_read_in_bounded_memory(model, piece):
+    texts = pa.array([piece * 800_000])
+    tracemalloc.start()
+    predicted = model.predict(texts)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert predicted.field("language").to_pylist() == ["a"] and peak < 100e6
+
+
+def test_held_out_labels_change_no_prediction(spark, tmp_path):
+    random = Random(6)
+    rows = [(doc_id, name, babble(random, 9, ALPHABETS[name])) for doc_id, name in enumerate("abc" * 60)]
+    honest = frame(spark, "doc_id long, lang string, text string", rows)
+    falsified = honest.withColumn("lang", F.expr("if(crc32(string(doc_id)) % 4 = 2, 'z', lang)"))
+    for name, table in (("honest", honest), ("falsified", falsified)):
+        table.write.parquet(str(tmp_path / name / "documents.parquet"))
+    one, other = (tuples(predicted_languages(spark, str(tmp_path / name))) for name in ("honest", "falsified"))
+    assert one == other
+
+
 def test_held_out_accuracy_on_the_sample(spark, sample_dir):
     rows = predicted_languages(spark, sample_dir).join(read_table(spark, sample_dir, "documents"), "doc_id").toPandas()
     held_out = rows[rows.held_out]
