@@ -6,9 +6,13 @@ of common shingles then rule out nearly all pairs, without looking at their sets
 - Put the shingles in one order, rarest first. Two sets share at most as many as either has left from their first
   common one on. That limits the size of any partner that a set can first meet at a given shingle (Xiao et al.,
   2008). A common passage comes late in the order and so yields nothing, however many documents hold it.
-- Fold a set's contested shingles into a few words of parity bits. Each bit in which two sets differ stands for a
-  shingle that only one of them has (Sandes et al., 2020). This tells apart copies of one text that were edited
-  in different places, which the first bound cannot.
+- Fold a set's contested shingles into parity bits, at least one per shingle. Each bit in which two sets differ stands
+  for a shingle that only one of them has (Sandes et al., 2020). This tells apart copies of one text that were edited
+  in different places, which the first bound cannot. A fold into four words is tried first, as it is quicker.
+
+Copies of a long text could meet at thousands of shingles. So all shingles with the same first holder are one
+``meeting``, and a set goes there once, with its parity bits. Both bounds are part of the join's condition, and only
+the pairs that pass are listed.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallybeam.operators.joins import attach
+from tallybeam.operators.joins import attach, attach_many
 from tallybeam.operators.windows import whole
 from tallybeam.storage.scratch import materialize
 
@@ -26,37 +30,44 @@ _PARITY_WORDS = tuple(f"parity_{word}" for word in range(4))
 def pairs_across_components(sets: DataFrame, percent: int) -> DataFrame:
     """``node`` and ``other`` for a superset of the similar pairs whose components differ.
 
-    ``sets`` has distinct rows of ``node``, ``component`` and ``shingles``. Pairs within a component are never listed.
+    ``sets`` has distinct rows of ``node``, ``component`` and ``shingles``. Pairs within a component are never listed,
+    and others once, the larger set first.
     """
     postings = materialize(_postings(sets, percent))
     smaller = postings.where(F.col("reach") >= F.col("size"))
-    smaller = smaller.select("shingle", *(F.col(name).alias(f"other_{name}") for name in postings.columns[1:]))
+    smaller = smaller.select("meeting", *(F.col(name).alias(f"other_{name}") for name in postings.columns[1:]))
 
-    # The holders of a shingle fall into few cells: by size, and by whether they are of its largest component.
+    # The sets at a meeting fall into few cells: by size, and by whether they are of its largest component.
     # A set meets the cells first, so a large group of copies is never compared with itself.
-    shares = smaller.groupBy("shingle", "other_component").count()
+    shares = smaller.groupBy("meeting", "other_component").count()
     largest = F.max(F.struct("count", "other_component"))["other_component"].alias("largest")
-    smaller = attach(smaller, shares.groupBy("shingle").agg(largest), "shingle", "inner")
-    smaller = smaller.withColumn("of_largest", F.col("other_component") == F.col("largest"))
-    cell = ["shingle", "other_size", "largest", "of_largest"]
+    smaller = attach(smaller, shares.groupBy("meeting").agg(largest), "meeting", "inner")
+    smaller = materialize(smaller.withColumn("of_largest", F.col("other_component") == F.col("largest")))
+    cell = ["meeting", "other_size", "largest", "of_largest"]
     cells = smaller.groupBy(*cell).agg(F.max("other_reach").alias("best_reach"))
-    met = attach(postings, cells, "shingle", "inner").where(
+    met = attach(postings, cells, "meeting", "inner").where(
         ~(F.col("of_largest") & (F.col("component") == F.col("largest")))
         & (F.col("other_size") <= F.least("size", "reach"))
         & (F.col("size") <= F.col("best_reach"))
     )
 
-    differing = sum(F.bit_count(F.col(word).bitwiseXOR(F.col(f"other_{word}"))) for word in _PARITY_WORDS)
-    twice_common = F.col("contested") + F.col("other_contested") - differing
-    may_link = (100 + percent) * twice_common >= 2 * percent * (F.col("size") + F.col("other_size"))
-    pairs = attach(met, smaller, cell, "inner").where(
-        (F.col("component") != F.col("other_component")) & (F.col("size") <= F.col("other_reach")) & may_link
+    def may_link(differing: Column) -> Column:
+        twice_common = F.col("contested") + F.col("other_contested") - differing
+        return (100 + percent) * twice_common >= 2 * percent * (F.col("size") + F.col("other_size"))
+
+    narrow_difference = sum(F.bit_count(F.col(word).bitwiseXOR(F.col(f"other_{word}"))) for word in _PARITY_WORDS)
+    pairs = attach_many(materialize(met), smaller, cell, how="inner").where(
+        (F.col("component") != F.col("other_component"))
+        & ((F.col("size") > F.col("other_size")) | (F.col("node") > F.col("other_node")))
+        & (F.col("size") <= F.col("other_reach"))
+        & may_link(narrow_difference)
+        & may_link(_wide_difference())
     )
     return pairs.select("node", F.col("other_node").alias("other")).distinct()
 
 
 def _postings(sets: DataFrame, percent: int) -> DataFrame:
-    """The shingles at which a set can first meet a partner, and the ``reach``: the largest size of that partner."""
+    """Each ``meeting`` at which a set can first meet a partner, and its ``reach``: the largest size of that one."""
     # A node has several sets if rows share its id, and ``version`` tells them apart.
     described = sets.withColumns({"size": F.size("shingles").cast("long"), "version": F.xxhash64("shingles")})
     held = described.withColumn("shingle", F.explode("shingles")).drop("shingles")
@@ -65,17 +76,54 @@ def _postings(sets: DataFrame, percent: int) -> DataFrame:
 
     commonest_first = Window.partitionBy("node", "version").orderBy(F.desc("holders"), "shingle")
     of_set = {"contested": F.count("*"), **{name: _parity(word) for word, name in enumerate(_PARITY_WORDS)}}
-    ranked = attach(held, counts.where("is_contested"), "shingle", "inner").select(
+    contested = attach(held, counts.where("is_contested"), "shingle", "inner")
+    ranked = contested.select(
         "*",
         F.row_number().over(commonest_first).cast("long").alias("left"),
         *(value.over(whole(commonest_first)).alias(name) for name, value in of_set.items()),
     )
     reach = F.floor(F.col("left") * (100 + percent) / percent) - F.col("size")
     prefixes = ranked.where(100 * F.col("left") >= percent * F.col("size"))
-    return prefixes.select("shingle", "node", "component", "size", reach.alias("reach"), *of_set)
+    one_set = ("node", "version", "component", "size", *of_set)
+    prefixes = materialize(prefixes.select("shingle", *one_set, reach.alias("reach")))
+
+    meetings = prefixes.groupBy("shingle").agg(F.min("node").alias("meeting"), is_contested.alias("is_contested"))
+    visits = attach(prefixes, meetings.where("is_contested"), "shingle", "inner").groupBy("meeting", *one_set)
+    visits = visits.agg(F.max("reach").alias("reach"))
+    return attach(visits, _wide_parities(contested), ["node", "version"]).drop("version")
+
+
+def _wide_parities(contested: DataFrame) -> DataFrame:
+    """For sets too large for four words: the ``wide`` parity, in a power of two of words, and it ``folded`` once."""
+    words = F.pow(2, F.ceil(F.log2(F.col("size") / 64))).cast("int")
+    large = contested.withColumn("words", words).where(F.col("words") > len(_PARITY_WORDS))
+    one_set, word = ("node", "version", "words"), F.pmod(F.shiftright("shingle", 6), "words").alias("word")
+    filled = large.groupBy(*one_set, word).agg(F.bit_xor(_bit()).alias("bits"))
+    by_word = filled.groupBy(*one_set).agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("bits"))
+    zeros = F.map_from_arrays(F.sequence(F.lit(0), F.col("words") - 1), F.array_repeat(F.lit(0), "words"))
+    wide = F.map_values(F.map_zip_with(zeros, "bits", lambda _, zero, bits: F.coalesce(bits, zero)))
+    half = F.shiftright("words", 1)
+    folded = F.zip_with(F.slice("wide", 1, half), F.slice("wide", half + 1, half), _exclusive_or)
+    return by_word.withColumn("wide", wide).select("node", "version", "wide", folded.alias("folded"))
+
+
+def _wide_difference() -> Column:
+    """The set has as many words as the other, or twice as many. Without both parities nothing is known."""
+    own = F.when(F.array_size("wide") == F.array_size("other_wide"), F.col("wide"))
+    own = own.when(F.array_size("folded") == F.array_size("other_wide"), F.col("folded"))
+    differing = F.zip_with(own, "other_wide", _exclusive_or)
+    return F.coalesce(F.aggregate(differing, F.lit(0), lambda total, bits: total + F.bit_count(bits)), F.lit(0))
+
+
+def _exclusive_or(one: Column, other: Column) -> Column:
+    return one.bitwiseXOR(other)
 
 
 def _parity(word: int) -> Column:
     """The low six bits of a shingle's hash pick a bit, and the next ones a word."""
     own_word = F.pmod(F.shiftright("shingle", 6), F.lit(len(_PARITY_WORDS)))
-    return F.bit_xor(F.when(own_word == word, F.expr("shiftleft(1L, int(shingle & 63))")).otherwise(0))
+    return F.bit_xor(F.when(own_word == word, _bit()).otherwise(0))
+
+
+def _bit() -> Column:
+    return F.expr("shiftleft(1L, int(shingle & 63))")

@@ -76,8 +76,8 @@ def test_ranking_equals_brute_force_with_ties_and_copies_in_any_batches(spark, c
 
 def test_odd_items_and_documents(spark, odd_documents):
     items = [
-        (1, None), (2, ""), (3, "?!"), (4, "SAME_row"), (4, "SAME_row"), (4, "word7"), (5, "ünïcödé"), (6, "Ünïcödé,😀"),
-        (7, LONG_TEXT), (None, "a row"),
+        (1, None), (2, ""), (3, "?!"), (4, "SAME_row"), (4, "SAME_row"), (4, "word7"), (5, "ünïcödé"),
+        (6, "Ünïcödé,😀"), (7, LONG_TEXT), (None, "a row"),
     ]
     asked = items_of(spark, items).selectExpr("*", "'own' AS doc_id", "'own' AS rank")
     found = tuples(rank_documents(asked, odd_documents))

@@ -67,6 +67,16 @@ def test_copies_edited_in_different_places_are_not_even_candidates(spark):
     assert (300, 0) in candidates and len(candidates) < 30
 
 
+@pytest.mark.parametrize(("size", "count"), [(3000, 150), (4096, 20), (20_000, 30)])
+def test_neither_are_long_copies(spark, size, count):
+    random, edited = Random(0), size * 8 // 100
+    original = [random.getrandbits(63) for _ in range(size)]
+    sets = [{*random.sample(original, size - edited), *random.sample(range(2**62), edited)} for _ in range(count)]
+    sets += [sets[0] | {0}, sets[1] - {max(sets[1])} | {1}]
+    rows = frame(spark, "node long, shingles array<long>", enumerate(map(list, sets)))
+    assert tuples(pairs_across_components(rows.withColumn("component", rows.node), 80)) == [(count, 0), (count + 1, 1)]
+
+
 def test_odd_documents_are_copies_of_nothing(odd_documents):
     sizes = {1: 0, 2: 0, 3: 0, 4: 1, 5: 1, -(2**63): 50_021, None: 1}
     expected = sorted(((doc_id, sizes[doc_id], doc_id, True) for doc_id, _ in ODD_ROWS), key=nulls_last)

@@ -61,9 +61,10 @@ def test_the_sample_equals_a_dense_decomposition(spark, sample_dir):
 
 @pytest.mark.parametrize("size", [1, 1e200])
 def test_odd_vectors_of_any_size(spark, size):
-    usable = [(0, [size, 0]), (0, [size, 0]), (1, [-size]), (None, [-size, 0]), (2, [0, size]), (3, [0, -size]), (4, [])]
+    usable = [(0, [size, 0]), (0, [size, 0]), (1, [-size]), (None, [-size, 0]), (2, [0, size]), (3, [0, -size])]
     unusable = [(5, None), (6, [1, None]), (7, [np.nan, 1]), (8, [np.inf, 1])]
-    rows = vectors(spark, usable + unusable).withColumns({name: F.lit("own") for name in ("vector", "whitened", "cell")})
+    clashing = {name: F.lit("own") for name in ("vector", "whitened", "cell")}
+    rows = vectors(spark, [*usable, (4, []), *unusable]).withColumns(clashing)
     whitening = fit_whitening(rows)
     result = whiten(rows, whitening)
     assert whitening.explained == pytest.approx([2 / 3, 1 / 3])
