@@ -6,26 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybeam.functions.dates import leading_day
-from tallybeam.operators.versions import newest_batch
 from tallybeam.operators.windows import Series, fill_forward, split_window
-from tallybeam.plans.uploads import load_sheet
+from tallybeam.plans.uploads import Supersession, UploadArchive
 from tallybeam.settings import DEFAULTS, Settings
 from tallybeam.sources.sheets import SHEET_SCHEMAS
-from tallybeam.sources.tables import read_source
+from tallybeam.storage.warehouse import Warehouse
 
 # A file is filled down in blocks of 2^18 line numbers, so that a long one is shared among tasks.
 _BLOCK_BITS = 18
 
 
-def _newest_sheets(accepted: DataFrame) -> DataFrame:
+def _newest_sheets(warehouse: Warehouse, source_dir: str, feed: str) -> DataFrame:
     """The lines of the files whose name starts with the latest date. A file without jobs does not set that date."""
-    lines = accepted.withColumn("file_date", leading_day("file_name"))
-    return newest_batch(lines, "file_date", F.when(F.isnotnull("job"), F.col("file_date")))
+    file_date = leading_day("file_name")
+    by_date = Supersession(batch=file_date, recency=F.when(F.isnotnull("job"), file_date))
+    return UploadArchive(warehouse, feed, by_date).load(source_dir).withColumn("file_date", file_date)
 
 
-def current_aging(accepted: DataFrame) -> DataFrame:
+def current_aging(newest: DataFrame) -> DataFrame:
     """The sheet names a client only on the first line of its block, which may itself have no job."""
-    lines = _newest_sheets(accepted).withColumn("block", F.shiftright("line_no", _BLOCK_BITS))
+    lines = newest.withColumn("block", F.shiftright("line_no", _BLOCK_BITS))
     in_file_order = Series(["file_name"], "block", ["line_no"])
     return (
         split_window(lines, in_file_order, client_name=fill_forward("client", "line_no"))
@@ -35,19 +35,20 @@ def current_aging(accepted: DataFrame) -> DataFrame:
     )
 
 
-def current_wip(accepted: DataFrame) -> DataFrame:
+def current_wip(newest: DataFrame) -> DataFrame:
     """The figures are typed in by hand and are passed on as they are."""
-    lines = _newest_sheets(accepted).where(F.isnotnull("job"))
-    return lines.select("file_name", "line_no", "file_date", *SHEET_SCHEMAS["wip"])
+    return newest.where(F.isnotnull("job")).select("file_name", "line_no", "file_date", *SHEET_SCHEMAS["wip"])
 
 
 def books_aging_sheet(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the small company's newest aging spreadsheet, with the client's name on every line."""
-    sheet_lines = read_source(spark, source_dir, "sheet_lines")
-    return load_sheet(sheet_lines, "aging", current_aging, "prepared/books_aging_sheet", settings)
+    warehouse = Warehouse(spark, settings)
+    newest = _newest_sheets(warehouse, source_dir, "aging")
+    return warehouse.publish("prepared/books_aging_sheet", current_aging(newest))
 
 
 def books_wip_sheet(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the small company's newest work-in-progress spreadsheet."""
-    sheet_lines = read_source(spark, source_dir, "sheet_lines")
-    return load_sheet(sheet_lines, "wip", current_wip, "prepared/books_wip_sheet", settings)
+    warehouse = Warehouse(spark, settings)
+    newest = _newest_sheets(warehouse, source_dir, "wip")
+    return warehouse.publish("prepared/books_wip_sheet", current_wip(newest))

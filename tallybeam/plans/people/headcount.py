@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybeam.functions.money import as_total, or_zero
 from tallybeam.operators.graphs import known_parents, totals_below
 from tallybeam.operators.versions import at_newest_version, latest_versions, newest_batch
-from tallybeam.plans.uploads import load_sheet
+from tallybeam.plans.uploads import Supersession, UploadArchive
 from tallybeam.settings import DEFAULTS, Settings
 from tallybeam.sources.sheets import Sheet
 from tallybeam.sources.tables import read_source
+from tallybeam.storage.partitions import by_hash
+from tallybeam.storage.warehouse import Warehouse
+
+# Rosters have no date in their names, so they are archived by a hash of the name.
+_ARCHIVE_BUCKETS = 1024
+
+
+def _upload_order() -> Column:
+    return F.struct("modified", "file_name")
 
 
 def roster(accepted: DataFrame) -> DataFrame:
@@ -19,7 +28,7 @@ def roster(accepted: DataFrame) -> DataFrame:
 
     A file that was uploaded again keeps stale lines of the earlier upload; each person's newest stay.
     """
-    newest_file = newest_batch(accepted, "file_name", F.struct("modified", "file_name"))
+    newest_file = newest_batch(accepted, "file_name", _upload_order())
     return at_newest_version(newest_file, newest_file, ["associate_id"], "modified")
 
 
@@ -49,8 +58,10 @@ def roll_up_reports(people: DataFrame) -> DataFrame:
 
 def current_headcount(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the current staff roster, terminated people included."""
-    sheet_lines = read_source(spark, source_dir, "sheet_lines")
-    return load_sheet(sheet_lines, "headcount", roster, "raw/current_headcount", settings)
+    warehouse = Warehouse(spark, settings)
+    by_upload = Supersession(batch=by_hash("file_name", _ARCHIVE_BUCKETS), recency=_upload_order())
+    candidates = UploadArchive(warehouse, "headcount", by_upload).load(source_dir)
+    return warehouse.publish("raw/current_headcount", roster(candidates))
 
 
 def reporting_chain_rollup(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,15 +1,92 @@
-"""The step that all loads of uploaded CSV files share."""
+"""The steps that all loads of uploaded CSV files share."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallybeam.settings import Settings
+from tallybeam.sources.landing import file_columns, first_landing, landed_files, landed_since
 from tallybeam.sources.sheets import Sheet
+from tallybeam.sources.tables import read_source, source_path
+from tallybeam.storage.scratch import materialize
+from tallybeam.storage.tables import PARTITION
 from tallybeam.storage.warehouse import Warehouse
 
+_REJECTED, _NO_BATCH = "rejected", "none"
+
+
+@dataclass(frozen=True)
+class Supersession:
+    """How the uploads of a feed replace each other: only the ``batch`` with the greatest non-null ``recency`` counts.
+
+    Both are expressions over accepted lines. A batch is a date or a number, and there must be few of them.
+    """
+
+    batch: Column
+    recency: Column
+
+
+class UploadArchive:
+    """All uploads of a feed of which only the newest count, each parsed once.
+
+    ``lines`` is partitioned by batch, with the rejected lines apart. ``contents`` says which source files have been
+    taken in, which partitions they went to and how recent their lines are there. A run therefore opens the source
+    files that are new and the newest partition, however long the history is.
+    """
+
+    def __init__(self, warehouse: Warehouse, feed: str, supersession: Supersession) -> None:
+        self._spark, self._feed = warehouse.spark, feed
+        batch = F.coalesce(supersession.batch.cast("string"), F.lit(_NO_BATCH))
+        self._partition = F.when(F.isnull("reason"), batch).otherwise(_REJECTED)
+        self._recency = F.when(F.isnull("reason"), supersession.recency)
+        self.lines = warehouse.table(f"state/uploads/{feed}/lines", self._partition)
+        self.contents = warehouse.table(f"state/uploads/{feed}/contents")
+        self.rejected = warehouse.table(f"rejected/{feed}")
+
+    def load(self, source_dir: str) -> DataFrame:
+        """Catch up with the source, publish its rejected lines, and return the accepted lines of the newest batch."""
+        self._catch_up(source_dir)
+        rejects_folder = self.lines.commit().folders.get(_REJECTED, "no rejects")
+        if not self.rejected.has_stamp(rejects_folder):
+            rejects = Sheet(self._feed, self.lines.read([_REJECTED]).drop("file")).rejected
+            self.rejected.replace(rejects, stamp=rejects_folder)
+
+        newest = self.contents.read().select(F.max_by(PARTITION, "recency")).scalar()
+        lines = self.lines.read_partitioned().where(F.col(PARTITION) == newest)
+        return Sheet(self._feed, lines.drop("file", PARTITION)).accepted
+
+    def _catch_up(self, source_dir: str) -> None:
+        """The lines of a source file that was rewritten or removed go. After a stop between the commits, all do."""
+        landed = materialize(landed_files(self._spark, source_path(source_dir, "sheet_lines")))
+        if not self.lines.exists() or self.contents.position() != self.lines.version():
+            parsed, contents = self._parse(source_dir, landed)
+            self.lines.replace(parsed)
+        else:
+            known = self.contents.read()
+            unseen, gone = landed.join(known, "file", "left_anti"), known.join(landed, "file", "left_anti")
+            if unseen.select("file").union(gone.select("file")).isEmpty():
+                return
+            parsed, contents = self._parse(source_dir, unseen)
+            kept = known.join(landed, "file", "left_semi")
+            emptied = {name for (name,) in gone.select(PARTITION).dropna().distinct().collect()}
+            touched = self.lines.partitions_of(parsed) | emptied
+            staying = self.lines.read(touched).join(kept, "file", "left_semi")
+            self.lines.replace_partitions(parsed.unionByName(staying), touched)
+            contents = contents.unionByName(kept)
+        self.contents.replace(contents, position=self.lines.version())
+
+    def _parse(self, source_dir: str, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The feed's lines in some source files, and the ``contents`` rows of those, even of files without any."""
+        recent = landed_since(read_source(self._spark, source_dir, "sheet_lines"), first_landing(files))
+        wanted = recent.select("*", *file_columns()).drop("landed_at").join(files, "file", "left_semi")
+        parsed = Sheet.parse(wanted, self._feed).stored().lines
+        found = parsed.groupBy("file", self._partition.alias(PARTITION)).agg(F.max(self._recency).alias("recency"))
+        return parsed, files.select("file").join(found, "file", "left")
+
 
 def load_sheet(
     sheet_lines: DataFrame, feed: str, transform: Callable[[DataFrame], DataFrame], table: str, settings: Settings

@@ -36,3 +36,9 @@ def executed_plan(rows: DataFrame) -> str:
     """The plan as adaptive execution left it after running it."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def scan_metric(rows: DataFrame, name: str) -> int:
+    """A metric of the file scan of a plan without shuffles, after running it."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply(name).value()

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tallybeam.catalog import products
-from tests.frames import executed_plan
+from tests.comparison import assert_same_rows
+from tests.frames import executed_plan, scan_metric
 
 
 @pytest.fixture
@@ -23,12 +24,25 @@ def test_filters_and_column_lists_reach_the_scan(plan_of):
 
 
 @pytest.mark.parametrize(
-    "name", ["earned_revenue", "ledger_month_spine", "weekly_backlog_history", "estimated_cost_rate"]
+    "name",
+    [
+        "earned_revenue", "ledger_month_spine", "weekly_backlog_history", "estimated_cost_rate",
+        "billings_with_unposted_cost", "cost_rate_band_audit",
+    ],
 )
 def test_range_lookups_and_calendars_need_no_cross_join_or_broadcast(plan_of, name):
     assert not re.search("Cartesian|NestedLoop|Broadcast|Python", plan_of(name))
 
 
+def test_a_filter_on_the_partition_of_published_postings_skips_the_other_years(spark, sample_dir, settings, warehouse):
+    postings = products()["job_cost_lines"](spark, sample_dir, settings)
+    table = warehouse.table("raw/job_cost_lines")
+    of_year = table.read_partitioned().where("part = '2024'")
+    assert re.search(r"PartitionFilters: \[[^]]*part#\d+ = 2024", executed_plan(of_year))
+    assert scan_metric(of_year, "numFiles") == len(table.read(["2024"]).inputFiles())
+    assert_same_rows(of_year.drop("part"), postings.where("year(accounting_date) = 2024"))
+
+
 def test_job_documents_are_parsed_once(plan_of):
     assert plan_of("ops_job_number_lookup").count("from_json") == 1
 
@@ -56,7 +70,7 @@ def test_sources_are_not_read_or_parsed_again(plan_of, monkeypatch, name, source
     monkeypatch.setattr(DataFrameWriter, "parquet", record)
     plans.append(plan_of(name))
     steps = "\n".join(plans).splitlines()
-    assert sum(f"{source}.parquet" in step for step in steps) == scans
+    assert sum("FileScan parquet" in step and f"{source}.parquet" in step for step in steps) == scans
     assert sum("from_json" in step or "from_csv" in step for step in steps) == parses
 
 
