@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tallybeam.functions.money import or_zero, total_or_zero
 from tallybeam.operators.documents import day, identifier, number, text
 from tallybeam.operators.joins import attach_many
-from tallybeam.operators.versions import active_rows
+from tallybeam.operators.json_paths import json_values
+from tallybeam.operators.versions import active_rows, latest_versions
 from tallybeam.plans.field_ops.participants import COMPANY_FIELDS, outside_relations
 from tallybeam.settings import DEFAULTS, Settings
-from tallybeam.sources.feeds import current_documents
+from tallybeam.sources.feeds import current_documents, deliveries
 from tallybeam.sources.tables import read_source, read_sources
 from tallybeam.storage.scratch import materialize
 from tallybeam.storage.warehouse import Warehouse, export
@@ -71,6 +72,21 @@ def outside_pairs(ops_feed: DataFrame) -> DataFrame:
     )
 
 
+def job_attributes(ops_feed: DataFrame) -> DataFrame:
+    """Every string, number and flag in each job's current document, by its path. Tied deliveries add theirs once.
+
+    Numbers are exact to ten decimals, and null beyond 28 digits before the point.
+    """
+    current = latest_versions(deliveries(ops_feed, "job_detail", "job_id"), ["job_id"], "modified")
+    values = json_values(current.drop("modified"), "payload").where(F.isnotnull("value") & (F.col("path") != "$"))
+    is_number = F.col("json_type") == "number"
+    return values.select(
+        "job_id", "path", "json_type",
+        F.when(~is_number, F.col("value")).alias("text_value"),
+        F.when(is_number, F.col("value").try_cast("decimal(38,10)")).alias("number_value"),
+    ).distinct()
+
+
 def control_totals(name: str, exported: DataFrame, amount: Column) -> DataFrame:
     """Figures by company that the receiving side can check its import against."""
     figures = F.count("*").alias("row_count"), total_or_zero(amount).alias("control_total")
@@ -83,6 +99,11 @@ def crm_job_details(spark: SparkSession, source_dir: str, settings: Settings = D
     return export("crm/job_details", details, settings)
 
 
+def crm_job_attributes(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Hand the CRM every value of the current job documents, so that a new key reaches it without a change here."""
+    return export("crm/job_attributes", job_attributes(read_source(spark, source_dir, "ops_feed")), settings)
+
+
 def crm_external_participants(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Hand the CRM the outside companies of each job, paired with their contact people."""
     pairs = outside_pairs(read_source(spark, source_dir, "ops_feed"))

@@ -65,6 +65,7 @@ def test_a_second_crm_export_replaces_the_first(spark, awkward_dir, settings, wa
 
 EXPORTS = {
     "crm_job_details": ["crm/job_details"],
+    "crm_job_attributes": ["crm/job_attributes"],
     "crm_external_participants": ["crm/external_participants"],
     "crm_companies": ["crm/companies"],
     "crm_company_contacts": ["crm/company_contacts"],
