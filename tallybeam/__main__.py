@@ -1,4 +1,4 @@
-"""The command line: ``python -m tallybeam {list,run,sql} ...``."""
+"""The command line: ``python -m tallybeam {list,run,sql,lookup,diff} ...``."""
 
 from __future__ import annotations
 
@@ -10,48 +10,78 @@ from datetime import date
 
 from tallybeam.ad_hoc import sql
 from tallybeam.catalog import build_product, products
+from tallybeam.plans.quality.evidence import LOOKUP_KEYS, posting_store
+from tallybeam.plans.quality.version_diff import table_changes
 from tallybeam.session import build_session
 from tallybeam.settings import DEFAULTS, TARGETS, RevenueRules, Settings
-from tallybeam.storage.warehouse import publish
+from tallybeam.storage.warehouse import Warehouse, publish
+
+# These work on what has been published, and need no sources.
+_READING_COMMANDS = ("lookup", "diff")
 
 
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     option = shared.add_argument
-    option("--source", required=True, help="folder that holds the source tables")
     option("--output", help="folder of the published tables (default: a new one under spark.checkpoint.dir)")
     option("--target", choices=TARGETS, default=DEFAULTS.target)
+    option("--save", metavar="NAME", help="also publish the returned rows as reports/NAME")
+    option("--rows", type=int, default=20, help="how many rows to show (default: %(default)s)")
+    option("--master", help="Spark master, if not started through spark-submit")
+
+    building = argparse.ArgumentParser(add_help=False, parents=[shared])
+    option = building.add_argument
+    option("--source", required=True, help="folder that holds the source tables")
     option("--as-of", type=date.fromisoformat, default=DEFAULTS.as_of, help="day to report on (default: %(default)s)")
     option("--close", type=date.fromisoformat, help="month end to restate (default: the one before --as-of)")
     option("--company", default=DEFAULTS.ledger_company, help="company of the general-ledger reports")
     option("--job", default=DEFAULTS.traced_job, help="job for job_trace to follow")
     option("--exclude-job", action="append", default=[], help="job to leave out of revenue; may be repeated")
-    option("--save", metavar="NAME", help="also publish the returned rows as reports/NAME")
-    option("--rows", type=int, default=20, help="how many rows to show (default: %(default)s)")
-    option("--master", help="Spark master, if not started through spark-submit")
+    option("--tolerance", type=int, default=DEFAULTS.matching_tolerance_days, help="days between two paired lines")
 
     parser = argparse.ArgumentParser(prog="tallybeam", description="Build a contractor's reporting tables with Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name every product and say what it is for")
-    run = commands.add_parser("run", parents=[shared], help="build one product")
+    run = commands.add_parser("run", parents=[building], help="build one product")
     run.add_argument("product", help="a name shown by the list command")
-    ask = commands.add_parser("sql", parents=[shared], help="run a Spark SQL query over sources and products")
+    ask = commands.add_parser("sql", parents=[building], help="run a Spark SQL query over sources and products")
     ask.add_argument("query")
+    lookup = commands.add_parser("lookup", parents=[shared], help="fetch from the store of audit_evidence_lookup")
+    lookup.add_argument("kind", choices=LOOKUP_KEYS)
+    lookup.add_argument("number")
+    diff = commands.add_parser("diff", parents=[shared], help="compare two versions of a published table")
+    diff.add_argument("table", help="such as prepared/revenue_model")
+    diff.add_argument("--key", action="append", required=True, help="column to report changes by; may be repeated")
+    diff.add_argument("--old", type=int, help="version number (default: the one before --new)")
+    diff.add_argument("--new", type=int, help="version number (default: the newest)")
     return parser
 
 
 def _settings(options: argparse.Namespace) -> Settings:
+    if options.command in _READING_COMMANDS:
+        return Settings(output_dir=options.output, target=options.target)
     return Settings(
         as_of=options.as_of,
         close=options.close,
         output_dir=options.output,
         target=options.target,
         ledger_company=options.company,
+        matching_tolerance_days=options.tolerance,
         traced_job=options.job,
         revenue=RevenueRules(excluded_jobs=tuple(options.exclude_job)),
     )
 
 
+def _result(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> DataFrame:
+    if options.command == "run":
+        return build_product(options.product, spark, options.source, settings)
+    if options.command == "sql":
+        return sql(spark, options.source, options.query, settings)
+    if options.command == "lookup":
+        return posting_store(spark, settings).find(options.kind, options.number).orderBy("entry_date", ascending=False)
+    return table_changes(Warehouse(spark, settings), options.table, options.key, options.old, options.new)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(argv)
@@ -61,16 +91,13 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     if options.command == "run" and options.product not in products():
         parser.error(f"there is no product {options.product!r}; see the list command")
-    if not options.output and (options.save or options.target == "prod"):
-        parser.error("--save and --target prod need --output")
+    if not options.output and (options.save or options.target == "prod" or options.command in _READING_COMMANDS):
+        parser.error("lookup, diff, --save and --target prod need --output")
 
     logging.basicConfig()
     logging.getLogger("tallybeam").setLevel(logging.INFO)
     spark, settings = build_session(options.master), _settings(options)
-    if options.command == "run":
-        result = build_product(options.product, spark, options.source, settings)
-    else:
-        result = sql(spark, options.source, options.query, settings)
+    result = _result(spark, settings, options)
     if options.save:
         result = publish(f"reports/{options.save}", result, settings)
     result.show(options.rows, truncate=False)

@@ -3,6 +3,8 @@
 ``raw/``       one source system, cleaned
 ``prepared/``  what reports read
 ``reports/``   results saved from the command line
+``changes/``   the rows in which two versions of a table differ
+``lookup/``    postings laid out for finding one job or invoice
 ``exports/``   input folders of the CRM, procurement and payroll systems, as plain Parquet or CSV
 ``archive/``   the exports that later ones have replaced
 ``rejected/``  input that could not be used, with the reason

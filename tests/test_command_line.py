@@ -6,6 +6,7 @@ import pytest
 from tallybeam import __main__ as command_line
 from tallybeam.ad_hoc import sql
 from tallybeam.catalog import products
+from tallybeam.plans.quality.evidence import posting_store, update_posting_store
 from tallybeam.storage.tables import Table
 from tests.frames import tuples
 from tests.plans.rows import job, live
@@ -47,3 +48,20 @@ def test_sql_reads_what_is_published_and_builds_the_rest_elsewhere(spark, source
         FROM job_master JOIN GL_COMPANY_LINES USING (job) JOIN revenue_model USING (job)"""
     assert tuples(sql(spark, source_dir, query, settings)) == [("Roof", 5, 9)]
     assert not warehouse.table("prepared/gl_company_lines").exists()
+
+
+def test_lookup_and_diff_need_only_what_was_published(spark, sources, settings, warehouse, monkeypatch, capsys):
+    monkeypatch.setattr(command_line, "build_session", lambda master: spark)
+    lines = [live(job=number, transaction_desc=f"line of {number}") for number in ("J", "K")]
+    update_posting_store(posting_store(spark, settings), sources(gl_txn=lines))
+    command_line.main(["lookup", "job", "J", "--output", settings.output_dir])
+    assert re.findall(r"line of \w", capsys.readouterr().out) == ["line of J"]
+
+    for amount in (1, 2, 2):
+        warehouse.publish("prepared/totals", spark.sql(f"SELECT 'J' AS job, {amount} AS amount"))
+    compare = ["diff", "prepared/totals", "--key", "job", "--output", settings.output_dir, "--save", "changes"]
+    for versions, expected in (([], []), (["--old", "1"], [("J", "changed", 1, 1, "amount")])):
+        command_line.main([*compare, *versions])
+        assert tuples(warehouse.table("reports/changes").read()) == expected
+    with pytest.raises(ValueError, match="3 versions"):
+        command_line.main([*compare, "--new", "1"])
