@@ -3,7 +3,8 @@
 A product declares its schema as a mapping from column names to fields, such as
 ``{"paid_on": day("payment.DatePaid")}``. Only the declared keys are parsed. A value that is missing
 or of another JSON type, such as a number in quotes, becomes null without affecting its neighbours.
-Amounts keep every digit. Text that is not one whole JSON object gives nulls throughout.
+Amounts keep every digit. Text that is not one whole JSON object gives nulls throughout, and so does
+a document that has, in place of a declared value, an object with a repeated key.
 """
 
 from __future__ import annotations

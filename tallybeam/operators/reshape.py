@@ -32,15 +32,19 @@ def ordered_list(rows: DataFrame, keys: Sequence[str], value: str, separator: st
     A range shuffle cuts a long list into consecutive chunks, which are sorted and joined in different tasks.
     The last step only puts a key's few chunks end to end.
     """
+    return list_chunks(rows, keys, value, separator).groupBy(*keys).agg(
+        F.sum("_size").alias(f"{value}_count"),
+        F.array_join(F.sort_array(F.collect_list("_chunk"))["text"], separator).alias(f"{value}_list"),
+    )
+
+
+def list_chunks(rows: DataFrame, keys: Sequence[str], value: str, separator: str) -> DataFrame:
+    """One row per key and task: the ``_size`` of its range of values, and a ``_chunk`` of the first and their text."""
     ranged = rows.select(*keys, value).where(F.isnotnull(value)).distinct().repartitionByRange(*keys, value)
     text = F.array_join(F.sort_array(F.collect_list(value)), separator)
-    chunks = ranged.groupBy(*keys, F.spark_partition_id()).agg(
+    return ranged.groupBy(*keys, F.spark_partition_id().alias("_task")).agg(
         F.count("*").alias("_size"), F.struct(F.min(value).alias("first"), text.alias("text")).alias("_chunk")
     )
-    return chunks.groupBy(*keys).agg(
-        F.sum("_size").alias(f"{value}_count"),
-        F.array_join(F.sort_array(F.collect_list("_chunk"))["text"], separator).alias(f"{value}_list"),
-    )
 
 
 def union_feeds(schema: str, *feeds: DataFrame) -> DataFrame:

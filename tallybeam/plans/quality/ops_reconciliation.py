@@ -44,7 +44,8 @@ def ops_figures(ops_feed: DataFrame) -> DataFrame:
     details = materialize(extract(deliveries(ops_feed, "accounting_detail", "job_id"), "payload", lists))
     for measure, (_, fields) in _IN_DETAIL.items():
         newest = newest_filled(details.select("job_id", "modified", measure), "job_id", measure)
-        places = flatten(newest, measure, fields, "place").groupBy("job_id", "place").agg(F.max("amount").alias("amount"))
+        listed = flatten(newest, measure, fields, "place")
+        places = listed.groupBy("job_id", "place").agg(F.max("amount").alias("amount"))
         figures = figures.union(places.groupBy("job_id", F.lit(measure)).agg(total("amount")))
     return figures
 

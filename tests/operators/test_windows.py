@@ -139,3 +139,28 @@ def test_running_balances_fill_every_month(spark):
         *zip("aaaaa", range(1, 6), [0, 5, 0, -2, 0], [0, 5, 5, 3, 3]),
         *((None, month, 0, 0) for month in range(1, 6)),
     ]
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_the_running_peak_is_the_earliest_row_with_the_greatest_value(spark, seed):
+    rows = [(*row[:3], row[3] and row[3] * (row[2] % 7)) for row in random_rows(seed)]
+    peak = windows.running_peak("value", SERIES, "id", "day")
+
+    def peak_of(so_far):
+        valued = [(value, row_id, day) for _, day, row_id, value in so_far if value is not None]
+        return max(valued, key=lambda row: row[0], default=None)
+
+    assert tuples(windows.split_window(frame(spark, SCHEMA, rows), SERIES, peak=peak)) == [
+        (*row, peak_of(series[: place + 1])) for series in each_series(rows) for place, row in enumerate(series)
+    ]
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_runs_go_on_across_blocks_and_unknown_rows(spark, seed):
+    rows, numbers = random_rows(seed), {}
+    for series in each_series(rows):
+        stretches = groupby((row for row in series if row[3] is not None), key=lambda row: row[3] != 0)
+        runs = (run for meets, run in stretches if meets)
+        numbers |= {row: number for number, run in enumerate(runs, 1) for row in run}
+    numbered = windows.number_runs(frame(spark, SCHEMA, rows), SERIES, F.col("value") != 0, "run")
+    assert tuples(numbered) == [(*row, numbers.get(row)) for row in sorted(rows, key=nulls_last)]
