@@ -43,12 +43,12 @@ def find_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash(), per
     sets = _shingle_sets(documents, members, minhash)
     spokes = members.where(F.col("node") != F.col("centre"))
     stars = spokes.select("node", F.col("centre").alias("other")).distinct()
-    links = materialize(_confirm(stars, sets, percent))
+    linked = materialize(connected_components(_confirm(stars, sets, percent)))
 
-    unsettled = materialize(sets.join(_unsettled(spokes, links).hint("shuffle_hash"), "node"))
+    unsettled = materialize(sets.join(_unsettled(spokes, linked).hint("shuffle_hash"), "node"))
     missed = _confirm(pairs_across_components(unsettled, percent), unsettled, percent)
 
-    components = connected_components(links.union(missed).union(copies.select("doc_id", "other")))
+    components = connected_components(linked.union(missed).union(copies.select("doc_id", "other")))
     component = F.coalesce("component", "doc_id")
     return attach(sketches, components.withColumnRenamed("node", "doc_id"), "doc_id").select(
         "doc_id",
@@ -98,9 +98,9 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where((100 + percent) * common >= percent * sizes).select("node", "other")
 
 
-def _unsettled(spokes: DataFrame, links: DataFrame) -> DataFrame:
-    """``node`` and ``component`` for the buckets whose spokes the links leave in different components."""
-    labelled = attach(spokes, connected_components(links), "node")
+def _unsettled(spokes: DataFrame, components: DataFrame) -> DataFrame:
+    """``node`` and ``component`` for the buckets whose spokes lie in different ``components``."""
+    labelled = attach(spokes, components, "node")
     labelled = materialize(labelled.select("bucket", "node", F.coalesce("component", "node").alias("component")))
     mixed = labelled.groupBy("bucket").agg((F.min("component") != F.max("component")).alias("is_mixed"))
     return having_match(labelled, mixed.where("is_mixed"), "bucket").select("node", "component").distinct()

@@ -6,7 +6,7 @@ of common shingles then rule out nearly all pairs, without looking at their sets
 - Put the shingles in one order, rarest first. Two sets share at most as many as either has left from their first
   common one on. That limits the size of any partner that a set can first meet at a given shingle (Xiao et al.,
   2008). A common passage comes late in the order and so yields nothing, however many documents hold it.
-- Fold a set's contested shingles into parity bits, at least one per shingle. Each bit in which two sets differ stands
+- Fold a set's contested shingles into parity bits, about one per shingle. Each bit in which two sets differ stands
   for a shingle that only one of them has (Sandes et al., 2020). This tells apart copies of one text that were edited
   in different places, which the first bound cannot. A fold into four words is tried first, as it is quicker.
 
@@ -17,14 +17,20 @@ the pairs that pass are listed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallybeam.llm.workers import prepare_workers
 from tallybeam.operators.joins import attach, attach_many
-from tallybeam.operators.windows import whole
 from tallybeam.storage.scratch import materialize
 
-_PARITY_WORDS = tuple(f"parity_{word}" for word in range(4))
+_NARROW_WORDS = 4
+_VISITS = "meeting long, reach long, node long, component long, size long, contested long, parity array<long>"
 
 
 def pairs_across_components(sets: DataFrame, percent: int) -> DataFrame:
@@ -33,9 +39,9 @@ def pairs_across_components(sets: DataFrame, percent: int) -> DataFrame:
     ``sets`` has distinct rows of ``node``, ``component`` and ``shingles``. Pairs within a component are never listed,
     and others once, the larger set first.
     """
-    postings = materialize(_postings(sets, percent))
-    smaller = postings.where(F.col("reach") >= F.col("size"))
-    smaller = smaller.select("meeting", *(F.col(name).alias(f"other_{name}") for name in postings.columns[1:]))
+    visits = materialize(_visits(sets, percent))
+    smaller = visits.where(F.col("reach") >= F.col("size"))
+    smaller = smaller.select("meeting", *(F.col(name).alias(f"other_{name}") for name in visits.columns[1:]))
 
     # The sets at a meeting fall into few cells: by size, and by whether they are of its largest component.
     # A set meets the cells first, so a large group of copies is never compared with itself.
@@ -45,7 +51,7 @@ def pairs_across_components(sets: DataFrame, percent: int) -> DataFrame:
     smaller = materialize(smaller.withColumn("of_largest", F.col("other_component") == F.col("largest")))
     cell = ["meeting", "other_size", "largest", "of_largest"]
     cells = smaller.groupBy(*cell).agg(F.max("other_reach").alias("best_reach"))
-    met = attach(postings, cells, "meeting", "inner").where(
+    met = attach(visits, cells, "meeting", "inner").where(
         ~(F.col("of_largest") & (F.col("component") == F.col("largest")))
         & (F.col("other_size") <= F.least("size", "reach"))
         & (F.col("size") <= F.col("best_reach"))
@@ -55,75 +61,68 @@ def pairs_across_components(sets: DataFrame, percent: int) -> DataFrame:
         twice_common = F.col("contested") + F.col("other_contested") - differing
         return (100 + percent) * twice_common >= 2 * percent * (F.col("size") + F.col("other_size"))
 
-    narrow_difference = sum(F.bit_count(F.col(word).bitwiseXOR(F.col(f"other_{word}"))) for word in _PARITY_WORDS)
+    own, other = F.col("parity"), F.col("other_parity")
+    narrow_difference = sum(_differing_bits(own[word], other[word]) for word in range(_NARROW_WORDS))
+    words = F.shiftright(F.least(F.size(own), F.size(other)) + _NARROW_WORDS, 1)
+    widest_in_common = (F.slice(parity, words - _NARROW_WORDS + 1, words) for parity in (own, other))
+    wide_difference = F.aggregate(F.zip_with(*widest_in_common, _differing_bits), F.lit(0), lambda total, n: total + n)
     pairs = attach_many(materialize(met), smaller, cell, how="inner").where(
         (F.col("component") != F.col("other_component"))
         & ((F.col("size") > F.col("other_size")) | (F.col("node") > F.col("other_node")))
         & (F.col("size") <= F.col("other_reach"))
         & may_link(narrow_difference)
-        & may_link(_wide_difference())
+        & may_link(wide_difference)
     )
     return pairs.select("node", F.col("other_node").alias("other")).distinct()
 
 
-def _postings(sets: DataFrame, percent: int) -> DataFrame:
+def _differing_bits(one: Column, other: Column) -> Column:
+    return F.bit_count(one.bitwiseXOR(other))
+
+
+def _visits(sets: DataFrame, percent: int) -> DataFrame:
     """Each ``meeting`` at which a set can first meet a partner, and its ``reach``: the largest size of that one."""
+    prepare_workers(sets.sparkSession)
     # A node has several sets if rows share its id, and ``version`` tells them apart.
     described = sets.withColumns({"size": F.size("shingles").cast("long"), "version": F.xxhash64("shingles")})
     held = described.withColumn("shingle", F.explode("shingles")).drop("shingles")
-    is_contested = F.min("component") != F.max("component")
-    counts = held.groupBy("shingle").agg(F.count("*").alias("holders"), is_contested.alias("is_contested"))
+    is_contested = (F.min("component") != F.max("component")).alias("is_contested")
+    counts = held.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("node").alias("meeting"), is_contested)
 
-    commonest_first = Window.partitionBy("node", "version").orderBy(F.desc("holders"), "shingle")
-    of_set = {"contested": F.count("*"), **{name: _parity(word) for word, name in enumerate(_PARITY_WORDS)}}
     contested = attach(held, counts.where("is_contested"), "shingle", "inner")
-    ranked = contested.select(
-        "*",
-        F.row_number().over(commonest_first).cast("long").alias("left"),
-        *(value.over(whole(commonest_first)).alias(name) for name, value in of_set.items()),
-    )
-    reach = F.floor(F.col("left") * (100 + percent) / percent) - F.col("size")
-    prefixes = ranked.where(100 * F.col("left") >= percent * F.col("size"))
-    one_set = ("node", "version", "component", "size", *of_set)
-    prefixes = materialize(prefixes.select("shingle", *one_set, reach.alias("reach")))
-
-    meetings = prefixes.groupBy("shingle").agg(F.min("node").alias("meeting"), is_contested.alias("is_contested"))
-    visits = attach(prefixes, meetings.where("is_contested"), "shingle", "inner").groupBy("meeting", *one_set)
-    visits = visits.agg(F.max("reach").alias("reach"))
-    return attach(visits, _wide_parities(contested), ["node", "version"]).drop("version")
-
-
-def _wide_parities(contested: DataFrame) -> DataFrame:
-    """For sets too large for four words: the ``wide`` parity, in a power of two of words, and it ``folded`` once."""
-    words = F.pow(2, F.ceil(F.log2(F.col("size") / 64))).cast("int")
-    large = contested.withColumn("words", words).where(F.col("words") > len(_PARITY_WORDS))
-    one_set, word = ("node", "version", "words"), F.pmod(F.shiftright("shingle", 6), "words").alias("word")
-    filled = large.groupBy(*one_set, word).agg(F.bit_xor(_bit()).alias("bits"))
-    by_word = filled.groupBy(*one_set).agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("bits"))
-    zeros = F.map_from_arrays(F.sequence(F.lit(0), F.col("words") - 1), F.array_repeat(F.lit(0), "words"))
-    wide = F.map_values(F.map_zip_with(zeros, "bits", lambda _, zero, bits: F.coalesce(bits, zero)))
-    half = F.shiftright("words", 1)
-    folded = F.zip_with(F.slice("wide", 1, half), F.slice("wide", half + 1, half), _exclusive_or)
-    return by_word.withColumn("wide", wide).select("node", "version", "wide", folded.alias("folded"))
-
-
-def _wide_difference() -> Column:
-    """The set has as many words as the other, or twice as many. Without both parities nothing is known."""
-    own = F.when(F.array_size("wide") == F.array_size("other_wide"), F.col("wide"))
-    own = own.when(F.array_size("folded") == F.array_size("other_wide"), F.col("folded"))
-    differing = F.zip_with(own, "other_wide", _exclusive_or)
-    return F.coalesce(F.aggregate(differing, F.lit(0), lambda total, bits: total + F.bit_count(bits)), F.lit(0))
-
-
-def _exclusive_or(one: Column, other: Column) -> Column:
-    return one.bitwiseXOR(other)
-
-
-def _parity(word: int) -> Column:
-    """The low six bits of a shingle's hash pick a bit, and the next ones a word."""
-    own_word = F.pmod(F.shiftright("shingle", 6), F.lit(len(_PARITY_WORDS)))
-    return F.bit_xor(F.when(own_word == word, _bit()).otherwise(0))
-
-
-def _bit() -> Column:
-    return F.expr("shiftleft(1L, int(shingle & 63))")
+    rarest_first = F.sort_array(F.collect_list(F.struct("holders", "shingle", "meeting"))).alias("contested")
+    regathered = contested.groupBy("node", "version", "component", "size").agg(rarest_first)
+    hopeful = regathered.where(100 * F.size("contested").cast("long") >= percent * F.col("size"))
+    lists = hopeful.select("node", "component", "size", "contested.shingle", "contested.meeting")
+    return lists.mapInArrow(partial(_list_visits, percent), _VISITS)
+
+
+def _list_visits(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        visited, reaches, counts, parities = [], [], [], []
+        for size, shingles, meetings in zip(*(np.asarray(batch[name]) for name in ("size", "shingle", "meeting"))):
+            left = np.arange(len(shingles), 0, -1)
+            distinct, firsts = np.unique(meetings[100 * left >= percent * size], return_index=True)
+            visited.append(distinct)
+            reaches.append(left[firsts] * (100 + percent) // percent - size)
+            counts.append(len(shingles))
+            parities.append(_parity(shingles, copies=len(distinct)))
+        owners = np.repeat(np.arange(len(batch)), list(map(len, visited)))
+        of_set = {name: batch[name] for name in ("node", "component", "size")}
+        of_set |= {"contested": pa.array(counts), "parity": pa.array(parities)}
+        own = {"meeting": np.concatenate(visited), "reach": np.concatenate(reaches)}
+        yield pa.record_batch(own | {name: column.take(owners) for name, column in of_set.items()})
+
+
+def _parity(shingles: np.ndarray, copies: int) -> np.ndarray:
+    """The folds into 4, 8, 16 and more words, end to end, so that any two sets have a width in common.
+
+    The low six bits of a shingle's hash pick a bit, and the next ones a word. A set that goes to very many meetings
+    stops at a narrower fold, so that its ``copies`` together stay about as small as the set.
+    """
+    folds, words = [], _NARROW_WORDS
+    while not folds or words <= len(shingles) / max(32, copies):
+        folds.append(np.zeros(words, np.int64))
+        np.bitwise_xor.at(folds[-1], (shingles >> 6) % words, 1 << (shingles & 63))
+        words *= 2
+    return np.concatenate(folds)
