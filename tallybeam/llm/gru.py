@@ -22,7 +22,7 @@ def initial_weights(width: int, hidden: int, random: np.random.Generator) -> Wei
     weights = {
         "attention": drawn(hidden, 2 * hidden),
         "context": drawn(hidden),
-        "output": np.zeros(2 * hidden, np.float32),
+        "output": drawn(2 * hidden),
         "output_bias": np.full(1, -1, np.float32),
     }
     for direction in _DIRECTIONS:

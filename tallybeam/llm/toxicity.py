@@ -1,46 +1,52 @@
 """Scoring texts for toxicity with a small recurrent network.
 
 A text is read in overlapping windows of words. Its score follows its worst window, so one insult is not diluted
-by a long text, and rises if a second passage is bad too. A word enters the network as an embedding of the word,
-the mean embedding of its character n-grams, and the evidence of both: how much likelier they are in toxic
-documents than in clean ones (as in Wang and Manning, 2012). The evidence lets it learn from few examples.
+by a long text, and rises if other passages are bad too. A word enters the network as an embedding of the word and
+the mean embedding of its character n-grams. These start at zero and are learnt with the network, by gradient descent.
 
-Labels are given per document, so training alternates between finding each document's worst window and fitting
-the network to those windows. A training document is shown with the evidence of the other folds only, so that it
-looks like one never seen.
+Labels are given per document, but the network learns from windows. Counts over the training sample suggest which
+words are to blame for a toxic label. A window with such words is a toxic example, and the same window without them a
+clean one, so that nothing is learnt from their company. Further clean examples are the windows of clean documents
+that the network finds worst. The counts only choose examples; they are no input, and no part of the model.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
-from typing import NamedTuple
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybeam.llm import gru
 from tallybeam.llm.descent import Adam, logit_gradient, sigmoid, sum_by_row
 from tallybeam.llm.minhash import MinHash
-from tallybeam.llm.pieces import buckets
+from tallybeam.llm.ragged import Ragged
 from tallybeam.llm.sampling import sample_texts
-from tallybeam.llm.toxicity_inputs import Evidence, Words
-from tallybeam.llm.workers import sliced_udf, slices, whole_text
+from tallybeam.llm.toxicity_inputs import Embeddings, Evidence, Words, aligned_parts
+from tallybeam.llm.workers import SLICE_BYTES, sliced_udf, slices, whole_text
 
-_EMBEDDING_BITS, _EMBEDDING_WIDTH, _HIDDEN = 14, 4, 8
+_EMBEDDING_WIDTH, _HIDDEN = 4, 8
 _WINDOWS_PER_PASS = 1024
-_FOLDS, _CYCLES, _CYCLES_BY_EVIDENCE, _STEPS_PER_CYCLE = 8, 14, 4, 16
-# Of clean and of toxic ones. A cycle takes that many documents from every fold.
-_DOCUMENTS_PER_FOLD, _WINDOWS_PER_STEP = (32, 16), (80, 16)
-_RATE, _DECAY, _EMBEDDING_RATE = 0.015, 0.3, 0.03
+_FOLDS, _CYCLES, _STEPS_PER_CYCLE = 8, 16, 24
+# Clean documents that a cycle searches for their worst windows.
+_DOCUMENTS_PER_CYCLE = 256
+# From clean documents, from toxic ones with the blamed words replaced, and from toxic ones as they are.
+_WINDOWS_PER_STEP, _WINDOW_LABELS = (48, 24, 24), (0, 0, 1)
+_RATE, _DECAY, _EMBEDDING_RATE = 0.015, 0.3, 0.3
+# Gradients far below the root of this, as harmless rare words get, barely move an embedding.
+_FIRST_SQUARES = 1e-5
 _CALIBRATION_STEPS, _CALIBRATION_RATE, _CALIBRATION_PENALTY = 300, 0.1, 0.2
 # Without this allowance, the network would learn the harmless words of wrongly labelled documents by heart.
 _WRONG_LABEL_SHARE = 0.02
 # This share of the words is shown by its characters alone, so that forms never seen are recognised too.
 _WORD_DROPOUT = 0.5
+# The ending of such a form dilutes the mean of its n-grams, so that is shown weakened, down to this share.
+_LEAST_DILUTION = 0.5
 # The rare words of a text would look like evidence if its near copies were counted too.
 _COPY_FINDER = MinHash(shingle_words=2, bands=16, bins_per_band=4)
 
@@ -51,18 +57,22 @@ def _without_near_copies(texts: pa.Array) -> pa.Array:
     return texts.filter(~is_repeat.reshape(-1, _COPY_FINDER.bands).any(axis=1))
 
 
-class _Window(NamedTuple):
-    """A training example. ``evidence`` has a row for each step."""
-
-    text: str
-    evidence: np.ndarray
+def _toxic_examples(clean: pa.Array, toxic: pa.Array, random: np.random.Generator) -> tuple[list[str], list[str]]:
+    """The windows that hold blamed words: with those replaced, and as they are. No text is its own evidence."""
+    folds = [(clean[fold::_FOLDS], toxic[fold::_FOLDS]) for fold in range(_FOLDS)]
+    defused, offending = [], []
+    for evidence, (_, texts) in zip(Evidence.count(folds)[1], folds):
+        for words in map(Words, slices(texts)):
+            is_blamed = evidence.blames(words)
+            chosen = words.holding(is_blamed)
+            defused += words.spelled_out(chosen, words.replacing(is_blamed, random)).to_pylist()
+            offending += words.spelled_out(chosen).to_pylist()
+    return [window for window, original in zip(defused, offending) if window != original], offending
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    evidence: Evidence
-    word_embeddings: np.ndarray
-    ngram_embeddings: np.ndarray
+    embeddings: Embeddings
     network: gru.Weights
     calibration: np.ndarray
 
@@ -70,34 +80,24 @@ class ToxicityModel:
     def fit(cls, clean: pa.Array, toxic: pa.Array, seed: int = 0) -> ToxicityModel:
         random = np.random.default_rng(seed)
         clean, toxic = _without_near_copies(clean), _without_near_copies(toxic)
-        folds = [(clean[fold::_FOLDS], toxic[fold::_FOLDS]) for fold in range(_FOLDS)]
-        evidence, of_other_folds = Evidence.count(folds)
-        embeddings = np.zeros((2, 1 << _EMBEDDING_BITS, _EMBEDDING_WIDTH), np.float32)
-        network = gru.initial_weights(2 * _EMBEDDING_WIDTH + 3, _HIDDEN, random)
-        model = cls(evidence, *embeddings, network, np.array([1.0, 0.0, 0.0]))
-        # Each reader shares the weights of the model, which are changed in place.
-        parts = [
-            (replace(model, evidence=unseen), texts, label)
-            for unseen, fold in zip(of_other_folds, folds)
-            for label, texts in enumerate(fold)
-        ]
-
-        optimiser, harmless = Adam(network, _RATE, _CYCLES * _STEPS_PER_CYCLE, _DECAY), []
-        for done in range(_CYCLES):
+        defused, offending = _toxic_examples(clean, toxic, random)
+        embeddings = Embeddings.blank(pa.array(offending, pa.string()), _EMBEDDING_WIDTH)
+        network = gru.initial_weights(2 * _EMBEDDING_WIDTH, _HIDDEN, random)
+        model = cls(embeddings, network, calibration=np.array([1.0, 0.0, 0.0, 0.0]))
+
+        optimiser, harmless = Adam(model.network, _RATE, _CYCLES * _STEPS_PER_CYCLE, _DECAY), []
+        squares = np.full(len(embeddings.table), _FIRST_SQUARES)
+        for _ in range(_CYCLES):
             # Every window of a clean document is clean, so those of earlier cycles remain good examples.
-            pools = harmless, []
-            for reader, texts, label in parts:
-                chosen = texts.take(random.permutation(len(texts))[: _DOCUMENTS_PER_FOLD[label]])
-                pools[label].extend(reader._worst_windows(chosen, by_network=done >= _CYCLES_BY_EVIDENCE))
+            harmless += model._worst_windows(clean.take(random.permutation(len(clean))[:_DOCUMENTS_PER_CYCLE]))
+            pools = harmless, defused or harmless, offending
             for _ in range(_STEPS_PER_CYCLE if all(pools) else 0):
                 wanted = zip(pools, _WINDOWS_PER_STEP)
                 drawn = [pool[place] for pool, count in wanted for place in random.integers(len(pool), size=count)]
-                model._learn(drawn, np.repeat([0, 1], _WINDOWS_PER_STEP), optimiser, random)
+                model._learn(drawn, optimiser, squares, random)
 
-        findings = [], []
-        for reader, texts, label in parts:
-            findings[label].extend(row for part in slices(texts) for row in reader._findings(part)[1])
-        if all(findings):
+        findings = [[row for part in slices(texts) for row in model._findings(part)[1]] for texts in (clean, toxic)]
+        if offending and all(findings):
             model._calibrate(*findings)
         return model
 
@@ -110,14 +110,25 @@ class ToxicityModel:
     def _findings(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Which texts have words, and what the score of those is made from.
 
-        That is the logit of the worst window, the probability of the worst that is not next to it, and a constant.
+        That is the logit of the worst window, the probability of the worst that is not next to it, the mean
+        probability of all, and a constant.
         """
-        words = Words(texts)
-        logits = words.starts.like(self._window_logits(words, self.evidence.of(words)).astype(float))
-        has_words, worst = logits.lengths > 0, words.worst(logits.values)
+        logits = self._logits_by_text(texts)
+        has_words, worst = logits.lengths > 0, _worst(logits)
         is_apart = abs(np.arange(len(logits.values)) - np.repeat(worst, logits.lengths[has_words])) > 1
-        elsewhere = logits.like(sigmoid(logits.values) * is_apart).reduce(np.maximum)[has_words]
-        return has_words, np.column_stack([logits.values[worst], elsewhere, np.ones(len(worst))])
+        chances = sigmoid(logits.values)
+        elsewhere, overall = logits.like(chances * is_apart).reduce(np.maximum), logits.like(chances).mean()
+        findings = [logits.values[worst], elsewhere[has_words], overall[has_words], np.ones(len(worst))]
+        return has_words, np.column_stack(findings)
+
+    def _logits_by_text(self, texts: pa.Array) -> Ragged:
+        """Those of all windows. A text that is longer than a slice is read in parts, which have the same windows."""
+        is_long = pc.greater(pc.binary_length(texts), SLICE_BYTES)
+        rows = list(self._window_logits(Words(pc.if_else(is_long, "", texts))))
+        for row in np.flatnonzero(is_long):
+            parts = aligned_parts(texts[row].as_py())
+            rows[row] = np.concatenate([self._window_logits(Words(part)).values for part in parts])
+        return Ragged.of_lengths(np.concatenate(rows, dtype=float), list(map(len, rows)))
 
     def _calibrate(self, clean: list[np.ndarray], toxic: list[np.ndarray]) -> None:
         """A logistic regression over whole documents, which makes the score a probability. No finding may lower it."""
@@ -127,53 +138,45 @@ class ToxicityModel:
         for _ in range(_CALIBRATION_STEPS):
             of_logits = logit_gradient(findings @ weights, labels, _WRONG_LABEL_SHARE)
             optimiser.step({"weights": of_logits @ findings + _CALIBRATION_PENALTY * (weights - start)})
-            weights[:2] = np.maximum(weights[:2], 0)
-
-    def _embed(self, words: Words) -> np.ndarray:
-        ngrams = self.ngram_embeddings.take(buckets(words.ngrams.values, _EMBEDDING_BITS), axis=0)
-        whole = self.word_embeddings.take(buckets(words.hashes, _EMBEDDING_BITS), axis=0)
-        return np.column_stack([whole, words.ngrams.like(ngrams).mean()])
+            weights[:-1] = np.maximum(weights[:-1], 0)
 
-    def _window_logits(self, words: Words, evidence: np.ndarray) -> np.ndarray:
-        inputs, count = np.column_stack([self._embed(words), evidence]), len(words.starts.values)
+    def _window_logits(self, words: Words) -> Ragged:
+        inputs, count = self.embeddings.of(words), len(words.starts.values)
         logits = np.zeros(count, np.float32)
         for first in range(0, count, _WINDOWS_PER_PASS):
             # The last pass is filled up, since the rounding of a matrix product may depend on its shape.
             chosen = np.minimum(first + np.arange(_WINDOWS_PER_PASS), count - 1)
             numbers, present = words.windows(chosen)
             logits[chosen] = gru.logits(self.network, inputs.take(numbers, axis=0), present)
-        return logits
+        return words.starts.like(logits)
 
-    def _worst_windows(self, texts: pa.Array, by_network: bool) -> Iterator[_Window]:
-        """Until the network has learnt something, the worst window is the one with the strongest evidence."""
+    def _worst_windows(self, texts: pa.Array) -> Iterator[str]:
         for words in map(Words, slices(texts)):
-            evidence = self.evidence.of(words)
-            numbers, present = words.windows(slice(None))
-            if by_network:
-                worst = words.worst(self._window_logits(words, evidence))
-            else:
-                worst = words.worst((evidence.sum(axis=1)[numbers] * present).max(axis=0))
-            yield from map(_Window, words.spelled_out(worst).to_pylist(), evidence[numbers.T[worst]])
-
-    def _learn(self, windows: list[_Window], labels: np.ndarray, optimiser: Adam, random: np.random.Generator) -> None:
-        """One step. Embeddings take plain steps, so those of rare words barely move."""
-        texts, evidence = zip(*windows)
-        words = Words(pa.array(texts))
+            yield from words.spelled_out(_worst(self._window_logits(words))).to_pylist()
+
+    def _learn(self, windows: Sequence[str], optimiser: Adam, squares: np.ndarray, random: np.random.Generator) -> None:
+        """One step. The embeddings move by AdaGrad, for which ``squares`` adds up each row's squared gradients."""
+        words, labels = Words(pa.array(windows)), np.repeat(_WINDOW_LABELS, _WINDOWS_PER_STEP)
         numbers, present = words.windows(words.starts.firsts)
-        inputs = np.concatenate([self._embed(words)[numbers], np.stack(evidence, axis=1)], axis=2)
-        shown, of_whole_word = np.ones_like(inputs), [*range(_EMBEDDING_WIDTH), 2 * _EMBEDDING_WIDTH]
-        shown[..., of_whole_word] = random.random((*numbers.shape, 1)) >= _WORD_DROPOUT
+        inputs = self.embeddings.of(words)[numbers]
+        shown = np.ones_like(inputs)
+        shown[..., :_EMBEDDING_WIDTH] = random.random((*numbers.shape, 1)) >= _WORD_DROPOUT
+        shown[..., _EMBEDDING_WIDTH:] = random.uniform(_LEAST_DILUTION, 1, (*numbers.shape, 1))
         of_network, of_inputs = gru.gradients(self.network, inputs * shown, present, labels, _WRONG_LABEL_SHARE)
         optimiser.step(of_network)
 
-        of_embeddings = (of_inputs * shown)[present][:, : 2 * _EMBEDDING_WIDTH]
-        of_words, of_means = np.hsplit(sum_by_row(numbers[present], of_embeddings, len(words.hashes)), 2)
-        of_ngrams = (of_means / words.ngrams.lengths[:, None])[words.ngrams.rows]
-        for table, hashes, gradient in (
-            (self.word_embeddings, words.hashes, of_words),
-            (self.ngram_embeddings, words.ngrams.values, of_ngrams),
-        ):
-            table -= _EMBEDDING_RATE * sum_by_row(buckets(hashes, _EMBEDDING_BITS), gradient, len(table))
+        of_words, of_means = np.hsplit(sum_by_row(numbers[present], (of_inputs * shown)[present], len(words.hashes)), 2)
+        of_ngrams = of_means[words.ngrams.rows] / words.ngrams.lengths[words.ngrams.rows, None]
+        looked_up = self.embeddings.rows(np.append(words.hashes, words.ngrams.values))
+        rows, places = np.unique(looked_up, return_inverse=True)
+        gradient = sum_by_row(places, np.concatenate([of_words, of_ngrams]), len(rows))
+        squares[rows] += np.square(gradient).mean(axis=1)
+        self.embeddings.table[rows] -= _EMBEDDING_RATE * gradient / np.sqrt(squares[rows, None])
+
+
+def _worst(logits: Ragged) -> np.ndarray:
+    """Of each text that has words, the window with the highest logit."""
+    return np.lexsort((-logits.values, logits.rows))[logits.firsts]
 
 
 def train_toxicity_model(
@@ -193,12 +196,18 @@ def train_toxicity_model(
 
 
 def toxicity_score(spark: SparkSession, model: ToxicityModel) -> Column:
-    """The probability that ``text`` is toxic, from all its windows. A text that is null or has no words scores 0."""
+    """The probability that ``text`` is toxic, from all its windows. A text that is null or has no words scores 0.
+
+    A long text takes under 100 MB beyond a few copies of itself, and ten times the size of its longest word.
+    """
     return sliced_udf(spark, model.score, "double")(whole_text())
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``score``, as ``toxicity_score`` gives it. Every row is scored on its own, repeated ones too."""
+    """Add ``score``, as ``toxicity_score`` gives it, in place of any column of that name.
+
+    Every row is scored on its own, repeated ones too, and an empty table gives no rows.
+    """
     return documents.withColumn("score", toxicity_score(documents.sparkSession, model))
 
 

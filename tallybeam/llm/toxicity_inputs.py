@@ -1,8 +1,9 @@
-"""What the toxicity network reads: overlapping windows of words, and the evidence that each word carries."""
+"""What the toxicity network reads: overlapping windows of embedded words, and which of them to learn from."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,7 +11,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallybeam.llm.pieces import Pieces, character_ngrams, hash_texts
+from tallybeam.llm.pieces import Pieces, buckets, character_ngrams, hash_texts
 from tallybeam.llm.ragged import Ragged
 from tallybeam.llm.workers import slices
 
@@ -24,15 +25,22 @@ _COUNTED_BYTES = 1 << 19
 _PRIOR_DOCUMENTS, _DOUBT = 4, 1.5
 # A toxic text is blamed on the words that have at least this share of the evidence of its strongest.
 _BLAMED_SHARE = 0.5
+# A text whose strongest word has less evidence than this is more likely labelled wrongly, and gives no examples.
+_LEAST_EVIDENCE = 1.5
+_SHARED_ROW_BITS = 14
+# Long texts, and the n-grams of words that are longer still, are taken this many code points at a time.
+_PART_LENGTH = 1 << 18
+_SEPARATOR = re.compile(r"[\W_]")
 
 
 class Words:
-    """The words of some texts, with the hashes of each distinct word and of its n-grams."""
+    """The words of some texts, with the hashes of each distinct word and, unless it ``is_overlong``, its n-grams."""
 
     def __init__(self, texts: pa.Array) -> None:
         self.pieces = Pieces.words(texts, with_numbers=True)
         self.hashes = hash_texts(self.pieces.distinct)
-        self.ngrams = character_ngrams(self.pieces.distinct, _ORDERS)
+        self.is_overlong = pc.greater(pc.binary_length(self.pieces.distinct), _PART_LENGTH)
+        self.ngrams = character_ngrams(pc.if_else(self.is_overlong, "", self.pieces.distinct), _ORDERS)
 
         # The last window of a text ends with it, so only a text shorter than one window needs padding.
         numbers = self.pieces.numbers
@@ -42,18 +50,28 @@ class Words:
         self.starts = turns.like(numbers.offsets[owners] + np.minimum(turns.values * WINDOW_STRIDE, slack[owners]))
         self._ends = numbers.offsets[owners + 1]
 
-    def windows(self, chosen: slice | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """By step and window: the number of the word, and whether there is one."""
+    def windows(self, chosen: slice | np.ndarray, values: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """By step and window: the number of the word, or else its entry in ``values``, and whether there is one."""
         places = self.starts.values[chosen] + np.arange(WINDOW_WORDS)[:, None]
-        return self.pieces.numbers.values.take(places, mode="clip"), places < self._ends[chosen]
-
-    def worst(self, badness: np.ndarray) -> np.ndarray:
-        """Of each text that has words, the window with the highest value."""
-        return np.lexsort((-badness, self.starts.rows))[self.starts.firsts]
-
-    def spelled_out(self, chosen: np.ndarray) -> pa.Array:
-        """The chosen windows as texts."""
-        numbers, present = self.windows(chosen)
+        values = self.pieces.numbers.values if values is None else values
+        return values.take(places, mode="clip"), places < self._ends[chosen]
+
+    def holding(self, is_marked: np.ndarray) -> np.ndarray:
+        """The windows that hold a marked word."""
+        marks, present = self.windows(slice(None), is_marked)
+        return np.flatnonzero((marks & present).any(axis=0))
+
+    def replacing(self, is_marked: np.ndarray, random: np.random.Generator) -> np.ndarray:
+        """The numbers of all words, each marked one replaced by some other of its text, if that has any."""
+        numbers, others = self.pieces.numbers, self.pieces.numbers.where(~is_marked)
+        places = np.flatnonzero(is_marked & (others.lengths[numbers.rows] > 0))
+        texts, replaced = numbers.rows[places], numbers.values.copy()
+        replaced[places] = others.values[others.offsets[texts] + random.integers(others.lengths[texts])]
+        return replaced
+
+    def spelled_out(self, chosen: np.ndarray, numbers: np.ndarray | None = None) -> pa.Array:
+        """The chosen windows as texts, of their own words or of other ``numbers``."""
+        numbers, present = self.windows(chosen, numbers)
         return self.joined(Ragged.of_lengths(numbers.T[present.T], present.sum(axis=0)))
 
     def joined(self, numbers: Ragged) -> pa.Array:
@@ -81,6 +99,59 @@ def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
+def aligned_parts(text: str) -> Iterator[pa.Array]:
+    """A long text as several short ones whose windows, taken in order, are exactly its own."""
+    waiting, start = [], 0
+    while start < len(text):
+        separator = _SEPARATOR.search(text, start + _PART_LENGTH)
+        end = separator.end() if separator else len(text)
+        pieces = Pieces.words(pa.array([text[start:end]]), with_numbers=True)
+        waiting += pieces.distinct.take(pieces.numbers.values).to_pylist()
+        # A whole window is always kept back, since the last one reaches back from the end of the text.
+        if passed := max(len(waiting) - WINDOW_WORDS, 0) // WINDOW_STRIDE * WINDOW_STRIDE:
+            yield pa.array([" ".join(waiting[: passed + WINDOW_WORDS - WINDOW_STRIDE])])
+        waiting, start = waiting[passed:], end
+    yield pa.array([" ".join(waiting)])
+
+
+@dataclass(frozen=True)
+class Embeddings:
+    """A row of the ``table`` for each word and n-gram of the ``vocabulary``. All others share some rows by hash."""
+
+    vocabulary: pd.Index
+    table: np.ndarray
+
+    @classmethod
+    def blank(cls, texts: pa.Array, width: int) -> Embeddings:
+        """The vocabulary is what more than one of the texts holds."""
+        vocabulary = _recurring(texts)
+        return cls(vocabulary, np.zeros((len(vocabulary) + (1 << _SHARED_ROW_BITS), width), np.float32))
+
+    def rows(self, hashes: np.ndarray) -> np.ndarray:
+        own = self.vocabulary.get_indexer(hashes)
+        return np.where(own >= 0, own, len(self.vocabulary) + buckets(hashes, _SHARED_ROW_BITS))
+
+    def of(self, words: Words) -> np.ndarray:
+        """Per distinct word, its own embedding and the mean of those of its n-grams."""
+        means = self._look_up(words.ngrams).mean()
+        for word in np.flatnonzero(words.is_overlong):
+            means[word] = self._mean_in_parts(words.pieces.distinct[word].as_py())
+        return np.column_stack([self.table.take(self.rows(words.hashes), axis=0), means])
+
+    def _look_up(self, hashes: Ragged) -> Ragged:
+        return hashes.like(self.table.take(self.rows(hashes.values), axis=0))
+
+    def _mean_in_parts(self, word: str) -> np.ndarray:
+        """The parts overlap by just under an n-gram. Taking each overlap off again leaves exactly the word's own."""
+        total, count, overlap = 0.0, 0, max(_ORDERS) - 1
+        for start in range(0, len(word), _PART_LENGTH):
+            end = start + _PART_LENGTH
+            ngrams = character_ngrams(pa.array([word[start : end + overlap], word[end : end + overlap]]), _ORDERS)
+            total += np.subtract(*self._look_up(ngrams).reduce(np.add), dtype=float)
+            count += np.subtract(*ngrams.lengths)
+        return total / count
+
+
 @dataclass(frozen=True)
 class Evidence:
     """The ``log_odds`` of each of the ``features`` that lean toxic, and then 0 for any other."""
@@ -115,6 +186,12 @@ class Evidence:
         of_ngrams = words.ngrams.like(log_odds[len(words.hashes) :])
         return np.column_stack([log_odds[: len(words.hashes)], of_ngrams.reduce(np.maximum), of_ngrams.mean()])
 
+    def blames(self, words: Words) -> np.ndarray:
+        """For every word of some toxic texts, whether it is a likely reason for the label."""
+        strength = words.pieces.spread(self.of(words).sum(axis=1))
+        strongest = strength.reduce(np.maximum)[strength.rows]
+        return (strongest >= _LEAST_EVIDENCE) & (strength.values >= _BLAMED_SHARE * strongest)
+
     def _blamed_words(self, texts: pa.Array) -> pa.Array:
         found = [pa.array([], pa.string())]
         for words in map(Words, slices(texts, _COUNTED_BYTES)):

@@ -1,10 +1,12 @@
+import tracemalloc
+from dataclasses import replace
 from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallybeam.llm import gru
+from tallybeam.llm import gru, toxicity, toxicity_inputs
 from tallybeam.llm.queries import read_table, toxicity_scores
 from tallybeam.llm.sampling import sample_texts
 from tallybeam.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity, train_toxicity_model
@@ -74,6 +76,35 @@ def test_one_word_at_the_end_of_a_very_long_text_decides(spark, model):
     assert tuples(drop_toxic(documents(spark, [text, f"{text} zorgly"]), model), "doc_id") == [(0,)]
 
 
+def test_the_learnt_embeddings_are_all_that_the_network_reads(model):
+    random = Random(3)
+    texts = pa.array([babble(random, 20), insulting(random, 19, "zorgly")])
+    clean, toxic = model.score(texts).to_pylist()
+    assert clean < 0.5 < toxic
+    blinded = replace(model, embeddings=replace(model.embeddings, table=0 * model.embeddings.table))
+    assert len(set(blinded.score(texts).to_pylist())) == 1
+
+
+def test_reading_a_text_in_parts_changes_no_score(model, monkeypatch):
+    random = Random(4)
+    texts = [insulting(random, words, "Zorgly,") for words in (0, 30, 31, 32, 55, 56, 79, 400)]
+    texts = pa.array([*texts, "," * 99, "zorgly" * 30, f"{babble(random, 70)} é{'zorgish' * 9}"])
+    whole = model.score(texts).to_pylist()
+    monkeypatch.setattr(toxicity, "SLICE_BYTES", 20)
+    monkeypatch.setattr(toxicity_inputs, "_PART_LENGTH", 20)
+    assert model.score(texts).to_pylist() == pytest.approx(whole, rel=1e-4)
+
+
+@pytest.mark.parametrize("piece", ["abcdefghijklmnop", "abcdefghijklmno "])
+def test_a_long_text_is_read_in_bounded_memory(model, piece):
+    texts = pa.array([piece * 500_000])
+    tracemalloc.start()
+    model.score(texts)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 100e6
+
+
 def test_a_score_does_not_depend_on_the_neighbouring_rows(model):
     texts = [babble(Random(words), words) for words in (1, 31, 0, 32, 33, 900)]
     alone = [model.score(pa.array([text]))[0].as_py() for text in texts]
@@ -101,6 +132,15 @@ def test_the_sample_keeps_both_of_its_bounds(spark):
     assert len(sample_texts(texts, texts, max_documents=30, max_bytes=125)) == 12
 
 
+def test_held_out_labels_never_reach_the_model(spark, tmp_path, monkeypatch, model):
+    shown = []
+    monkeypatch.setattr(ToxicityModel, "fit", lambda clean, toxic, seed: shown.extend([*clean, *toxic]) or model)
+    documents(spark, map(str, range(60))).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.range(60).selectExpr("id AS doc_id", "id % 2 AS toxic").write.parquet(str(tmp_path / "labels.parquet"))
+    learnt_from = tuples(toxicity_scores(spark, str(tmp_path)).where("NOT held_out"), "doc_id")
+    assert sorted((int(text.as_py()),) for text in shown) == learnt_from and len(learnt_from) < 60
+
+
 def test_held_out_accuracy_on_the_sample(spark, large_sample_dir):
     labels = read_table(spark, large_sample_dir, "labels")
     rows = toxicity_scores(spark, large_sample_dir).where("held_out").join(labels, "doc_id").toPandas()
