@@ -1,4 +1,6 @@
 import re
+from collections import defaultdict
+from random import Random
 
 import pytest
 
@@ -8,7 +10,7 @@ from tallybeam.llm.queries import deduplicated_lines
 from tallybeam.storage.files import Folder
 from tests.comparison import assert_same_rows
 from tests.frames import executed_plan, frame, nulls_last, tuples
-from tests.llm.corpus import ODD_ROWS, assert_passes_through, expected_by_sql
+from tests.llm.corpus import ODD_ROWS, assert_passes_through, documents, expected_by_sql
 
 
 @pytest.mark.parametrize("batches", [1, 4])
@@ -29,6 +31,28 @@ def test_the_rule_at_its_edges(spark, batches):
     )
 
 
+def test_random_documents_equal_a_plain_count_of_their_lines(spark):
+    random = Random(0)
+
+    def line():
+        body = random.choice("xXéÉ") * random.choice([37, 38]) + f"{random.randrange(40):02}"
+        return random.choice(["", " ", "\v", "\xa0"]) + body + random.choice(["", "\r", "\f "])
+
+    def key(line):
+        return line.encode().strip().lower().decode()
+
+    texts, holders = [[line() for _ in range(random.randint(1, 12))] for _ in range(300)], defaultdict(set)
+    for doc_id, lines in enumerate(texts):
+        for each in lines:
+            holders[key(each)].add(doc_id)
+    keepers = {shared: max(ids) for shared, ids in holders.items() if len(shared) >= 40 and len(ids) >= 5}
+    expected = [
+        (doc_id, "\n".join(each for each in lines if keepers.get(key(each), doc_id) == doc_id))
+        for doc_id, lines in enumerate(texts)
+    ]
+    assert keepers and tuples(deduplicate_lines(documents(spark, map("\n".join, texts))), "doc_id", "text") == expected
+
+
 def test_odd_documents_stay_as_they_are(odd_documents):
     result = deduplicate_lines(odd_documents, min_length=1, min_documents=2, batches=2)
     expected = [(doc_id, text, (text or "").count("\n") + 1, 0) for doc_id, text in ODD_ROWS]

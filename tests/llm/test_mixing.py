@@ -1,11 +1,14 @@
 import re
+from collections import Counter
+from fractions import Fraction
+from itertools import cycle
 from math import sqrt
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallybeam.llm.mixing import deal_schedules, plan_curriculum, training_order, word_count
-from tallybeam.llm.queries import source_mix
+from tallybeam.llm.queries import read_table, source_mix
 from tests.frames import executed_plan, frame, tuples
 from tests.llm.corpus import ODD_ROWS, assert_passes_through
 
@@ -63,3 +66,19 @@ def test_the_sample_corpus_meets_its_targets_without_python_in_the_plan(spark, s
     assert sources["target"].sum() == pytest.approx(1.5 * rows["size"].sum())
     assert ((sources["taken"] - sources["target"]).abs() <= sources["size"] / 2).all()
     assert (rows["taken"] <= 2 * rows["size"]).all()
+
+
+def test_the_targets_of_the_sample_equal_a_resharing_in_fractions(spark, sample_dir):
+    rows = tuples(read_table(spark, sample_dir, "documents"), "doc_id", "source", "text")
+    sizes, totals = {doc_id: len((text or "").encode().split()) for doc_id, _, text in rows}, Counter()
+    for doc_id, source, _ in rows:
+        totals[source] += sizes[doc_id]
+    weights, targets = dict(zip(sorted(totals), cycle((3, 1, 2)))), {}
+    while weights:
+        unit = (Fraction(3, 2) * totals.total() - sum(targets.values())) / sum(weights.values())
+        full = [source for source, weight in weights.items() if weight * unit > 2 * totals[source]]
+        for source in full or list(weights):
+            targets[source] = min(weights.pop(source) * unit, 2 * totals[source])
+    assert tuples(source_mix(spark, sample_dir), "doc_id", "size", "source_size", "target") == [
+        (doc_id, sizes[doc_id], totals[source], pytest.approx(float(targets[source]))) for doc_id, source, _ in rows
+    ]

@@ -52,5 +52,15 @@ def test_every_stage_acts_on_what_the_one_before_it_kept(spark, write_tables):
     assert sorted(row["position"] for row in kept["byte_bpe"]) == list(range(len(kept["mixing"])))
 
 
+def test_the_sample_corpus_comes_out_as_tokens_in_the_order_of_the_curriculum(spark, sample_dir):
+    rows = corpus_pipeline.run(spark, sample_dir).drop("token_ids").toPandas().sort_values("position")
+    assert rows.position.tolist() == list(range(len(rows))) and rows.round_trips.all()
+    assert rows.doc_id.value_counts().max() == 2 and rows.n_tokens.min() > 0
+    # Every third source is dealt a weight that falls during training, and the ones after those a rising one.
+    sources = sorted(set(rows.source))
+    falling, rising = (rows.position[rows.source.isin(sources[turn::3])].mean() for turn in (0, 1))
+    assert falling < len(rows) / 2 < rising
+
+
 def test_empty_tables_give_no_tokens(spark, write_tables):
     assert tuples(corpus_pipeline.run(spark, write_tables([], []))) == []
