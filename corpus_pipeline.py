@@ -2,6 +2,9 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the source tables.
 Its result is written as Parquet and read again, so a lost executor costs part of one stage and no more.
+
+All stages read the ``DOCUMENT_COLUMNS`` only, so further columns are dropped and cannot clash. Texts are taken whole,
+and an empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -22,27 +25,38 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the labelled source documents finds toxic. Null and empty texts stay."""
+    """Drop what a model of the labelled source documents finds toxic.
+
+    Null and empty texts stay. A score of exactly a half is toxic, and repeated rows stay or go together.
+    """
     model = train_toxicity_model(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return drop_toxic(docs.select(*DOCUMENT_COLUMNS), model)
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave a long line that five documents share in the last of them only. Every row stays, if need be empty."""
+    """Leave a long line that five documents share in the last of them only.
+
+    Every row stays, if need be empty. Rows that repeat an id count as one document, and lose the same lines.
+    """
     cleaned = deduplicate_lines(docs.select(*DOCUMENT_COLUMNS))
     n_chars = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return cleaned.withColumn("n_chars", n_chars).select(*DOCUMENT_COLUMNS)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each group of near copies. Texts without words are copies of nothing."""
+    """Keep one row, with the smallest id, of each group of near copies.
+
+    Near means that the sets of five-word shingles have a similarity of 0.8 or more. Texts without words are copies
+    of nothing. Of rows that repeat an id, one stays: that with the greatest text.
+    """
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """List the documents in training order: twice, once or not at all, as the weight of their source demands.
 
-    A repeated document keeps its id. Null is a source of its own, and texts without words go.
+    A repeated document keeps its id. Null is a source of its own, and texts without words go. Repeated
+    input rows are documents of their own, and ties in the order go by source and id.
     """
     sized = docs.select(*DOCUMENT_COLUMNS, word_count().alias("size"))
     return training_order(plan_curriculum(sized, deal_schedules(docs, SOURCE_SCHEDULES))).select(*DOCUMENT_COLUMNS)
@@ -51,7 +65,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row its token ids, and say whether they decode to its text. Null is the empty text.
 
-    ``position`` counts the rows from 0 in the training order, in which the stage before wrote them.
+    ``position`` counts the rows from 0 in the training order, in which the stage before wrote them. Repeated rows
+    each get one.
     """
     numbered = number_as_stored(docs.select(*DOCUMENT_COLUMNS), "position")
     return round_trip_documents(numbered, byte_pair_codec()).select(
