@@ -29,7 +29,7 @@ from tallybeam.plans.job_cost.vendor_invoices import open_cost
 from tallybeam.plans.jobs.cost_rates import with_cost_rates
 from tallybeam.plans.jobs.master import active_jobs
 from tallybeam.settings import DEFAULTS, CostRateRules, RevenueRules, Settings
-from tallybeam.sources.tables import read_source, read_sources
+from tallybeam.sources.tables import read_sources
 from tallybeam.storage.scratch import materialize
 
 # Event types, besides the transaction types of posted costs.
@@ -66,8 +66,15 @@ class RevenueInputs:
 
     @classmethod
     def read(cls, spark: SparkSession, source_dir: str, settings: Settings) -> RevenueInputs:
-        unposted = open_cost(read_source(spark, source_dir, "ap_history"))
-        return cls(read_postings(spark, source_dir), unposted, read_job_terms(spark, source_dir, settings))
+        planned = cls.plan(spark, source_dir, settings)
+        return cls(planned.postings, planned.unposted, materialize(planned.terms))
+
+    @classmethod
+    def plan(cls, spark: SparkSession, source_dir: str, settings: Settings) -> RevenueInputs:
+        """Like ``read``, but the terms are not written out yet. The ledger does that while it reads the postings."""
+        ap_history, job_master, bands = read_sources(spark, source_dir, "ap_history", "job_master", "cost_rate_bands")
+        terms = job_terms(job_master, bands, settings.cost_rates)
+        return cls(read_postings(spark, source_dir), open_cost(ap_history), terms)
 
     def narrowed(self, to_some_jobs: Callable[[DataFrame], DataFrame]) -> RevenueInputs:
         return RevenueInputs(*map(to_some_jobs, (self.postings, self.unposted, self.terms)))

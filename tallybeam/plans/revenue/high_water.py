@@ -36,5 +36,5 @@ def high_water_marks(ledger: DataFrame, block_entries: int = 1 << 16) -> DataFra
 
 def revenue_high_water_mark(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each job's highest earned revenue so far, the entry that set it, and every fall below it."""
-    inputs = RevenueInputs.read(spark, source_dir, settings)
+    inputs = RevenueInputs.plan(spark, source_dir, settings)
     return high_water_marks(revenue_ledger(inputs, settings.as_of, settings.revenue))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from tallybeam.plans.revenue.events import (
 from tallybeam.plans.revenue.recognition import expected_cost, is_excluded, with_revenue
 from tallybeam.settings import DEFAULTS, RevenueRules, Settings
 from tallybeam.storage.scratch import materialize
-from tallybeam.storage.warehouse import publish
+from tallybeam.storage.warehouse import publish, run_together
 
 LEDGER_TABLE = "prepared/revenue_model"
 
@@ -52,9 +53,10 @@ def _report(rows: DataFrame, *names: str) -> DataFrame:
 
 def _events_and_days(inputs: RevenueInputs, rules: RevenueRules) -> tuple[DataFrame, DataFrame]:
     """The postings are read once. Their events are written out, since the day totals and the entries need them."""
-    entered = materialize(entered_events(inputs.postings, inputs.unposted))
-    events = combine_events(entered.where(is_cost_event()), contract_event_rows(entered, inputs.terms, rules))
-    return events, job_days(events, inputs.terms, rules)
+    independent = entered_events(inputs.postings, inputs.unposted), inputs.terms
+    entered, terms = run_together(inputs.terms.sparkSession, (partial(materialize, rows) for rows in independent))
+    events = combine_events(entered.where(is_cost_event()), contract_event_rows(entered, terms, rules))
+    return events, job_days(events, terms, rules)
 
 
 def _entries(events: DataFrame, days: DataFrame) -> DataFrame:
@@ -172,20 +174,20 @@ def billing_position(closings: DataFrame) -> DataFrame:
 
 def cost_contract_asof(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Cost and contract events in one table, each with the contract that applied to it."""
-    events, days = _events_and_days(RevenueInputs.read(spark, source_dir, settings), settings.revenue)
+    events, days = _events_and_days(RevenueInputs.plan(spark, source_dir, settings), settings.revenue)
     return _report(_entries(events, days), *_ENTRY, *_FIGURES, "cost_rate")
 
 
 def job_to_date_cost(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The running cost at every event, with gaps in the contract filled from the job's last event."""
-    events, days = _events_and_days(RevenueInputs.read(spark, source_dir, settings), settings.revenue)
+    events, days = _events_and_days(RevenueInputs.plan(spark, source_dir, settings), settings.revenue)
     filled = _entries(events, days).withColumn("contract_value", or_final_contract("contract_value"))
     return _report(filled, *_ENTRY, *_FIGURES, "cost_rate", "jtd_cost")
 
 
 def earned_revenue(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Revenue earned and amount billed to date at every event of a sold job, future and undated ones too."""
-    events, days = _events_and_days(RevenueInputs.read(spark, source_dir, settings), settings.revenue)
+    events, days = _events_and_days(RevenueInputs.plan(spark, source_dir, settings), settings.revenue)
     return _report(
         _with_earnings(_entries(events, days.where("earns_revenue")), "contract_value", settings.revenue),
         *_ENTRY, *_FIGURES, "jtd_cost", "percent_override", "percent_actual", "percent_complete",
@@ -195,11 +197,11 @@ def earned_revenue(spark: SparkSession, source_dir: str, settings: Settings = DE
 
 def revenue_model(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the percent-of-completion revenue ledger, with flags on overrun and stalled jobs."""
-    ledger = revenue_ledger(RevenueInputs.read(spark, source_dir, settings), settings.as_of, settings.revenue)
+    ledger = revenue_ledger(RevenueInputs.plan(spark, source_dir, settings), settings.as_of, settings.revenue)
     return publish(LEDGER_TABLE, ledger, settings, ledger_partition())
 
 
 def over_under_billing(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The monthly work-in-progress schedule: how far each job's billing runs ahead of its revenue or behind."""
-    inputs = RevenueInputs.read(spark, source_dir, settings)
+    inputs = RevenueInputs.plan(spark, source_dir, settings)
     return billing_position(day_closings(inputs, settings.as_of, settings.revenue))
