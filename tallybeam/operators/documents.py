@@ -46,7 +46,9 @@ def _read_as(spark_type: str, *json_types: str) -> Callable[[Column], Column]:
     return read
 
 
-_text = _read_as("string", "STRING")
+def _text(raw: Column) -> Column:
+    """Any variant can be cast to text, but only a string to bytes. That spares most fields a look at their type."""
+    return F.try_variant_get(raw, "$", "binary").cast("string")
 
 
 def text(path: str) -> Field:
