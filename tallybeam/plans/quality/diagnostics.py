@@ -7,48 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybeam.functions.money import as_total, or_zero
-from tallybeam.operators.checks import change_impact, duplicate_keys, trace_key
-from tallybeam.operators.windows import number_rows
+from tallybeam.operators.checks import change_impact, duplicate_keys
 from tallybeam.plans.field_ops.participants import participants_pivot
 from tallybeam.plans.job_cost.budgets import cost_code_master
 from tallybeam.plans.receivables.headers import invoice_headers
-from tallybeam.settings import DEFAULTS, Settings
-from tallybeam.sources.tables import read_sources
-
-POSTING_SOURCES = ("job_cost_txn", "gl_txn", "ar_txn", "ar_activity")
-
-
-def posting_entries(
-    job_cost_txn: DataFrame, gl_txn: DataFrame, ar_txn: DataFrame, ar_activity: DataFrame
-) -> dict[str, DataFrame]:
-    """All rows of the ``POSTING_SOURCES``, deleted ones too, in one shape. Ledger lines name no invoice."""
-
-    def entries(rows: DataFrame, day: str, detail: str) -> DataFrame:
-        return rows.select(
-            "row_id", "dbid", "job", "invoice",
-            F.col(day).alias("entry_date"),
-            F.col(detail).alias("detail"),
-            as_total("amount").alias("amount"),
-            "deleted",
-        )
-
-    ledger = gl_txn.withColumns({"invoice": F.lit(None).cast("string"), "amount": or_zero("debit") + or_zero("credit")})
-    return {
-        "job_cost_txn": entries(job_cost_txn, "accounting_date", "transaction_type"),
-        "gl_txn": entries(ledger, "accounting_date", "transaction_desc"),
-        "ar_txn": entries(ar_txn, "accounting_date", "transaction_type"),
-        "ar_activity": entries(ar_activity, "activity_date", "activity_type"),
-    }
-
-
-def trace_job(
-    job_cost_txn: DataFrame, gl_txn: DataFrame, ar_txn: DataFrame, ar_activity: DataFrame, job: str
-) -> DataFrame:
-    """Every source row of a job, deleted ones too, numbered from the undated and newest to the oldest."""
-    sources = posting_entries(job_cost_txn, gl_txn, ar_txn, ar_activity)
-    newest_first = [F.desc_nulls_first("entry_date"), F.asc("source"), F.asc("row_id")]
-    return number_rows(trace_key(sources, "job", job).drop("job", "invoice"), newest_first, "line_number")
 
 
 def duplicate_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -69,9 +31,3 @@ def header_join_change_impact(spark: SparkSession, source_dir: str) -> DataFrame
     """How many invoice headers each company loses when customers are matched within their own company."""
     before, after = (invoice_headers(spark, source_dir, match_company) for match_company in (False, True))
     return change_impact(before, after, "dbid", "unique_id")
-
-
-def job_trace(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """One job followed through job cost, the ledger and receivables, to explain a discrepancy."""
-    tables = read_sources(spark, source_dir, *POSTING_SOURCES)
-    return trace_job(*tables, settings.traced_job)

@@ -7,8 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallybeam.functions.money import as_total, or_zero
+from tallybeam.operators.checks import trace_key
+from tallybeam.operators.windows import number_rows
 from tallybeam.plans.quality.audits import invoice_posting_audit, orphan_reference_audit
-from tallybeam.plans.quality.diagnostics import POSTING_SOURCES, posting_entries
 from tallybeam.settings import DEFAULTS, Settings
 from tallybeam.sources.tables import input_stamp, read_sources
 from tallybeam.storage.lookup import LookupStore
@@ -16,6 +18,30 @@ from tallybeam.storage.warehouse import Warehouse
 
 LOOKUP_KEYS = ("job", "invoice")
 
+_SOURCES = ("job_cost_txn", "gl_txn", "ar_txn", "ar_activity")
+
+
+def read_entries(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """All rows of the posting sources, deleted ones too, in one shape. Ledger lines have no invoice."""
+    job_cost_txn, gl_txn, ar_txn, ar_activity = read_sources(spark, source_dir, *_SOURCES)
+
+    def entries(rows: DataFrame, day: str, detail: str) -> DataFrame:
+        return rows.select(
+            "row_id", "dbid", "job", "invoice",
+            F.col(day).alias("entry_date"),
+            F.col(detail).alias("detail"),
+            as_total("amount").alias("amount"),
+            "deleted",
+        )
+
+    ledger = gl_txn.withColumns({"invoice": F.lit(None).cast("string"), "amount": or_zero("debit") + or_zero("credit")})
+    return {
+        "job_cost_txn": entries(job_cost_txn, "accounting_date", "transaction_type"),
+        "gl_txn": entries(ledger, "accounting_date", "transaction_desc"),
+        "ar_txn": entries(ar_txn, "accounting_date", "transaction_type"),
+        "ar_activity": entries(ar_activity, "activity_date", "activity_type"),
+    }
+
 
 def posting_store(spark: SparkSession, settings: Settings) -> LookupStore:
     """All rows of job cost, the ledger and receivables, deleted ones too, as they were when it was last built."""
@@ -24,9 +50,9 @@ def posting_store(spark: SparkSession, settings: Settings) -> LookupStore:
 
 def update_posting_store(store: LookupStore, source_dir: str) -> None:
     """Build the store, unless it was built from the very files that are there now."""
-    stamp = input_stamp(store.spark, source_dir, POSTING_SOURCES)
+    stamp = input_stamp(store.spark, source_dir, _SOURCES)
     if not store.is_built_from(stamp):
-        entries = posting_entries(*read_sources(store.spark, source_dir, *POSTING_SOURCES))
+        entries = read_entries(store.spark, source_dir)
         named = (rows.select(F.lit(name).alias("source"), "*") for name, rows in entries.items())
         store.build(reduce(DataFrame.unionByName, named), stamp)
 
@@ -50,3 +76,18 @@ def audit_evidence_lookup(
     if requests is None:
         requests = flagged_keys(invoice_posting_audit(spark, source_dir), orphan_reference_audit(spark, source_dir))
     return store.answer(requests)
+
+
+def job_trace(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """One job followed through job cost, the ledger and receivables, to explain a discrepancy.
+
+    Its rows, deleted ones too, are numbered from the undated and newest to the oldest. They come from the posting
+    store if that is up to date, and otherwise from a scan of the sources.
+    """
+    store = posting_store(spark, settings)
+    if store.is_built_from(input_stamp(spark, source_dir, _SOURCES)):
+        rows = store.find("job", settings.traced_job)
+    else:
+        rows = trace_key(read_entries(spark, source_dir), "job", settings.traced_job)
+    newest_first = [F.desc_nulls_first("entry_date"), F.asc("source"), F.asc("row_id")]
+    return number_rows(rows.drop(*LOOKUP_KEYS), newest_first, "line_number")
