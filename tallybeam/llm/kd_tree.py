@@ -1,4 +1,4 @@
-"""A kd-tree that hands out the points around a query in shells of growing radius."""
+"""A kd-tree that hands out the points around some queries in shells of growing radius."""
 
 from __future__ import annotations
 
@@ -28,44 +28,47 @@ class KdTree:
             along = held[np.arange(len(held)), :, widest]
             order = np.take_along_axis(order, along.argpartition(order.shape[1] // 2, axis=1), axis=1)
         self.leaf_points = points[order % count]
-        self.leaf_squares = (self.leaf_points**2).sum(axis=2)
         self.leaf_numbers = np.where(order < count, order, -1)
 
 
 class Walk:
-    """An incremental search from one point. No node is opened, and no point is returned, more than once."""
+    """An incremental search from several centres at once. No node is opened, and no point is returned, twice.
 
-    def __init__(self, tree: KdTree, centre: np.ndarray) -> None:
-        self._tree, self._centre = tree, centre
+    All distances are squared, and have a row per centre.
+    """
+
+    def __init__(self, tree: KdTree, centres: np.ndarray) -> None:
+        self._tree, self._centres = tree, centres
         self._steps = np.diff([*range(0, tree.depth, _LEVELS_PER_STEP), tree.depth]).tolist()
-        # Per step, the nodes reached but not opened, and last the points not returned, with their squared distances.
-        self._waiting = [(np.array([1]), np.zeros(1))] + [(np.zeros(0, int), np.zeros(0))] * (len(self._steps) + 1)
+        # Per step, the nodes reached but not opened, and last the points not returned, with their distances.
+        self._nothing = np.zeros(0, int), np.zeros((len(centres), 0), centres.dtype)
+        self._waiting = [(np.array([1]), np.zeros((len(centres), 1)))] + [self._nothing] * (len(self._steps) + 1)
 
     @property
-    def is_done(self) -> bool:
-        return not any(len(items) for items, _ in self._waiting)
-
-    def nearest_waiting(self) -> float:
-        """No point that is yet to be returned has a smaller squared distance."""
-        return min(distances.min(initial=np.inf) for _, distances in self._waiting)
+    def horizons(self) -> np.ndarray:
+        """No point is further from its centre than this."""
+        return np.square(np.maximum(self._centres - self._tree.low[1], self._tree.high[1] - self._centres)).sum(axis=1)
 
-    def advance(self, squared_radius: float) -> np.ndarray:
-        """The numbers of the points within the radius that were not returned before."""
-        tree, centre = self._tree, self._centre
-        nodes = self._release(0, np.zeros(0, int), np.zeros(0), squared_radius)
+    def advance(self, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers and distances of the points within the radius of some centre that were not returned before."""
+        tree, centres = self._tree, self._centres
+        nodes, _ = self._release(0, *self._nothing, radii)
         for stage, levels in enumerate(self._steps, 1):
             nodes = ((nodes[:, None] << levels) + np.arange(1 << levels)).ravel()
-            gaps = np.clip(centre, tree.low[nodes], tree.high[nodes]) - centre
-            nodes = self._release(stage, nodes, np.einsum("ij,ij->i", gaps, gaps), squared_radius)
-        leaves = nodes - tree.first_leaf
-        crossed = tree.leaf_points[leaves].reshape(-1, len(centre)) @ (2 * centre)
-        distances = tree.leaf_squares[leaves].ravel() - crossed + centre @ centre
-        points = self._release(-1, tree.leaf_numbers[leaves].ravel(), distances, squared_radius)
-        return points[points >= 0]
+            gaps = np.clip(centres[:, None], tree.low[nodes], tree.high[nodes]) - centres[:, None]
+            nodes, _ = self._release(stage, nodes, np.einsum("cnd,cnd->cn", gaps, gaps), radii)
+        numbers = tree.leaf_numbers[nodes - tree.first_leaf]
+        points = tree.leaf_points[nodes - tree.first_leaf][numbers >= 0]
+        distances = -2 * centres @ points.T
+        distances += np.einsum("pd,pd->p", points, points)
+        distances += np.square(centres).sum(axis=1, keepdims=True)
+        return self._release(-1, numbers[numbers >= 0], distances, radii)
 
-    def _release(self, stage: int, items: np.ndarray, distances: np.ndarray, squared_radius: float) -> np.ndarray:
-        """Add to what waits at a stage, and take out what lies within the radius."""
-        items, distances = map(np.concatenate, zip(self._waiting[stage], (items, distances)))
-        beyond = np.flatnonzero(distances > squared_radius)
-        self._waiting[stage] = items[beyond], distances[beyond]
-        return items[np.flatnonzero(distances <= squared_radius)]
+    def _release(
+        self, stage: int, items: np.ndarray, distances: np.ndarray, radii: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Add to what waits at a stage, and take out what lies within a radius."""
+        items, distances = map(np.hstack, zip(self._waiting[stage], (items, distances)))
+        is_reached = (distances <= radii[:, None]).any(axis=0)
+        self._waiting[stage] = items[~is_reached], distances.compress(~is_reached, axis=1)
+        return items[is_reached], distances.compress(is_reached, axis=1)

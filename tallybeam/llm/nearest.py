@@ -4,7 +4,8 @@ One more component gives all vectors of a block the same length, which makes the
 smallest distance. A Gaussian projection to a few dimensions is 2-stable: a squared distance is multiplied by a
 chi-square variable. The projected points go into a kd-tree. A query takes them from the tree, nearest first,
 and scores them on the original vectors, until the test says that a point better than its k-th would most
-likely have come up by now.
+likely have come up by now. Some queries walk the tree together, so that distances and scores come from matrix
+products, but each stops by its own test and counts only the points within its own radius.
 
 Every row is indexed and nothing is fitted. The search saves most where neighbours are much nearer than other
 points; on vectors without structure it scores more than half of them.
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybeam.llm.kd_tree import KdTree, Walk
+from tallybeam.llm.ragged import Ragged
 from tallybeam.llm.vectors import Block, Tiling, best_per_query, contenders, usable_vectors
 from tallybeam.storage.scratch import materialize
 
@@ -28,6 +30,7 @@ from tallybeam.storage.scratch import materialize
 _FIRST_SHELL = 0.25
 # Covers the rounding of the single-precision projections.
 _RADIUS_SLACK = 1e-4
+_QUERIES_PER_WALK = 32
 
 
 def nearest_neighbours(
@@ -93,32 +96,46 @@ def _within_unit_length(vectors: np.ndarray) -> np.ndarray:
 def _search_block(
     k: int, quantile: float, queries: Block, index: _ProjectedIndex
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for own_id, query in zip(queries.ids, queries.vectors):
-        direction = np.append(0, _within_unit_length(query)).astype(np.float32)
-        walk = Walk(index.tree, direction @ index.projection)
-        best, scores = np.zeros(0, int), np.zeros(0)
-        radius, enough = index.first_radius, np.inf
-        while not walk.is_done:
-            shell = _promising(k + 1, walk.advance(radius), index.on_sphere, direction)
-            shell = shell[index.ids[shell] != own_id]
+    for first in range(0, len(queries.ids), _QUERIES_PER_WALK):
+        ids, vectors = (values[first : first + _QUERIES_PER_WALK] for values in (queries.ids, queries.vectors))
+        for query, places in zip(vectors, _finalists(k, quantile, ids, vectors, index)):
             # The sums run from the first component to the last, so that any other system can repeat them.
             with np.errstate(over="ignore", invalid="ignore"):
-                products = np.cumsum(index.vectors[shell] * query, axis=1)[:, -1]
-            best, scores = np.append(best, shell), np.append(scores, products)
-            order = np.lexsort((best, -scores))[:k]
-            best, scores = best[order], scores[order]
-            if len(best) == k:
-                enough = quantile * (2 - 2 * float(index.on_sphere[best[-1]] @ direction)) + _RADIUS_SLACK
-            if radius >= enough:
-                break
-            radius = min(max(2 * radius, walk.nearest_waiting()), enough)
-        yield best, scores
-
-
-def _promising(count: int, places: np.ndarray, on_sphere: np.ndarray, direction: np.ndarray) -> np.ndarray:
-    """The places that single precision, allowing for its rounding, cannot rule out of the best ``count``."""
-    if len(places) <= count:
-        return places
-    rough = on_sphere.take(places, axis=0) @ direction
-    rounding = 2 * (len(direction) + 2) * np.finfo(np.float32).eps
-    return places[rough >= np.partition(rough, -count)[-count] - rounding]
+                scores = np.cumsum(index.vectors[places] * query, axis=1)[:, -1]
+            best = np.lexsort((places, -scores))[:k]
+            yield places[best], scores[best]
+
+
+def _finalists(
+    k: int, quantile: float, ids: np.ndarray, vectors: np.ndarray, index: _ProjectedIndex
+) -> list[np.ndarray]:
+    """Per query, the points met that single precision, allowing for its rounding, cannot rule out of the best ``k``."""
+    directions = np.array([np.append(0, _within_unit_length(vector)) for vector in vectors], np.float32)
+    rounding = 2 * (directions.shape[1] + 2) * np.finfo(np.float32).eps
+    walk, shells = Walk(index.tree, directions @ index.projection), []
+    radii = np.full(len(ids), index.first_radius + _RADIUS_SLACK, np.float32)
+    kth_best = np.full(len(ids), -np.inf, np.float32)
+    while True:
+        places, distances = walk.advance(radii)
+        shells.append((places, distances, directions @ index.on_sphere.take(places, axis=0).T))
+        met = (_contenders(*shell, radii, kth_best - rounding) for shell in shells)
+        owners, places, scores = map(np.concatenate, zip(*met))
+        order = np.lexsort((-scores, owners))
+        order = order[index.ids[places[order]] != ids[owners[order]]]
+        ranked = Ragged.of_lengths(scores[order], np.bincount(owners[order], minlength=len(ids)))
+        has_enough = ranked.lengths >= k
+        kth_best[has_enough] = ranked.values[ranked.offsets[:-1][has_enough] + k - 1]
+
+        needed = np.minimum(quantile * (2 - 2 * kth_best), walk.horizons) + _RADIUS_SLACK
+        if (radii >= needed).all():
+            return list(ranked.like(places[order]).where(ranked.values >= kth_best[ranked.rows] - rounding))
+        radii = np.maximum(radii, np.minimum(2 * radii, needed))
+
+
+def _contenders(
+    places: np.ndarray, distances: np.ndarray, scores: np.ndarray, radii: np.ndarray, bars: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The query, place and score of each point that is within a query's radius and reaches its bar."""
+    cells = np.flatnonzero((distances <= radii[:, None]) & (scores >= bars[:, None]))
+    owners, columns = np.divmod(cells, max(len(places), 1))
+    return owners, places[columns], scores.take(cells)

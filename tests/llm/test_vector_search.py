@@ -105,11 +105,15 @@ def test_nothing_is_found_without_other_rows(spark, search):
 
 @pytest.mark.parametrize("count", [1, 5, 1000])
 def test_a_walk_returns_each_point_in_the_shell_of_its_distance(count):
-    points, centre = np.random.default_rng(0).normal(size=(count, 3)), np.ones(3)
-    walk, distances = Walk(KdTree(points, leaf_size=4), centre), ((points - centre) ** 2).sum(axis=1)
-    for inner, outer in ((-1, 0.5), (0.5, 2), (2, 99)):
-        assert sorted(walk.advance(outer)) == np.flatnonzero((distances > inner) & (distances <= outer)).tolist()
-    assert walk.is_done
+    points, centres = np.random.default_rng(0).normal(size=(count, 3)), np.array([[1.0, 1, 1], [-2, 0, 0]])
+    walk, distances = Walk(KdTree(points, leaf_size=4), centres), ((points - centres[:, None]) ** 2).sum(axis=2)
+    # The second centre's radius is always half that of the first.
+    nearest = (distances * [[1], [2]]).min(axis=0)
+    for inner, outer in ((-1, 0.5), (0.5, 2), (2, 99), (99, np.inf)):
+        numbers, found = walk.advance(np.array([outer, outer / 2]))
+        assert sorted(numbers) == np.flatnonzero((nearest > inner) & (nearest <= outer)).tolist()
+        assert found == pytest.approx(distances[:, numbers])
+    assert (walk.horizons >= distances.max(axis=1)).all()
 
 
 def test_chi_square_quantiles_equal_the_tables():
@@ -128,6 +132,12 @@ def test_recall_with_uneven_lengths_and_a_much_copied_vector(spark):
     assert found == sorted(found, key=lambda hit: (hit[0], -hit[3], hit[2])) and len(found) == 150 * 20
 
 
+def test_a_query_finds_the_same_neighbours_in_any_company(spark):
+    rows = vectors(spark, enumerate(np.random.default_rng(1).normal(size=(2000, 32)).tolist()))
+    few, many = (nearest_neighbours(rows.where(f"vec_id < {count}"), rows, confidence=0.5) for count in (4, 300))
+    assert tuples(few) == tuples(many.where("query_id < 4"))
+
+
 def test_recall_on_the_sample(spark, sample_dir):
     matrix = np.array([row for _, row in tuples(read_table(spark, sample_dir, "embeddings"), "vec_id", "embedding")])
     assert recall(tuples(approximate_neighbours(spark, sample_dir)), brute_force(matrix, 20, 20)) >= 0.95
