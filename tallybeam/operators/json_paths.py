@@ -47,55 +47,50 @@ def json_values(rows: DataFrame, document: str, shape_only: bool = False) -> Dat
     the limits of Spark's parser, give the single row ``$`` of type invalid.
     """
     others, passes = [name for name in rows.columns if name != document], []
-    waiting = rows.select(*others, F.lit("$").alias("path"), F.col(document).alias("_unopened"))
-    text = F.when(~F.col("json_type").isin(*CONTAINERS), F.col("_value").cast("string")).alias("value")
-    unopened = F.when(F.col("_is_closed"), F.to_json("_value")).alias("_unopened")
+    waiting = rows.select(*others, F.lit("$").alias("path"), F.col(document).alias("_closed"))
     while not passes or not waiting.isEmpty():
         with _last_of_repeated_keys(rows.sparkSession):
-            values = _described(waiting.select(*others, "path", _once(whole_value("_unopened")).alias("_value")))
+            # Behind a generator, the parse is not repeated in each place that uses it.
+            parsed = waiting.select(*others, "path", F.explode(F.array(whole_value("_closed"))).alias("_member"))
+            values = _described(parsed, shape_only)
             for _ in range(_LEVELS_PER_PASS):
                 values = _open_level(values, shape_only)
-            values = materialize(values.select(*others, "path", "json_type", *([] if shape_only else [text]), unopened))
-        passes.append(values.where(F.isnull("_unopened")).drop("_unopened"))
-        waiting = values.where(F.isnotnull("_unopened"))
+            values = materialize(values.withColumn("_closed", F.to_json("_closed")))
+        passes.append(values.where(F.isnull("_closed")).drop("_closed"))
+        waiting = values.where(F.isnotnull("_closed"))
     return reduce(DataFrame.union, passes)
 
 
 def _open_level(values: DataFrame, shape_only: bool) -> DataFrame:
-    """A closed container becomes two rows. One stays as it is, and the other is replaced by the members."""
-    opens = F.col("_opens")
-    doubled = values.withColumn("_opens", F.explode(F.array_distinct(F.array(F.lit(False), "_is_closed"))))
-    doubled = doubled.withColumn("_container", F.when(opens, F.col("_value")))
+    """A closed container becomes two rows. One stays to stand for it, and the other is replaced by its members."""
+    nothing = F.lit(None).cast("variant")
+    copies = F.when(F.isnull("_closed"), F.array(nothing)).otherwise(F.array(nothing, "_closed"))
     members = values.sparkSession.tvf.variant_explode_outer(F.col("_container").outer())
     index = F.lit("") if shape_only else F.col("_index").cast("string")
     step = F.coalesce(F.concat(F.lit("."), "_key"), F.concat(F.lit("["), index, F.lit("]")))
-    return (
-        doubled.lateralJoin(members.toDF("_index", "_key", "_member"))
-        .where(~opens | F.isnotnull("_index"))
-        .withColumns(
-            {
-                "path": F.when(opens, F.concat("path", step)).otherwise(F.col("path")),
-                "json_type": F.when(opens, _json_type("_member")).otherwise(F.col("json_type")),
-                "_value": F.when(opens, F.col("_member")).when(~F.col("_is_closed"), F.col("_value")),
-            }
-        )
-        .withColumn("_is_closed", opens & F.col("json_type").isin(*CONTAINERS))
-        .select(*values.columns)
+    opened = (
+        values.withColumn("_container", F.explode(copies))
+        # With this flag the container is not needed after the join, and so is not copied into each member's row.
+        .withColumn("_is_member", F.isnotnull("_container"))
+        .lateralJoin(members.toDF("_index", "_key", "_member"))
+        .where(~F.col("_is_member") | F.isnotnull("_index"))
+        .withColumn("path", F.when(F.col("_is_member"), F.concat("path", step)).otherwise(F.col("path")))
     )
+    return _described(opened, shape_only).select(*values.columns)
 
 
-def _described(values: DataFrame) -> DataFrame:
-    typed = values.withColumn("json_type", F.coalesce(_json_type("_value"), F.lit(INVALID)))
-    return typed.withColumn("_is_closed", F.col("json_type").isin(*CONTAINERS))
+def _described(rows: DataFrame, shape_only: bool) -> DataFrame:
+    """Work out the columns of the rows that have a ``_member``. Only a container is kept as a variant, ``_closed``."""
 
+    def filled(name: str, value: Column) -> Column:
+        return F.coalesce(value, name) if name in rows.columns else value
 
-def _json_type(value: str) -> Column:
-    return translate_values(F.substring(F.schema_of_variant(value), 1, 4), _JSON_TYPES)
-
-
-def _once(value: Column) -> Column:
-    """Behind a generator, an expression is not repeated in each place that uses it."""
-    return F.explode(F.array(value))
+    member, is_container = F.col("_member"), F.col("json_type").isin(*CONTAINERS)
+    json_type = translate_values(F.substring(F.schema_of_variant(member), 1, 4), _JSON_TYPES)
+    described = rows.withColumn("json_type", F.coalesce(filled("json_type", json_type), F.lit(INVALID)))
+    if not shape_only:
+        described = described.withColumn("value", filled("value", F.when(~is_container, member.cast("string"))))
+    return described.withColumn("_closed", F.when(is_container, member)).drop("_member")
 
 
 @contextmanager

@@ -43,3 +43,9 @@ def test_values_keep_their_digits_and_their_places_in_lists(spark):
         ("$.no", "null", None),
         ("$.yes", "boolean", "true"),
     ]
+
+
+def test_a_very_long_list_is_not_copied_for_each_of_its_elements(spark):
+    rows = frame(spark, "text string", [(json.dumps([{"a": "x" * 10}] * 200_000),)])
+    found = json_values(rows, "text", shape_only=True).groupBy("path").count()
+    assert tuples(found) == [("$", 1), ("$[]", 200_000), ("$[].a", 200_000)]
