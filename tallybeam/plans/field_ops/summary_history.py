@@ -18,7 +18,7 @@ from tallybeam.settings import DEFAULTS, Settings
 from tallybeam.sources.feeds import deliveries
 from tallybeam.sources.landing import first_landing, landed_files, landed_since
 from tallybeam.sources.tables import read_source, source_path
-from tallybeam.storage.partitions import by_id_range
+from tallybeam.storage.partitions import update_id_ranges
 from tallybeam.storage.scratch import materialize
 from tallybeam.storage.warehouse import Warehouse
 
@@ -39,8 +39,8 @@ class SummaryHistory:
     """The stored history of one target."""
 
     def __init__(self, warehouse: Warehouse) -> None:
-        self.versions = warehouse.table("state/summary_versions", by_id_range("job_id"))
-        self.history = warehouse.table("prepared/summary_history", by_id_range("job_id"))
+        self.versions = warehouse.table("state/summary_versions")
+        self.history = warehouse.table("prepared/summary_history")
 
     def exists(self) -> bool:
         return self.versions.exists() and self.history.exists()
@@ -48,14 +48,17 @@ class SummaryHistory:
     def merge(self, summaries: DataFrame) -> None:
         """Splice a batch of ``ops_feed`` rows into the history. Merging them again changes nothing."""
         arrived = deliveries(summaries, SUMMARY_FEED, "job_id").where(F.isnotnull("modified"))
-        touched = self.versions.partitions_of(arrived)
-        known = self.versions.read(touched).union(arrived) if self.versions.exists() else arrived
-        self.versions.replace_partitions(one_per_time(known), touched)
-
-        periods = history_of(having_match(self.versions.read(touched), arrived, "job_id"))
-        if self.history.exists():
-            periods = periods.union(lacking_match(self.history.read(touched), arrived, "job_id"))
-        self.history.replace_partitions(periods, touched)
+
+        def with_arrivals(known: DataFrame | None) -> DataFrame:
+            return one_per_time(arrived if known is None else known.union(arrived))
+
+        versions = update_id_ranges(self.versions, arrived, ["job_id"], with_arrivals)
+        periods = history_of(having_match(versions, arrived, "job_id"))
+
+        def with_new_periods(known: DataFrame | None) -> DataFrame:
+            return periods if known is None else periods.union(lacking_match(known, arrived, "job_id"))
+
+        update_id_ranges(self.history, arrived, ["job_id"], with_new_periods)
 
 
 def summary_history_merge(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_IDS_PER_RANGE_BITS = 16
-_ID_RANGES = 1024
+from tallybeam.storage.tables import Position, Table
+
+# A range has at least 2^8 ids, and is widened whenever the positive ids would need more than 2^10 ranges.
+_NARROWEST_RANGE_BITS, _RANGE_COUNT_BITS = 8, 10
 
 
 def by_month(day: str) -> Column:
@@ -14,10 +18,34 @@ def by_month(day: str) -> Column:
     return F.year(day) * 100 + F.month(day)
 
 
-def by_id_range(key: str) -> Column:
-    """Ids are handed out in order and recent ones change most, so neighbours stay together. The ranges wrap around."""
-    return F.pmod(F.shiftright(key, _IDS_PER_RANGE_BITS), F.lit(_ID_RANGES))
-
-
 def by_hash(key: Column | str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets))
+
+
+def update_id_ranges(
+    table: Table,
+    arrived: DataFrame,
+    keys: Sequence[str],
+    merge: Callable[[DataFrame | None], DataFrame],
+    position: Position | None = None,
+) -> DataFrame:
+    """Replace the partitions that ``arrived`` has ids in by ``merge`` of their rows, and return them as read back.
+
+    The table is partitioned by its ``keys``, the last of which is an id and is taken in ranges: ids are handed out in
+    order and recent ones change most, so neighbours stay together. The width of the ranges follows the greatest id,
+    and is kept as the table's stamp. The whole table is rewritten only when that id has doubled. If there is no table
+    yet, ``merge`` gets None.
+    """
+    *groups, key = keys
+    commit = table.commit()
+    stored_bits = int(commit and commit.stamp or 0)
+    id_bits = max((end or 0).bit_length() for end in arrived.agg(F.min(key), F.max(key)).first())
+    bits = max(stored_bits, _NARROWEST_RANGE_BITS, id_bits - _RANGE_COUNT_BITS)
+
+    ranged = Table(table.spark, table.location, F.concat_ws("-", *groups, F.shiftright(key, bits)))
+    touched = ranged.partitions_of(arrived)
+    if bits == stored_bits:
+        ranged.replace_partitions(merge(ranged.read(touched)), touched, position, str(bits))
+    else:
+        ranged.replace(merge(commit and ranged.read()), position, str(bits), gather=True)
+    return ranged.read(touched)

@@ -142,9 +142,11 @@ class Table:
         schema = StructType.fromJson(commit.schema).add(PARTITION, "string")
         return self.spark.read.schema(schema).options(**options).parquet(*folders)
 
-    def replace(self, rows: DataFrame, position: Position | None = None, stamp: str | None = None) -> None:
-        """Make ``rows`` the whole content of the table."""
-        self._commit(Commit(self._write(rows), rows.schema.jsonValue(), position, stamp))
+    def replace(
+        self, rows: DataFrame, position: Position | None = None, stamp: str | None = None, gather: bool = False
+    ) -> None:
+        """Make ``rows`` the whole content of the table. If each task has rows of many partitions, ``gather`` them."""
+        self._commit(Commit(self._write(rows, gather), rows.schema.jsonValue(), position, stamp))
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Collection[str], position: Position | None = None, stamp: str | None = None

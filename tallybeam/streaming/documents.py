@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybeam.operators.documents import is_object
 from tallybeam.operators.joins import having_match, lacking_match
 from tallybeam.settings import DEFAULTS, Settings
-from tallybeam.storage.partitions import by_id_range
+from tallybeam.storage.partitions import update_id_ranges
 from tallybeam.storage.warehouse import Warehouse
 from tallybeam.streaming.runner import catch_up, stream_source
 from tallybeam.streaming.sinks import append_once, cached
@@ -31,7 +33,7 @@ def newest_documents(arrived: DataFrame, stored: DataFrame | None) -> DataFrame:
 
 def keep_latest_documents(ops_feed: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Upsert a stream of deliveries into ``raw/ops_latest``; unusable ones go to ``rejected/ops_feed``."""
-    latest = warehouse.table("raw/ops_latest", F.concat_ws("-", "feed", by_id_range("entity_id")))
+    latest = warehouse.table("raw/ops_latest")
     reason = (
         F.when(F.isnull("modified"), "no version time")
         .when(F.isnull("payload"), "no payload")
@@ -44,9 +46,7 @@ def keep_latest_documents(ops_feed: DataFrame, warehouse: Warehouse) -> DataFram
         with cached(batch):
             append_once(warehouse.path("rejected/ops_feed"), batch.where(F.isnotnull("reason")), batch_id)
             arrived = batch.where(F.isnull("reason"))
-            touched = latest.partitions_of(arrived)
-            stored = latest.read(touched) if latest.exists() else None
-            latest.replace_partitions(newest_documents(arrived, stored), touched, batch_id)
+            update_id_ranges(latest, arrived, _KEYS, partial(newest_documents, arrived), batch_id)
 
     return catch_up(ops_feed.withColumn("reason", reason), latest, apply_batch)
 

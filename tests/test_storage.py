@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from tallybeam import Settings
 from tallybeam.storage import tables
+from tallybeam.storage.partitions import update_id_ranges
 from tallybeam.storage.scratch import materialize, shared_folder
 from tallybeam.storage.warehouse import Warehouse
 from tests.frames import frame, tuples
+from tests.untouched import left_alone
 
 
 @pytest.fixture
@@ -125,3 +127,21 @@ def test_only_a_local_session_may_lack_a_shared_folder():
 def test_an_unknown_target_is_refused():
     with pytest.raises(ValueError, match="target"):
         Settings(target="../prod")
+
+
+def test_id_ranges_are_narrow_in_a_small_table_and_widen_as_it_grows(spark, warehouse):
+    table = warehouse.table("ids")
+
+    def add(first, beyond):
+        arrived = spark.range(first, beyond)
+        update_id_ranges(table, arrived, ["id"], lambda known: arrived if known is None else known.union(arrived))
+
+    add(0, 1000)
+    with left_alone(table, "2"):
+        add(1000, 1100)
+    assert sorted(table.folders()) == list("01234")
+    add(2**20, 2**20 + 1)
+    with left_alone(table, "512"):
+        add(1100, 1200)
+    assert sorted(table.folders()) == ["0", "512"]
+    assert tuples(table.read()) == list(zip([*range(1200), 2**20]))
