@@ -15,7 +15,7 @@ from tallybeam.llm.ragged import Ragged
 from tallybeam.llm.secret_examples import plant
 from tallybeam.llm.secret_scan import SecretTagger, scan_secrets, train_secret_tagger
 from tests.frames import tuples
-from tests.llm.corpus import LONG_TEXT, ODD_ROWS, assert_passes_through, babble
+from tests.llm.corpus import LONG_TEXT, ODD_ROWS, assert_passes_through, babble, documents
 
 
 @pytest.fixture(scope="module")
@@ -108,3 +108,27 @@ def test_the_sample_corpus_gives_its_assignments_and_nothing_else(spark, sample_
         expected.append((doc_id, len(assigned), 0, len(hexes), sha256(listed.encode()).hexdigest(), listed))
     assert any(listed for *_, listed in expected)
     assert tuples(secret_findings(spark, sample_dir)) == expected
+
+
+def test_the_findings_equal_a_plain_search_for_all_three_patterns(spark, tmp_path):
+    # Made-up fragments, from which credentials just above and just below each length come together.
+    fragments = ["Password", "api_key", "TOKEN", "'", '"', " ", "=", ":", "é😀", "AKIA", "Z7Z7", "0f" * 8, "a", "\n"]
+    patterns = [
+        ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+        ("access", "AKIA[A-Z0-9]+", 0, 16),
+        ("hex", "[0-9a-f]+", 0, 32),
+    ]
+    random, expected = Random(0), []
+    texts = [None, *("".join(random.choices(fragments, k=200)) for _ in range(100))]
+    for doc_id, text in enumerate(texts):
+        spans = sorted(
+            (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
+            for order, (kind, pattern, group, length) in enumerate(patterns)
+            for match in re.finditer(pattern, text or "")
+            if len(match[group]) >= length
+        )
+        counts = [sum(order == kind for _, order, _ in spans) for kind in range(3)]
+        expected.append((doc_id, *counts, sha256(",".join(span for *_, span in spans).encode()).hexdigest()))
+    assert all(map(any, zip(*expected)))
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    assert tuples(secret_findings(spark, str(tmp_path)).drop("spans")) == expected
