@@ -39,6 +39,6 @@ def executed_plan(rows: DataFrame) -> str:
 
 
 def scan_metric(rows: DataFrame, name: str) -> int:
-    """A metric of the file scan of a plan without shuffles, after running it."""
+    """A metric of the file scan of a plan without shuffles, which must not have been run before."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply(name).value()

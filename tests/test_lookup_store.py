@@ -53,7 +53,7 @@ def test_a_lookup_opens_one_bucket_of_the_index_and_one_of_the_rows(store):
     others = [file for file in Path(store.location).rglob("*.parquet") if str(file.parent) not in needed]
     with unreadable(*others):
         assert store.find("job", "J250").count() == 13
-    assert scan_metric(store.find("job", "J250"), "numOutputRows") < ROWS / 50
+    assert 0 < scan_metric(store.find("job", "J250"), "numOutputRows") < ROWS / 50
     assert store.find("job", "unknown").inputFiles() == []
 
 
@@ -65,7 +65,7 @@ def test_bloom_filters_skip_the_row_groups_whose_ranges_cannot(store, invoice):
         WHERE path_in_schema = 'invoice' AND ? BETWEEN stats_min_value AND stats_max_value""",
         [files, invoice],
     ).fetchone()
-    assert all_have_filters and scan_metric(found, "numOutputRows") < in_range / 5
+    assert all_have_filters and 0 < scan_metric(found, "numOutputRows") < in_range / 5
 
 
 def test_a_build_that_stops_leaves_the_store_as_it_was(spark, tmp_path, stopping):
