@@ -27,7 +27,7 @@ from tallybeam.llm.descent import Adam, logit_gradient, sigmoid, sum_by_row
 from tallybeam.llm.minhash import MinHash
 from tallybeam.llm.ragged import Ragged
 from tallybeam.llm.sampling import sample_texts
-from tallybeam.llm.toxicity_inputs import Embeddings, Evidence, Words, aligned_parts
+from tallybeam.llm.toxicity_inputs import BLANK_NGRAMS, Embeddings, Evidence, Words, aligned_parts
 from tallybeam.llm.workers import SLICE_BYTES, sliced_udf, slices, whole_text
 
 _EMBEDDING_WIDTH, _HIDDEN = 4, 8
@@ -67,7 +67,17 @@ def _toxic_examples(clean: pa.Array, toxic: pa.Array, random: np.random.Generato
             chosen = words.holding(is_blamed)
             defused += words.spelled_out(chosen, words.replacing(is_blamed, random)).to_pylist()
             offending += words.spelled_out(chosen).to_pylist()
-    return [window for window, original in zip(defused, offending) if window != original], offending
+    return [_with_endings(*pair, random) for pair in zip(defused, offending) if pair[0] != pair[1]], offending
+
+
+def _with_endings(defused: str, offending: str, random: np.random.Generator) -> str:
+    """A replacement keeps some of the end of the blamed word, which shows that an ending alone is harmless."""
+    words = []
+    for other, word in zip(defused.split(), offending.split()):
+        cut = 0 if other == word else random.integers(len(word)) + 1
+        grafted = other[:cut] + word[cut:]
+        words.append(other if grafted == word else grafted)
+    return " ".join(words)
 
 
 @dataclass(frozen=True)
@@ -166,7 +176,7 @@ class ToxicityModel:
         optimiser.step(of_network)
 
         of_words, of_means = np.hsplit(sum_by_row(numbers[present], (of_inputs * shown)[present], len(words.hashes)), 2)
-        of_ngrams = of_means[words.ngrams.rows] / words.ngrams.lengths[words.ngrams.rows, None]
+        of_ngrams = (of_means / (words.ngrams.lengths[:, None] + BLANK_NGRAMS))[words.ngrams.rows]
         looked_up = self.embeddings.rows(np.append(words.hashes, words.ngrams.values))
         rows, places = np.unique(looked_up, return_inverse=True)
         gradient = sum_by_row(places, np.concatenate([of_words, of_ngrams]), len(rows))

@@ -28,6 +28,8 @@ _BLAMED_SHARE = 0.5
 # A text whose strongest word has less evidence than this is more likely labelled wrongly, and gives no examples.
 _LEAST_EVIDENCE = 1.5
 _SHARED_ROW_BITS = 14
+# The mean over a word's n-grams counts this many zeros too, or one chance n-gram would decide a very short word.
+BLANK_NGRAMS = 8
 # Long texts, and the n-grams of words that are longer still, are taken this many code points at a time.
 _PART_LENGTH = 1 << 18
 _SEPARATOR = re.compile(r"[\W_]")
@@ -133,7 +135,8 @@ class Embeddings:
 
     def of(self, words: Words) -> np.ndarray:
         """Per distinct word, its own embedding and the mean of those of its n-grams."""
-        means = self._look_up(words.ngrams).mean()
+        means = self._look_up(words.ngrams).reduce(np.add)
+        means /= words.ngrams.lengths[:, None] + BLANK_NGRAMS
         for word in np.flatnonzero(words.is_overlong):
             means[word] = self._mean_in_parts(words.pieces.distinct[word].as_py())
         return np.column_stack([self.table.take(self.rows(words.hashes), axis=0), means])
@@ -143,7 +146,7 @@ class Embeddings:
 
     def _mean_in_parts(self, word: str) -> np.ndarray:
         """The parts overlap by just under an n-gram. Taking each overlap off again leaves exactly the word's own."""
-        total, count, overlap = 0.0, 0, max(_ORDERS) - 1
+        total, count, overlap = 0.0, BLANK_NGRAMS, max(_ORDERS) - 1
         for start in range(0, len(word), _PART_LENGTH):
             end = start + _PART_LENGTH
             ngrams = character_ngrams(pa.array([word[start : end + overlap], word[end : end + overlap]]), _ORDERS)
