@@ -29,17 +29,21 @@ def _lasts(chains: Ragged) -> np.ndarray:
     return chains.offsets[1:][chains.lengths > 0] - 1
 
 
+def undecided(emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """False where outside leads by more than any transitions could make up, so that every best path is outside."""
+    best_entry = (transitions - transitions[:, [OUTSIDE]]).max(axis=0)
+    best_exit = (transitions - transitions[[OUTSIDE]]).max(axis=1)
+    outside, begin, inside = emissions.T
+    gain = best_entry + best_exit
+    return (begin + gain[BEGIN] >= outside) | (inside + gain[INSIDE] >= outside)
+
+
 def viterbi(emissions: Ragged, transitions: np.ndarray) -> np.ndarray:
     """The likeliest tag of every token. ``emissions`` has a score per token and tag.
 
-    Where outside leads by more than any transitions could make up, every best path is outside. Such tokens
-    cut the chains, and only the stretches between them are decoded, which gives the same tags.
+    Only the stretches of ``undecided`` tokens are decoded, which gives the same tags.
     """
-    best_entry = (transitions - transitions[:, [OUTSIDE]]).max(axis=0)
-    best_exit = (transitions - transitions[[OUTSIDE]]).max(axis=1)
-    outside, begin, inside = emissions.values.T
-    gain = best_entry + best_exit
-    places = np.flatnonzero((begin + gain[BEGIN] >= outside) | (inside + gain[INSIDE] >= outside))
+    places = np.flatnonzero(undecided(emissions.values, transitions))
     starts = np.flatnonzero((np.diff(places, prepend=-2) > 1) | np.isin(places, emissions.firsts))
     stretches = Ragged(emissions.values[places].astype(float), np.append(starts, len(places)))
 

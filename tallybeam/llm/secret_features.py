@@ -6,6 +6,8 @@ A token is a run of letters and numbers, or any single other character that is n
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,31 +22,77 @@ _KIND_SETS = 1 << 6
 _LENGTH_STEPS = (2, 4, 8, 12, 16, 24, 32, 48)
 _DENSITY_STEPS = (0.01, 0.05, 0.15)
 _SHAPE_OFFSETS, _WORD_OFFSETS = (-2, -1, 0, 1, 2), (-4, -3, -2, -1, 0, 1)
+TOKENS_BEFORE, TOKENS_AFTER = -min(_SHAPE_OFFSETS + _WORD_OFFSETS), max(_SHAPE_OFFSETS + _WORD_OFFSETS)
 # Endings of the words that announce a secret, so that what is learnt from one carries over to the others.
 _CUE = "(pass|passwd|password|passphrase|pwd|secret|token|key|auth|credential|bearer)s?$"
 
 
+class Fragments(NamedTuple):
+    """Consecutive stretches without white space: whether each ``opens`` an unspaced string, its bytes and its kinds."""
+
+    opens: np.ndarray
+    lengths: np.ndarray
+    kinds: np.ndarray
+
+    @property
+    def string_numbers(self) -> np.ndarray:
+        return np.cumsum(self.opens) - self.opens[:1]
+
+    def joined(self) -> Fragments:
+        """One fragment for each string, or for as much of it as is here."""
+        firsts = np.flatnonzero(np.append(True, self.opens[1:])[: len(self.opens)])
+        lengths, kinds = np.add.reduceat(self.lengths, firsts), np.bitwise_or.reduceat(self.kinds, firsts)
+        return Fragments(self.opens[firsts], lengths, kinds)
+
+    def described(self) -> np.ndarray:
+        """The length, in steps, and the kinds as one number."""
+        steps = np.digitize(np.arange(_LENGTH_STEPS[-1] + 1), _LENGTH_STEPS).take(self.lengths, mode="clip")
+        return steps * _KIND_SETS + self.kinds
+
+    def census(self, offsets: np.ndarray) -> np.ndarray:
+        """For each range of the fragments, how many there are, how many with a digit and how many with a mark."""
+        kinds = Ragged(self.kinds, offsets)
+        return np.stack([kinds.lengths, *(kinds.where(self.kinds & kind).lengths for kind in (_DIGIT, _MARK))])
+
+
+class Surroundings(NamedTuple):
+    """What a part of a text cannot see: the ``census`` of the whole, and by token the ``strings`` at its edges."""
+
+    census: np.ndarray
+    strings: dict[int, int]
+
+
+def token_bounds(texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
+    classes = byte_classes(texts.values)
+    in_word = (classes == pieces.LETTER) | (classes == pieces.NUMBER)
+    joins = (in_word & np.roll(in_word, 1)) | ~starts_code_point(texts.values)
+    return runs(texts, classes != pieces.SPACE, joins)
+
+
 class Tokens:
     """The tokens of some texts. ``starts`` and ``ends`` are places in the bytes of all the texts."""
 
     def __init__(self, texts: pa.Array) -> None:
         self.data = data = Ragged.of_bytes(texts)
-        classes = byte_classes(data.values)
-        in_word = (classes == pieces.LETTER) | (classes == pieces.NUMBER)
-        joins = (in_word & np.roll(in_word, 1)) | ~starts_code_point(data.values)
-        self.starts, self.ends = runs(data, classes != pieces.SPACE, joins)
+        self.starts, self.ends = token_bounds(data)
         self._pieces = Pieces.cut(data, self.starts, self.ends)
         self.by_text = self._pieces.numbers
 
-    def code_points(self, places: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    def code_points(self, places: np.ndarray, texts: np.ndarray | int) -> np.ndarray:
         """Byte places as counts of code points from the start of their texts."""
         trailing = np.flatnonzero(~starts_code_point(self.data.values))
         origins = self.data.offsets[texts]
         return places - origins - (np.searchsorted(trailing, places) - np.searchsorted(trailing, origins))
 
-    def features(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    @cached_property
+    def fragments(self) -> Fragments:
+        opens = self.starts != np.roll(self.ends, 1)
+        opens[self.by_text.firsts] = True
+        return Fragments(opens, self.ends - self.starts, self._pieces.spread(self._shapes[0]).values)
+
+    def features(self, surroundings: Surroundings | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Groups of features: a table with a row of 64-bit feature hashes per value, and the value of each token."""
-        kinds, length, unrest = self._shapes()
+        kinds, length, unrest = self._shapes
         lowered = pc.utf8_lower(self._pieces.distinct)
         groups = {
             "shape": ((length * 8 + unrest) * _KIND_SETS + kinds, _SHAPE_OFFSETS),
@@ -62,10 +110,11 @@ class Tokens:
             columns = [_hashed(f"{name} {offset}", values[name]) for name in names]
             yield np.column_stack(columns), self._neighbours(offset)
 
-        token_kinds = self._pieces.spread(kinds)
-        for name, of_tokens in (("string", self._strings(token_kinds.values)), ("file", self._files(token_kinds))):
+        census, strings = surroundings or (self.fragments.census(self.by_text.offsets), {})
+        for name, of_tokens in (("string", self._strings(strings)), ("file", self._files(census))):
             yield _hashed(name, np.arange(of_tokens.max(initial=0) + 1))[:, None], of_tokens
 
+    @cached_property
     def _shapes(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per distinct token, its kinds of character, and in steps its length and how often the kind changes."""
         spelled = Ragged.of_bytes(self._pieces.distinct)
@@ -83,23 +132,18 @@ class Tokens:
         shifted[beyond.values] = len(self._pieces.distinct)
         return shifted
 
-    def _strings(self, kinds: np.ndarray) -> np.ndarray:
+    def _strings(self, known: dict[int, int]) -> np.ndarray:
         """The length and kinds of the unspaced string around each token, and whether the token opens or closes it."""
-        opens = self.starts != np.roll(self.ends, 1)
-        opens[self.by_text.firsts] = True
-        strings = Ragged(kinds, np.append(np.flatnonzero(opens), len(opens)))
-        lengths = self.ends[strings.offsets[1:] - 1] - self.starts[strings.offsets[:-1]]
-        steps = np.digitize(np.arange(_LENGTH_STEPS[-1] + 1), _LENGTH_STEPS).take(lengths, mode="clip")
-        described = steps * _KIND_SETS + strings.reduce(np.bitwise_or)
-        return 4 * np.repeat(described, strings.lengths) + 2 * opens + np.roll(opens, -1)
+        opens, numbers = self.fragments.opens, self.fragments.string_numbers
+        described = self.fragments.joined().described()
+        for token, whole in known.items():
+            described[numbers[token]] = whole
+        return 4 * described.take(numbers) + 2 * opens + np.roll(opens, -1)
 
-    def _files(self, kinds: Ragged) -> np.ndarray:
+    def _files(self, census: np.ndarray) -> np.ndarray:
         """How dense digits and marks are in each token's text, which tells settings and code from prose."""
-        density = 0
-        for kind in (_DIGIT, _MARK):
-            share = kinds.where(kinds.values & kind).lengths / np.maximum(kinds.lengths, 1)
-            density = 4 * density + np.digitize(share, _DENSITY_STEPS)
-        return np.repeat(density, kinds.lengths)
+        digits, marks = np.digitize(census[1:] / np.maximum(census[0], 1), _DENSITY_STEPS)
+        return np.repeat(4 * digits + marks, self.by_text.lengths)
 
 
 def _hashed(group: str, values: np.ndarray) -> np.ndarray:

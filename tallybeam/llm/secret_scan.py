@@ -20,9 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybeam.llm import crf
+from tallybeam.llm.ragged import Ragged
 from tallybeam.llm.sampling import sample_passages
 from tallybeam.llm.secret_examples import plant
-from tallybeam.llm.secret_features import Tokens
+from tallybeam.llm.secret_features import Surroundings, Tokens
+from tallybeam.llm.secret_parts import in_parts
 from tallybeam.llm.workers import sliced_udf, whole_text
 
 
@@ -50,6 +52,7 @@ TAGGED_KIND = "crf"
 
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 _PASSAGE_LENGTH = 120
+_PART_BYTES = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -78,32 +81,58 @@ class SecretTagger:
         numbered = tags.like(numbers.reshape(hashes.shape))
         return cls(pd.Index(features), *crf.fit(numbered, tags.values, len(features) + 1))
 
-    def scan(self, texts: pa.Array) -> pa.Array:
+    def scan(self, texts: pa.Array, part_bytes: int = _PART_BYTES) -> pa.Array:
+        """A text of more than ``part_bytes`` is tagged a part at a time, with the same result."""
         spans: list[list[tuple[str, int, int]]] = [[] for _ in texts]
         for kind, pattern in _PATTERNS.items():
             # Arrow's matcher is much faster but gives no positions, so it picks the texts worth a second look.
             for row in np.flatnonzero(pc.match_substring_regex(texts, pattern.expression)):
                 spans[row] += [(kind, *match.span()) for match in pattern.matches(texts[row].as_py())]
-        for row, start, end in self._tag(texts):
+        is_long = pc.greater(pc.binary_length(texts), part_bytes)
+        for row, start, end in self._tag(pc.if_else(is_long, "", texts)):
             spans[row].append((TAGGED_KIND, start, end))
+        for row in np.flatnonzero(is_long):
+            spans[row] += [(TAGGED_KIND, *span) for span in self._tag_in_parts(texts.slice(row, 1), part_bytes)]
         return pa.array(map(_in_order, spans), _SPANS)
 
     def _tag(self, texts: pa.Array) -> list[list[int]]:
         """The row, start and end of each tagged secret."""
         tokens = Tokens(texts)
+        firsts, lasts = self._secrets(tokens.by_text.like(self._emissions(tokens)))
+        rows = np.searchsorted(tokens.by_text.offsets, firsts, side="right") - 1
+        bounds = [tokens.code_points(places, rows) for places in (tokens.starts[firsts], tokens.ends[lasts])]
+        return np.column_stack([rows, *bounds]).tolist()
+
+    def _tag_in_parts(self, text: pa.Array, part_bytes: int) -> list[list[int]]:
+        """The start and end of each secret. The undecided tokens at the end of a part are decoded with the next."""
+
+        def decode(emissions: np.ndarray, spans: np.ndarray) -> list[list[int]]:
+            firsts, lasts = self._secrets(Ragged.of_lengths(emissions, [len(emissions)]))
+            return np.column_stack([spans[firsts, 0], spans[lasts, 1]]).tolist()
+
+        found, emissions, spans = [], np.empty((0, crf.TAGS), np.float32), np.empty((0, 2), np.int64)
+        for part in in_parts(text, part_bytes):
+            emissions = np.concatenate([emissions, self._emissions(part.tokens, part.surroundings)[part.own]])
+            spans = np.concatenate([spans, part.spans])
+            settled = np.flatnonzero(~crf.undecided(emissions, self.transitions)).max(initial=0)
+            found += decode(emissions[:settled], spans[:settled])
+            emissions, spans = emissions[settled:], spans[settled:]
+        return found + decode(emissions, spans)
+
+    def _emissions(self, tokens: Tokens, surroundings: Surroundings | None = None) -> np.ndarray:
         emissions = np.zeros((len(tokens.starts), crf.TAGS), np.float32)
-        for table, values in tokens.features():
+        for table, values in tokens.features(surroundings):
             of_values = sum(self.weights.take(self.features.get_indexer(column), axis=0) for column in table.T)
             emissions += of_values.take(values, axis=0)
-        tags = crf.viterbi(tokens.by_text.like(emissions), self.transitions)
+        return emissions
 
+    def _secrets(self, emissions: Ragged) -> tuple[np.ndarray, np.ndarray]:
+        """The first and the last token of each secret."""
+        tags = crf.viterbi(emissions, self.transitions)
         is_secret = tags != crf.OUTSIDE
         continues = (tags == crf.INSIDE) & np.roll(is_secret, 1)
-        continues[tokens.by_text.firsts] = False
-        firsts, lasts = np.flatnonzero(is_secret & ~continues), np.flatnonzero(is_secret & ~np.roll(continues, -1))
-        rows = np.searchsorted(tokens.by_text.offsets, firsts, side="right") - 1
-        bounds = [tokens.code_points(places, rows) for places in (tokens.starts[firsts], tokens.ends[lasts])]
-        return np.column_stack([rows, *bounds]).tolist()
+        continues[emissions.firsts] = False
+        return np.flatnonzero(is_secret & ~continues), np.flatnonzero(is_secret & ~np.roll(continues, -1))
 
 
 def _in_order(spans: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
@@ -131,7 +160,11 @@ def scan_secrets(documents: DataFrame, tagger: SecretTagger) -> DataFrame:
     Places count code points, and ends are exclusive. The base kinds are ``assign`` (a name such as "password"
     with the value given to it), ``access`` (a cloud access key id) and ``hex``; their spans may overlap each other
     and are always reported. Spans that the tagger adds have the kind ``crf``. They are ordered by start, then by
-    kind as named here. A null or empty text has no spans, and every row is scanned on its own.
+    kind as named here. A null or empty text has no spans, and every row is scanned on its own, repeated ones too.
+    A column named ``secrets`` is replaced, and an empty table gives no rows.
+
+    A long text is tagged in parts of 256 KB. Beyond a few copies of the text, memory grows only with its longest word
+    or run of white space, and with its longest run of tokens that might all be secret.
     """
     scan = sliced_udf(documents.sparkSession, tagger.scan, "array<struct<kind string, start long, end long>>")
     return documents.withColumn("secrets", scan(whole_text()))

@@ -1,6 +1,7 @@
 """Every password and key here is made up for the tests."""
 
 import re
+import tracemalloc
 from hashlib import sha256
 from itertools import pairwise, product
 from random import Random
@@ -13,6 +14,8 @@ from tallybeam.llm import crf
 from tallybeam.llm.queries import read_table, secret_findings
 from tallybeam.llm.ragged import Ragged
 from tallybeam.llm.secret_examples import plant
+from tallybeam.llm.secret_features import Tokens
+from tallybeam.llm.secret_parts import in_parts
 from tallybeam.llm.secret_scan import SecretTagger, scan_secrets, train_secret_tagger
 from tests.frames import tuples
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, assert_passes_through, babble, documents
@@ -87,6 +90,43 @@ def test_held_out_precision_and_recall(tagger):
     assert share_touching(planted, found) >= 0.97 and share_touching(tagged, planted) >= 0.97
 
 
+def awkward_texts():
+    random = Random(2)
+    fragments = ["a", "Z9", "é", "😀", "語", ",", "=", " ", "\u3000", "\n" * 9, "token", "x" * 70, "0f" * 9]
+    planted = ["".join(plant(babble(random, 4), random)[0] for _ in range(4)) for _ in range(3)]
+    mixed = ["".join(random.choices(fragments, k=40)) for _ in range(3)]
+    return [*planted, *mixed, planted[0].replace(" ", ""), "a," * 60, "é" * 99, "key: " + "q7Rw2Lm9Zt4Vb8Nc+" * 20]
+
+
+@pytest.mark.parametrize("part_bytes", [3, 16, 90])
+def test_tokens_have_the_same_features_in_parts_as_in_the_whole(part_bytes):
+    def table(features):
+        return np.column_stack([hashes[values] for hashes, values in features])
+
+    for text in (pa.array([text]) for text in awkward_texts()):
+        parts = [table(part.tokens.features(part.surroundings))[part.own] for part in in_parts(text, part_bytes)]
+        assert np.array_equal(np.concatenate(parts), table(Tokens(text).features()))
+
+
+@pytest.mark.parametrize("part_bytes", [11, 90])
+def test_secrets_that_run_over_a_cut_are_found_whole(tagger, part_bytes):
+    texts = pa.array([*awkward_texts(), "", " " * 200])
+    whole = tagger.scan(texts).to_pylist()
+    assert any(span["kind"] == "crf" and span["end"] - span["start"] > part_bytes for own in whole for span in own)
+    assert tagger.scan(texts, part_bytes).to_pylist() == whole
+
+
+@pytest.mark.parametrize("unit", ["a,", "wörd and "])
+def test_a_long_text_is_tagged_to_its_end_in_bounded_memory(tagger, unit):
+    lead, key = unit * ((4 << 20) // len(unit)) + " Bearer ", "q7Rw2Lm9Zt4Vb8Nc1Xs6Kd3Jf5Hg0Py"
+    texts = pa.array([lead + key])
+    tracemalloc.start()
+    found = tagger.scan(texts).to_pylist()
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found == [[{"kind": "crf", "start": len(lead), "end": len(lead + key)}]] and peak < 64 << 20
+
+
 def test_odd_documents_hold_no_secrets(odd_documents):
     result = scan_secrets(odd_documents, train_secret_tagger(odd_documents, max_passages=1000))
     assert tuples(result, "secrets") == [([],)] * len(ODD_ROWS)
