@@ -89,7 +89,7 @@ def _normalised(rows: np.ndarray) -> np.ndarray:
 
 
 def fit(
-    features: Ragged, tags: np.ndarray, feature_count: int, steps: int = 180, chains_per_step: int = 200
+    features: Ragged, tags: np.ndarray, feature_count: int, steps: int = 360, chains_per_step: int = 200
 ) -> tuple[np.ndarray, np.ndarray]:
     """The feature weights and transitions that make ``tags`` likely. ``features`` has a row of numbers per token."""
     weights = {"features": np.zeros((feature_count, TAGS)), "transitions": np.zeros((TAGS, TAGS))}

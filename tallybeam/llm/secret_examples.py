@@ -10,7 +10,8 @@ import re
 from random import Random
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
-# In the forms below, <x:m-n> stands for m to n random characters of alphabet x, and <w> for a word of the passage.
+# In the forms below, <x:m-n> stands for m to n random characters of alphabet x, <w> for a word of the passage,
+# and <W> for one with a capital.
 _ALPHABETS = {
     "a": ascii_letters + digits,
     "b": ascii_letters + digits + "+/",
@@ -20,6 +21,8 @@ _ALPHABETS = {
     "h": "0123456789abcdef",
     "H": "0123456789ABCDEF",
     "d": digits,
+    "p": "!#$%&*@",
+    "x": ascii_lowercase,
 }
 # Values that give themselves away wherever they stand.
 _KEYS = (
@@ -37,12 +40,15 @@ _KEYS = (
 )
 # Values that are secrets only where the words before them say so.
 _PASSWORDS = ("<a:10-20>", "<l:12-32>", "<h:16-40>", "<H:32-40>")
+_CHOSEN_PASSWORDS = ("<w><p:1-1><d:1-4>", "<W><d:2-4><p:1-1>", "<w><p:1-1><w><d:1-4>", "<l:6-12><p:1-1><l:1-4>")
+# Names in code are as long as keys and mix the same kinds of character.
+_IDENTIFIERS = ("<w><W><W><W><d:0-1>", "<w><W><W><W><W><W><d:0-2>", "<w><W><d:1-2><W><W><d:0-2><W>", "<W><W><W><W><W>")
 _SECRET_NAMES = (
     "password", "passwd", "pwd", "passphrase", "secret", "token", "key", "auth", "credential", "credentials",
     "api_key", "access_key", "private_key", "client_secret", "auth_token", "db_pass",
 )
 _LOOK_ALIKES = (
-    "<w>", "<w><w><w>", "<w>_<w>", "<w><d:1-4>", "<d:1-19>", "<d:13-19>", "<h:7-8>", "#<h:6-6>",
+    "<w>", "<w><w><w>", "<w>_<w>", "<w><d:1-4>", "<d:1-19>", "<d:13-19>", "<h:7-8>", "#<h:6-6>", "<x:30-90>",
     "<h:8-8>-<h:4-4>-<h:4-4>-<h:4-4>-<h:12-12>",
     "<d:1-3>.<d:1-3>.<d:1-3>.<d:1-3>",
     "<d:4-4>-<d:2-2>-<d:2-2>T<d:2-2>:<d:2-2>:<d:2-2>Z",
@@ -82,12 +88,14 @@ def _insertion(vocabulary: list[str], random: Random) -> tuple[str, str | None]:
     """Either harmless text, or text with a place for a secret, and the secret."""
 
     def fill(match: re.Match) -> str:
+        if match[0] == "<W>":
+            return random.choice(vocabulary).title()
         if not match[1]:
             return random.choice((str.lower, str.lower, str.title))(random.choice(vocabulary))
         return "".join(random.choices(_ALPHABETS[match[1]], k=random.randint(int(match[2]), int(match[3]))))
 
     def draw(forms: tuple[str, ...]) -> str:
-        return re.sub(r"<w>|<(\w):(\d+)-(\d+)>", fill, random.choice(forms))
+        return re.sub(r"<[wW]>|<(\w):(\d+)-(\d+)>", fill, random.choice(forms))
 
     def named(names: tuple[str, ...]) -> str:
         return random.choice(_SETTINGS).format(random.choice((str.lower, str.upper))(draw(names)), _VALUE)
@@ -96,10 +104,13 @@ def _insertion(vocabulary: list[str], random: Random) -> tuple[str, str | None]:
     frame, forms, is_secret = random.choice(
         [
             (named(_SECRET_NAMES), _KEYS + 3 * _PASSWORDS, True),
+            (named(_SECRET_NAMES), _CHOSEN_PASSWORDS, True),
             (random.choice([bare, bare, named(_PLAIN_NAMES), f"Authorization: Bearer {_VALUE}"]), _KEYS, True),
             (named(_PLAIN_NAMES), _LOOK_ALIKES, False),
             (bare, _LOOK_ALIKES, False),
-            (bare, _LOOK_ALIKES, False),
+            (bare, _LOOK_ALIKES + _CHOSEN_PASSWORDS, False),
+            (random.choice([bare, named(_PLAIN_NAMES)]), _IDENTIFIERS, False),
+            (named(_SECRET_NAMES), ("<w>",), False),
             (random.choice([named(_SECRET_NAMES), f"{draw(_SECRET_NAMES)} {_VALUE}"]), ("<w>", "<d:1-4>"), False),
         ]
     )

@@ -20,6 +20,9 @@ from tallybeam.llm.ragged import Ragged
 _LOWER, _UPPER, _DIGIT, _MARK, _WIDE, _NOT_HEX = (1 << bit for bit in range(6))
 _KIND_SETS = 1 << 6
 _LENGTH_STEPS = (2, 4, 8, 12, 16, 24, 32, 48)
+_CHANGE_STEPS = (1, 2, 4, 8)
+# Random letters and digits change kind at six places in ten, and words in camel case at about three.
+_CHANGE_RATE_STEPS = (0.35, 0.47)
 _DENSITY_STEPS = (0.01, 0.05, 0.15)
 _SHAPE_OFFSETS, _WORD_OFFSETS = (-2, -1, 0, 1, 2), (-4, -3, -2, -1, 0, 1)
 TOKENS_BEFORE, TOKENS_AFTER = -min(_SHAPE_OFFSETS + _WORD_OFFSETS), max(_SHAPE_OFFSETS + _WORD_OFFSETS)
@@ -111,7 +114,13 @@ class Tokens:
             yield np.column_stack(columns), self._neighbours(offset)
 
         census, strings = surroundings or (self.fragments.census(self.by_text.offsets), {})
-        for name, of_tokens in (("string", self._strings(strings)), ("file", self._files(census))):
+        wider = {
+            "spaced": self.fragments.opens.view(np.uint8),
+            "string": self._strings(strings),
+            "sequel": self._sequels(),
+            "file": self._files(census),
+        }
+        for name, of_tokens in wider.items():
             yield _hashed(name, np.arange(of_tokens.max(initial=0) + 1))[:, None], of_tokens
 
     @cached_property
@@ -121,7 +130,9 @@ class Tokens:
         kinds = spelled.like(_BYTE_KINDS.take(spelled.values))
         changes = (kinds.values | _NOT_HEX) != np.roll(kinds.values | _NOT_HEX, 1)
         changes[spelled.firsts] = False
-        unrest = np.digitize(spelled.like(changes.astype(np.int32)).reduce(np.add), (1, 2, 4, 8))
+        count = spelled.like(changes.astype(np.int32)).reduce(np.add)
+        rate = np.digitize(count / spelled.lengths, _CHANGE_RATE_STEPS)
+        unrest = np.digitize(count, _CHANGE_STEPS) + rate * (count >= _CHANGE_STEPS[-1])
         return kinds.reduce(np.bitwise_or), np.digitize(spelled.lengths, _LENGTH_STEPS), unrest
 
     def _neighbours(self, offset: int) -> np.ndarray:
@@ -140,6 +151,15 @@ class Tokens:
             described[numbers[token]] = whole
         return 4 * described.take(numbers) + 2 * opens + np.roll(opens, -1)
 
+    def _sequels(self) -> np.ndarray:
+        """The kinds of the next tokens as far as no space parts them, which tells "Summer!24" from "Summer! 24"."""
+        opens, _, kinds = self.fragments
+        sequels, is_joined = (kinds & _DIGIT > 0).astype(np.uint16), True
+        for offset in range(1, TOKENS_AFTER + 1):
+            is_joined = is_joined & ~np.roll(opens, -offset)
+            sequels = 4 * sequels + is_joined * np.roll((kinds & (_DIGIT | _MARK)) // _DIGIT, -offset)
+        return sequels
+
     def _files(self, census: np.ndarray) -> np.ndarray:
         """How dense digits and marks are in each token's text, which tells settings and code from prose."""
         digits, marks = np.digitize(census[1:] / np.maximum(census[0], 1), _DENSITY_STEPS)

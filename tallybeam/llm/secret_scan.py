@@ -124,6 +124,8 @@ class SecretTagger:
         for table, values in tokens.features(surroundings):
             of_values = sum(self.weights.take(self.features.get_indexer(column), axis=0) for column in table.T)
             emissions += of_values.take(values, axis=0)
+        # No secret goes on beyond white space.
+        emissions[tokens.fragments.opens, crf.INSIDE] = -np.inf
         return emissions
 
     def _secrets(self, emissions: Ragged) -> tuple[np.ndarray, np.ndarray]:

@@ -19,6 +19,7 @@ from tallybeam.llm.secret_parts import in_parts
 from tallybeam.llm.secret_scan import SecretTagger, scan_secrets, train_secret_tagger
 from tests.frames import tuples
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, assert_passes_through, babble, documents
+from tests.llm.secret_cases import HARMLESS, SECRETS
 
 
 @pytest.fixture(scope="module")
@@ -90,6 +91,18 @@ def test_held_out_precision_and_recall(tagger):
     assert share_touching(planted, found) >= 0.97 and share_touching(tagged, planted) >= 0.97
 
 
+def test_lines_written_by_hand(tagger):
+    for (lead, secret, _), spans in zip(SECRETS, spans_of(tagger, *map("".join, SECRETS))):
+        assert any(start <= len(lead) and len(lead + secret) <= end for _, start, end in spans), secret
+    false_alarms = [line for line, spans in zip(HARMLESS, spans_of(tagger, *HARMLESS)) if spans]
+    assert len(false_alarms) <= 0.1 * len(HARMLESS)
+
+
+def test_no_secret_holds_white_space(tagger):
+    key = "q7Rw2Lm9Zt4Vb8Nc1Xs6Kd3Jf5Hg0Py"
+    assert spans_of(tagger, f"Bearer {key} {key[::-1]}") == [[("crf", 7, 38), ("crf", 39, 70)]]
+
+
 def awkward_texts():
     random = Random(2)
     fragments = ["a", "Z9", "é", "😀", "語", ",", "=", " ", "\u3000", "\n" * 9, "token", "x" * 70, "0f" * 9]
