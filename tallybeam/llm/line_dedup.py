@@ -34,7 +34,7 @@ def deduplicate_lines(
     """
     spark = documents.sparkSession
     lines = materialize(hash_lines(documents, min_length))
-    runs = LineRuns(spark, scratch_folder(spark))
+    runs = LineRuns(spark, scratch_folder(spark), expected_lines=lines.count())
     for batch in _from_largest_ids(lines, batches):
         runs.add(batch)
     return drop_lines(documents, lines, runs.totals().where(F.col("n_documents") >= min_documents))

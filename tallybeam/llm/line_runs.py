@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from tallybeam.storage.files import Folder
 
 _RUN_SCHEMA = "line_hash binary, n_documents long, keeper long"
+# A task sorts and merges one bucket. This many entries take about 250 MB there.
+_LINES_PER_BUCKET = 4_000_000
 
 
 class Run(NamedTuple):
@@ -33,12 +35,14 @@ class LineRuns:
 
     Level 0 has a run per batch, and each higher level a single run. Level ``n`` is merged into the next when it
     holds ``fanout ** (n + 1)`` batches, so the number of runs grows with the logarithm of the number of batches.
-    A new folder gets as many buckets as the session has shuffle partitions.
+    A new folder gets enough buckets for ``expected_lines`` in all, and at least the session's shuffle partitions.
+    An existing one keeps its buckets.
     """
 
-    def __init__(self, spark: SparkSession, location: str, fanout: int = 3) -> None:
+    def __init__(self, spark: SparkSession, location: str, fanout: int = 3, expected_lines: int = 0) -> None:
         self._spark, self._folder, self._fanout = spark, Folder(spark, location), fanout
-        self._buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        wanted = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-expected_lines // _LINES_PER_BUCKET))
+        self._buckets = min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
         self.runs: list[Run] = []
         while self._folder.has(listing := f"runs-{self.batches + 1}.json"):
             stored = json.loads(self._folder.read_text(listing))

@@ -85,3 +85,12 @@ def test_the_sample_corpus_matches_sql_without_python_in_the_plan(spark, sample_
     result = deduplicated_lines(spark, sample_dir)
     assert_same_rows(result, expected_by_sql(sample_dir, "deduplicated_lines"))
     assert not re.search("Python|Pandas|Arrow|RDD", executed_plan(result))
+
+
+def test_buckets_follow_the_expected_lines_and_outlast_the_session(spark, tmp_path):
+    lines = spark.range(500).selectExpr("unhex(md5(cast(id as string))) as line_hash", "id as doc_id")
+    LineRuns(spark, str(tmp_path), expected_lines=25_000_000).add(lines)
+    reopened = LineRuns(spark, str(tmp_path))
+    reopened.add(lines.selectExpr("line_hash", "doc_id - 500 as doc_id"))
+    assert [len(list((tmp_path / run.name).glob("*.parquet"))) for run in reopened.runs] == [7, 7]
+    assert reopened.totals().where("n_documents = 2 and keeper >= 0").count() == 500
