@@ -67,6 +67,11 @@ def gradients(
     return of_weights, of_inputs
 
 
+def _times(matrix: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """A matrix product that rounds all windows alike. On some processors, ``@`` rounds them by their place."""
+    return np.einsum("of,...fw->...ow", matrix, np.ascontiguousarray(windows))
+
+
 def _states(weights: Weights, inputs: np.ndarray, present: np.ndarray, tapes: dict[str, list]) -> np.ndarray:
     """The states of both directions. One that has a tape notes there what its gradients will need."""
     each = [_recur(weights, name, inputs[way], present[way], tapes.get(name))[way] for name, way in _DIRECTIONS.items()]
@@ -80,7 +85,7 @@ def _recur(weights: Weights, name: str, inputs: np.ndarray, present: np.ndarray,
     states = np.zeros((len(inputs) + 1, hidden, inputs.shape[1]), inputs.dtype)
     for step, (words, is_present) in enumerate(zip(inputs, present)):
         state = states[step]
-        drive, echo = from_input @ words.T + bias, from_state @ state
+        drive, echo = _times(from_input, words.T) + bias, _times(from_state, state)
         gates = sigmoid(drive[hidden:] + echo[hidden:])
         reset, update = gates[:hidden], gates[hidden:] * is_present
         proposal = np.tanh(drive[:hidden] + reset * echo[:hidden])
@@ -106,9 +111,9 @@ def _unroll(from_state: np.ndarray, tape: list, of_states: np.ndarray) -> tuple[
 
 def _pool(weights: Weights, states: np.ndarray, present: np.ndarray) -> tuple[np.ndarray, ...]:
     """The logits, then the attention keys, each step's share of attention, and the pooled states."""
-    keys = np.tanh(weights["attention"] @ states)
-    energies = np.where(present, weights["context"] @ keys, -np.inf)
+    keys = np.tanh(_times(weights["attention"], states))
+    energies = np.where(present, np.einsum("f,sfw->sw", weights["context"], keys), -np.inf)
     shares = np.exp(energies - energies.max(axis=0))
     shares /= shares.sum(axis=0)
     pooled = np.einsum("sfw,sw->fw", states, shares)
-    return weights["output"] @ pooled + weights["output_bias"], keys, shares, pooled
+    return np.einsum("f,fw->w", weights["output"], pooled) + weights["output_bias"], keys, shares, pooled
