@@ -20,10 +20,13 @@ _CELL = ("feed", "month_start", "path", "json_type")
 
 
 def path_census(ops_feed: DataFrame) -> DataFrame:
-    """The values, and the deliveries that hold any, by feed, month of arrival, path and type. Repeats count."""
-    month, delivery = month_start("synced").alias("month_start"), F.monotonically_increasing_id().alias("delivery")
-    values = json_values(ops_feed.select("feed", month, delivery, "payload"), "payload", shape_only=True)
-    counts = F.count("*").alias("value_count"), F.count_distinct("delivery").alias("document_count")
+    """The values, and the deliveries that hold any, by feed, month of arrival, path and type. Repeats count.
+
+    A delivery is counted by its first value in a cell, so a task keeps two numbers per cell and nothing per delivery.
+    """
+    deliveries = ops_feed.select("feed", month_start("synced").alias("month_start"), "payload")
+    values = json_values(deliveries, "payload", shape_only=True, mark_first=True)
+    counts = F.count("*").alias("value_count"), F.count_if("is_first").alias("document_count")
     return values.groupBy(*_CELL).agg(*counts)
 
 

@@ -32,6 +32,26 @@ def test_paths_and_types_equal_a_walk_at_any_depth(spark):
     assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
 
 
+def test_one_value_of_each_path_and_type_is_first_in_its_document(spark):
+    random = Random(1)
+    # Keys with dots and brackets let values at different depths share a path.
+    deep = '{"' + ".".join("k" * 30) + '":1,"k":' + '{"k":' * 29 + "2" + "}" * 30
+    texts = [*ODD, deep, '{"a[]":1,"a":[2,"3",4]}', *(json.dumps(random_value(random, 7)) for _ in range(40))]
+    rows = frame(spark, "id int, text string", enumerate(texts))
+    found = tuples(json_values(rows, "text", shape_only=True, mark_first=True))
+    expected = [(row, *value) for row, text in enumerate(texts) for value in walk_text(text)]
+    assert Counter(value[:3] for value in found) == Counter(expected)
+    assert [value[:3] for value in found if value[3]] == sorted(set(expected))
+
+
+def test_brackets_and_quotes_inside_strings_hide_no_level(spark):
+    strings = ["]]}}", '"]}', "\\", '\\"]}\\', "[{", '"]' * 50_000]
+    texts = [json.dumps([text, {"]}": [text, [{"deep": 1}]]}]) for text in strings] + [json.dumps(["]"] * 50_000)]
+    found = json_values(frame(spark, "id int, text string", enumerate(texts)), "text", shape_only=True)
+    expected = [(row, *value) for row, text in enumerate(texts) for value in walk_text(text)]
+    assert Counter(tuples(found)) == Counter(expected)
+
+
 def test_values_keep_their_digits_and_their_places_in_lists(spark):
     text = '{"list":["a\\"b",{"x":9007199254740993.01}],"no":null,"yes":true}'
     assert tuples(json_values(frame(spark, "text string", [(text,)]), "text")) == [

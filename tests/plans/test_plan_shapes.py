@@ -1,13 +1,15 @@
 """Properties of the plans that decide how they scale, and that small results cannot show."""
 
 import re
+from datetime import datetime
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from tallybeam.catalog import products
+from tallybeam.plans.field_ops.schema_drift import path_census
 from tests.comparison import assert_same_rows
-from tests.frames import executed_plan, scan_metric
+from tests.frames import executed_plan, frame, scan_metric
 
 
 @pytest.fixture
@@ -80,3 +82,13 @@ def test_the_largest_job_is_shared_among_all_tasks(spark, sample_dir, configure,
     placed = products()[name](spark, sample_dir).selectExpr("job", "spark_partition_id() AS task").toPandas()
     tasks = placed[placed.job == placed.job.mode()[0]].task
     assert tasks.value_counts(normalize=True).max() < 0.4
+
+
+def test_a_task_of_the_census_keeps_one_row_per_cell_however_many_documents_it_reads(spark, capsys):
+    deliveries = [("summary", datetime(2025, 3, 9), '{"costs":[1,2]}')] * 500
+    census = path_census(frame(spark, "feed string, synced timestamp_ntz, payload string", deliveries).coalesce(1))
+    counts = {row.path: (row.value_count, row.document_count) for row in census.collect()}
+    assert counts == {"$": (500, 500), "$.costs": (500, 500), "$.costs[]": (1000, 500)}
+    census.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", capsys.readouterr().out)
+    assert max(map(float, shuffled)) == len(counts)
