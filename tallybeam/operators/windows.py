@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tallybeam.functions import ColumnOrName, holds, indicator
 from tallybeam.functions.money import add_known, or_zero
 from tallybeam.operators.joins import attach
+from tallybeam.operators.shuffles import sized_shuffle
 from tallybeam.storage.scratch import materialize
 
 # ``monotonically_increasing_id`` keeps a row's place within its partition in this many low bits.
@@ -126,16 +127,17 @@ def split_window(rows: DataFrame, series: Series, **measures: Measure) -> DataFr
     )
 
 
-def spread(rows: DataFrame, blocks: DataFrame, series: Series) -> DataFrame:
+def spread(rows: DataFrame, blocks: DataFrame, series: Series, row_count: int = 0) -> DataFrame:
     """Give every row the columns of its block's one row in ``blocks``; rows of other blocks drop.
 
     The block's row travels through the shuffle among the others. Unlike a null-safe join, this leaves
-    the result partitioned and sorted the way ``series.inside_block`` needs it.
+    the result partitioned and sorted the way ``series.inside_block`` needs it. If the ``row_count`` of
+    ``rows`` is roughly known, it sets the number of tasks.
     """
     carried = [name for name in blocks.columns if name not in series.block_keys]
     packed = blocks.select(*series.block_keys, F.struct(*carried).alias("_own"))
     return (
-        rows.unionByName(packed, allowMissingColumns=True)
+        sized_shuffle(rows.unionByName(packed, allowMissingColumns=True), series.block_keys, row_count)
         .withColumn("_block", F.first("_own", ignorenulls=True).over(whole(series.inside_block)))
         .where(F.isnull("_own") & F.isnotnull("_block"))
         .select(*rows.columns, "_block.*")

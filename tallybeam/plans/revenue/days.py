@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallybeam.functions.dates import SECONDS_PER_DAY
 from tallybeam.functions.money import as_total, or_zero
 from tallybeam.operators.intervals import is_covered, value_in_force
+from tallybeam.operators.shuffles import sized_shuffle
 from tallybeam.operators.windows import Series, so_far, whole
 from tallybeam.plans.revenue.events import (
     EVENT_TYPES,
@@ -76,7 +77,7 @@ def _day_totals(events: DataFrame) -> DataFrame:
     )
 
 
-def job_days(events: DataFrame, terms: DataFrame, rules: RevenueRules) -> DataFrame:
+def job_days(events: DataFrame, terms: DataFrame, rules: RevenueRules, event_count: int) -> DataFrame:
     """One row per job and day of ``combine_events``. Undated events form a last day of their own.
 
     ``opening_contract``   the contract before the day's first event
@@ -87,7 +88,7 @@ def job_days(events: DataFrame, terms: DataFrame, rules: RevenueRules) -> DataFr
     """
     days = JOB_DAYS.across_blocks
     cost, contract, billed = (as_total(F.sum(name).over(so_far(days))) for name in _AMOUNTS)
-    running = _day_totals(events).select(
+    running = sized_shuffle(_day_totals(events), JOB_DAYS.keys, event_count).select(
         *JOB_DAYS.block_keys, "cost_events", "contract_events", "has_size", "ends_with_contract_event",
         contract.alias("contract"),
         (contract - or_zero("contract_change")).alias("opening_contract"),

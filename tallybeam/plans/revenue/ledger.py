@@ -51,15 +51,19 @@ def _report(rows: DataFrame, *names: str) -> DataFrame:
     return rows.select(*(derived[name].alias(name) if name in derived else name for name in names))
 
 
-def _events_and_days(inputs: RevenueInputs, rules: RevenueRules) -> tuple[DataFrame, DataFrame]:
-    """The postings are read once. Their events are written out, since the day totals and the entries need them."""
+def _events_and_days(inputs: RevenueInputs, rules: RevenueRules) -> tuple[DataFrame, DataFrame, int]:
+    """The events, their days, and the number of events, by which the sorts of both are split into tasks.
+
+    The postings are read once. Their events are written out, since the day totals and the entries need them.
+    """
     independent = entered_events(inputs.postings, inputs.unposted), inputs.terms
     entered, terms = run_together(inputs.terms.sparkSession, (partial(materialize, rows) for rows in independent))
     events = combine_events(entered.where(is_cost_event()), contract_event_rows(entered, terms, rules))
-    return events, job_days(events, terms, rules)
+    event_count = events.count()
+    return events, job_days(events, terms, rules, event_count), event_count
 
 
-def _entries(events: DataFrame, days: DataFrame) -> DataFrame:
+def _entries(events: DataFrame, days: DataFrame, event_count: int) -> DataFrame:
     """The events of the given days, each with its day's figures and its own ``contract_value``.
 
     A cost is measured against the contract in force on its day. A contract event shows the contract
@@ -72,7 +76,7 @@ def _entries(events: DataFrame, days: DataFrame) -> DataFrame:
     has_source = is_cost | F.when(is_posted, posted_runs).otherwise(unposted_runs)
     after_event = as_total(F.col("opening_contract") + F.col("change_in_day"))
     return (
-        spread(events.withColumn("cost_source", F.explode(candidates)), days, _ENTRIES)
+        spread(events.withColumn("cost_source", F.explode(candidates)), days, _ENTRIES, event_count)
         .where(has_source | (is_posted & ~unposted_runs))
         .withColumns(
             {
@@ -95,7 +99,7 @@ def _closings(days: DataFrame, as_of: date, rules: RevenueRules) -> DataFrame:
 
 def day_closings(inputs: RevenueInputs, as_of: date, rules: RevenueRules) -> DataFrame:
     """The ledger's last entry of each day, for reports that need no others."""
-    _, days = _events_and_days(inputs, rules)
+    _, days, _ = _events_and_days(inputs, rules)
     return _closings(days, as_of, rules)
 
 
@@ -132,7 +136,7 @@ def revenue_ledger(inputs: RevenueInputs, as_of: date, rules: RevenueRules, work
 
     ``workings`` names further columns of the calculation to keep, such as ``deciding_rule``.
     """
-    events, days = _events_and_days(inputs, rules)
+    events, days, event_count = _events_and_days(inputs, rules)
     days = _with_job_context(_closings(days, as_of, rules), as_of, rules)
     place = F.row_number().over(_ENTRIES.inside_block)
     action_number = F.col("entries_before") + place
@@ -140,7 +144,7 @@ def revenue_ledger(inputs: RevenueInputs, as_of: date, rules: RevenueRules, work
     def previous(figure: str) -> Column:
         return F.when(place == 1, F.col(f"opening_{figure}")).otherwise(F.lag(figure).over(_ENTRIES.inside_block))
 
-    ledger = _with_earnings(_entries(events, days), "contract_value", rules).withColumns(
+    ledger = _with_earnings(_entries(events, days, event_count), "contract_value", rules).withColumns(
         {
             "action_number": action_number,
             "is_latest": indicator(action_number == F.col("entries_in_all")),
@@ -174,22 +178,22 @@ def billing_position(closings: DataFrame) -> DataFrame:
 
 def cost_contract_asof(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Cost and contract events in one table, each with the contract that applied to it."""
-    events, days = _events_and_days(RevenueInputs.plan(spark, source_dir, settings), settings.revenue)
-    return _report(_entries(events, days), *_ENTRY, *_FIGURES, "cost_rate")
+    events, days, event_count = _events_and_days(RevenueInputs.plan(spark, source_dir, settings), settings.revenue)
+    return _report(_entries(events, days, event_count), *_ENTRY, *_FIGURES, "cost_rate")
 
 
 def job_to_date_cost(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The running cost at every event, with gaps in the contract filled from the job's last event."""
-    events, days = _events_and_days(RevenueInputs.plan(spark, source_dir, settings), settings.revenue)
-    filled = _entries(events, days).withColumn("contract_value", or_final_contract("contract_value"))
+    events, days, event_count = _events_and_days(RevenueInputs.plan(spark, source_dir, settings), settings.revenue)
+    filled = _entries(events, days, event_count).withColumn("contract_value", or_final_contract("contract_value"))
     return _report(filled, *_ENTRY, *_FIGURES, "cost_rate", "jtd_cost")
 
 
 def earned_revenue(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Revenue earned and amount billed to date at every event of a sold job, future and undated ones too."""
-    events, days = _events_and_days(RevenueInputs.plan(spark, source_dir, settings), settings.revenue)
+    events, days, event_count = _events_and_days(RevenueInputs.plan(spark, source_dir, settings), settings.revenue)
     return _report(
-        _with_earnings(_entries(events, days.where("earns_revenue")), "contract_value", settings.revenue),
+        _with_earnings(_entries(events, days.where("earns_revenue"), event_count), "contract_value", settings.revenue),
         *_ENTRY, *_FIGURES, "jtd_cost", "percent_override", "percent_actual", "percent_complete",
         "jtd_revenue", "jtd_billed",
     )

@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from tallybeam.functions.dates import moment
 from tallybeam.operators.joins import attach
+from tallybeam.operators.shuffles import fits_one_task, sized_shuffle
 from tallybeam.plans.job_cost.postings import clean_postings
 from tallybeam.plans.revenue.changes import changed_jobs, index_postings, job_digests
+from tallybeam.plans.revenue.days import JOB_DAYS
 from tallybeam.plans.revenue.events import RevenueInputs
 from tallybeam.plans.revenue.ledger import LEDGER_TABLE, ledger_partition, revenue_ledger
 from tallybeam.settings import DEFAULTS, Settings
@@ -80,8 +82,12 @@ class IncrementalLedger:
 
             postings = clean_postings(self._postings_in(of_touched(self._index), until))
             affected = replace(self._inputs, postings=postings).narrowed(of_touched)
-            rows = self._ledger(affected).union(attach(self.table.read(partitions), touched, "job", "left_anti"))
-            self.table.replace_partitions(rows, partitions, until.isoformat(), self._stamp)
+            stored = self.table.read(partitions)
+            stored_count = stored.count()
+            # A writing task sorts its rows by partition. The recalculated ones already come in tasks of bounded size.
+            kept = sized_shuffle(attach(stored, touched, "job", "left_anti"), JOB_DAYS.block_keys, stored_count)
+            rows, gather = self._ledger(affected).union(kept), fits_one_task(stored_count)
+            self.table.replace_partitions(rows, partitions, until.isoformat(), self._stamp, gather)
 
     def _built_from(self) -> DataFrame | None:
         if self.table.position() is None:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallybeam import RevenueRules
 from tallybeam.catalog import product_sql
+from tallybeam.operators import shuffles
 from tallybeam.plans.revenue.ledger import LEDGER_TABLE, earned_revenue, revenue_model
 from tallybeam.plans.revenue.refresh import revenue_incremental_refresh
 from tests.comparison import assert_same_rows, run_sql
@@ -159,6 +160,22 @@ def test_totals_beyond_64_bit_cents_are_exact(spark, sources):
     ]
 
 
+def test_a_larger_ledger_is_built_and_merged_by_more_tasks(spark, sources, settings, warehouse, monkeypatch):
+    monkeypatch.setattr(shuffles, "_ROWS_PER_TASK", 50)
+    numbers = [f"25-03-{serial}" for serial in range(10000, 10030)]
+    costs = [posting(number, "AP cost", march(day), day) for number in numbers for day in range(2, 22)]
+    costs += [posting(number, "AP cost", march(1), 5, synced=datetime(2025, 9, 9)) for number in numbers[:10]]
+    masters = [job(number, estimated_cost_override=HALF) for number in numbers]
+    source_dir = sources(job_master=masters, job_cost_txn=costs)
+    revenue_incremental_refresh(spark, source_dir, settings)
+
+    table = warehouse.table(LEDGER_TABLE)
+    for version in (1, 2):
+        of_task = table.read(version=version).groupBy("_metadata.file_path").count()
+        assert max(tuples(of_task, "count")) < (100,)
+    assert_same_rows(table.read(), run_sql(source_dir, product_sql("revenue_model")))
+
+
 def test_a_later_as_of_date_brings_in_the_entries_since(spark, sources, settings):
     costs = [posting("J", "AP cost", march(day), 10) for day in (1, 9)]
     source_dir = sources(job_master=[job("J", estimated_cost_override=HALF)], job_cost_txn=costs)
