Copy less in the JSON walk of ops_feed_schema_drift

Symptom: ops_feed_schema_drift took 3,089 CPU seconds a GB, nearly all of it in the stage that walks the documents.
Evidence: That stage took 57 of 60 JVM CPU seconds on 260,541 documents. Spark deep-copies the result of every transform and every turn of aggregate, the largest item in the profile, and each text went through two regular expressions just to size the loop.
Fix: json_values opens the first eight levels as steps of the plan, so only deeper documents are measured and looped over. Values are described and marked by zipping lists instead of transforming them again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 698 -> 348 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.18 GB, longest task 67 -> 30 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 3096 -> 1506 s, shuffle 0.00 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.10 GB, longest task 186 -> 99 s, peak JVM execution memory of a task 69 -> 69 MB; with hot keys, at 1 GB of input CPU 636 -> 512 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.18 GB, longest task 61 -> 46 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -6,7 +6,7 @@ own row. What concerns the document as a whole, such as which of its paths repea
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +31,8 @@ _SCALAR_TYPES = {
     "VOID": NULL,
 }
 _REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+# So many levels are opened without knowing a document's depth. This affects only the cost.
+_PLANNED_LEVELS = 8
 
 
 def json_values(rows: DataFrame, document: str, shape_only: bool = False, mark_first: bool = False) -> DataFrame:
@@ -45,29 +47,48 @@ def json_values(rows: DataFrame, document: str, shape_only: bool = False, mark_f
     the limits of Spark's parser, give the single row ``$`` of type invalid.
     """
     others = [name for name in rows.columns if name != document]
-    values = _all_values(document, shape_only)
-    if mark_first:
-        values = _with_first_marked(values)
     with _last_of_repeated_keys(rows.sparkSession):
-        return materialize(rows.select(*others, F.inline(values)))
+        listed = _all_values(rows, document, shape_only)
+        if mark_first:
+            return materialize(_with_first_marked(listed, document))
+        # No list is empty. Without "outer", Spark would make sure of that by a filter that repeats the walk.
+        return materialize(listed.select(*others, F.inline_outer(document)))
 
 
-def _all_values(document: str, shape_only: bool) -> Column:
-    """The list of a document's values. Only those of the level in hand are kept as variants."""
+def _all_values(rows: DataFrame, document: str, shape_only: bool) -> DataFrame:
+    """Replace ``document`` with the list of its values. Only those of the level in hand are kept as variants.
+
+    A loop over the levels needs the depth beforehand, and Spark copies all that it has found at every turn. The first
+    levels are therefore steps of the plan, and only what lies deeper is left to a loop.
+    """
+
+    def goes_on(walk: Column) -> Column:
+        return F.size(walk["level"]) > 0
 
     def reached(walk: Column) -> Column:
-        return F.concat(walk["above"], F.transform(walk["level"], lambda node: _described(node, shape_only)))
+        return F.concat(walk["above"], _described(walk["level"], shape_only))
 
-    def descend(walk: Column, _: Column) -> Column:
+    def descend(walk: Column) -> Column:
         containers = F.filter(walk["level"], lambda node: node["json_type"].isin(*CONTAINERS))
         below = F.flatten(F.transform(containers, lambda node: _members(node, shape_only)))
-        return F.struct(reached(walk).alias("above"), below.alias("level"))
+        return F.when(goes_on(walk), F.struct(reached(walk).alias("above"), below.alias("level"))).otherwise(walk)
 
-    # As the argument of a function, the text is parsed once for all uses.
-    top = F.transform(F.array(whole_value(document)), lambda whole: _node(F.lit("$"), whole))
+    def finish(walk: Column) -> Column:
+        levels_left = F.when(goes_on(walk), _depth(document) - _PLANNED_LEVELS).otherwise(0)
+        return F.aggregate(F.array_repeat(F.lit(0), levels_left), walk, lambda so_far, _: descend(so_far), reached)
+
+    top = _using(whole_value(document), lambda whole: F.array(_node(F.lit("$"), whole)))
     fields = "path string, json_type string" if shape_only else "path string, json_type string, value string"
     start = F.struct(F.array().cast(f"array<struct<{fields}>>").alias("above"), top.alias("level"))
-    return F.aggregate(F.array_repeat(F.lit(0), _depth(document)), start, descend, reached)
+    walks, next_level = rows.withColumn("_walk", start), _using(F.col("_walk"), descend)
+    for _ in range(_PLANNED_LEVELS):
+        walks = walks.withColumn("_walk", next_level)
+    return walks.withColumn(document, _using(F.col("_walk"), finish)).drop("_walk")
+
+
+def _using(value: Column, function: Callable[[Column], Column]) -> Column:
+    """``function(value)``, with the value computed once for all its uses. Unlike ``transform``, this copies nothing."""
+    return F.aggregate(F.array(), value, lambda kept, _: kept, function)
 
 
 def _depth(document: str) -> Column:
@@ -108,25 +129,25 @@ def _members(container: Column, shape_only: bool) -> Column:
     return F.when(container["json_type"] == "object", members).otherwise(elements)
 
 
-def _described(node: Column, shape_only: bool) -> Column:
-    columns = [node["path"].alias("path"), node["json_type"].alias("json_type")]
-    if not shape_only:
-        columns.append(F.when(~node["json_type"].isin(*CONTAINERS), node["content"].cast("string")).alias("value"))
-    return F.struct(*columns)
-
-
-def _with_first_marked(values: Column) -> Column:
-    """Sorting brings the values of one path and type together."""
+def _described(nodes: Column, shape_only: bool) -> Column:
+    def value(node: Column) -> Column:
+        return F.when(~node["json_type"].isin(*CONTAINERS), node["content"].cast("string"))
 
-    def marked(ordered: Column) -> Column:
-        def mark(value: Column, place: Column) -> Column:
-            previous = F.get(ordered, place - 1)
-            repeats = value["path"].eqNullSafe(previous["path"]) & (value["json_type"] == previous["json_type"])
-            return value.withField("is_first", ~repeats)
-
-        return F.transform(ordered, mark)
-
-    return F.transform(F.array(F.sort_array(values)), marked)[0]
+    columns = [nodes["path"].alias("path"), nodes["json_type"].alias("json_type")]
+    if not shape_only:
+        columns.append(F.transform(nodes, value).alias("value"))
+    return F.arrays_zip(*columns)
+
+
+def _with_first_marked(rows: DataFrame, values: str) -> DataFrame:
+    """One row per element of ``values``, with ``is_first``. Sorting brings those of one path and type together."""
+    others = [name for name in rows.columns if name != values]
+    ordered = rows.withColumn(values, F.sort_array(values))
+    shifted = F.slice(F.concat(F.array(F.lit(None)), values), 1, F.size(values))
+    pairs = ordered.select(*others, F.inline(F.arrays_zip(values, shifted)).alias("_value", "_previous"))
+    value, previous = F.col("_value"), F.col("_previous")
+    repeats = value["path"].eqNullSafe(previous["path"]) & (value["json_type"] == previous["json_type"])
+    return pairs.select(*others, "_value.*", (~repeats).alias("is_first"))
 
 
 @contextmanager

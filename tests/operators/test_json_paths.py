@@ -2,6 +2,11 @@ import json
 from collections import Counter
 from random import Random
 
+import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
+
+from tallybeam.operators import json_paths
 from tallybeam.operators.json_paths import json_values
 from tests.frames import frame, tuples
 from tests.json_walk import walk_text
@@ -69,3 +74,37 @@ def test_a_very_long_list_is_not_copied_for_each_of_its_elements(spark):
     rows = frame(spark, "text string", [(json.dumps([{"a": "x" * 10}] * 200_000),)])
     found = json_values(rows, "text", shape_only=True).groupBy("path").count()
     assert tuples(found) == [("$", 1), ("$[]", 200_000), ("$[].a", 200_000)]
+
+
+def test_no_level_is_lost_or_repeated_whatever_the_depth(spark):
+    texts = ["[" * depth + inner + "]" * depth for depth in range(12) for inner in ("", "1,1", "{}", '{"a":1,"a":[2]}')]
+    rows = frame(spark, "id int, text string", enumerate(texts))
+    found = tuples(json_values(rows, "text", shape_only=True, mark_first=True))
+    expected = [(row, *value) for row, text in enumerate(texts) for value in walk_text(text)]
+    assert Counter(value[:3] for value in found) == Counter(expected)
+    assert [value[:3] for value in found if value[3]] == sorted(set(expected))
+
+
+def test_rows_that_repeat_or_have_no_id_are_documents_of_their_own(spark):
+    rows = frame(spark, "id int, text string", [(None, "[2,1]"), (None, "[2,1]"), (1, None), (1, "")])
+    values = [("$", "array", None, True), ("$[0]", "number", "2", True), ("$[1]", "number", "1", True)]
+    expected = [(1, "$", "invalid", None, True), *((None, *value) for value in values)] * 2
+    assert Counter(tuples(json_values(rows, "text", mark_first=True))) == Counter(expected)
+    assert tuples(json_values(rows.limit(0), "text", mark_first=True)) == []
+
+
+@pytest.mark.parametrize("mark_first", [False, True])
+def test_the_text_of_a_shallow_document_is_gone_through_by_one_parse(spark, monkeypatch, mark_first):
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    monkeypatch.setattr(json_paths, "_depth", lambda _: F.raise_error("the depth was measured").cast("int"))
+    texts = [*ODD, '{"a":[{"b":[{"c":1}]}]}']
+    rows = frame(spark, "text string", [(text,) for text in texts]).coalesce(1)
+    found = tuples(json_values(rows, "text", shape_only=True, mark_first=mark_first), "path", "json_type")
+    assert Counter(found) == Counter(value for text in texts for value in walk_text(text))
+    assert "".join(plans).count("parseJson") == 1
