Count the values of ops_feed_schema_drift before storing anything

Symptom: ops_feed_schema_drift wrote a row for every JSON value to Parquet, only to read them all back and count them.
Evidence: 260,541 documents gave 8,862,870 stored rows for a result of 23,626. json_values stored them because the parser's setting for repeated keys ended with the call.
Fix: The query holds that setting through last_of_repeated_keys until its census is stored. Within it json_values stores nothing, so the task that walks the documents also counts them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 698 -> 348 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.18 GB, longest task 67 -> 30 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 3096 -> 1506 s, shuffle 0.00 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.10 GB, longest task 186 -> 99 s, peak JVM execution memory of a task 69 -> 69 MB; with hot keys, at 1 GB of input CPU 636 -> 512 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.18 GB, longest task 61 -> 46 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -45,14 +45,20 @@ def json_values(rows: DataFrame, document: str, shape_only: bool = False, mark_f
 
     Of a key repeated within an object, the last counts. Null, and text that is not exactly one JSON value within
     the limits of Spark's parser, give the single row ``$`` of type invalid.
+
+    The rows are stored, because the parser's setting for repeated keys must hold while they are computed. To store
+    only a summary of them, call this within ``last_of_repeated_keys`` and compute the summary there too.
     """
     others = [name for name in rows.columns if name != document]
-    with _last_of_repeated_keys(rows.sparkSession):
+    setting_lasts = rows.sparkSession.conf.get(_REPEATED_KEYS_SETTING) == "true"
+    with last_of_repeated_keys(rows.sparkSession):
         listed = _all_values(rows, document, shape_only)
         if mark_first:
-            return materialize(_with_first_marked(listed, document))
-        # No list is empty. Without "outer", Spark would make sure of that by a filter that repeats the walk.
-        return materialize(listed.select(*others, F.inline_outer(document)))
+            values = _with_first_marked(listed, document)
+        else:
+            # No list is empty. Without "outer", Spark would make sure of that by a filter that repeats the walk.
+            values = listed.select(*others, F.inline_outer(document))
+        return values if setting_lasts else materialize(values)
 
 
 def _all_values(rows: DataFrame, document: str, shape_only: bool) -> DataFrame:
@@ -151,7 +157,7 @@ def _with_first_marked(rows: DataFrame, values: str) -> DataFrame:
 
 
 @contextmanager
-def _last_of_repeated_keys(spark: SparkSession) -> Iterator[None]:
+def last_of_repeated_keys(spark: SparkSession) -> Iterator[None]:
     """Spark's variant parser refuses repeated keys unless the session allows them."""
     before = spark.conf.get(_REPEATED_KEYS_SETTING)
     spark.conf.set(_REPEATED_KEYS_SETTING, True)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallybeam.functions import holds
 from tallybeam.functions.dates import month_start
 from tallybeam.operators.joins import attach
-from tallybeam.operators.json_paths import NULL, json_values
+from tallybeam.operators.json_paths import NULL, json_values, last_of_repeated_keys
 from tallybeam.sources.tables import read_source
 from tallybeam.storage.scratch import materialize
 
@@ -56,4 +56,6 @@ def with_drift_flags(census: DataFrame) -> DataFrame:
 
 def ops_feed_schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every JSON path and type of each feed by month, with the keys that appear, vanish or change their type."""
-    return with_drift_flags(materialize(path_census(read_source(spark, source_dir, "ops_feed"))))
+    with last_of_repeated_keys(spark):
+        census = materialize(path_census(read_source(spark, source_dir, "ops_feed")))
+    return with_drift_flags(census)

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrameWriter
 from tallybeam.catalog import products
 from tallybeam.plans.field_ops.schema_drift import path_census
 from tests.comparison import assert_same_rows
-from tests.frames import executed_plan, frame, scan_metric
+from tests.frames import executed_plan, frame, scan_metric, tuples
+from tests.plans.rows import document
 
 
 @pytest.fixture
@@ -92,3 +93,25 @@ def test_a_task_of_the_census_keeps_one_row_per_cell_however_many_documents_it_r
     census.explain("formatted")
     shuffled = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", capsys.readouterr().out)
     assert max(map(float, shuffled)) == len(counts)
+
+
+def test_the_census_stores_its_cells_and_not_the_values_behind_them(spark, sources, monkeypatch):
+    stored, write = [], DataFrameWriter.parquet
+
+    def record(writer, location, **options):
+        write(writer, location, **options)
+        stored.append(spark.read.parquet(location).count())
+
+    # Made-up deliveries: one with a repeated key, one cut off and one without a payload.
+    payloads = ['{"costs":"none","costs":[1,2]}', '{"costs":', None]
+    source_dir = sources(ops_feed=[{**document("summary", 1, {}), "payload": text} for text in payloads] * 50)
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    census = products()["ops_feed_schema_drift"](spark, source_dir)
+    assert tuples(census, "path", "json_type", "value_count", "document_count") == [
+        ("$", "invalid", 100, 100),
+        ("$", "object", 50, 50),
+        ("$.costs", "array", 50, 50),
+        ("$.costs[]", "number", 100, 50),
+    ]
+    assert stored == [4]
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
