@@ -11,6 +11,8 @@ from tallybeam.storage.tables import Position, Table
 
 # A range has at least 2^8 ids, and is widened whenever the positive ids would need more than 2^10 ranges.
 _NARROWEST_RANGE_BITS, _RANGE_COUNT_BITS = 8, 10
+# Stands for all ids outside those ranges, however many. Nothing is stored there: the ranges are widened first.
+_BEYOND = "beyond"
 
 
 def by_month(day: str) -> Column:
@@ -36,16 +38,24 @@ def update_id_ranges(
     and is kept as the table's stamp. The whole table is rewritten only when that id has doubled. If there is no table
     yet, ``merge`` gets None.
     """
-    *groups, key = keys
     commit = table.commit()
     stored_bits = int(commit and commit.stamp or 0)
-    id_bits = max((end or 0).bit_length() for end in arrived.agg(F.min(key), F.max(key)).first())
+    if stored_bits:
+        ranged = _in_id_ranges(table, keys, stored_bits)
+        touched = ranged.partitions_of(arrived)
+        if _BEYOND not in touched:
+            ranged.replace_partitions(merge(ranged.read(touched)), touched, position, str(stored_bits))
+            return ranged.read(touched)
+
+    id_bits = max((end or 0).bit_length() for end in arrived.agg(F.min(keys[-1]), F.max(keys[-1])).first())
     bits = max(stored_bits, _NARROWEST_RANGE_BITS, id_bits - _RANGE_COUNT_BITS)
+    ranged = _in_id_ranges(table, keys, bits)
+    ranged.replace(merge(commit and ranged.read()), position, str(bits), gather=True)
+    return ranged.read(ranged.partitions_of(arrived)) if commit else ranged.read()
+
 
-    ranged = Table(table.spark, table.location, F.concat_ws("-", *groups, F.shiftright(key, bits)))
-    touched = ranged.partitions_of(arrived)
-    if bits == stored_bits:
-        ranged.replace_partitions(merge(ranged.read(touched)), touched, position, str(bits))
-    else:
-        ranged.replace(merge(commit and ranged.read()), position, str(bits), gather=True)
-    return ranged.read(touched)
+def _in_id_ranges(table: Table, keys: Sequence[str], bits: int) -> Table:
+    *groups, key = keys
+    number, count = F.shiftright(key, bits), 2**_RANGE_COUNT_BITS
+    partition = F.when(~number.between(-count, count - 1), _BEYOND).otherwise(F.concat_ws("-", *groups, number))
+    return Table(table.spark, table.location, partition)

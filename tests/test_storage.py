@@ -145,3 +145,16 @@ def test_id_ranges_are_narrow_in_a_small_table_and_widen_as_it_grows(spark, ware
         add(1100, 1200)
     assert sorted(table.folders()) == ["0", "512"]
     assert tuples(table.read()) == list(zip([*range(1200), 2**20]))
+
+
+@pytest.mark.parametrize(
+    ("new_id", "bits"), [(None, 8), (2**18 - 1, 8), (2**18, 9), (-(2**18) - 1, 9), (2**63 - 1, 53), (-(2**63), 54)]
+)
+def test_only_an_id_outside_the_ranges_widens_them(spark, warehouse, new_id, bits):
+    table = warehouse.table("ids")
+    first, arrived = (frame(spark, "id bigint", [(value,)]) for value in (1, new_id))
+    assert tuples(update_id_ranges(table, first, ["id"], lambda _: first)) == [(1,)]
+    assert tuples(update_id_ranges(table, arrived, ["id"], arrived.union)) == [(new_id,)]
+    assert table.has_stamp(str(bits))
+    with left_alone(table, "0"):
+        assert tuples(update_id_ranges(table, arrived, ["id"], arrived.union)) == [(new_id,)] * 2

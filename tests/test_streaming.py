@@ -69,6 +69,33 @@ def test_a_delivery_leaves_other_feeds_and_distant_ids_alone(spark, tmp_path, se
     assert tuples(documents, "feed", "entity_id") == keys
 
 
+def test_one_pass_over_a_batch_finds_where_its_documents_go(spark, tmp_path, settings, monkeypatch):
+    for entity in (1, 2, 300):
+        file = tmp_path / "ops_feed.parquet" / f"{entity}.parquet"
+        write_source_file(file, "ops_feed", [document("job_detail", entity, {})])
+    frame_type = type(spark.range(0))
+    plans, collect = [], frame_type.collect
+
+    def record(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return collect(rows)
+
+    monkeypatch.setattr(frame_type, "collect", record)
+    assert tuples(stream_ops_latest_upsert(spark, str(tmp_path), settings), "entity_id") == [(1,), (2,), (300,)]
+    assert sum("InMemoryTableScan" in plan for plan in plans) == 3
+
+
+def test_repeated_keyless_and_unusable_deliveries_lose_no_document(spark, tmp_path, settings):
+    usable = document("job_detail", 1, {})
+    keyless = [{**usable, "entity_id": None}, {**usable, "feed": None}]
+    batches = [[{**usable, "payload": None}], [usable, *keyless] * 2, [], [usable, document("job_detail", 2**40, {})]]
+    for number, batch in enumerate(batches):
+        write_source_file(tmp_path / "ops_feed.parquet" / f"{number}.parquet", "ops_feed", batch)
+        documents = stream_ops_latest_upsert(spark, str(tmp_path), settings)
+    keys = [("job_detail", 1), ("job_detail", 2**40), ("job_detail", None), (None, 1)]
+    assert tuples(documents, "feed", "entity_id") == keys
+
+
 def test_replayed_payroll_lines_keep_their_line_breaks(spark, sources, settings, warehouse):
     # A made-up payroll line.
     line = 'Z1,A,2025-01-06,REG,8,1,8,"99-10F/L10/25-01\r\n10000","one\ntwo 100%0A"'
